@@ -1,0 +1,47 @@
+"""Listing folders and keeping small control files on any Hadoop-compatible file system."""
+
+import json
+import re
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def subfolders(spark: SparkSession, folder: str, holding: str | None = None) -> list[str]:
+    """The sorted names of the folders in ``folder``, optionally only of those that hold a certain file."""
+    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+    file_system, pattern = _resolve(spark, f"{literal}/*/{holding}" if holding else f"{literal}/*")
+    matches = file_system.globStatus(pattern) or []
+    if holding:
+        return sorted(match.getPath().getParent().getName() for match in matches)
+    return sorted(match.getPath().getName() for match in matches if match.isDirectory())
+
+
+def write_json(spark: SparkSession, path: str, content: object) -> None:
+    """Write a small value, such as a model's settings, as one line of JSON."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(bytearray(json.dumps(content).encode() + b"\n"))
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a file made by ``write_json``."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

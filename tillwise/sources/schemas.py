@@ -1,0 +1,30 @@
+"""Declared schemas of the input tables and of the clean transaction table. Nothing is inferred."""
+
+SOURCE_LINES = (
+    "invoice_no string, stock_code string, description string, quantity int, invoice_ts timestamp_ntz, "
+    "unit_price decimal(18,3), customer_id bigint, country string"
+)
+
+# The source system's names for the columns of SOURCE_LINES, as they head every invoice CSV file.
+CSV_HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+
+TRANSACTIONS = (
+    "invoice_no string, stock_code string, description string, quantity bigint, invoice_ts timestamp_ntz, "
+    "unit_price decimal(18,3), customer_id bigint, country string, total_spend decimal(28,3)"
+)
+
+TABLES = {
+    "invoice_lines": f"{SOURCE_LINES}, load_date date",
+    "landed_csv": "file_name string, line_no bigint, landed_on date, raw_line binary",
+    "holidays": "holiday_date date, holiday_name string, holiday_type string",
+    "segment_labels": "customer_id bigint, segment int",
+    "segment_requests": "request_id bigint, requested_at timestamp_ntz, customer_id bigint",
+    "interpreter_rules": (
+        "rule_id bigint, model_version int, segment int, "
+        "conditions array<struct<feature: string, above: double, at_most: double>>"
+    ),
+    "category_trees": "tree_id bigint, fetched_at timestamp_ntz, body string",
+    "listing_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
+    "product_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
+    "shop_responses": "fetch_id bigint, shop_id string, fetched_at timestamp_ntz, body string",
+}
