@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Amounts are rounded by way of whole ten-thousandths, which a double holds exactly up to 900 billion.
+_UNITS = 10_000
+
 
 def snap_to_zero(value: Column, below: float = 1e-9) -> Column:
     """Report floating-point residue around zero as exactly 0."""
@@ -26,23 +29,24 @@ def uniform_draw(seed: int, *key: Column | str) -> Column:
 
 
 def rounded_quotient(amount: Column, count: Column, digits: int) -> Column:
-    """An integer or decimal ``amount`` over a positive ``count``, with exact halves rounded to even."""
-    whole, fraction = _split_quotient(amount, count)
-    return (whole + F.bround(fraction, digits)).cast("double")
+    """An integer or money ``amount`` over a positive ``count``, to at most 4 digits, exact halves to even."""
+    return _rounded(_in_units(amount), count, digits)
 
 
 def rounded_mean_of_quotients(amount: Column, count: Column, digits: int) -> Column:
-    """Aggregate: the mean of ``amount / count`` over the rows, with exact halves rounded to even.
+    """Aggregate: the mean of ``amount / count`` over the rows, rounded as by ``rounded_quotient``.
 
-    The fractions are added at a finer scale than is kept, so that a third and two thirds make exactly one.
+    Whole parts and fractions are added separately, so that a third and two thirds make exactly one.
     """
-    whole, fraction = _split_quotient(amount, count)
-    total = F.sum(whole).cast("decimal(26,0)") + F.sum(fraction).cast("decimal(26,11)")
-    return rounded_quotient(total, F.count("*"), digits)
+    units = _in_units(amount)
+    rest = units % count
+    return _rounded(F.sum((units - rest) / count) + F.round(F.sum(rest / count), 12), F.count("*"), digits)
+
+
+def _in_units(amount: Column) -> Column:
+    return (amount * F.lit(_UNITS).cast("decimal(5,0)")).cast("double")
 
 
-def _split_quotient(amount: Column, count: Column) -> tuple[Column, Column]:
-    """Whole part and fraction of a quotient. Dividing a wide decimal directly keeps only six places."""
-    divisor = count.cast("decimal(15,0)")
-    rest = amount % divisor
-    return ((amount - rest) / divisor).cast("decimal(30,0)"), rest / divisor
+def _rounded(units: Column, count: Column, digits: int) -> Column:
+    """One division of whole numbers lands on a half only if the true quotient does. Adding 0 clears a -0."""
+    return F.rint(units / (count * (_UNITS / 10**digits))) / 10**digits + 0.0

@@ -52,7 +52,7 @@ SHOP_ATTRIBUTES = {
 }
 
 PRODUCT_KEY = ("shop_id", "product_id")
-CURRENT_FIELDS = ("product_name", "price", "discount", "sold", "stock")
+CURRENT_FIELDS = ("page_id", "product_name", "price", "discount", "sold", "stock")
 
 PageReader = Callable[[Page, str], list[str | None]]
 
@@ -139,26 +139,20 @@ def enrich_with_shop(products: DataFrame, shops: DataFrame) -> DataFrame:
     return join_nearest(products, shops, "shop_id", "fetched_at", "fetch_id")
 
 
-def as_sightings(products: DataFrame) -> DataFrame:
-    """Each row of ``product_fields`` as a catalogue entry that has been seen once."""
-    return products.select(
-        *PRODUCT_KEY,
-        "page_id",
-        *CURRENT_FIELDS,
-        F.col("fetched_at").alias("first_seen"),
-        F.col("fetched_at").alias("last_seen"),
-        F.lit(1).cast("bigint").alias("fetches"),
-    )
+def current_products(products: DataFrame) -> DataFrame:
+    """One catalogue entry per product in ``product_fields``: its latest fetch and how often it was seen."""
+    seen_once = {"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at"), "fetches": F.lit(1)}
+    return products.withColumns(seen_once).groupBy(*PRODUCT_KEY).agg(*merged_entries())
 
 
-def current_products(sightings: DataFrame) -> DataFrame:
-    """Fold catalogue entries into one per product; the latest fetch wins, ties to the highest page."""
-    folded = sightings.groupBy(*PRODUCT_KEY).agg(
-        F.max(F.struct("last_seen", "page_id", *CURRENT_FIELDS)).alias("latest"),
+def merged_entries() -> list[Column]:
+    """Aggregates that fold a product's catalogue entries; the latest fetch wins, ties to the highest page."""
+    return [
+        *[F.max_by(name, F.struct("last_seen", "page_id")).alias(name) for name in CURRENT_FIELDS],
         F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
         F.sum("fetches").alias("fetches"),
-    )
-    return folded.select("*", "latest.*").select(*sightings.columns)
+    ]
 
 
 def crawl_backlog(listing_pages: DataFrame, product_pages: DataFrame) -> DataFrame:

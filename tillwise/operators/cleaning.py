@@ -61,6 +61,11 @@ def with_total_spend(lines: DataFrame) -> DataFrame:
     return lines.withColumn("total_spend", (F.col("quantity") * F.col("unit_price")).cast("decimal(28,3)"))
 
 
+def summed_spend() -> Column:
+    """Aggregate: the exact signed sum of ``total_spend``, under the same name."""
+    return F.sum("total_spend").alias("total_spend")
+
+
 def conform(raw: DataFrame) -> DataFrame:
     """All cleaning that needs no other row. Extra columns pass through."""
     return with_total_spend(normalize_stock_code(fill_defaults(conform_types(raw))))

@@ -91,21 +91,15 @@ def _shuffled_scores(
     model: SegmentModel, rows: DataFrame, features: Sequence[str], repeats: int, seed: int
 ) -> DataFrame:
     """``macro_scores`` per scope, feature and repeat, beside the scope's unshuffled scores in ``base``."""
-    feature, first_repeat = F.col("feature"), F.col("repeat") == 1
-    trials = F.when(first_repeat, F.lit([None, *features])).otherwise(F.lit(list(features)))
-    values = [
-        F.when(feature == name, F.col("donor")[at]).otherwise(F.col("own")[at]).alias(name)
-        for at, name in enumerate(features)
-    ]
-    variants = (
-        _with_donors(rows, features, repeats, seed)
-        .withColumn("feature", F.explode(trials))
-        .select("scope", "feature", "repeat", "segment", *values)
-    )
-    by = ["scope", "feature", "repeat"]
-    base = F.max(F.when(feature.isNull(), F.struct("hits", "f1"))).over(Window.partitionBy("scope"))
-    scores = macro_scores(confusion(model.predict(variants), by), by)
-    return scores.withColumn("base", base).filter(feature.isNotNull())
+    shuffled = F.col("shuffled")
+    # The first repeat also scores the rows as they are, in a trial numbered -1.
+    trials = F.sequence(F.when(F.col("repeat") == 1, -1).otherwise(0), F.lit(len(features) - 1))
+    values = [F.expr(f"if(shuffled = {at}, donor[{at}], own[{at}]) AS `{name}`") for at, name in enumerate(features)]
+    by = ["scope", "shuffled", "repeat"]
+    variants = _with_donors(rows, features, repeats, seed).withColumn("shuffled", F.explode(trials))
+    scores = macro_scores(confusion(model.predict(variants.select(*by, "segment", *values)), by), by)
+    base = F.max(F.when(shuffled < 0, F.struct("hits", "f1"))).over(Window.partitionBy("scope"))
+    return scores.withColumns({"base": base, "feature": F.get(F.lit(list(features)), shuffled)}).filter(shuffled >= 0)
 
 
 def _with_donors(rows: DataFrame, features: Sequence[str], repeats: int, seed: int) -> DataFrame:

@@ -5,13 +5,13 @@ Two kinds are tuned by cross-validation: accurate boosted trees, and one shallow
 
 import itertools
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from statistics import fmean
 from typing import Protocol, TypeVar
 
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +55,11 @@ class SegmentModel(Protocol):
 
 @dataclass(frozen=True)
 class BoostedInterpreter:
-    """One binary boosted model per segment; the highest margin wins, ties going to the lowest segment.
+    """Binary boosted models that are asked in turn, from the largest segment down; the first yes decides.
 
-    PySpark's ``OneVsRest`` scores through row-by-row Python functions. This keeps scoring in the JVM.
+    MLlib boosts two classes only. Each model here tells its segment from the smaller ones, and the smallest
+    segment takes whoever is left. Unlike ``OneVsRest``, this trains on ever fewer rows, scores most
+    customers with one or two models and never leaves the JVM.
     """
 
     settings: Boosting
@@ -66,15 +68,13 @@ class BoostedInterpreter:
 
     def predict(self, profile: DataFrame) -> DataFrame:
         """Add ``predicted_segment``."""
-        if not self.models:
-            return profile.withColumn("predicted_segment", F.lit(min(self.segments, default=NO_SEGMENT)))
         scored = profile if "features" in profile.columns else profile.select("*", feature_vector(FEATURES))
-        for model in self.models:
+        claims = []
+        for model, segment in zip(self.models, self.segments, strict=False):
             scored = model.transform(scored)
-        margins = F.array(*[vector_to_array(F.col(model.getRawPredictionCol()))[1] for model in self.models])
-        best = F.array_position("_margins", F.array_max("_margins")).cast("int")
-        winner = F.element_at(F.lit(list(self.segments)), best)
-        return scored.withColumn("_margins", margins).select(*profile.columns, winner.alias("predicted_segment"))
+            claims.append(F.when(F.col(model.getPredictionCol()) == 1, segment))
+        unclaimed = F.lit(self.segments[-1] if self.segments else NO_SEGMENT)
+        return scored.select(*profile.columns, F.coalesce(*claims, unclaimed).alias("predicted_segment"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the interpreter in the new folder ``path``."""
@@ -148,11 +148,13 @@ def _tune(
     """Cross-validate all candidates side by side, then fit the best on every training row."""
     examples = train.select("customer_id", "segment", *FEATURES, feature_vector(FEATURES))
     examples = stable_layout(with_fold(examples, folds), ["customer_id"])
-    present = collect_bounded(examples.select("fold", "segment").distinct(), folds * MAX_CLASSES, "classes")
-    filled = sorted({fold for fold, _ in present})
+    sizes = collect_bounded(examples.groupBy("fold", "segment").count(), folds * MAX_CLASSES, "classes")
+    filled = sorted({row.fold for row in sizes})
 
     def segments_outside(held_out: int | None) -> list[int]:
-        return sorted({segment for fold, segment in present if fold != held_out})
+        """The segments that the other folds hold, largest first."""
+        customers = sum((Counter({segment: size}) for fold, segment, size in sizes if fold != held_out), Counter())
+        return sorted(customers, key=lambda segment: (-customers[segment], segment))
 
     def validate(trial: tuple[Settings, int]) -> float:
         settings, fold = trial
@@ -169,13 +171,14 @@ def _tune(
 
 
 def _fit_boosted(examples: DataFrame, segments: list[int], settings: Boosting) -> BoostedInterpreter:
-    def fit_against_rest(at: int) -> GBTClassificationModel:
-        estimator = GBTClassifier(predictionCol="", **settings.as_params())
-        estimator.setProbabilityCol("").setRawPredictionCol(f"_margin_{at}")
-        return estimator.fit(examples.select("features", class_label(F.col("segment") == segments[at], 2)))
-
-    classes = range(len(segments)) if len(segments) > 1 else []
-    return BoostedInterpreter(settings, segments, in_parallel(examples.sparkSession, fit_against_rest, classes))
+    def fit_against_later(at: int) -> GBTClassificationModel:
+        estimator = GBTClassifier(predictionCol=f"_claim_{at}", **settings.as_params())
+        estimator.setProbabilityCol("").setRawPredictionCol("")
+        remaining = examples.filter(F.col("segment").isin(segments[at:]))
+        return estimator.fit(remaining.select("features", class_label(F.col("segment") == segments[at], 2)))
+
+    models = in_parallel(examples.sparkSession, fit_against_later, range(len(segments) - 1))
+    return BoostedInterpreter(settings, segments, models)
 
 
 def _fit_rule_tree(examples: DataFrame, segments: list[int], settings: tuple[int, str]) -> RuleTree:

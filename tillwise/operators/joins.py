@@ -7,6 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.ranking import in_ranges
 from tillwise.runtime import materialize
 
 BROADCAST_SETTING = "spark.tillwise.broadcastBytes"
@@ -32,61 +33,50 @@ def lookup(facts: DataFrame, dimension: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns: a semi-join, balanced as ``lookup`` is."""
+    wanted = keys.distinct().withColumn("_wanted", F.lit(True))
+    return lookup(rows, wanted, *keys.columns).filter("_wanted").drop("_wanted")
+
+
 def join_nearest(events: DataFrame, readings: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
     """Give each event the other columns of its key's reading that is nearest in ``time``, before or after.
 
-    Ties go to the lowest ``tie_break``; events whose key has no reading get nulls. Events and readings are
-    merged in time order within one key and day, and each day is handed the closest reading on either side
-    of it. A busy key is thus split over its days and no event is ever paired with every reading.
+    Ties go to the lowest ``tie_break``; events whose key has no reading get nulls. The moments of events and
+    readings are sorted into ranges, and each range is handed the closest reading on either side of it. A busy
+    key is thus cut into pieces, and no event is ever paired with every reading.
     """
     values = [name for name in readings.columns if name not in (key, time, tie_break)]
-    day = F.to_date(time).alias("_day")
-    observed = (
-        readings.groupBy(key, time)
-        .agg(F.min_by(F.struct(time, tie_break, *values), tie_break).alias("_reading"))
-        .select(key, day, "_reading")
+    observed = readings.select(key, time, F.struct(time, tie_break, *values).alias("_reading"))
+    moments = observed.unionByName(events.select(key, time), allowMissingColumns=True)
+    timeline = in_ranges(moments.groupBy(key, time).agg(F.min("_reading").alias("_reading")), [key, time])
+
+    passed = Window.partitionBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    around = F.array(
+        F.max("closing").over(passed.orderBy("_range")), F.min("opening").over(passed.orderBy(F.desc("_range")))
     )
-    candidates = observed.unionByName(_readings_around(events.select(key, day).distinct(), observed, key))
-    timeline = events.select("*", day).unionByName(
-        candidates.withColumn(time, F.col("_reading")[time]), allowMissingColumns=True
+    handed_in = (
+        timeline.groupBy(key, "_range")
+        .agg(F.min("_reading").alias("opening"), F.max("_reading").alias("closing"))
+        .withColumn("around", around)
+        .select(key, "_range", F.explode(F.array_compact("around")).alias("_reading"))
+        .withColumn(time, F.col("_reading")[time])
     )
 
     def closest(order: Column) -> Column:
-        so_far = Window.partitionBy(key, "_day").orderBy(order)
-        return F.last("_reading", ignorenulls=True).over(so_far)
+        return F.last("_reading", ignorenulls=True).over(Window.partitionBy(key, "_range").orderBy(order))
 
     before, after = F.col("_before"), F.col("_after")
     behind, ahead = F.col(time) - before[time], after[time] - F.col(time)
-    after_wins = (ahead < behind) | ((ahead == behind) & (after[tie_break] < before[tie_break]))
-    return (
-        timeline.withColumns({"_before": closest(F.asc(time)), "_after": closest(F.desc(time))})
-        .filter(F.col("_reading").isNull())
-        .withColumn("_nearest", F.when(before.isNull() | after_wins, after).otherwise(before))
-        .select(*events.columns, *[F.col("_nearest")[name].alias(name) for name in values])
-    )
-
-
-def _readings_around(event_days: DataFrame, observed: DataFrame, key: str) -> DataFrame:
-    """For each key and day with events, the last reading of earlier days and the first of later days."""
-    days = (
-        observed.unionByName(event_days, allowMissingColumns=True)
-        .groupBy(key, "_day")
-        .agg(
-            F.min("_reading").alias("opening"),
-            F.max("_reading").alias("closing"),
-            F.bool_or(F.col("_reading").isNull()).alias("has_events"),
-        )
-    )
-    passed = Window.partitionBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    around = F.array(
-        F.last("closing", ignorenulls=True).over(passed.orderBy(F.asc("_day"))),
-        F.last("opening", ignorenulls=True).over(passed.orderBy(F.desc("_day"))),
-    )
-    return (
-        days.withColumn("around", around)
-        .filter("has_events")
-        .select(key, "_day", F.explode(F.array_compact("around")).alias("_reading"))
+    after_wins = before.isNull() | (ahead < behind) | ((ahead == behind) & (after[tie_break] < before[tie_break]))
+    nearest = (
+        timeline.unionByName(handed_in, allowMissingColumns=True)
+        .withColumns({"_before": closest(F.asc(time)), "_after": closest(F.desc(time))})
+        .dropna(subset="_serial")
+        .withColumn("_nearest", F.when(after_wins, after).otherwise(before))
+        .select(key, time, *[f"_nearest.{name}" for name in values])
     )
+    return lookup(events, nearest, key, time)
 
 
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

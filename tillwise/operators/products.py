@@ -1,6 +1,6 @@
 """The product dimension: competing descriptions, their history and running totals per stock code."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import description_counts, description_rank, modal_description
@@ -49,25 +49,21 @@ def description_history(lines: DataFrame) -> DataFrame:
 def variant_tallies(lines: DataFrame) -> DataFrame:
     """Lines, first and last time and spend per stock code and description."""
     single = {"lines": F.lit(1), "first_ts": F.col("invoice_ts"), "last_ts": F.col("invoice_ts")}
-    return add_tallies(_with_code(lines).withColumns(single))
-
-
-def add_tallies(tallies: DataFrame) -> DataFrame:
-    """Combine tallies of the same stock code and description, such as stored and newly loaded ones."""
-    return tallies.groupBy("stock_code", "description").agg(*_totals())
+    return _with_code(lines).withColumns(single).groupBy("stock_code", "description").agg(*added_tallies())
 
 
 def product_dimension(tallies: DataFrame) -> DataFrame:
     """One row per stock code, with its canonical description and the totals of all its variants."""
-    return tallies.groupBy("stock_code").agg(modal_description(), *_totals())
+    return tallies.groupBy("stock_code").agg(modal_description(), *added_tallies())
 
 
-def _totals() -> list:
+def added_tallies() -> list[Column]:
+    """Aggregates that combine several tallies, such as a stored and a newly loaded one."""
     return [
         F.sum("lines").alias("lines"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
-        F.coalesce(F.sum("total_spend"), F.lit(0)).alias("total_spend"),
+        F.zeroifnull(F.sum("total_spend")).alias("total_spend"),
     ]
 
 

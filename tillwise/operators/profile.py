@@ -7,12 +7,12 @@ customer runs on at most one row per day.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import rounded_mean_of_quotients, rounded_quotient
 from tillwise.functions.times import latest_time, whole_days
-from tillwise.operators.cleaning import REFUND_MARK, customer_lines
+from tillwise.operators.cleaning import REFUND_MARK, customer_lines, summed_spend
 from tillwise.runtime import materialize
 
 FEATURES = (
@@ -35,9 +35,7 @@ UNKNOWN_DAYS = 999
 
 def invoice_shares(lines: DataFrame, *measures: Column, keys: Sequence[str] = ()) -> DataFrame:
     """One row per invoice and customer named on it, with the earliest time and any further measures."""
-    return lines.groupBy(*keys, "invoice_no", "customer_id").agg(
-        F.min("invoice_ts").alias("invoice_ts"), *measures
-    )
+    return lines.groupBy(*keys, "invoice_no", "customer_id").agg(F.min("invoice_ts").alias("invoice_ts"), *measures)
 
 
 def invoice_headers(shares: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -72,80 +70,73 @@ def purchase_gaps(lines: DataFrame) -> DataFrame:
     )
 
 
-def buying_rhythm(headers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per customer: invoices, the latest time, the last gap, and the sums of gaps and of their changes."""
-    several = F.col("invoices") > 1
-    entering = F.abs(F.col("opening_gap") - F.lag("closing_gap").over(_by_day(keys)))
-    within = F.when(several, F.col("opening_gap"))
+def buying_rhythm(headers: DataFrame, *sums: Column) -> DataFrame:
+    """Per customer: invoices, latest time, last gap, the totals of gaps and of their changes, and any ``sums``."""
+    several, opening_gap = F.col("invoices") > 1, F.col("opening_gap")
+    entering = F.abs(opening_gap - F.lag("closing_gap").over(_by_day()))
     return (
-        _shopping_days(headers, keys)
-        .withColumn("closing_gap", F.when(several, 0).otherwise(F.col("opening_gap")))
-        .withColumn("gap_change", F.coalesce(entering, F.lit(0)) + F.coalesce(within, F.lit(0)))
-        .groupBy(*keys, "customer_id")
+        _shopping_days(headers, *sums)
+        .withColumn("closing_gap", F.when(several, 0).otherwise(opening_gap))
+        .withColumn("gap_change", F.zeroifnull(entering) + F.zeroifnull(F.when(several, opening_gap)))
+        .groupBy("customer_id")
         .agg(
             F.sum("invoices").alias("invoices"),
             F.max("last_ts").alias("last_invoice_ts"),
             F.max_by("closing_gap", "day").alias("last_gap_days"),
-            F.sum("opening_gap").alias("gap_sum"),
+            F.sum(F.zeroifnull(opening_gap)).alias("gap_sum"),
             F.sum("gap_change").alias("gap_change_sum"),
+            *sums,
         )
     )
 
 
+def recency(as_of: Column) -> Column:
+    """The gap before a customer's last invoice or, with a single invoice, the whole days from it to ``as_of``."""
+    return F.coalesce("last_gap_days", whole_days(F.col("last_invoice_ts"), as_of))
+
+
 def customer_rfm(lines: DataFrame) -> DataFrame:
-    """Recency, frequency and monetary value of each customer who owns an invoice.
+    """Recency, frequency and monetary value of each customer who owns an invoice; cheap to read repeatedly.
 
     Recency is the gap before the customer's last invoice. With a single invoice it is the whole days from
     that invoice to the latest of anyone. Refunds count as invoices and lower the monetary value.
     """
-    customers = materialize(_invoice_summary(invoice_shares(customer_lines(lines), _spend())))
-    return customers.select("customer_id", *_rfm(latest_time(customers, "last_invoice_ts")))
-
-
-def keyed_rfm(shares: DataFrame, key: str) -> DataFrame:
-    """``customer_rfm`` within each value of ``key``, from invoice shares that carry ``total_spend``.
-
-    The key must have few values, such as the run dates of a backfill.
-    """
-    customers = materialize(_invoice_summary(shares, [key]))
-    latest = customers.groupBy(key).agg(F.max("last_invoice_ts").alias("as_of"))
-    return customers.join(F.broadcast(latest), key).select(key, "customer_id", *_rfm(F.col("as_of")))
+    shares = invoice_shares(customer_lines(lines), summed_spend())
+    totals = shares.groupBy("customer_id").agg(_shares().alias("frequency"), summed_spend())
+    return _with_rfm(shares, totals).select("customer_id", "recency", "frequency", "monetary")
 
 
 def customer_profile(lines: DataFrame, interval_fallback: float | None = None) -> DataFrame:
-    """The ten buying features of each customer of ``customer_rfm``.
+    """The ten buying features of each customer of ``customer_rfm``; cheap to read repeatedly.
 
     Three features keep the meaning that stored segment models were trained on, not that of their names:
     ``is_first_time_buyer`` is always 0; ``mean_time_interval`` is the mean change between successive gaps
     (``interval_fallback``, by default recency, below two gaps); and ``mean_spent_per_month`` averages the
     spend per line over months of the year. ``corrected_profile`` has the plain meanings.
     """
-    lines = customer_lines(lines)
-    shares = invoice_shares(
-        lines, _spend(), F.bit_or(F.expr("shiftleft(1, month(invoice_ts))")).alias("month_bits")
+    lines = customer_lines(lines).withColumn("month", F.month("invoice_ts"))
+    # Three narrow aggregations cost less than one that carries every measure at the grain of the finest.
+    shares = invoice_shares(lines, F.bit_or(F.expr("shiftleft(1, month)")).alias("month_bits"))
+    invoices = shares.groupBy("customer_id").agg(
+        _shares().alias("frequency"), F.sum(F.bit_count("month_bits")).alias("visits")
     )
-    invoices = _invoice_summary(shares, extra=[F.sum(F.bit_count("month_bits")).alias("invoice_months")])
     variety = lines.groupBy("customer_id").agg(F.count_distinct("invoice_no", "stock_code").alias("items"))
-    customers = materialize(invoices.join(variety, "customer_id").join(_season_summary(lines), "customer_id"))
+    customers = _with_rfm(shares, invoices, variety, _season_totals(lines))
 
     def mean(total: str, count: Column) -> Column:
         return rounded_quotient(F.col(total), count, FEATURE_DIGITS)
 
-    as_of = latest_time(customers, "last_invoice_ts")
     frequency, gap_changes = F.col("frequency"), F.col("invoices") - 2
-    fallback = _recency(as_of) if interval_fallback is None else F.lit(interval_fallback)
-    interval = F.when(gap_changes > 0, mean("gap_change_sum", gap_changes)).otherwise(fallback.cast("double"))
-    return customers.select(
-        "customer_id",
-        *_rfm(as_of),
-        F.lit(0).alias("is_first_time_buyer"),
-        interval.alias("mean_time_interval"),
-        mean("monetary", frequency).alias("mean_ticket_size"),
-        mean("quantity", frequency).alias("mean_quantity"),
-        mean("items", frequency).alias("mean_unique_item"),
-        mean("invoice_months", F.col("months")).alias("freq_per_month"),
-        "mean_spent_per_month",
-    )
+    fallback = F.col("recency") if interval_fallback is None else interval_fallback
+    features = {
+        "is_first_time_buyer": F.lit(0),
+        "mean_time_interval": F.when(gap_changes > 0, mean("gap_change_sum", gap_changes)).otherwise(fallback),
+        "mean_ticket_size": mean("total_spend", frequency),
+        "mean_quantity": mean("quantity", frequency),
+        "mean_unique_item": mean("items", frequency),
+        "freq_per_month": mean("visits", F.col("months")),
+    }
+    return customers.withColumns(features).select("customer_id", *FEATURES)
 
 
 def corrected_profile(lines: DataFrame) -> DataFrame:
@@ -153,21 +144,21 @@ def corrected_profile(lines: DataFrame) -> DataFrame:
     visits = materialize(
         invoice_shares(
             customer_lines(lines).withColumn("month", F.trunc("invoice_ts", "month")),
-            _spend(),
+            summed_spend(),
             F.max("invoice_ts").alias("last_ts"),
             keys=["month"],
         )
     )
     shares = invoice_shares(visits)
     invoices = shares.groupBy("customer_id").agg(
-        F.count("invoice_ts").alias("frequency"),
+        _shares().alias("frequency"),
         F.count_if(F.col("invoice_no").contains(REFUND_MARK)).alias("refunds"),
     )
     months = visits.groupBy("customer_id").agg(
         F.count_distinct("month").alias("months"),
-        F.count("*").alias("invoice_months"),
+        F.count("*").alias("visits"),
         F.max("last_ts").alias("last_ts"),
-        _spend(),
+        summed_spend(),
     )
     return (
         invoices.join(months, "customer_id")
@@ -178,60 +169,53 @@ def corrected_profile(lines: DataFrame) -> DataFrame:
             "frequency",
             (F.col("frequency") == 1).cast("int").alias("is_first_time_buyer"),
             F.try_divide("gap_sum", F.col("invoices") - 1).alias("mean_gap_days"),
-            (F.col("invoice_months") / F.col("months")).alias("freq_per_month"),
+            (F.col("visits") / F.col("months")).alias("freq_per_month"),
             (F.col("total_spend").cast("double") / F.col("months")).alias("spend_per_month"),
             (F.col("refunds") / F.col("frequency")).alias("refund_rate"),
         )
     )
 
 
-def _spend() -> Column:
-    return F.sum("total_spend").alias("total_spend")
+def _shares() -> Column:
+    """Aggregate: the number of invoice shares.
+
+    Counting their times makes totals read the same columns as headers, so both reuse one scan and shuffle.
+    """
+    return F.count("invoice_ts")
 
 
-def _by_day(keys: Sequence[str] = ()) -> Window:
-    return Window.partitionBy(*keys, "customer_id").orderBy("day")
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("customer_id").orderBy("day")
 
 
-def _shopping_days(headers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def _shopping_days(headers: DataFrame, *sums: Column) -> DataFrame:
     """Per customer and day: its invoices, the latest time, and the gap before the day's first invoice."""
-    days = headers.groupBy(*keys, "customer_id", F.to_date("invoice_ts").alias("day")).agg(
+    days = headers.groupBy("customer_id", F.to_date("invoice_ts").alias("day")).agg(
         F.count("*").alias("invoices"),
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
+        *sums,
     )
-    return days.withColumn("opening_gap", whole_days(F.lag("last_ts").over(_by_day(keys)), F.col("first_ts")))
-
-
-def _invoice_summary(shares: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
-    """Totals over a customer's shares beside the rhythm of the invoices that they own.
-
-    Both sides read every column of the shares, so Spark computes the shuffle behind them only once.
-    """
-    totals = shares.groupBy(*keys, "customer_id").agg(
-        F.count("invoice_ts").alias("frequency"), F.sum("total_spend").alias("monetary"), *extra
-    )
-    return buying_rhythm(invoice_headers(shares, keys), keys).join(totals, [*keys, "customer_id"])
+    return days.withColumn("opening_gap", whole_days(F.lag("last_ts").over(_by_day()), F.col("first_ts")))
 
 
-def _season_summary(lines: DataFrame) -> DataFrame:
-    """Per customer: active months of the year, total quantity and the mean monthly spend per line."""
+def _season_totals(lines: DataFrame) -> DataFrame:
+    """Per customer: active months of the year, quantity, spend and the mean monthly spend per line."""
+    amounts = [F.sum("quantity").alias("quantity"), summed_spend()]
     line_spend = rounded_mean_of_quotients(F.col("total_spend"), F.col("lines"), FEATURE_DIGITS)
     return (
-        lines.groupBy("customer_id", F.month("invoice_ts"))
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), _spend())
+        lines.groupBy("customer_id", "month")
+        .agg(F.count("*").alias("lines"), *amounts)
         .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("months"),
-            F.sum("quantity").alias("quantity"),
-            line_spend.alias("mean_spent_per_month"),
-        )
+        .agg(F.count("*").alias("months"), *amounts, line_spend.alias("mean_spent_per_month"))
     )
 
 
-def _recency(as_of: Column) -> Column:
-    return F.coalesce("last_gap_days", whole_days(F.col("last_invoice_ts"), as_of))
-
-
-def _rfm(as_of: Column) -> list[Column]:
-    return [_recency(as_of).alias("recency"), F.col("frequency"), F.col("monetary").cast("double")]
+def _with_rfm(shares: DataFrame, *totals: DataFrame) -> DataFrame:
+    """Materialize the ``totals`` of the customers who own an invoice, with their rhythm, recency and money."""
+    customers = buying_rhythm(invoice_headers(shares))
+    for figures in totals:
+        customers = customers.join(figures, "customer_id")
+    customers = materialize(customers)
+    as_of = latest_time(customers, "last_invoice_ts")
+    return customers.withColumns({"recency": recency(as_of), "monetary": F.col("total_spend").cast("double")})

@@ -18,16 +18,22 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column | str], by: Sequence[str
     return df.withColumn("rank_no", rank).filter(F.col("rank_no") <= n)
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Number all rows from 0 in the given order, by a range-partitioned sort and per-partition offsets."""
-    numbered = materialize(
-        df.orderBy(*order).withColumns({"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+def in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Materialize ``df`` sorted into ranges of similar size, which cut through any large group.
+
+    Adds the ascending number of each row's ``_range`` and a ``_serial`` that is consecutive within a range.
+    """
+    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(df.orderBy(*order).withColumns(marks))
+
+
+def with_position(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``position``, from 0, in the given order; cheap to read repeatedly."""
+    ranges = in_ranges(df, order)
     shifts, rows_before = [], 0
-    for part, rows, first in sorted(numbered.groupBy("_part").agg(F.count("*"), F.min(name)).collect()):
-        shifts.append((part, rows_before - first))
+    for number, rows, first in sorted(ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()):
+        shifts.append((number, rows_before - first))
         rows_before += rows
-    per_partition = small_frame(df.sparkSession, shifts, "_part int, _shift bigint")
-    return numbered.join(F.broadcast(per_partition), "_part").select(
-        *df.columns, (F.col(name) + F.col("_shift")).alias(name)
-    )
+    one_row_per_range = small_frame(df.sparkSession, shifts, "_range int, _shift bigint")
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return ranges.join(F.broadcast(one_row_per_range), "_range").select(*df.columns, position)

@@ -24,11 +24,8 @@ PRIOR_PEERS = 20
 def recommend(owned: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best products that each customer lacks, from materialized ``lines`` per customer and code."""
     customers = owned.select("customer_id").distinct().count()
-    products = materialize(
-        with_position(
-            owned.groupBy("stock_code").agg(F.count("*").alias("buyers")), [F.desc("buyers"), "stock_code"]
-        )
-    )
+    buyer_counts = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
+    products = with_position(buyer_counts, [F.desc("buyers"), "stock_code"])
     rated = lookup(owned, products.select("stock_code", "buyers"), "stock_code")
     buyers = F.col("buyers")
     telling = F.col("lines") * F.log(customers / buyers) * buyers / (buyers + PRIOR_PEERS)
@@ -39,9 +36,8 @@ def recommend(owned: DataFrame, n: int = 10) -> DataFrame:
         )
     )
 
-    lists = materialize(
-        with_position(_peer_scores(rated, members, products, customers), ["signature", F.desc("score"), "stock_code"])
-    )
+    scores = _peer_scores(rated, members, products, customers)
+    lists = with_position(scores, ["signature", F.desc("score"), "stock_code"])
     extents = lists.groupBy("signature").agg(F.min("position").alias("first"), F.max("position").alias("last"))
     last_needed = F.least("last", F.col("first") + F.col("depth") - 1)
     slots = lookup(members, extents, "signature").select("customer_id", _positions(F.col("first"), last_needed))

@@ -39,19 +39,24 @@ class RuleModel:
     features: Sequence[str] = FEATURES
 
     def deciding_rule(self) -> Column:
-        """The position of the first rule that holds for a profile, null if none does."""
-        branches = " ".join(f"WHEN {self._test(rule)} THEN {at}" for at, rule in enumerate(self.rules))
-        return F.expr(f"CASE {branches} END") if branches else F.lit(None).cast("int")
+        """The position of the first rule that holds for a profile, -1 if none does."""
+        return self._first_match(range(len(self.rules)))
 
     def prediction(self) -> Column:
         """The segment of the deciding rule, -1 if there is none."""
-        segments = F.expr(f"array({', '.join(str(rule.segment) for rule in self.rules)})").cast("array<int>")
-        return F.coalesce(F.get(segments, self.deciding_rule()), F.lit(NO_SEGMENT))
+        return self._first_match([rule.segment for rule in self.rules])
 
     def predict(self, profile: DataFrame) -> DataFrame:
         """Add ``predicted_segment``."""
         return profile.withColumn("predicted_segment", self.prediction())
 
+    def _first_match(self, outcomes: Sequence[int]) -> Column:
+        branches = " ".join(f"WHEN {self._test(rule)} THEN {outcomes[at]}" for at, rule in enumerate(self.rules))
+        # Whole-stage code generation would put all rules in one method, too large for the JVM to compile.
+        # A lambda in the expression makes Spark generate many small methods instead.
+        no_match = f"transform(array({NO_SEGMENT}), same -> same)[0]"
+        return F.expr(f"CASE {branches} ELSE {no_match} END") if branches else F.lit(NO_SEGMENT)
+
     def _test(self, rule: Rule) -> str:
         if any(condition is None or condition.feature not in self.features for condition in rule.conditions):
             return "false"

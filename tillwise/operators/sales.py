@@ -1,26 +1,25 @@
 """Sales reports over complete transaction lines. Money is summed exactly and only then made a double."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.cleaning import ANONYMOUS, complete_lines, is_complete, modal_description
+from tillwise.operators.cleaning import ANONYMOUS, complete_lines, is_complete, modal_description, summed_spend
 from tillwise.operators.ranking import top_n
 
 OVERALL = "all"
 
 # The dashboard's drill-through levels and the columns that each one is grouped by.
+DASHBOARD_KEY = ("month", "country", "stock_code")
 MARKET_GRAINS = {"total": (), "month": ("month",), "month_country": ("month", "country")}
-PRODUCT_GRAINS = {
-    "month_product": ("month", "stock_code"),
-    "month_country_product": ("month", "country", "stock_code"),
-}
+PRODUCT_GRAINS = {"month_product": ("month", "stock_code"), "month_country_product": DASHBOARD_KEY}
 
 
 def sales_over_time(lines: DataFrame) -> DataFrame:
     """Net sales per exact invoice time."""
-    return complete_lines(lines).groupBy("invoice_ts").agg(_spend().cast("double").alias("total_spend"))
+    return complete_lines(lines).groupBy("invoice_ts").agg(summed_spend().cast("double").alias("total_spend"))
 
 
 def top_products(lines: DataFrame, n: int = 10) -> DataFrame:
@@ -32,10 +31,10 @@ def top_products(lines: DataFrame, n: int = 10) -> DataFrame:
         lines.groupBy("stock_code", "description")
         .agg(_lines(), F.sum(F.when(is_complete(), F.col("total_spend"))).alias("total_spend"))
         .groupBy("stock_code")
-        .agg(modal_description(), _spend())
+        .agg(modal_description(), summed_spend())
         .dropna(subset="total_spend")
         .groupBy("description")
-        .agg(_spend())
+        .agg(summed_spend())
     )
     return top_n(products, n, [F.desc("total_spend"), "description"]).select(
         "rank_no", "description", F.col("total_spend").cast("double")
@@ -44,7 +43,7 @@ def top_products(lines: DataFrame, n: int = 10) -> DataFrame:
 
 def top_countries(lines: DataFrame, n: int = 20) -> DataFrame:
     """The leading countries in two rankings: measure ``lines`` and measure ``sales``."""
-    countries = complete_lines(lines).dropna(subset="country").groupBy("country").agg(_lines(), _spend())
+    countries = complete_lines(lines).dropna(subset="country").groupBy("country").agg(_lines(), summed_spend())
     measures = F.create_map(F.lit("lines"), F.col("lines"), F.lit("sales"), F.col("total_spend"))
     entries = countries.select("*", F.explode(measures).alias("measure", "figure"))
     return top_n(entries, n, [F.desc("figure"), "country"], by=["measure"]).select(
@@ -57,7 +56,7 @@ def hourly_trade(lines: DataFrame) -> DataFrame:
     return (
         complete_lines(lines)
         .groupBy("country", F.hour("invoice_ts").alias("hour_of_day"))
-        .agg(_lines(), _spend().cast("double").alias("total_spend"))
+        .agg(_lines(), summed_spend().cast("double").alias("total_spend"))
         .withColumn("all_country_lines", F.sum("lines").over(Window.partitionBy("hour_of_day")))
     )
 
@@ -87,11 +86,11 @@ def monthly_growth(lines: DataFrame, scopes: Mapping[str, str]) -> DataFrame:
     return (
         complete_lines(lines)
         .groupBy(_month(), *scopes.values())
-        .agg(_spend())
+        .agg(summed_spend())
         .select(F.inline(memberships), "month", "total_spend")
         .dropna(subset="member")
         .groupBy("scope", "member", "month")
-        .agg(_spend())
+        .agg(summed_spend())
         .withColumn("previous", F.when(follows, F.lag(sales).over(by_month)))
         .select(
             "scope",
@@ -107,48 +106,44 @@ def monthly_growth(lines: DataFrame, scopes: Mapping[str, str]) -> DataFrame:
 def dashboard_rollup(lines: DataFrame) -> DataFrame:
     """Lines, distinct invoices and customers, quantity and net sales at every drill-through level.
 
-    The levels without a product start from one row per invoice and customer, which keeps their
-    distinct counts from multiplying every line.
+    Sums roll up from the finest level. Distinct counts cannot, so they are taken apart, on narrow rows; the
+    levels without a product start from one row per invoice and customer.
     """
-    detail = complete_lines(lines).select(
-        _month(),
-        "country",
-        "stock_code",
-        "invoice_no",
-        F.nullif("customer_id", F.lit(ANONYMOUS)).alias("customer_id"),
-        F.lit(1).alias("lines"),
-        "quantity",
-        "total_spend",
+    detail = complete_lines(lines).withColumns(
+        {"month": _month(), "customer_id": F.nullif("customer_id", F.lit(ANONYMOUS))}
     )
-    invoices = detail.groupBy("month", "country", "invoice_no", "customer_id").agg(
-        F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"), _spend()
+    amounts = [F.sum("quantity").alias("quantity"), summed_spend()]
+    cells = detail.groupBy(*DASHBOARD_KEY).agg(_lines(), *amounts)
+    visits = detail.select("month", "country", "invoice_no", "customer_id").distinct()
+    invoices = F.count_distinct("invoice_no").alias("invoices")
+    customers = F.count_distinct("customer_id").alias("customers")
+    parts = [
+        _at_grains(cells, MARKET_GRAINS | PRODUCT_GRAINS, F.sum("lines").alias("lines"), *amounts),
+        _at_grains(visits, MARKET_GRAINS, invoices, customers),
+        _at_grains(detail, PRODUCT_GRAINS, invoices),
+        _at_grains(detail.dropna(subset="customer_id"), PRODUCT_GRAINS, customers),
+    ]
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("lines", "invoices", "customers", "quantity")]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("grain", *DASHBOARD_KEY)
+        .agg(*counts, F.sum("total_spend").cast("double").alias("sales"))
     )
-    return _rollup(detail, PRODUCT_GRAINS).unionByName(_rollup(invoices, MARKET_GRAINS), allowMissingColumns=True)
-
-
-def _rollup(rows: DataFrame, grains: Mapping[str, tuple[str, ...]]) -> DataFrame:
-    """Aggregate at nested grains, which are told apart by how many columns they leave out."""
-    finest = max(grains.values(), key=len)
-    left_out = F.bit_count(F.grouping_id())
-    grain = F.coalesce(*[F.when(left_out == len(finest) - len(own), name) for name, own in grains.items()])
-    totals = rows.groupingSets([list(own) for own in grains.values()], *finest).agg(
-        grain.alias("grain"),
-        F.sum("lines").alias("lines"),
-        F.count_distinct("invoice_no").alias("invoices"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("total_spend").cast("double").alias("sales"),
+
+
+def _at_grains(rows: DataFrame, grains: Mapping[str, tuple[str, ...]], *measures: Column) -> DataFrame:
+    """Aggregate at several named grains at once."""
+    key = max(grains.values(), key=len)
+    left_out = F.array(*map(F.grouping, key))
+    grain = F.coalesce(
+        *[F.when(left_out == F.lit([int(name not in own) for name in key]), grain) for grain, own in grains.items()]
     )
-    return totals.select("grain", *finest, "lines", "invoices", "customers", "quantity", "sales")
+    return rows.groupingSets([list(own) for own in grains.values()], *key).agg(grain.alias("grain"), *measures)
 
 
 def _lines() -> Column:
     return F.count("*").alias("lines")
 
 
-def _spend() -> Column:
-    return F.sum("total_spend").alias("total_spend")
-
-
 def _month() -> Column:
     return F.trunc("invoice_ts", "month").alias("month")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import ANONYMOUS, complete_lines
@@ -10,32 +10,35 @@ from tillwise.operators.sales import OVERALL
 
 AMOUNT_COLUMNS = ("quantity", "unit_price", "total_spend")
 
-# Quartile estimates are off by about 1/1000 of the rows at most; distinct counts by 0.6% on average.
-QUARTILE_ACCURACY = 1000
+# With these sizes, quartiles are off by 0.2% of the rows in one case of a hundred, and distinct counts by 0.6%
+# on average.
+QUARTILE_SKETCH_SIZE = 1500
 LOG2_REGISTERS = 15
 
 
 def approx_quartile_fences(
-    lines: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS, accuracy: int = QUARTILE_ACCURACY
+    lines: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS, sketch_size: int = QUARTILE_SKETCH_SIZE
 ) -> DataFrame:
-    """Estimated quartiles and outlier fences of complete lines, overall and per stock code."""
-    amounts = complete_lines(lines).select("stock_code", *[F.col(name).cast("double") for name in columns])
-
-    def estimate(series: Column) -> DataFrame:
-        return amounts.groupBy(series.alias("series")).agg(
-            F.count("*").alias("n"),
-            *[F.percentile_approx(name, [0.25, 0.5, 0.75], accuracy).alias(name) for name in columns],
-        )
+    """Estimated quartiles and outlier fences of complete lines, overall and per stock code.
 
+    The lines are read once into KLL sketches per code; the overall figures merge those.
+    """
+    quartiles = F.kll_sketch_get_quantile_double("sketch", F.lit([0.25, 0.5, 0.75]))
     q1, median, q3 = (F.col("quartiles")[at] for at in range(3))
     return (
-        estimate(F.lit(OVERALL))
-        .unionByName(estimate(F.col("stock_code")))
-        .unpivot(["series", "n"], list(columns), "column_name", "quartiles")
+        complete_lines(lines)
+        .select("stock_code", *[F.col(name).cast("double") for name in columns])
+        .groupBy("stock_code")
+        .agg(*[F.kll_sketch_agg_double(name, sketch_size).alias(name) for name in columns])
+        .unpivot("stock_code", list(columns), "column_name", "sketch")
+        .withColumn("series", F.explode(F.array("stock_code", F.lit(OVERALL))))
+        .groupBy("series", "column_name")
+        .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .withColumn("quartiles", quartiles)
         .select(
             "series",
             "column_name",
-            "n",
+            F.kll_sketch_get_n_double("sketch").alias("n"),
             q1.alias("q1"),
             median.alias("median"),
             q3.alias("q3"),

@@ -6,9 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.cleaning import customer_lines
-from tillwise.operators.profile import invoice_shares, keyed_rfm
-from tillwise.runtime import materialize, small_frame
+from tillwise.operators.rfm_history import rfm_by_date
+from tillwise.runtime import small_frame
 from tillwise.sources import lake
 
 RFM = "customer_id bigint, recency bigint, frequency bigint, monetary double"
@@ -21,22 +20,12 @@ def monthly_run_dates(lines: DataFrame) -> list[date]:
 
 
 def backfill_rfm(lines: DataFrame, root: str, exec_dates: Sequence[date]) -> None:
-    """Publish recency, frequency and monetary value under each date, replacing those dates only.
-
-    All dates share one scan: the lines are reduced to invoices before these are repeated per date.
-    """
+    """Publish recency, frequency and monetary value under each date, replacing those dates only."""
     if not exec_dates:
         return
-    dates = sorted(set(exec_dates))
-    first_visible = F.coalesce(*[F.when(F.col("load_date") < day, at) for at, day in enumerate(dates, start=1)])
-    spend = F.sum("total_spend").alias("total_spend")
-    arrived = customer_lines(lines).filter(F.col("load_date") < dates[-1]).withColumn("first_visible", first_visible)
-    visible = invoice_shares(arrived, spend, keys=["first_visible"]).withColumn(
-        "exec_date", F.explode(F.slice(F.lit(dates), F.col("first_visible"), len(dates)))
-    )
-    result = materialize(keyed_rfm(invoice_shares(visible, spend, keys=["exec_date"]), "exec_date"))
+    result = rfm_by_date(lines, exec_dates)
     lake.write_dates(result, root)
-    for empty_date in set(dates) - {row.exec_date for row in result.select("exec_date").distinct().collect()}:
+    for empty_date in set(exec_dates) - {row.exec_date for row in result.select("exec_date").distinct().collect()}:
         lake.write_dated(small_frame(lines.sparkSession, [], RFM), root, empty_date)
 
 

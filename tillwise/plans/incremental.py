@@ -24,7 +24,8 @@ class ProductDimension:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._tallies = KeyedTable(spark, f"{path}/tallies", PRODUCT_TOTALS, ["stock_code", "description"])
+        variant = ["stock_code", "description"]
+        self._tallies = KeyedTable(spark, f"{path}/tallies", PRODUCT_TOTALS, variant, products.added_tallies())
         self._products = KeyedTable(spark, f"{path}/products", PRODUCT_TOTALS, ["stock_code"])
 
     def merge(self, raw_lines: DataFrame, batch_id: str) -> None:
@@ -32,8 +33,7 @@ class ProductDimension:
         if self._products.holds(batch_id):
             return
         loaded = materialize(products.variant_tallies(conform(raw_lines)))
-        stored = self._tallies.read(matching=loaded.select("stock_code", "description"))
-        self._tallies.upsert(products.add_tallies(stored.unionByName(loaded)), batch_id)
+        self._tallies.upsert(loaded, batch_id)
         touched = self._tallies.read(matching=loaded.select("stock_code"))
         self._products.upsert(products.product_dimension(touched), batch_id)
 
@@ -46,15 +46,11 @@ class Catalogue:
     """One current record per marketplace product, whatever the order in which its fetches arrive."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._entries = KeyedTable(spark, path, CATALOGUE_ENTRY, catalogue.PRODUCT_KEY)
+        self._entries = KeyedTable(spark, path, CATALOGUE_ENTRY, catalogue.PRODUCT_KEY, catalogue.merged_entries())
 
     def merge(self, product_pages: DataFrame, batch_id: str) -> None:
         """Merge a batch of fetched pages, once. After a stop, call this again with the same id."""
-        if self._entries.holds(batch_id):
-            return
-        fetched = materialize(catalogue.as_sightings(catalogue.product_fields(product_pages)))
-        stored = self._entries.read(matching=fetched.select(*catalogue.PRODUCT_KEY))
-        self._entries.upsert(catalogue.current_products(stored.unionByName(fetched)), batch_id)
+        self._entries.upsert(catalogue.current_products(catalogue.product_fields(product_pages)), batch_id)
 
     def read(self) -> DataFrame:
         """The current records."""

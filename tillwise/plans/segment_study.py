@@ -61,7 +61,7 @@ def run_segment_study(
 
     Each study saves its segmenter, its classifier and a JSON report as a new version in ``output_path``.
     """
-    profile = materialize(customer_profile(model_ready_lines(lines), interval_fallback=UNKNOWN_DAYS))
+    profile = customer_profile(model_ready_lines(lines), interval_fallback=UNKNOWN_DAYS)
     segmenter = Segmenter.fit(profile, k)
     customers = flag_small_segments(materialize(segmenter.assign(profile)))
     split = holdout_split(customers.filter("NOT is_set_aside"))

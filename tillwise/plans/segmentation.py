@@ -92,7 +92,7 @@ def run_segmentation(
     again replaces that date's tables and record and adds a model version; nothing else changes.
     """
     output = SegmentationOutput(spark, output_path)
-    profile = materialize(customer_profile(lake.read_transactions(spark, input_path, exec_date)))
+    profile = customer_profile(lake.read_transactions(spark, input_path, exec_date))
     segmenter = Segmenter.fit(profile)
     segmented = materialize(segmenter.assign(profile))
     chosen = _choose_interpreter(output, segmented, exec_date, force_train, search)

@@ -21,8 +21,8 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer profile, materialized for repeated reading."""
-    return materialize(customer_profile(lines(spark, data_dir)))
+    """The customer profile."""
+    return customer_profile(lines(spark, data_dir))
 
 
 def scaled_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ skipped; one that was stopped half-way stays invisible and is simply written ane
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillwise.operators.joins import keep_matching
 from tillwise.runtime import small_frame
+from tillwise.sources.schemas import with_schema
 from tillwise.sources.versions import Version, VersionedFolder
 
 SNAPSHOT_EVERY = 16
@@ -30,25 +31,33 @@ class AppendTable:
         """Store the rows, unless this batch is already there."""
         if not self.holds(batch_id):
             with self.folder.new_version(str(batch_id)) as version:
-                _typed(rows, self.schema).write.parquet(version.path)
+                with_schema(rows, self.schema).write.parquet(version.path)
 
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """The rows of all complete batches, or of the given ones."""
-        paths = [version.path for version in (self.folder.versions() if versions is None else versions)]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(self.spark, [], self.schema)
+        if paths := [version.path for version in (self.folder.versions() if versions is None else versions)]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return small_frame(self.spark, [], self.schema)
 
 
 class KeyedTable:
     """A table with one current row per key.
 
-    An upsert writes only the changed rows. Every ``snapshot_every``-th one writes all current rows, so a
-    read never merges more batches than that; the setting must stay the same for the life of a table.
+    A batch's row replaces the stored one or, given aggregates that ``combine`` them, is added to it. Only the
+    batch's rows are written. Every ``snapshot_every``-th batch writes all current rows, so a read never merges
+    more batches than that; the setting must stay the same for the life of a table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        combine: Sequence[Column] = (),
+        snapshot_every: int = SNAPSHOT_EVERY,
     ):
-        self.schema, self.key, self.snapshot_every = schema, list(key), snapshot_every
+        self.schema, self.key, self.combine, self.snapshot_every = schema, key, combine, snapshot_every
         self._log = AppendTable(spark, path, f"{schema}, _revision int")
 
     def holds(self, batch_id: str | int) -> bool:
@@ -56,19 +65,17 @@ class KeyedTable:
         return self._log.holds(batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: str | int) -> None:
-        """Insert or replace the rows by key, unless this batch has already been merged."""
+        """Merge a batch of rows with distinct keys, unless it has already been merged."""
         revision = len(self._log.folder.versions())
-        changes = _typed(rows, self.schema).withColumn("_revision", F.lit(revision))
+        changes = with_schema(rows, self.schema).withColumn("_revision", F.lit(revision))
         if revision and revision % self.snapshot_every == 0:
-            changes = self._newest(self._live_rows().unionByName(changes))
+            changes = self._merged(self._live_rows().unionByName(changes)).withColumn("_revision", F.lit(revision))
         self._log.append(changes, batch_id)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows of key columns."""
         rows = self._live_rows()
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        return _typed(self._newest(rows), self.schema)
+        return self._merged(rows if matching is None else keep_matching(rows, matching))
 
     def superseded_paths(self) -> list[str]:
         """The folders whose Parquet files no read needs any more, for a retention policy to expire."""
@@ -82,10 +89,6 @@ class KeyedTable:
     def _live_rows(self) -> DataFrame:
         return self._log.read(self._live_versions())
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_revision")))
-        return rows.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age")
-
-
-def _typed(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.select([F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(schema)])
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        newest = (F.max_by(name, "_revision").alias(name) for name in rows.drop(*self.key).columns)
+        return with_schema(rows.groupBy(*self.key).agg(*(self.combine or newest)), self.schema)

@@ -1,5 +1,9 @@
 """Declared schemas of the input tables and of the clean transaction table. Nothing is inferred."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 SOURCE_LINES = (
     "invoice_no string, stock_code string, description string, quantity int, invoice_ts timestamp_ntz, "
     "unit_price decimal(18,3), customer_id bigint, country string"
@@ -28,3 +32,8 @@ TABLES = {
     "product_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
     "shop_responses": "fetch_id bigint, shop_id string, fetched_at timestamp_ntz, body string",
 }
+
+
+def with_schema(rows: DataFrame, schema: str) -> DataFrame:
+    """Select the columns of a declared schema by name and cast them to its types."""
+    return rows.select([F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(schema)])

@@ -1,11 +1,10 @@
 """Each known customer's frequency, spend and latest purchase gap, kept current as invoice lines arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.times import whole_days
-from tillwise.operators.cleaning import conform, customer_lines
-from tillwise.operators.profile import invoice_shares
+from tillwise.operators.cleaning import conform, customer_lines, summed_spend
+from tillwise.operators.profile import buying_rhythm, invoice_shares
 from tillwise.runtime import materialize
 from tillwise.sources.batch_tables import KeyedTable
 from tillwise.streaming.base import StreamJob
@@ -23,7 +22,8 @@ class CustomerRfm(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.invoices = KeyedTable(spark, f"{path}/invoices", INVOICES, ["invoice_no", "customer_id"])
+        one_invoice = [F.min("invoice_ts").alias("invoice_ts"), summed_spend()]
+        self.invoices = KeyedTable(spark, f"{path}/invoices", INVOICES, ["invoice_no", "customer_id"], one_invoice)
         self.customers = KeyedTable(spark, f"{path}/customers", CUSTOMERS, ["customer_id"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -32,30 +32,8 @@ class CustomerRfm(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.customers.holds(batch_id):
             return
-        spend = F.sum("total_spend").alias("total_spend")
-        arrived = materialize(invoice_shares(batch, spend))
-        known = self.invoices.read(matching=arrived.select(*self.invoices.key))
-        self.invoices.upsert(invoice_shares(known.unionByName(arrived), spend), batch_id)
-        self.customers.upsert(_summarise(self.invoices.read(matching=arrived.select("customer_id"))), batch_id)
-
-
-def _summarise(invoices: DataFrame) -> DataFrame:
-    """Customer figures by way of a summary per day, within which invoices are always 0 whole days apart."""
-    previous = F.lag("last_ts").over(Window.partitionBy("customer_id").orderBy("last_ts"))
-    return (
-        invoices.groupBy("customer_id", F.to_date("invoice_ts"))
-        .agg(
-            F.count("*").alias("invoices"),
-            F.sum("total_spend").alias("spend"),
-            F.min("invoice_ts").alias("first_ts"),
-            F.max("invoice_ts").alias("last_ts"),
-        )
-        .withColumn("gap", F.when(F.col("invoices") > 1, 0).otherwise(whole_days(previous, F.col("first_ts"))))
-        .groupBy("customer_id")
-        .agg(
-            F.sum("invoices").alias("frequency"),
-            F.sum("spend").alias("monetary"),
-            F.max("last_ts").alias("last_invoice_ts"),
-            F.max_by("gap", "last_ts").alias("last_gap_days"),
-        )
-    )
+        arrived = materialize(invoice_shares(batch, summed_spend()))
+        self.invoices.upsert(arrived, batch_id)
+        touched = buying_rhythm(self.invoices.read(matching=arrived.select("customer_id")), summed_spend())
+        names = {"invoices": "frequency", "total_spend": "monetary"}
+        self.customers.upsert(touched.withColumnsRenamed(names), batch_id)
