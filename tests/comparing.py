@@ -33,6 +33,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[name].equals(expected[name]), name
 
 
+def rows_of(df: DataFrame) -> list[tuple]:
+    """All rows as plain tuples, sorted with nulls first."""
+    return [tuple(row) for row in df.orderBy(*df.columns).collect()]
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     doubles_last = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))

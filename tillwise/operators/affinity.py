@@ -4,6 +4,9 @@ No basket is ever expanded into rows of item pairs. Items are dealt to blocks of
 goes once to each block in which it has an item, and a task counts all partners of its block's items from
 the baskets' arrays. Only pairs that reach the minimum leave the task. An item too popular for one block is
 spread over several, whose partial counts are added afterwards.
+
+A pair that reaches a minimum of m baskets must occur outside any m - 1 of them. So that many very large baskets
+are not dealt out at all; they are only credited to the pairs that the other baskets bring up.
 """
 
 import math
@@ -14,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import sum_where
 from tillwise.operators.baskets import exact, lift, lift_reaches
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup
@@ -22,9 +26,9 @@ from tillwise.runtime import materialize
 
 MIN_SHARED_BASKETS = 5
 BLOCK_WORKLOAD = 8_000_000
-
-# Beyond this many items, a basket is searched for known partners instead of being read in full, if possible.
+MAX_TASKS = 100_000
 LARGE_BASKET = 2048
+MAX_SET_ASIDE = 64
 
 
 def shared_baskets(
@@ -34,33 +38,30 @@ def shared_baskets(
 
     Also gives ``item_baskets`` and ``partner_baskets``, the baskets that hold either.
     """
-    entries = baskets.select("invoice_no", F.size("items").alias("size"), F.explode("items").alias("item"))
+    size, is_set_aside = F.size("items").alias("size"), F.col("is_set_aside")
+    large = baskets.select("invoice_no", size).filter(F.col("size") > LARGE_BASKET).orderBy(F.desc("size"))
+    set_aside = [row.invoice_no for row in large.head(min(min_shared - 1, MAX_SET_ASIDE))]
+    entries = baskets.select(
+        "invoice_no", F.col("invoice_no").isin(set_aside).alias("is_set_aside"), size, F.explode("items").alias("item")
+    )
     items = materialize(
         entries.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.sum(F.least("size", F.lit(LARGE_BASKET))).alias("workload"))
+        .agg(
+            F.count("*").alias("baskets"),
+            F.collect_list(F.when(is_set_aside, F.col("invoice_no"))).alias("set_aside"),
+            sum_where(~is_set_aside, "size").alias("workload"),
+        )
         .filter(F.col("baskets") >= min_shared)
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    workload = items.agg(F.sum("workload")).first()[0] or 1
-    blocks = max(baskets.sparkSession.sparkContext.defaultParallelism, math.ceil(workload / block_workload))
-    shards = F.least(F.ceil(F.col("workload") * (2 * blocks / workload)), F.lit(blocks))
-    placed = lookup(entries, items.select("item", "id", shards.alias("shards")), "item").dropna(subset="id")
-
-    def count(block: pa.Table) -> pa.Table:
-        return _count_block(block, min_shared)
-
-    counts = (
-        _deal(placed, blocks)
-        .groupBy("block")
-        .applyInArrow(count, "item_id bigint, partner_id bigint, shared_baskets bigint")
-        .groupBy("item_id", "partner_id")
-        .agg(F.sum("shared_baskets").alias("shared_baskets"))
-        .filter(F.col("shared_baskets") >= min_shared)
+        .withColumns({"id": F.monotonically_increasing_id(), "needed": min_shared - F.size("set_aside")})
     )
+    pairs = _count_pairs(entries.filter(~is_set_aside), items, block_workload)
     for role in ("item", "partner"):
-        names = items.select("id", "item", "baskets").toDF(f"{role}_id", role, f"{role}_baskets")
-        counts = counts.join(names, f"{role}_id").drop(f"{role}_id")
-    return counts
+        details = items.select("id", "item", "baskets", "set_aside")
+        pairs = pairs.join(details.toDF(f"{role}_id", role, f"{role}_baskets", f"{role}_set_aside"), f"{role}_id")
+    shared = F.col("shared") + F.size(F.array_intersect("item_set_aside", "partner_set_aside"))
+    return pairs.filter(shared >= min_shared).select(
+        "item", "partner", shared.alias("shared_baskets"), "item_baskets", "partner_baskets"
+    )
 
 
 def top_partners(baskets: DataFrame, n: int = 5, min_shared: int = MIN_SHARED_BASKETS) -> DataFrame:
@@ -98,13 +99,29 @@ def _pair_counts() -> tuple[Column, Column, Column]:
     return F.col("shared_baskets"), F.col("item_baskets"), F.col("partner_baskets")
 
 
+def _count_pairs(entries: DataFrame, items: DataFrame, block_workload: int) -> DataFrame:
+    """The ids of each item and partner whose ``shared`` baskets reach what is ``needed`` for the item."""
+    workload = items.agg(F.sum("workload")).first()[0] or 1
+    blocks = max(items.sparkSession.sparkContext.defaultParallelism, math.ceil(workload / block_workload))
+    shards = F.least(F.ceil(F.col("workload") * (2 * blocks / workload)), F.lit(blocks)).alias("shards")
+    placed = lookup(entries, items.select("item", "id", "needed", shards), "item").dropna(subset="id")
+    return (
+        _deal(placed, blocks)
+        .groupBy("block")
+        .applyInArrow(_count_block, "item_id bigint, needed bigint, partner_id bigint, shared bigint")
+        .groupBy("item_id", "needed", "partner_id")
+        .agg(F.sum("shared").alias("shared"))
+        .filter(F.col("shared") >= F.col("needed"))
+    )
+
+
 def _deal(entries: DataFrame, blocks: int) -> DataFrame:
-    """One row per basket and block: all of the basket's sorted item ``ids``, and the block's own ``anchors``."""
+    """One row per basket and block: all of the basket's item ``ids``, and the block's own ``anchors``."""
     block = F.pmod(F.hash("id") + F.pmod(F.xxhash64("invoice_no"), F.col("shards")), F.lit(blocks))
-    entry = F.struct("id", (F.col("shards") > 1).alias("is_spread"), block.cast("int").alias("block"))
+    entry = F.struct("id", "needed", "shards", block.cast("int").alias("block"))
     return (
         entries.groupBy("invoice_no")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(F.collect_list(entry).alias("entries"))
         .filter(F.size("entries") > 1)
         .withColumn("block", F.explode(F.array_distinct("entries.block")))
         .select(
@@ -112,43 +129,19 @@ def _deal(entries: DataFrame, blocks: int) -> DataFrame:
             F.col("entries.id").alias("ids"),
             F.filter("entries", lambda own: own["block"] == F.col("block")).alias("anchors"),
         )
-        .repartitionById(blocks, "block")
+        .repartitionById(min(blocks, MAX_TASKS), "block")
     )
 
 
-def _count_block(block: pa.Table, min_shared: int) -> pa.Table:
+def _count_block(block: pa.Table) -> pa.Table:
+    """Count each anchor's partners in the block's baskets. An item with several shards must report them all."""
     ids, anchors = block["ids"].combine_chunks(), block["anchors"].combine_chunks()
-    contents, sizes = ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
-    anchor_ids = anchors.flatten().field("id").to_numpy()
-    is_spread = anchors.flatten().field("is_spread").to_numpy(zero_copy_only=False)
     basket_of = anchors.value_parent_indices().to_numpy()
-
-    order, found = np.argsort(anchor_ids), []
-    for own in np.split(order, np.flatnonzero(np.diff(anchor_ids[order])) + 1):
-        item, holders = anchor_ids[own[0]], basket_of[own]
-        needed = 1 if is_spread[own[0]] else min_shared
-        partners, counts = _count_partners(contents, starts[holders], sizes[holders], needed)
-        keep = (counts >= needed) & (partners != item)
-        found.append([np.full(keep.sum(), item), partners[keep], counts[keep]])
-    return pa.table(list(np.concatenate(found, axis=1)), names=["item_id", "partner_id", "shared_baskets"])
-
-
-def _count_partners(
-    contents: np.ndarray, starts: np.ndarray, sizes: np.ndarray, needed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Count the items of some baskets, exactly for every item that is in at least ``needed`` of them.
-
-    Such an item must also occur outside the ``needed - 1`` largest baskets, so those, if large, are only
-    searched for the items that the others hold.
-    """
-    large = np.flatnonzero(sizes > LARGE_BASKET)
-    searched = large[np.argsort(-sizes[large])[: needed - 1]]
-    read = sizes.copy()
-    read[searched] = 0
-    places = np.repeat(starts - (np.cumsum(read) - read), read) + np.arange(read.sum())
-    partners, counts = np.unique(contents[places], return_counts=True)
-    for start, size in zip(starts[searched], sizes[searched], strict=True):
-        basket = contents[start : start + size]
-        counts += basket[np.minimum(np.searchsorted(basket, partners), size - 1)] == partners
-    return partners, counts
+    item_of, needed, shards = (anchors.flatten().field(name).to_numpy() for name in ("id", "needed", "shards"))
+    order, found = np.argsort(item_of), []
+    for own in np.split(order, np.flatnonzero(np.diff(item_of[order])) + 1):
+        item, minimum, is_spread = item_of[own[0]], needed[own[0]], shards[own[0]] > 1
+        partners, counts = np.unique(ids.take(basket_of[own]).flatten().to_numpy(), return_counts=True)
+        keep = (partners != item) & (is_spread | (counts >= minimum))
+        found.append(np.broadcast_arrays(item, minimum, partners[keep], counts[keep]))
+    return pa.table(list(np.concatenate(found, axis=1)), names=["item_id", "needed", "partner_id", "shared"])

@@ -1,7 +1,8 @@
 """Seasonal ARIMA forecasts for many daily series, each fitted inside a task.
 
 Coefficients come from the two least-squares regressions of Hannan and Rissanen (1982), which is fast enough
-to compare several orders for every product. Each series keeps the order with the lowest BIC.
+to compare several orders for every product. Each series is fitted as it is and, if differencing lowers its
+variance, differenced too; it keeps the model with the lowest BIC.
 """
 
 import itertools
@@ -60,7 +61,7 @@ def forecast_series(series: DataFrame, column: str = "total_qty", period: int =
 
     @F.pandas_udf(_FORECAST_TYPE)
     def forecast(arrays: pd.Series, train_rows: pd.Series) -> pd.DataFrame:
-        results = [_forecast(values.astype(float), rows, period) for values, rows in zip(arrays, train_rows, strict=True)]
+        results = map(lambda values, rows: _forecast(values.astype(float), rows, period), arrays, train_rows)
         return pd.DataFrame(results, columns=["model", "deviation", "predictions"])
 
     histories = materialize(as_arrays(table, ["day", column]).filter(F.array_max("day") >= start))
@@ -92,15 +93,16 @@ def _forecast(values: np.ndarray, train_rows: int, period: int) -> tuple[str, fl
     train = values[:train_rows]
     model = Sarima(f"(0,0,0)(0,0,0)[{period}]", 0, train.mean(), {}, {})
     if train_rows >= MIN_SEASONS * period and train.min() < train.max():
-        model = min(_candidates(train, period), key=lambda candidate: _bic(candidate, train, period))
+        steadiest = min((0, 1, period), key=lambda lag: _difference(train, lag)[period:].var())
+        fits = [fit for lag in sorted({0, steadiest}) for fit in _candidates(train, lag, period)]
+        model = min(fits, key=lambda fit: _bic(fit, train, period))
     errors = model.errors(values)
     deviation = np.sqrt(np.square(errors[model.difference_lag : train_rows]).mean()) if train_rows > 1 else None
     return model.name, deviation, (values - errors)[train_rows:]
 
 
-def _candidates(train: np.ndarray, period: int) -> Iterator[Sarima]:
-    """The stationary and invertible fit of every order, after the differencing that leaves least variance."""
-    lag = min((0, 1, period), key=lambda lag: _difference(train, lag)[period:].var())
+def _candidates(train: np.ndarray, lag: int, period: int) -> Iterator[Sarima]:
+    """The stationary and invertible fit of every order, after differencing at ``lag`` rows."""
     changes = _difference(train, lag)[lag:]
     mean = 0.0 if lag else changes.mean()
     changes = changes - mean

@@ -16,22 +16,19 @@ from tillwise.functions.numbers import uniform_draw
 from tillwise.operators import cleaning
 from tillwise.operators.cells import MAX_GROUPS
 from tillwise.operators.joins import lookup
-from tillwise.operators.outliers import model_ready_lines
-from tillwise.runtime import collect_bounded, in_parallel, materialize, materialize_as_table, small_frame, together
+from tillwise.operators.outliers import model_ready_transactions
+from tillwise.operators.ranking import top_n
+from tillwise.runtime import collect_bounded, in_parallel, materialize, materialize_as_table, small_frame
 
 MIN_SUPPORT = Fraction(3, 100)
+MIN_LIFT = Fraction(1)
 
 _ITEMSET_SCHEMA = "itemsets array<string>, baskets bigint, all_baskets bigint"
 
 
 def basket_lines(lines: DataFrame) -> DataFrame:
     """The model-ready merchandise lines of known customers, with their canonical descriptions."""
-    ready, descriptions = together(
-        lines.sparkSession,
-        lambda: model_ready_lines(lines),
-        lambda: materialize(cleaning.canonical_descriptions(cleaning.drop_fees(lines))),
-    )
-    return cleaning.with_descriptions(cleaning.merchandise_lines(cleaning.drop_anonymous(ready)), descriptions)
+    return cleaning.merchandise_lines(cleaning.drop_anonymous(model_ready_transactions(lines)))
 
 
 def baskets(lines: DataFrame, item: str = "description", min_items: int = 2) -> DataFrame:
@@ -121,7 +118,7 @@ def with_support(itemsets: DataFrame) -> DataFrame:
     return itemsets.withColumns({"nunique_items": F.size("itemsets"), "support": support})
 
 
-def association_rules(itemsets: DataFrame, min_lift: Fraction | float = 1, by: Sequence[str] = ()) -> DataFrame:
+def association_rules(itemsets: DataFrame, min_lift: Fraction | float = MIN_LIFT, by: Sequence[str] = ()) -> DataFrame:
     """Every split of a frequent set into antecedents and consequents that reaches ``min_lift``.
 
     MLlib's own rules have a single consequent, so the splits are listed here by the bits of a number.
@@ -153,28 +150,30 @@ def association_rules(itemsets: DataFrame, min_lift: Fraction | float = 1, by: S
     )
 
 
+def top_rules(rules: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` rules of highest lift; ties go to the higher confidence, then to the smallest items."""
+    return top_n(rules, n, [F.desc("lift"), F.desc("confidence"), "antecedents", "consequents"])
+
+
 def cross_sell(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """For each basket, the items that it lacks and that rules applying to it suggest.
 
-    Rules are grouped by their antecedents and filed under the first of them, so a basket meets only the
-    rules that start with one of its own items.
+    Baskets are cut down to the frequent items that rules name. Rules are filed under their first antecedent,
+    so a basket meets only those that start with one of its own items.
     """
     offers = materialize(
         rules.select("antecedents", F.explode("consequents").alias("item"), "confidence")
         .groupBy("antecedents", "item")
         .agg(F.count("*").alias("rule_count"), F.max("confidence").alias("confidence"))
-        .groupBy("antecedents")
-        .agg(F.collect_list(F.struct("item", "rule_count", "confidence")).alias("offers"))
     )
-    named = offers.select(F.explode(F.concat("antecedents", "offers.item")).alias("item"))
+    filed = offers.groupBy(F.col("antecedents")[0].alias("trigger")).agg(F.collect_list(F.struct("*")).alias("offers"))
+    named = offers.select(F.explode(F.array_append("antecedents", F.col("item"))).alias("item"))
     relevant = F.array_intersect("items", named.agg(F.collect_set("item")).scalar())
+    triggers = baskets.select("invoice_no", relevant.alias("held")).withColumn("trigger", F.explode("held"))
     return (
-        baskets.select("invoice_no", relevant.alias("held"))
-        .withColumn("trigger", F.explode("held"))
-        .join(offers, F.col("trigger") == F.col("antecedents")[0])
-        .filter(F.size(F.array_except("antecedents", "held")) == 0)
+        lookup(triggers, filed, "trigger")
         .select("invoice_no", "held", F.inline("offers"))
-        .filter(~F.array_contains("held", F.col("item")))
+        .filter(~F.array_contains("held", F.col("item")) & (F.size(F.array_except("antecedents", "held")) == 0))
         .groupBy("invoice_no", "item")
         .agg(F.sum("rule_count").alias("rule_count"), F.max("confidence").alias("confidence"))
     )

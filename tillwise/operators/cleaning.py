@@ -91,15 +91,14 @@ def canonical_descriptions(lines: DataFrame) -> DataFrame:
     return description_counts(lines).groupBy("stock_code").agg(modal_description())
 
 
-def with_descriptions(lines: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Replace each line's description with that of its stock code."""
-    return lookup(lines.drop("description"), descriptions, "stock_code").select(*lines.columns)
+def canonicalize_descriptions(lines: DataFrame) -> DataFrame:
+    """Replace each line's description with the most frequent one of its stock code."""
+    return lookup(lines.drop("description"), canonical_descriptions(lines), "stock_code").select(*lines.columns)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """The clean transaction table: every raw line, conformed, with one description per stock code."""
-    lines = conform(raw).select(*TRANSACTION_COLUMNS)
-    return with_descriptions(lines, canonical_descriptions(lines))
+    return canonicalize_descriptions(conform(raw).select(*TRANSACTION_COLUMNS))
 
 
 def is_complete() -> Column:

@@ -28,10 +28,12 @@ MEASURES = (
 DEMAND_LAGS = {"total_sales": 6, "total_unique_item": 6, "refund_sales": 12, "free_qty": 16}
 PRODUCT_LAGS = {"refund_qty": 5, "total_qty": 6, "total_sales": 6, "refund_sales": 12, "free_qty": 16}
 SEGMENTS = range(10)
+ACTIVITY = tuple(f"segment_{segment}" for segment in SEGMENTS)
 SEGMENT_LAGS = {f"segment_{segment}": 12 if segment == 3 else 6 for segment in SEGMENTS[1:]}
 AVERAGE_ROWS = 7
 
 CALENDAR_FEATURES = ("dayofweek", "month", "year", "dayofmonth", "is_holiday")
+SIGNALS = ("total_unique_item", *MEASURES, *ACTIVITY, *CALENDAR_FEATURES)
 
 
 def daily_demand(lines: DataFrame, filters: LineFilters | None = None) -> DataFrame:
@@ -77,15 +79,17 @@ def segment_activity(ready_lines: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def demand_features(lines: DataFrame, labels: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The daily forecasting table: target, same-day adjustments, calendar, lags and segment activity."""
+def daily_signals(lines: DataFrame, labels: DataFrame, holidays: DataFrame) -> DataFrame:
+    """All that is known about each day, unlagged: ``daily_demand``, invoices per segment and the calendar."""
     filters = LineFilters.measure(lines)
     invoices = segment_invoices(cleaning.complete_lines(lines).filter(filters.model_ready), labels)
-    activity = invoices.groupBy("day").agg(
-        *[sum_where(F.col("segment") == segment, "invoices").alias(f"segment_{segment}") for segment in SEGMENTS]
-    )
-    days = daily_demand(lines, filters).join(activity, "day", "left").fillna(0, activity.columns[1:])
-    return _with_features(days, holidays, DEMAND_LAGS | SEGMENT_LAGS).select(
+    activity = invoices.groupBy("day").pivot("segment", list(SEGMENTS)).sum("invoices").toDF("day", *ACTIVITY)
+    return _with_calendar(daily_demand(lines, filters).join(activity, "day", "left").fillna(0, ACTIVITY), holidays)
+
+
+def demand_features(lines: DataFrame, labels: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The daily forecasting table: target, same-day adjustments, calendar, lags and segment activity."""
+    return _with_history(daily_signals(lines, labels, holidays), DEMAND_LAGS | SEGMENT_LAGS).select(
         "day",
         "total_qty",
         "refund_qty",
@@ -100,7 +104,7 @@ def demand_features(lines: DataFrame, labels: DataFrame, holidays: DataFrame) ->
 
 def product_features(series: DataFrame, holidays: DataFrame) -> DataFrame:
     """Forecasting features for product series, none of which uses a figure of the day to be forecast."""
-    return _with_features(series, holidays, PRODUCT_LAGS).select(
+    return _with_calendar(_with_history(series, PRODUCT_LAGS), holidays).select(
         F.col("series").alias("stock_code"),
         "day",
         "total_qty",
@@ -111,11 +115,13 @@ def product_features(series: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(series: DataFrame, holidays: DataFrame, lags: dict[str, int]) -> DataFrame:
-    lagged = timeseries.lag_features(series, lags).withColumn(
-        "lag_sma_sales", timeseries.lagged_average("total_sales", AVERAGE_ROWS, AVERAGE_ROWS)
-    )
-    return timeseries.flag_holidays(timeseries.calendar_features(lagged), holidays)
+def _with_history(series: DataFrame, lags: dict[str, int]) -> DataFrame:
+    average = timeseries.lagged_average("total_sales", AVERAGE_ROWS, AVERAGE_ROWS)
+    return timeseries.lag_features(series, lags).withColumn("lag_sma_sales", average)
+
+
+def _with_calendar(series: DataFrame, holidays: DataFrame) -> DataFrame:
+    return timeseries.flag_holidays(timeseries.calendar_features(series), holidays)
 
 
 def _lagged(columns: Sequence[str]) -> list[str]:

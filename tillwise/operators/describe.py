@@ -85,18 +85,21 @@ def box_stats(df: DataFrame, columns: Sequence[str], weight: str | None = None)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for every ordered pair of columns; null where either is constant."""
-    values = F.array(*[F.col(name).cast("double") for name in columns])
-    a, b = F.col("a"), F.col("b")
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    """Pearson's coefficient for every ordered pair of columns; null unless both vary on the rows they share."""
+    a, b, x, y = map(F.col, "abxy")
+    rows = df.select(F.array(*columns).cast("array<double>").alias("values"))
+    # A row of nulls counts for nothing, but makes every pair appear even if there is no other row.
+    blank = small_frame(df.sparkSession, [([None] * len(columns),)], "values array<double>")
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     bounded = F.when(a == b, 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
     upper_half = (
-        df.select(values.alias("values"), F.posexplode(values).alias("a", "x"))
-        .select("a", "x", F.posexplode("values").alias("b", "y"))
+        rows.union(blank)
+        .select("values", F.posexplode("values").alias("a", "x"))
+        .select(a, x, F.posexplode("values").alias("b", "y"))
         .filter(a <= b)
-        .dropna()
-        .groupBy("a", "b")
+        .withColumns({"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)})
+        .groupBy(a, b)
         .agg(F.when(both_vary, snap_to_zero(bounded)).alias("correlation"))
     )
     names = F.lit(list(columns))

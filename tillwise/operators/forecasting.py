@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor, Regressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,10 +41,13 @@ QUICK_SEARCH = Search(
     folds=10,
 )
 
+LAGS = (3, 6, 9, 12)
+WIDTHS = range(1, 16)
 SELECTION_FOLDS = 5
 SELECTION_MIN_ROWS = 12
-SELECTION_BOOSTING = Boosting(trees=3, learning_rate=0.3, max_depth=3)
 SELECTION_TREE_DEPTH = 4
+FULL_SELECTION = Boosting(trees=100, learning_rate=0.1, max_depth=5, min_leaf_rows=20)
+QUICK_SELECTION = Boosting(trees=3, learning_rate=0.3, max_depth=3)
 
 
 @dataclass(frozen=True)
@@ -140,18 +144,14 @@ def backtest(
     )
 
 
-def select_lag(
-    demand: DataFrame, lags: Sequence[int] = (3, 6, 9, 12), boosting: Boosting = SELECTION_BOOSTING
-) -> DataFrame:
+def select_lag(demand: DataFrame, boosting: Boosting = FULL_SELECTION, lags: Sequence[int] = LAGS) -> DataFrame:
     """Back-test a tree and boosted trees with each lag of ``all_sales``, and mark each model's best lag."""
     candidates = {lag: F.lag("all_sales", lag).over(timeseries.in_order()) for lag in lags}
-    models = {"tree": lambda: DecisionTreeRegressor(maxDepth=SELECTION_TREE_DEPTH, seed=0), "boosted": _boosted(boosting)}
-    return _compare_candidates(demand, candidates, models, "lag_rows")
+    tree = partial(DecisionTreeRegressor, maxDepth=SELECTION_TREE_DEPTH, seed=0)
+    return _compare_candidates(demand, candidates, {"tree": tree, "boosted": _boosted(boosting)}, "lag_rows")
 
 
-def select_window(
-    demand: DataFrame, widths: Sequence[int] = range(1, 16), boosting: Boosting = SELECTION_BOOSTING
-) -> DataFrame:
+def select_window(demand: DataFrame, boosting: Boosting = FULL_SELECTION, widths: Sequence[int] = WIDTHS) -> DataFrame:
     """Back-test boosted trees with a moving average of ``all_sales`` of each width, lagged by that width."""
     candidates = {width: timeseries.lagged_average("all_sales", width, width) for width in widths}
     return _compare_candidates(demand, candidates, {"boosted": _boosted(boosting)}, "window_rows").drop("model")
@@ -179,7 +179,7 @@ def tune_forecaster(demand_features: DataFrame, search: Search = FULL_SEARCH) ->
 
 
 def _boosted(settings: Boosting) -> Callable[[], Regressor]:
-    return lambda: GBTRegressor(**settings.as_params())
+    return partial(GBTRegressor, **settings.as_params())
 
 
 def _compare_candidates(

@@ -12,11 +12,14 @@ from tillwise.runtime import materialize
 
 BROADCAST_SETTING = "spark.tillwise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
-HOT_KEYS = 100_000
+
+# A key is hot from this many rows up, if it also has its share among at most this many hot keys.
+MIN_HOT_ROWS = 100
+MAX_HOT_KEYS = 100_000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, *key: str) -> DataFrame:
-    """Left-join a flat ``dimension`` that has one row per ``key``; null keys match each other.
+    """Left-join a ``dimension`` that has one row per ``key``; null keys match each other.
 
     The dimension is measured first. If it fits ``spark.tillwise.broadcastBytes`` it is broadcast and the
     facts are not shuffled. Otherwise only the rows of the most used keys are broadcast, and the facts of
@@ -86,18 +89,20 @@ def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> Da
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    """An upper estimate of a flat row's size in a broadcast hash table."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
-    return reduce(add, texts, F.lit(32 + 24 * len(df.columns)).cast("bigint"))
+    """An upper estimate of a row's size in a broadcast hash table."""
+    texts = [F.octet_length(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+    nested = [8 * F.octet_length(F.to_json(name)).cast("bigint") for name, kind in df.dtypes if kind.endswith(">")]
+    return reduce(add, map(F.zeroifnull, texts + nested), F.lit(32 + 24 * len(df.columns)).cast("bigint"))
 
 
 def _hot_rows(facts: DataFrame, dimension: DataFrame, key: Sequence[str], budget: int) -> DataFrame:
     """The dimension's values for the most used keys, as many as fit the budget; null for unknown keys."""
-    most_used = facts.groupBy(*key).agg(F.count("*").alias("_uses")).orderBy(F.desc("_uses")).limit(HOT_KEYS)
-    by_use = Window.orderBy(F.desc("_uses"), *key)
+    uses = F.col("_uses")
+    repeated = materialize(facts.groupBy(*key).agg(F.count("*").alias("_uses")).filter(uses >= MIN_HOT_ROWS))
+    hot = repeated.filter(uses >= repeated.agg(F.sum(uses) / MAX_HOT_KEYS).scalar())
     return materialize(
-        _join(most_used, dimension.hint("merge"), key, "left")
-        .withColumn("_bytes", F.sum(_row_bytes(dimension)).over(by_use))
+        _join(hot, dimension.hint("merge"), key, "left")
+        .withColumn("_bytes", F.sum(_row_bytes(dimension)).over(Window.orderBy(uses.desc(), *key)))
         .filter(F.col("_bytes") <= budget)
         .select(*dimension.columns)
     )

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from tillwise.operators.cleaning import complete_lines, drop_defective, is_defective, with_total_spend
+from tillwise.operators.cleaning import (
+    canonicalize_descriptions,
+    complete_lines,
+    drop_defective,
+    is_defective,
+    with_total_spend,
+)
 from tillwise.operators.statistics import PRECISE, exact_quartiles, moments
 from tillwise.runtime import materialize, together
 
@@ -77,6 +83,14 @@ def model_ready_lines(lines: DataFrame) -> DataFrame:
     return complete_lines(lines).filter(is_model_ready(amount_histogram(lines)))
 
 
+def model_ready_transactions(lines: DataFrame) -> DataFrame:
+    """``model_ready_lines`` with canonical descriptions, on which all lines have voted."""
+    described, is_ready = together(
+        lines.sparkSession, lambda: canonicalize_descriptions(lines), lambda: is_model_ready(amount_histogram(lines))
+    )
+    return complete_lines(described).filter(is_ready)
+
+
 def _strictly_between(df: DataFrame, column: str, low: Fraction, high: Fraction) -> Column:
     """An exact open interval. Moving each limit outward to a value of the column's type changes nothing."""
     kind = df.schema[column].dataType

@@ -35,7 +35,7 @@ class Segmenter:
         scaler = Scaler.robust(profile, FEATURES)
         points = materialize(scaler.transform(profile).select(*FEATURES))
         if k:
-            fits = fit_kmeans(points, FEATURES, [max(points.distinct().limit(k).count(), 1)], seed)
+            fits = fit_kmeans(points, FEATURES, [k], seed) or fit_kmeans(points, FEATURES, range(1, k), seed)
         else:
             fits = fit_kmeans(points, FEATURES, range(1, MAX_SEGMENTS + 1), seed)
             k = elbow(cost_curve(fits, MAX_SEGMENTS))

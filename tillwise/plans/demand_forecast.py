@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.demand import demand_features
-from tillwise.operators.forecasting import FULL_FORECASTER, TARGET, Forecaster, first_test_day
+from tillwise.operators.forecasting import FULL_FORECASTER, TARGET, Forecaster, first_test_day, tune_forecaster
 from tillwise.operators.metrics import regression_metrics
-from tillwise.operators.tuning import Boosting
+from tillwise.operators.tuning import Boosting, Search
 from tillwise.runtime import materialize, small_frame, together
-from tillwise.sources import files
+from tillwise.sources import files, lake
 from tillwise.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -21,11 +21,11 @@ FORECAST = f"day date, {TARGET} bigint, baseline double, prediction double"
 
 @dataclass(frozen=True)
 class ForecastRun:
-    """The held-out days with their forecasts, the errors of model and baseline, and the saved model's folder."""
+    """The held-out days with their forecasts, the errors of model and baseline, and the folder of the run."""
 
     forecast: DataFrame
     errors: dict[str, dict[str, float]]
-    model_path: str | None
+    path: str | None
 
 
 def run_demand_forecast(
@@ -33,12 +33,13 @@ def run_demand_forecast(
     lines: DataFrame,
     labels: DataFrame,
     holidays: DataFrame,
-    model_folder: str,
-    settings: Boosting = FULL_FORECASTER,
+    output_path: str,
+    settings: Boosting | Search = FULL_FORECASTER,
 ) -> ForecastRun:
-    """Train on the first 80% of the days, forecast the rest and save the model as a new version.
+    """Train on the first 80% of the days, forecast the rest, and save model, forecast and report as a new version.
 
-    The baseline is the mean of the held-out days themselves. With under 30 days nothing is forecast.
+    Given a search, its best settings are used. The baseline is the mean of the held-out days themselves. With
+    under 30 days nothing is forecast.
     """
     table = materialize(demand_features(lines, labels, holidays))
     start = first_test_day(table)
@@ -46,6 +47,8 @@ def run_demand_forecast(
         log.warning("too few days to forecast from")
         return ForecastRun(small_frame(spark, [], FORECAST), {}, None)
 
+    if isinstance(settings, Search):
+        settings = settings.candidates()[tune_forecaster(table, settings).filter("is_best").first().draw]
     features = table.drop("day", TARGET).columns
     forecaster = Forecaster.fit(table.filter(F.col("day") < start), ["day"], features, settings)
     test = table.filter(F.col("day") >= start)
@@ -54,8 +57,13 @@ def run_demand_forecast(
 
     by_method = forecast.unpivot(TARGET, ["baseline", "prediction"], "method", "value")
     scores = regression_metrics(by_method, TARGET, "value", ["method"])
-    with VersionedFolder(spark, model_folder).new_version() as version:
-        rows, _ = together(spark, scores.collect, lambda: forecaster.save(spark, version.path))
+    with VersionedFolder(spark, output_path).new_version() as version:
+        rows, *_ = together(
+            spark,
+            scores.collect,
+            lambda: forecaster.save(spark, version.path),
+            lambda: lake.stage_parquet(forecast, f"{version.path}/forecast"),
+        )
         errors = {row.method: {"rmse": row.rmse, "mape": row.mape} for row in rows}
         files.write_json(spark, f"{version.path}/report.json", {"settings": vars(settings), **errors})
     log.info("forecast errors: %s", errors)

@@ -17,7 +17,7 @@ def invoice_baskets(lines: DataFrame) -> DataFrame:
 
 
 def run_market_basket(
-    lines: DataFrame, min_support: Fraction | float = baskets.MIN_SUPPORT, min_lift: Fraction | float = 1
+    lines: DataFrame, min_support: Fraction | float = baskets.MIN_SUPPORT, min_lift: Fraction | float = baskets.MIN_LIFT
 ) -> DataFrame:
     """The association rules of all sets of items that reach ``min_support``."""
     itemsets = baskets.frequent_itemsets(materialize(invoice_baskets(lines).select("items")), min_support)
@@ -28,7 +28,7 @@ def run_segment_baskets(
     lines: DataFrame,
     labels: DataFrame,
     min_support: Fraction | float = baskets.MIN_SUPPORT,
-    min_lift: Fraction | float = 1,
+    min_lift: Fraction | float = baskets.MIN_LIFT,
     min_baskets: int = MIN_SEGMENT_BASKETS,
 ) -> DataFrame:
     """The association rules within each segment. ``min_baskets`` keeps tiny segments from yielding noise."""

@@ -11,7 +11,7 @@ from tillwise.operators.profile import UNKNOWN_DAYS, customer_profile
 from tillwise.operators.segments import Segmenter, flag_small_segments, segment_sizes
 from tillwise.operators.tuning import Search, holdout_split
 from tillwise.runtime import materialize, together
-from tillwise.sources import files
+from tillwise.sources import files, lake
 from tillwise.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -59,15 +59,16 @@ def run_segment_study(
 ) -> Study:
     """Form ``k`` segments from lines without outliers, and explain all but the one-customer segments.
 
-    Each study saves its segmenter, its classifier and a JSON report as a new version in ``output_path``.
+    Each study saves its customers, segmenter, classifier and a JSON report as a new version in ``output_path``.
     """
     profile = customer_profile(model_ready_lines(lines), interval_fallback=UNKNOWN_DAYS)
     segmenter = Segmenter.fit(profile, k)
     customers = flag_small_segments(materialize(segmenter.assign(profile)))
     split = holdout_split(customers.filter("NOT is_set_aside"))
     with VersionedFolder(spark, output_path).new_version() as version:
-        sizes, (_, tree_report), (_, boosted_report) = together(
+        _, sizes, (_, tree_report), (_, boosted_report) = together(
             spark,
+            lambda: lake.stage_parquet(customers, f"{version.path}/customers"),
             segment_sizes(customers).collect,
             lambda: train_rule_tree(split),
             lambda: train_classifier(split, f"{version.path}/interpreter", search),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import churn, describe, profile
 from tillwise.plans import backfill
 from tillwise.queries import inputs
-from tillwise.runtime import scratch_path
+from tillwise.runtime import materialize, scratch_path
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,13 @@ def recency_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.density(customer_rfm(spark, data_dir), "recency")
 
 
+def profile_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of each customer feature: why segmenting needs a robust scale."""
+    customers = customer_profile(spark, data_dir)
+    exact = customers.select([F.col(name).cast("decimal(30,3)") for name in profile.FEATURES])
+    return describe.box_stats(materialize(exact), profile.FEATURES)
+
+
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each two customer features move together, to spot redundant ones."""
     return describe.correlation_matrix(customer_profile(spark, data_dir), profile.FEATURES)

@@ -2,29 +2,12 @@
 
 from tillwise.operators.profile import FEATURES
 from tillwise.queries.loading_sql import IS_COMPLETE
-
-FEATURE_LIST = ", ".join(FEATURES)
-
-
-def half_even(numerator: str, denominator: str, digits: int) -> str:
-    """SQL for a quotient of integers, rounded in integer arithmetic with exact halves to even."""
-    size, by = f"abs(({numerator})::HUGEINT * {10**digits})", f"({denominator})::HUGEINT"
-    goes_up = f"2 * ({size} % {by}) + {size} // {by} % 2 > {by}"
-    return f"sign({numerator}) * ({size} // {by} + ({goes_up})::INT) / {10**digits}"
-
-
-def half_even_mean(numerator: str, denominator: str, digits: int) -> str:
-    """SQL that aggregates quotients of integers into their mean, rounded as by ``half_even``."""
-    total = f"sum(({numerator})::HUGEINT * {10**20} // ({denominator}))"
-    return half_even(f"({total} + sign({total}) * 5000) // 10000", f"count(*)::HUGEINT * {10**16}", digits)
+from tillwise.queries.statistics_sql import box_stats, correlations, half_even, half_even_mean, unpivoted
 
 
 def by_feature(profile: str) -> str:
     """SQL for a profile with one row per customer and ``feature``."""
-    return f"""
-    SELECT * FROM (SELECT customer_id, COLUMNS(* EXCLUDE (customer_id))::DOUBLE FROM ({profile}))
-    UNPIVOT (value FOR feature IN ({FEATURE_LIST}))
-    """
+    return unpivoted(profile, "customer_id", FEATURES)
 
 
 def _whole_days(start: str, end: str) -> str:
@@ -149,12 +132,8 @@ WITH customers AS ({CUSTOMER_RFM}), grid AS (
 SELECT point_no, x, if(height < 1e-12, 0, height) AS density FROM heights
 """
 
-PROFILE_CORRELATIONS = f"""
-WITH figures AS ({by_feature(CUSTOMER_PROFILE)}), features AS (SELECT unnest({list(FEATURES)}) AS feature), found AS (
-    SELECT a.feature AS feature_a, b.feature AS feature_b, corr(a.value, b.value) AS pearson
-    FROM figures a JOIN figures b USING (customer_id)
-    GROUP BY ALL HAVING min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+PROFILE_BOX_STATS = box_stats(
+    f"SELECT feature AS column_name, value::DECIMAL(30, 3) AS value FROM ({by_feature(CUSTOMER_PROFILE)})"
 )
-SELECT feature_a, feature_b, if(abs(pearson) < 1e-9, 0, pearson) AS correlation
-FROM features a(feature_a) CROSS JOIN features b(feature_b) LEFT JOIN found USING (feature_a, feature_b)
-"""
+
+PROFILE_CORRELATIONS = correlations(CUSTOMER_PROFILE, "customer_id", FEATURES)

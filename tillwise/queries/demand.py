@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import arima, demand, forecasting, timeseries
+from tillwise.operators import arima, demand, describe, forecasting, timeseries
 from tillwise.operators.outliers import model_ready_lines
 from tillwise.operators.scaling import Scaler
 from tillwise.plans.demand_forecast import run_demand_forecast
@@ -28,8 +28,7 @@ def daily_segment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily forecasting table: target, calendar, holidays, segment activity, lags and a moving average."""
-    lines, labels = inputs.lines(spark, data_dir), inputs.labels(spark, data_dir)
-    return demand.demand_features(lines, labels, read_table(spark, data_dir, "holidays"))
+    return demand.demand_features(*_forecast_inputs(spark, data_dir))
 
 
 def product_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +49,17 @@ def demand_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.autocorrelation(_all_series(spark, data_dir), ["all_sales", "total_qty"])
 
 
+def daily_signal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each two daily measures, segment activities and calendar features move together."""
+    return describe.correlation_matrix(demand.daily_signals(*_forecast_inputs(spark, data_dir)), demand.SIGNALS)
+
+
+def daily_signal_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each daily measure, segment activity and calendar feature repeats: the evidence for its lag."""
+    signals = demand.daily_signals(*_forecast_inputs(spark, data_dir))
+    return timeseries.autocorrelation(signals, demand.SIGNALS).drop("series")
+
+
 def sales_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Fourier spectrum of the shop's daily sales."""
     spectrum = timeseries.spectrum(demand.daily_demand(inputs.lines(spark, data_dir)), "total_sales")
@@ -86,12 +96,12 @@ def baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-tested errors of a tree and of boosted trees for each candidate lag of sales."""
-    return forecasting.select_lag(demand.daily_demand(inputs.lines(spark, data_dir)))
+    return forecasting.select_lag(demand.daily_demand(inputs.lines(spark, data_dir)), forecasting.QUICK_SELECTION)
 
 
 def window_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-tested errors of boosted trees for each width of the lagged moving average of sales."""
-    return forecasting.select_window(demand.daily_demand(inputs.lines(spark, data_dir)))
+    return forecasting.select_window(demand.daily_demand(inputs.lines(spark, data_dir)), forecasting.QUICK_SELECTION)
 
 
 def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +111,8 @@ def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecast job with a small model, and return the held-out days with their forecasts."""
-    lines, labels = inputs.lines(spark, data_dir), inputs.labels(spark, data_dir)
-    holidays, folder = read_table(spark, data_dir, "holidays"), scratch_path(spark, "forecaster")
-    return run_demand_forecast(spark, lines, labels, holidays, folder, forecasting.QUICK_FORECASTER).forecast
+    tables, folder = _forecast_inputs(spark, data_dir), scratch_path(spark, "forecaster")
+    return run_demand_forecast(spark, *tables, folder, forecasting.QUICK_FORECASTER).forecast
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +127,7 @@ def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_series(inputs.lines(spark, data_dir))
+
+
+def _forecast_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return inputs.lines(spark, data_dir), inputs.labels(spark, data_dir), read_table(spark, data_dir, "holidays")

@@ -1,6 +1,10 @@
 """DuckDB SQL that states the results of the demand reports that involve no fit."""
 
+from collections.abc import Sequence
+
+from tillwise.operators.demand import SIGNALS
 from tillwise.queries.loading_sql import MODEL_READY_LINES, TYPICAL_ADJUSTMENT_LINES
+from tillwise.queries.statistics_sql import correlations, unpivoted
 
 
 def _demand(series: str) -> str:
@@ -36,6 +40,23 @@ def _numbered(series: str) -> str:
     """
 
 
+def _autocorrelation(numbered: str, measures: Sequence[str]) -> str:
+    return f"""
+    WITH centred AS MATERIALIZED (
+        SELECT series, feature AS measure, t, value - avg(value) OVER whole AS x,
+               min(value) OVER whole < max(value) OVER whole AS varies
+        FROM ({unpivoted(numbered, "series, t", measures)}) WINDOW whole AS (PARTITION BY series, feature)
+    ), products AS (
+        SELECT series, measure, lag_rows::INT AS lag_rows, sum(own.x * earlier.x) FILTER (own.varies) AS total
+        FROM (SELECT *, unnest(range(31)) AS lag_rows FROM centred) own JOIN centred earlier USING (series, measure)
+        WHERE earlier.t = own.t - lag_rows GROUP BY ALL
+    ), ratios AS (
+        SELECT *, total / first(total) OVER (PARTITION BY series, measure ORDER BY lag_rows) AS ratio FROM products
+    )
+    SELECT series, measure, lag_rows, {_zeroed("ratio")} AS autocorrelation FROM ratios
+    """
+
+
 def _spectra(numbered: str) -> str:
     return f"""
     SELECT series, n, k::INT AS k, {_zeroed("size", "1e-6")} AS amplitude
@@ -76,17 +97,19 @@ _LAGGED_ACTIVITY = ", ".join(
     f"lag(segment_{at}, {12 if at == 3 else 6}) OVER by_day AS lag_segment_{at}" for at in range(1, 10)
 )
 
+_SIGNALS = f"""
+SELECT *, {_CALENDAR}
+FROM (SELECT days.*, {_ACTIVITY} FROM ({_OVERALL}) days LEFT JOIN ({DAILY_SEGMENT_ACTIVITY}) USING (day) GROUP BY ALL)
+"""
+
 DEMAND_FEATURES = f"""
-SELECT day, total_qty, refund_qty, discount_sales, {_CALENDAR},
+SELECT day, total_qty, refund_qty, discount_sales, dayofweek, month, year, dayofmonth, is_holiday,
        lag(total_sales, 6) OVER by_day AS lag_total_sales,
        lag(total_unique_item, 6) OVER by_day AS lag_total_unique_item,
        lag(refund_sales, 12) OVER by_day AS lag_refund_sales, lag(free_qty, 16) OVER by_day AS lag_free_qty,
        avg(total_sales) OVER (by_day ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING) AS lag_sma_sales,
        segment_0, {_LAGGED_ACTIVITY}
-FROM (
-    SELECT days.*, {_ACTIVITY} FROM ({DAILY_DEMAND}) days LEFT JOIN ({DAILY_SEGMENT_ACTIVITY}) USING (day) GROUP BY ALL
-)
-WINDOW by_day AS (ORDER BY day)
+FROM ({_SIGNALS}) WINDOW by_day AS (ORDER BY day)
 """
 
 PRODUCT_DEMAND_FEATURES = f"""
@@ -105,22 +128,11 @@ SELECT day, coalesce(
 FROM (SELECT day, all_qty, total_unique_item, all_sales FROM ({DAILY_DEMAND}))
 """
 
-DEMAND_AUTOCORRELATION = f"""
-WITH centred AS MATERIALIZED (
-    SELECT series, measure, t, x - avg(x) OVER whole AS x, min(x) OVER whole < max(x) OVER whole AS varies
-    FROM (
-        SELECT series, t, unnest(['all_sales', 'total_qty']) AS measure, unnest([all_sales, total_qty]) AS x
-        FROM ({_ALL_SERIES})
-    ) WINDOW whole AS (PARTITION BY series, measure)
-), products AS (
-    SELECT series, measure, lag_rows::INT AS lag_rows, sum(own.x * earlier.x) FILTER (own.varies) AS total
-    FROM (SELECT *, unnest(range(31)) AS lag_rows FROM centred) own JOIN centred earlier USING (series, measure)
-    WHERE earlier.t = own.t - lag_rows GROUP BY ALL
-), ratios AS (
-    SELECT *, total / first(total) OVER (PARTITION BY series, measure ORDER BY lag_rows) AS ratio FROM products
-)
-SELECT series, measure, lag_rows, {_zeroed("ratio")} AS autocorrelation FROM ratios
-"""
+DEMAND_AUTOCORRELATION = _autocorrelation(_ALL_SERIES, ["all_sales", "total_qty"])
+
+DAILY_SIGNAL_AUTOCORRELATION = f"SELECT * EXCLUDE (series) FROM ({_autocorrelation(_numbered(_SIGNALS), SIGNALS)})"
+
+DAILY_SIGNAL_CORRELATIONS = correlations(_SIGNALS, "day", SIGNALS)
 
 SALES_SPECTRUM = f"SELECT k, k / n AS frequency, amplitude FROM ({_spectra(_numbered(_OVERALL))})"
 

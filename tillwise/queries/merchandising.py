@@ -30,6 +30,11 @@ def market_basket_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_basket.run_market_basket(inputs.lines(spark, data_dir))
 
 
+def top_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty association rules of highest lift, ranked: the shortlist for a cross-selling campaign."""
+    return baskets.top_rules(market_basket_run(spark, data_dir))
+
+
 def segment_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The association rules within each customer segment, to tailor campaigns."""
     return market_basket.run_segment_baskets(inputs.lines(spark, data_dir), inputs.labels(spark, data_dir))

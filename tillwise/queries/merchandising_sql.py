@@ -57,6 +57,11 @@ FROM ({_FREQUENT_OVERALL})
 
 ASSOCIATION_RULES = f"SELECT * EXCLUDE (segment) FROM ({_rules(_FREQUENT_OVERALL)})"
 
+TOP_BASKET_RULES = f"""
+SELECT *, (row_number() OVER (ORDER BY lift DESC, confidence DESC, antecedents, consequents))::INT AS rank_no
+FROM ({ASSOCIATION_RULES}) QUALIFY rank_no <= 20
+"""
+
 SEGMENT_BASKET_RULES = _rules(_frequent(f"FROM ({INVOICE_BASKETS}) JOIN segment_labels USING (customer_id)", 10))
 
 CROSS_SELL_SUGGESTIONS = f"""

@@ -3,6 +3,7 @@
 from tillwise.operators.profile import FEATURES
 from tillwise.queries.customers_sql import CUSTOMER_PROFILE, by_feature
 from tillwise.queries.loading_sql import CLEAN_TRANSACTIONS, COMPLETE_LINES, MODEL_READY_LINES
+from tillwise.queries.statistics_sql import box_stats
 
 
 def _null_counts(stage: str, table: str) -> str:
@@ -38,22 +39,10 @@ LEFT JOIN (
 GROUP BY column_name
 """
 
-# In thousandths, quartiles and fences are multiples of 1/8, which doubles hold exactly.
 BOX_PLOT_STATS = f"""
-WITH thousandths AS (
-    SELECT 'clean' AS stage, column_name, (value * 1000)::DOUBLE AS value FROM ({_amounts(COMPLETE_LINES)})
-    UNION ALL
-    SELECT 'model_ready', column_name, (value * 1000)::DOUBLE FROM ({_amounts(MODEL_READY_LINES)})
-), boxes AS (
-    SELECT stage, column_name, quantile_cont(value, [0.25, 0.5, 0.75]) AS q,
-           q[1] - 1.5 * (q[3] - q[1]) AS low, q[3] + 1.5 * (q[3] - q[1]) AS high
-    FROM thousandths GROUP BY stage, column_name
-)
-SELECT stage, column_name, q[1] / 1000 AS q1, q[2] / 1000 AS median, q[3] / 1000 AS q3,
-       min(value) FILTER (value BETWEEN low AND high) / 1000 AS low_whisker,
-       max(value) FILTER (value BETWEEN low AND high) / 1000 AS high_whisker,
-       count(*) FILTER (value < low) AS low_outliers, count(*) FILTER (value > high) AS high_outliers
-FROM thousandths JOIN boxes USING (stage, column_name) GROUP BY stage, column_name, q
+SELECT 'clean' AS stage, * FROM ({box_stats(_amounts(COMPLETE_LINES))})
+UNION ALL
+SELECT 'model_ready', * FROM ({box_stats(_amounts(MODEL_READY_LINES))})
 """
 
 SALES_OVER_TIME = f"SELECT invoice_ts, sum(total_spend)::DOUBLE AS total_spend FROM ({COMPLETE_LINES}) GROUP BY ALL"

@@ -123,4 +123,6 @@ def segment_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_load(raw: DataFrame) -> date:
-    return raw.agg(F.max("load_date")).first()[0]
+    if latest := raw.agg(F.max("load_date")).first()[0]:
+        return latest
+    raise ValueError("there are no invoice lines to segment customers by")

@@ -1,35 +1,42 @@
 """Relational tables, reached over JDBC."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 
 from tillwise.runtime import scratch_path, unique_name
 
 URL_SETTING = "spark.tillwise.jdbcUrl"
 ROWS_PER_TRANSFER = 10_000
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC address, further options such as the login, and how many connections may be open at once."""
 
-    url: str
+    url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database named in ``spark.tillwise.jdbcUrl``, or else a new embedded one.
+    def configured(cls, spark: SparkSession) -> "Database":
+        """The database named in ``spark.tillwise.jdbcUrl``."""
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(url)
+        raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
+
+    @classmethod
+    def configured_or_embedded(cls, spark: SparkSession) -> "Database":
+        """The configured database, or else a new embedded one.
 
         An embedded database is visible to one process only, so it serves local sessions and nothing else.
         """
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(url)
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
+        if spark.conf.get(URL_SETTING, None) or spark.sparkContext.master.partition("[")[0] != "local":
+            return cls.configured(spark)
         folder = scratch_path(spark, "database")
         if not folder.startswith("file:"):
             return cls(f"jdbc:derby:memory:{unique_name('database')};create=true", connections=2)
@@ -43,14 +50,21 @@ class Database:
         """Bulk-load ``df``, creating the table if needed.
 
         Columns take the types in ``column_types`` or else those of the frame's schema; text gets the
-        database's type of unlimited length. Each task commits its rows in one transaction.
+        database's type of unlimited length. Rows to append are gathered in a table of their own and moved
+        over in one statement, so they arrive completely or not at all.
         """
-        writer = df.write.format("jdbc").options(
-            **self._target(table), batchsize=ROWS_PER_TRANSFER, numPartitions=self.connections
-        )
-        if column_types:
-            writer = writer.option("createTableColumnTypes", column_types)
-        writer.save(mode={"replace": "overwrite", "append": "append"}[mode])
+        if mode not in ("replace", "append"):
+            raise ValueError(f"the mode must be replace or append, not {mode}")
+        if mode == "replace":
+            self._fill(df, table, column_types)
+            return
+        spark, staging = df.sparkSession, unique_name("staging")
+        self._writer(df.limit(0), table, column_types).save(mode="append")
+        self._fill(df.select(*self.read(spark, table).columns), staging, column_types)
+        try:
+            self._execute(spark, f"INSERT INTO {table} SELECT * FROM {staging}")
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a whole table; over several connections if ``split_by`` names an integer column.
@@ -59,15 +73,35 @@ class Database:
         """
         if split_by is None:
             return self._reader(spark, table).load()
-        bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) bounds"
-        low, high = self._reader(spark, bounds).load().first()
+        low, high = self._summary(spark, table, f"MIN({split_by}) AS low, MAX({split_by}) AS high")
         return self._reader(spark, table).load(
             partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0, numPartitions=self.connections
         )
 
-    def _target(self, table: str) -> dict[str, str]:
-        return {**self.options, "url": self.url, "dbtable": table}
+    def _fill(self, df: DataFrame, table: str, column_types: str | None) -> None:
+        """Replace a table. A task that is lost just after it committed runs again and doubles its rows."""
+        expected = df.count()
+        for _ in range(LOAD_ATTEMPTS):
+            self._writer(df, table, column_types).save(mode="overwrite")
+            (loaded,) = self._summary(df.sparkSession, table, "COUNT(*) AS loaded")
+            if loaded == expected:
+                return
+        raise RuntimeError(f"{table} holds {loaded} rows instead of {expected} after {LOAD_ATTEMPTS} loads")
+
+    def _summary(self, spark: SparkSession, table: str, aggregates: str) -> Row:
+        return self._reader(spark, f"(SELECT {aggregates} FROM {table}) summary").load().first()
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        login = spark._jvm.java.util.Properties()
+        login.update(self.options)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
+        reader = spark.read.format("jdbc").options(**self.options, url=self.url, dbtable=table)
+        return reader.options(fetchsize=ROWS_PER_TRANSFER, preferTimestampNTZ=True)
 
-    def _reader(self, spark: SparkSession, table: str):
-        reader = spark.read.format("jdbc")
-        return reader.options(**self._target(table), fetchsize=ROWS_PER_TRANSFER, preferTimestampNTZ=True)
+    def _writer(self, df: DataFrame, table: str, column_types: str | None) -> DataFrameWriter:
+        writer = df.write.format("jdbc").options(**self.options, url=self.url, dbtable=table)
+        writer = writer.options(batchsize=ROWS_PER_TRANSFER, numPartitions=self.connections)
+        return writer.option("createTableColumnTypes", column_types) if column_types else writer

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwise.runtime import small_frame
 from tillwise.sources import files
 from tillwise.sources.schemas import TRANSACTIONS
 
@@ -32,6 +33,8 @@ def write_dates(df: DataFrame, root: str) -> None:
 
 def read_dated(spark: SparkSession, root: str, schema: str, exec_date: date | None = None) -> DataFrame:
     """Read all published dates, or just the folder of one, with ``exec_date`` as the first column."""
+    if exec_date is None and not files.exists(spark, root):
+        return small_frame(spark, [], f"exec_date date, {schema}")
     reader = spark.read.schema(f"{schema}, exec_date date").option("basePath", root)
     df = reader.parquet(dated_path(root, exec_date) if exec_date else root)
     return df.select("exec_date", *df.drop("exec_date").columns)

@@ -1,6 +1,6 @@
 """The landing zone: invoice CSV files as they arrive, and full extracts of the source table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,23 +20,23 @@ _EXTRACT_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Without the recursive listing, a stream reads files twice when a name in their batch holds [, { or *.
+_LINE_FORMAT = {"lineSep": "\n", "recursiveFileLookup": True}
+_PIECES_FOLDER = "file_name="
 
-def read_landed_lines(spark: SparkSession, folder: str, in_parts: bool = False) -> DataFrame:
-    """Every line of the landed files as ``file_name`` and undecoded ``raw_line``. Large files are split.
 
-    With ``in_parts``, each file arrives as a folder ``file_name=<name>`` of pieces.
+def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files under ``folder`` as ``file_name`` and undecoded ``raw_line``.
+
+    Large files are split among tasks. A file may also arrive in pieces, in a folder ``file_name=<name>``.
     """
-    return _as_lines(_line_reader(spark.read, in_parts).load(folder), in_parts)
+    return _as_lines(spark.read.text(folder, **_LINE_FORMAT))
 
 
-def stream_landed_lines(
-    spark: SparkSession, folder: str, in_parts: bool = False, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_landed_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_landed_lines`` as a stream of the files that arrive."""
-    reader = _line_reader(spark.readStream, in_parts)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_lines(reader.load(folder), in_parts)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return _as_lines(spark.readStream.options(**limit).text(folder, **_LINE_FORMAT))
 
 
 def write_extract(lines: DataFrame, folder: str) -> None:
@@ -52,16 +52,19 @@ def read_extract(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(folder, multiLine=True, mode="FAILFAST")
 
 
-def _line_reader(reader, in_parts: bool):
-    schema = "value string, file_name string" if in_parts else "value string"
-    return reader.format("text").schema(schema).option("lineSep", "\n")
-
-
-def _as_lines(text: DataFrame, in_parts: bool) -> DataFrame:
+def _as_lines(text: DataFrame) -> DataFrame:
     """The text source hands bytes through unchecked, so nothing is lost before they are decoded."""
+    parent = _unescaped(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
+    whole_file = F.when(parent.startswith(_PIECES_FOLDER), F.substr(parent, F.lit(len(_PIECES_FOLDER) + 1)))
+    named = text.withColumn("name", F.coalesce(whole_file, "_metadata.file_name"))
     line = F.col("value").cast("binary")
     ends_in_return = F.substring(line, -1, 1) == F.lit(b"\r")
-    return text.select(
-        F.coalesce("file_name" if in_parts else "_metadata.file_name", F.lit("")).alias("file_name"),
+    return named.select(
+        _unescaped(F.col("name")).alias("file_name"),
         F.when(ends_in_return, F.substring(line, 1, F.octet_length(line) - 1)).otherwise(line).alias("raw_line"),
     )
+
+
+def _unescaped(name: Column) -> Column:
+    """A part of a path without its percent escapes. Unlike in a web form, a plus sign is no space."""
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

@@ -22,7 +22,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_as(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive under ``path``, with the schema of the input table ``name``."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(path, recursiveFileLookup=True)

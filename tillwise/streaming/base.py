@@ -24,9 +24,9 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.path}/progress").start()
 
-    def catch_up(self, source: DataFrame) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        self.start(source).awaitTermination()
+    def run(self, source: DataFrame, every: str | None = None) -> None:
+        """``start`` the stream and wait until it has caught up or, given an interval, until it is stopped."""
+        self.start(source, every).awaitTermination()
 
     @abstractmethod
     def prepare(self, source: DataFrame) -> DataFrame:
