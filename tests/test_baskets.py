@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import line
-from tillwise.operators import affinity, baskets
+from tillwise.operators import affinity
+from tillwise.operators.associations import association_rules, cross_sell
+from tillwise.operators.baskets import build_baskets
+from tillwise.operators.itemsets import BASKETS_PER_PART, frequent_itemsets, sampled_itemsets, with_support
 from tillwise.queries import merchandising
 from tillwise.queries.merchandising_sql import FREQUENT_ITEMSETS
 from tillwise.runtime import small_frame
@@ -24,23 +27,39 @@ def as_baskets(spark, contents):
 def test_basket_holds_the_items_of_which_at_least_one_is_left(spark):
     taken = [("Mug", 1, 5), ("Mug", 1, 5), ("Lamp", 2, 5), ("Lamp", -1, 5), ("Vase", 1, 5), ("Vase", -1, 3)]
     rows = [line(description=item, quantity=units, customer=customer) for item, units, customer in taken]
-    assert rows_of(baskets.baskets(made_up.lines(spark, [*rows, line("2"), line("2")]))) == [("1", 3, ["Lamp", "Mug"])]
+    assert rows_of(build_baskets(made_up.lines(spark, [*rows, line("2"), line("2")]))) == [("1", 3, ["Lamp", "Mug"])]
 
 
 def test_rules_cover_every_split_of_a_frequent_set(spark):
-    itemsets = baskets.frequent_itemsets(as_baskets(spark, ["abc", "abc", "de", "de"]))
-    rules = rows_of(baskets.association_rules(itemsets, min_lift=2))
+    itemsets = frequent_itemsets(as_baskets(spark, ["abc", "abc", "de", "de"]))
+    rules = rows_of(association_rules(itemsets, min_lift=2))
     assert (itemsets.count(), len(rules)) == (10, 14)
     assert (["a"], ["b", "c"], 0.5, 1, 2) in rules
-    assert baskets.association_rules(itemsets, min_lift=2.001).isEmpty()
+    assert association_rules(itemsets, min_lift=2.001).isEmpty()
 
 
 def test_set_exactly_at_the_support_limit_is_frequent(spark):
     """As doubles, 0.07 times 100 is a little more than 7."""
-    found = baskets.frequent_itemsets(as_baskets(spark, ["a"] * 7 + ["b"] * 6 + ["c"] * 87), min_support=0.07)
+    found = frequent_itemsets(as_baskets(spark, ["a"] * 7 + ["b"] * 6 + ["c"] * 87), min_support=0.07)
     assert rows_of(found) == [(["a"], 7, 100), (["c"], 87, 100)]
 
 
+@pytest.mark.parametrize("baskets_per_part", [BASKETS_PER_PART, 45], ids=["one part", "many parts"])
+def test_frequent_sets_equal_a_count_of_all_subsets(spark, baskets_per_part):
+    draw = random.Random(0)
+    contents = [sorted(draw.sample(["", "1:a", ":", *"bcdefg"], draw.randrange(1, 6))) for _ in range(300)]
+    subsets = Counter(own for items in contents for size in range(1, 6) for own in itertools.combinations(items, size))
+    found = frequent_itemsets(as_baskets(spark, contents), baskets_per_part=baskets_per_part)
+    assert rows_of(found) == sorted((list(items), count, 300) for items, count in subsets.items() if count >= 9)
+
+
+def test_basket_is_offered_only_what_it_lacks_even_by_one_way_rules(spark):
+    rules = [(["a"], ["x", "y"], 0.5), (["a", "b"], ["y"], 0.75)]
+    rules = small_frame(spark, rules, "antecedents array<string>, consequents array<string>, confidence double")
+    offers = cross_sell(as_baskets(spark, ["abx", "ay", "bc"]), rules)
+    assert rows_of(offers) == [("0", "y", 2, 0.75), ("1", "x", 1, 0.5)]
+
+
 def test_few_baskets_are_mined_whole_instead_of_sampled(spark, messy_shop):
     exact = run_sql(FREQUENT_ITEMSETS, messy_shop).drop_columns("baskets")
     assert_same_rows(merchandising.approx_frequent_itemsets(spark, messy_shop), exact)
@@ -53,7 +72,7 @@ def test_sampled_supports_stay_within_the_margin_although_most_invoices_form_no_
         F.explode(kinds[F.col("id") % 40]).alias("description"),
         *[F.lit(1).alias(name) for name in ("quantity", "customer_id")],
     )
-    found = baskets.with_support(baskets.sampled_itemsets(lines, min_support=0.2, margin=0.04)).collect()
+    found = with_support(sampled_itemsets(lines, min_support=0.2, margin=0.04)).collect()
     assert 8_000 < found[0].all_baskets < 25_000
     supports = {"".join(row.itemsets): row.support for row in found}
     assert supports == pytest.approx({"a": 0.9, "b": 0.6, "c": 0.4, "ab": 0.6, "ac": 0.3}, abs=0.04)

@@ -42,7 +42,8 @@ def test_page_is_read_as_a_browser_would(markup, texts):
 
 def test_only_direct_links_count_and_they_become_absolute(spark):
     markup = """
-    <div class="result-item"><a href="a-i.1.2?x=1&amp;y=é&copy=3"><img src=x></a><span><a href="/seller">s</a></span></div>
+    <div class="result-item"><a href="a-i.1.2?x=1&amp;y=é&copy=3"><img src=x></a>
+        <span><a href="/seller">s</a></span></div>
     <div class="result-items"><a href="/no"></a></div>
     <div class="col result-item"><a>none</a><a href="//other.example/b-in-i.3.4-i.5.6"></a><a href="/c-iX1.2"></a></div>
     """
@@ -61,7 +62,7 @@ def test_job_keeps_awkward_values_and_sets_unusable_pages_aside(spark, tmp_path)
     <b class=favorite>Favorite (1.2k)</b><b class=joined>3  years</b>
     <div class=review><b class=likes>1</b></div><div class=review><b class=comment>"ok"\\</b></div><b class=likes>9</b>
     """
-    pages = [(1, ADDRESS, full), (2, ADDRESS, "<i class=name>"), (3, ADDRESS, None), (4, "https://market.example", full)]
+    pages = [(1, ADDRESS, full), (2, ADDRESS, "<i class=name>"), (3, ADDRESS, None), (4, "/no-ids", full)]
     bodies = {3: '{"data": {"item_count": 3}}', -3: '{"data": {"shop_location": ""}}', 0: '{"data": {"item_c'}
     folder = made_up.write_tables(
         tmp_path,

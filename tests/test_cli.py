@@ -60,9 +60,10 @@ def test_landed_files_travel_through_warehouse_database_and_extract(spark, run,
     table, staged = unique_name("sales"), tmp_path / "staging" / "transactions"
     run("load", landing_folder=tmp_path / "landing", staging_folder=staged.parent, table=table)
     run("export", input_path=staged, table=table, mode="replace")
-    run("extract", table=table, landing_folder=tmp_path / "extract")
-    run("clean", "--from-extract", input_path=tmp_path / "extract", output_path=tmp_path / "dated", exec_date="2025-01-01")
-    assert_same_rows(lake.read_transactions(spark, f"{tmp_path}/dated", date(2025, 1, 1)), spark.table(table))
+    extract, snapshots, day = f"{tmp_path}/extract", f"{tmp_path}/snapshots", date(2025, 1, 1)
+    run("extract", table=table, landing_folder=extract)
+    run("clean", "--from-extract", input_path=extract, output_path=snapshots, exec_date=day)
+    assert_same_rows(lake.read_transactions(spark, snapshots, day), spark.table(table))
 
     run("load-batch", "--replace", input_path=staged, table=table, batch="history")
     run("load-batch", input_path=staged, table=table, batch="today")

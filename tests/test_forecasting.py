@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests import made_up
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tillwise.operators import forecasting
 from tillwise.operators.demand import demand_features
 from tillwise.operators.tuning import Search
@@ -32,10 +32,11 @@ def assert_back_tested(candidates, rows_dropped, sales):
         used = sales[row[rows_dropped] :]
         size = len(used) // 6
         starts = range(len(used) - 5 * size, len(used), size)
-        assert row.rows_used == len(used)
-        assert row.baseline_rmse == pytest.approx(np.mean([rmse(used[at : at + size] - used[:at].mean()) for at in starts]))
+        baseline = np.mean([rmse(used[start : start + size] - used[:start].mean()) for start in starts])
+        assert (row.rows_used, row.baseline_rmse) == (len(used), pytest.approx(baseline))
         assert row.mae <= row.rmse < row.baseline_rmse
-    assert [row for row in candidates if row.is_best] == [min(candidates, key=lambda row: (row.rmse, row[rows_dropped]))]
+    best = min(candidates, key=lambda row: (row.rmse, row[rows_dropped]))
+    assert [row for row in candidates if row.is_best] == [best]
 
 
 def test_lag_selection(spark, shop):
@@ -56,13 +57,13 @@ def test_back_test_never_trains_on_the_rows_that_it_tests_or_later_ones(spark):
     rows = [("stairs", date(2024, 1, 1) + timedelta(days=at), at, at // 10) for at in range(40)]
     series = small_frame(spark, rows, "series string, day date, time int, level int")
     scores = forecasting.backtest(series, ["time"], "level", {"tree": DecisionTreeRegressor}, folds=3)
-    assert [(row.train_rows, row.test_rows, row.mae) for row in scores.collect()] == [(10, 10, 1), (20, 10, 1), (30, 10, 1)]
+    assert rows_of(scores.select("train_rows", "test_rows", "mae")) == [(10, 10, 1), (20, 10, 1), (30, 10, 1)]
 
 
 def test_tuning_scores_each_draw_on_the_ten_folds_before_the_hold_out(spark, messy_shop):
     tuned = demand.forecaster_tuning(spark, messy_shop)
-    folds = run_sql(f"SELECT fold, train_rows, test_rows FROM ({EXPANDING_FOLDS}) WHERE series = 'all' AND fold < 10", messy_shop)
-    assert_same_rows(tuned.select(*folds.column_names).distinct(), folds)
+    folds = f"SELECT fold, train_rows, test_rows FROM ({EXPANDING_FOLDS}) WHERE series = 'all' AND fold < 10"
+    assert_same_rows(tuned.select("fold", "train_rows", "test_rows").distinct(), run_sql(folds, messy_shop))
     draws = tuned.toPandas().groupby(["trees", "learning_rate", "max_depth"]).mean()
     assert (tuned.count(), sorted(draws.draw)) == (30, [0, 1, 2])
     assert draws.sort_values(["mse", "draw"]).is_best.tolist() == [1, 0, 0]
@@ -80,7 +81,7 @@ def test_tuned_forecast_learns_the_week_ignores_held_out_days_and_survives_reloa
     times = [made_up.NOON + timedelta(days=at) for at in range(100)]
     usual = [30 if time.weekday() >= 4 else 10 for time in times]
     rows = [made_up.line(str(at), quantity=usual[at] + 3 * (at >= 80), time=time) for at, time in enumerate(times)]
-    sources = made_up.lines(spark, rows), made_up.table(spark, "segment_labels", []), made_up.table(spark, "holidays", [])
+    sources = made_up.lines(spark, rows), *[made_up.table(spark, name, []) for name in ("segment_labels", "holidays")]
     search = Search({"trees": (2,), "learning_rate": (0.5,), "max_depth": (0, 1)}, draws=2, folds=2)
 
     run = run_demand_forecast(spark, *sources, str(tmp_path), search)
@@ -88,7 +89,7 @@ def test_tuned_forecast_learns_the_week_ignores_held_out_days_and_survives_reloa
     report = files.read_json(spark, f"{run.path}/report.json")
     assert (report["settings"]["max_depth"], report["prediction"]["rmse"]) == (1, pytest.approx(3))
     reloaded = forecasting.Forecaster.load(spark, run.path).predict(demand_features(*sources))
-    assert_same_rows(reloaded.join(run.forecast, "day", "semi").select("day", "prediction"), run.forecast["day", "prediction"])
+    assert rows_of(reloaded.select("day", "prediction"))[80:] == rows_of(run.forecast.select("day", "prediction"))
 
 
 def test_product_forecast_beats_last_weeks_value(spark, shop):

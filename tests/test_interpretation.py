@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests import made_up
@@ -145,7 +144,8 @@ def test_only_the_deciding_feature_matters_and_a_lone_customer_is_anomalous(spar
 def test_top_features_follow_from_the_importance_scores(spark, messy_shop):
     scores = interpretation.segment_feature_importance(spark, messy_shop).toPandas()
     scores["position"] = scores.feature.map(FEATURES.index)
-    best = scores.sort_values(["segment", "score", "position"], ascending=[True, False, False]).groupby("segment").head()
-    top = pd.DataFrame(rows_of(interpretation.top_segment_features(spark, messy_shop)))
-    assert top[2].tolist() == best.feature.tolist()
-    assert top[3].tolist() == pytest.approx(best.score.tolist(), abs=5.001e-5)
+    ranked = scores.sort_values(["segment", "score", "position"], ascending=[True, False, False])
+    best = ranked.groupby("segment").head(5)
+    top = interpretation.top_segment_features(spark, messy_shop).toPandas().sort_values(["segment", "rank_important"])
+    assert top.important_feature.tolist() == best.feature.tolist()
+    assert top.score.tolist() == pytest.approx(best.score.tolist(), abs=5.001e-5)

@@ -25,7 +25,8 @@ def test_lookup_is_a_left_join_in_which_nulls_match(spark, configure, budget):
     configure(BROADCAST_SETTING, budget)
     names = {None: "nobody", **{key: f"name {key}" for key in range(0, 30, 2)}}
     keys = [2] * 500 + [3] * 400 + [None] * 300 + [4] * 200 + list(range(40))
-    facts, dimension = small_frame(spark, zip(keys), "key int"), small_frame(spark, names.items(), "key int, name string")
+    facts = small_frame(spark, zip(keys), "key int")
+    dimension = small_frame(spark, names.items(), "key int, name string")
     expected = small_frame(spark, [(key, names.get(key)) for key in keys], "key int, name string")
     assert_same_rows(lookup(facts, dimension, "key"), expected)
     assert_same_rows(keep_matching(facts, dimension.select("key")), expected.dropna(subset="name").select("key"))
@@ -53,13 +54,9 @@ def test_nearest_join_equals_a_search_through_all_readings(spark, many_partition
         candidates = [(abs(moment - time), at) for own, moment, at in readings if own == key]
         return str(min(candidates)[1]) if candidates else None
 
-    joined = join_nearest(
-        small_frame(spark, events, "key string, time timestamp_ntz, event int"),
-        small_frame(spark, readings, "key string, time timestamp_ntz, id int").withColumn("value", F.expr("string(id)")),
-        "key",
-        "time",
-        "id",
-    )
+    schema = "key string, time timestamp_ntz, id int"
+    valued = small_frame(spark, readings, schema).withColumn("value", F.col("id").cast("string"))
+    joined = join_nearest(small_frame(spark, events, schema), valued, "key", "time", "id")
     assert rows_of(joined) == sorted((key, time, at, nearest(key, time)) for key, time, at in events)
 
 

@@ -1,4 +1,4 @@
-"""Round trips through files, warehouse tables and databases, and the load job."""
+"""Writing to files, warehouse tables and databases and reading back, and the load job."""
 
 from datetime import date
 from pathlib import Path
@@ -103,6 +103,6 @@ def test_load_job_ends_with_the_same_tables_wherever_it_was_stopped(spark, messy
     for copy in (spark.table(table), spark.table(report.external_table), spark.read.parquet(report.staged_path)):
         assert_same_rows(copy, expected)
     assert {Path(file).parent.name for file in spark.table(report.external_table).inputFiles()} == {"transactions"}
-    rejected = run_sql(f"SELECT file_name, reject_reason FROM ({PARSED_LANDED_INVOICES}) WHERE reject_reason NOTNULL", messy_shop)
+    rejected = run_sql(PARSED_LANDED_INVOICES, messy_shop).select(["file_name", "reject_reason"]).drop_null()
     assert_same_rows(spark.read.parquet(report.quarantine_path).drop("text"), rejected)
     assert (report.loaded_rows, report.quarantined_rows) == (expected.num_rows, rejected.num_rows)

@@ -8,7 +8,7 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from tillwise.operators import baskets, cleaning, forecasting, interpreter
+from tillwise.operators import associations, cleaning, forecasting, interpreter, itemsets
 from tillwise.plans import backfill, loading
 from tillwise.plans.catalogue import run_catalogue_extract
 from tillwise.plans.demand_forecast import run_demand_forecast
@@ -97,8 +97,8 @@ def basket_rules(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    min_support: Fraction = baskets.MIN_SUPPORT,
-    min_lift: Fraction = baskets.MIN_LIFT,
+    min_support: Fraction = itemsets.MIN_SUPPORT,
+    min_lift: Fraction = associations.MIN_LIFT,
 ) -> None:
     """Mine association rules from staged transactions and write them as Parquet."""
     lake.stage_parquet(run_market_basket(lake.read_transactions(spark, input_path), min_support, min_lift), output_path)

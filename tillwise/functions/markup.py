@@ -62,7 +62,7 @@ class Page(HTMLParser):
         self._pieces: list[str] = []
         self._current: Element | None = None
         self._open_tags: Counter[str] = Counter()
-        # A character reference with thousands of digits makes the tokenizer give up; what it read stays.
+        # A numeric entity with thousands of digits makes the tokenizer give up; what it read stays.
         with suppress(ValueError):
             self.feed(html)
             if not _UNFINISHED_MARKUP.match(self.rawdata):

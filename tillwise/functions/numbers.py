@@ -1,5 +1,7 @@
 """Arithmetic whose result does not depend on floating-point luck or on the order of rows."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ from pyspark.sql import functions as F
 _UNITS = 10_000
 
 
+def as_written(threshold: Fraction | float) -> Fraction:
+    """A threshold as it was written: 0.03 means three hundredths, not the nearest double."""
+    return Fraction(str(threshold))
+
+
 def snap_to_zero(value: Column, below: float = 1e-9) -> Column:
     """Report floating-point residue around zero as exactly 0."""
     return F.when(F.abs(value) < below, 0.0).otherwise(value)

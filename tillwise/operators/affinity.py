@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import sum_where
-from tillwise.operators.baskets import exact, lift, lift_reaches
+from tillwise.functions.numbers import as_written, sum_where
+from tillwise.operators.associations import lift, lift_reaches
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_n
@@ -34,7 +34,7 @@ MAX_SET_ASIDE = 64
 def shared_baskets(
     baskets: DataFrame, min_shared: int = MIN_SHARED_BASKETS, block_workload: int = BLOCK_WORKLOAD
 ) -> DataFrame:
-    """Each ``item`` and ``partner``, both ways round, that share at least ``min_shared`` materialized baskets.
+    """Each ``item`` and ``partner``, in both orders, that share at least ``min_shared`` materialized baskets.
 
     Also gives ``item_baskets`` and ``partner_baskets``, the baskets that hold either.
     """
@@ -88,7 +88,7 @@ def bundle_groups(
 ) -> DataFrame:
     """Group the items joined by chains of strong co-purchase; each group is named by its smallest item."""
     total = baskets.count()
-    pairs = shared_baskets(baskets, max(min_shared, math.ceil(exact(min_support) * total)))
+    pairs = shared_baskets(baskets, max(min_shared, math.ceil(as_written(min_support) * total)))
     links = pairs.filter(lift_reaches(min_lift, *_pair_counts(), F.lit(total))).select("item", "partner")
     members = connected_components(links).toDF("item", "group_item")
     sizes = members.groupBy("group_item").agg(F.count("*").alias("group_size"))

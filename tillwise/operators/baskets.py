@@ -1,29 +1,12 @@
-"""Baskets, frequent itemsets, association rules and the suggestions that follow from them.
+"""From invoice lines to one basket of distinct items per invoice."""
 
-Thresholds are fractions and are compared in whole numbers of baskets, so a set exactly at a limit is kept.
-"""
-
-import math
-from collections.abc import Sequence
-from fractions import Fraction
-from functools import reduce
-
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import uniform_draw
 from tillwise.operators import cleaning
-from tillwise.operators.cells import MAX_GROUPS
 from tillwise.operators.joins import lookup
 from tillwise.operators.outliers import model_ready_transactions
-from tillwise.operators.ranking import top_n
-from tillwise.runtime import collect_bounded, in_parallel, materialize, materialize_as_table, small_frame
-
-MIN_SUPPORT = Fraction(3, 100)
-MIN_LIFT = Fraction(1)
-
-_ITEMSET_SCHEMA = "itemsets array<string>, baskets bigint, all_baskets bigint"
+from tillwise.runtime import materialize
 
 
 def basket_lines(lines: DataFrame) -> DataFrame:
@@ -31,7 +14,7 @@ def basket_lines(lines: DataFrame) -> DataFrame:
     return cleaning.merchandise_lines(cleaning.drop_anonymous(model_ready_transactions(lines)))
 
 
-def baskets(lines: DataFrame, item: str = "description", min_items: int = 2) -> DataFrame:
+def build_baskets(lines: DataFrame, item: str = "description", min_items: int = 2) -> DataFrame:
     """Per invoice: its smallest customer and the sorted ``items`` of which it takes at least one in all.
 
     Lines are reduced to one row per invoice and item first, so a basket grows with its variety only.
@@ -46,150 +29,18 @@ def baskets(lines: DataFrame, item: str = "description", min_items: int = 2) ->
     )
 
 
-def frequent_itemsets(
-    baskets: DataFrame, min_support: Fraction | float = MIN_SUPPORT, min_baskets: int = 1
-) -> DataFrame:
-    """All sets of items in enough of the materialized baskets, mined by parallel FP-growth.
-
-    Returns the sorted ``itemsets`` with the ``baskets`` that hold them, out of ``all_baskets``.
-    """
-    total = baskets.count()
-    needed = max(math.ceil(exact(min_support) * total), min_baskets)
-    if needed > total:
-        return small_frame(baskets.sparkSession, [], _ITEMSET_SCHEMA)
-    # FP-growth rounds its floating-point share up to a count; half a basket less lands on the exact one.
-    model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(baskets)
-    return materialize(
-        model.freqItemsets.select(
-            F.sort_array("items").alias("itemsets"),
-            F.col("freq").alias("baskets"),
-            F.lit(total).cast("bigint").alias("all_baskets"),
-        )
-    )
-
-
-def itemsets_by_group(
-    baskets: DataFrame, group: str, min_support: Fraction | float = MIN_SUPPORT, min_baskets: int = 1
-) -> DataFrame:
-    """``frequent_itemsets`` within each value of the integer column ``group``.
-
-    Each group is a distributed job of its own that reads only its partition of a shared table.
-    """
-    spark = baskets.sparkSession
-    stored = materialize_as_table(baskets.dropna(subset=group).select("items", group), [group])
-    large_enough = stored.groupBy(group).count().filter(F.col("count") >= min_baskets)
-
-    def mine(value: int) -> DataFrame:
-        found = frequent_itemsets(stored.filter(F.col(group) == value), min_support, min_baskets)
-        return found.withColumn(group, F.lit(value))
-
-    values = [row[0] for row in collect_bounded(large_enough, MAX_GROUPS, "groups of baskets")]
-    nothing = small_frame(spark, [], f"{_ITEMSET_SCHEMA}, {group} int")
-    return reduce(DataFrame.unionByName, in_parallel(spark, mine, values), nothing)
-
-
-def sampled_itemsets(
-    lines: DataFrame,
-    min_support: Fraction | float = MIN_SUPPORT,
-    margin: float = 0.005,
-    risk: float = 1e-12,
-    seed: int = 0,
-) -> DataFrame:
-    """``frequent_itemsets`` estimated from a random sample of the invoices in ``basket_lines``.
+def match_sets(baskets: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pair each basket with the rows of ``sets`` whose array ``column``, of frequent items, it holds entirely.
 
-    By Hoeffding's bound, the sample holds enough baskets for a set's support to be off by more than
-    ``margin`` with probability ``risk`` at most. Invoices are drawn before any shuffle, so the cost of
-    building and mining baskets stops growing at that size; smaller inputs are mined whole.
+    A basket's ``items`` are cut down to those that the sets name, and sets are filed under their first item. So
+    a basket meets only the sets that start with one of its own items.
     """
-    needed = math.ceil(math.log(2 / risk) / (2 * margin**2))
-    invoices = lines.agg(F.approx_count_distinct("invoice_no")).first()[0]
-    rate = 1.5 * needed / max(invoices, 1)
-    while True:
-        sample = materialize(baskets(lines.filter(uniform_draw(seed, "invoice_no") < rate)))
-        drawn = needed if rate >= 1 else sample.count()
-        if drawn >= needed:
-            return frequent_itemsets(sample, min_support)
-        rate *= 1.5 * needed / max(drawn, 1)
-
-
-def with_support(itemsets: DataFrame) -> DataFrame:
-    """Add each set's number of items and its share of all baskets."""
-    support = F.col("baskets") / F.col("all_baskets")
-    return itemsets.withColumns({"nunique_items": F.size("itemsets"), "support": support})
-
-
-def association_rules(itemsets: DataFrame, min_lift: Fraction | float = MIN_LIFT, by: Sequence[str] = ()) -> DataFrame:
-    """Every split of a frequent set into antecedents and consequents that reaches ``min_lift``.
-
-    MLlib's own rules have a single consequent, so the splits are listed here by the bits of a number.
-    """
-
-    def side(bit: int) -> Column:
-        return F.filter("itemsets", lambda _, at: F.getbit("split", at) == bit)
-
-    def counts(name: str) -> DataFrame:
-        return itemsets.select(*by, F.col("itemsets").alias(name), F.col("baskets").alias(f"with_{name}"))
-
-    both, total = F.col("baskets"), F.col("all_baskets")
-    first, second = F.col("with_antecedents"), F.col("with_consequents")
+    sets = materialize(sets)
+    named = sets.select(F.explode(column).alias("item")).agg(F.collect_set("item")).scalar()
+    filed = sets.groupBy(F.col(column)[0].alias("_first")).agg(F.collect_list(F.struct("*")).alias("_sets"))
+    entries = baskets.withColumn("items", F.array_intersect("items", named)).withColumn("_first", F.explode("items"))
     return (
-        itemsets.filter(F.size("itemsets") > 1)
-        .withColumn("split", F.explode(F.expr("sequence(1L, shiftleft(1L, size(itemsets)) - 2)")))
-        .select(*by, side(1).alias("antecedents"), side(0).alias("consequents"), both, total)
-        .join(counts("antecedents"), [*by, "antecedents"])
-        .join(counts("consequents"), [*by, "consequents"])
-        .filter(lift_reaches(min_lift, both, first, second, total))
-        .select(
-            *by,
-            "antecedents",
-            "consequents",
-            (both / total).alias("support"),
-            (both / first).alias("confidence"),
-            lift(both, first, second, total).alias("lift"),
-        )
+        lookup(entries, filed, "_first")
+        .select(*baskets.columns, F.inline("_sets"))
+        .filter(F.forall(column, lambda item: F.array_contains("items", item)))
     )
-
-
-def top_rules(rules: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` rules of highest lift; ties go to the higher confidence, then to the smallest items."""
-    return top_n(rules, n, [F.desc("lift"), F.desc("confidence"), "antecedents", "consequents"])
-
-
-def cross_sell(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each basket, the items that it lacks and that rules applying to it suggest.
-
-    Baskets are cut down to the frequent items that rules name. Rules are filed under their first antecedent,
-    so a basket meets only those that start with one of its own items.
-    """
-    offers = materialize(
-        rules.select("antecedents", F.explode("consequents").alias("item"), "confidence")
-        .groupBy("antecedents", "item")
-        .agg(F.count("*").alias("rule_count"), F.max("confidence").alias("confidence"))
-    )
-    filed = offers.groupBy(F.col("antecedents")[0].alias("trigger")).agg(F.collect_list(F.struct("*")).alias("offers"))
-    named = offers.select(F.explode(F.array_append("antecedents", F.col("item"))).alias("item"))
-    relevant = F.array_intersect("items", named.agg(F.collect_set("item")).scalar())
-    triggers = baskets.select("invoice_no", relevant.alias("held")).withColumn("trigger", F.explode("held"))
-    return (
-        lookup(triggers, filed, "trigger")
-        .select("invoice_no", "held", F.inline("offers"))
-        .filter(~F.array_contains("held", F.col("item")) & (F.size(F.array_except("antecedents", "held")) == 0))
-        .groupBy("invoice_no", "item")
-        .agg(F.sum("rule_count").alias("rule_count"), F.max("confidence").alias("confidence"))
-    )
-
-
-def lift(both: Column, first: Column, second: Column, total: Column) -> Column:
-    """How much more often two things share a basket than they would by chance, from counts of baskets."""
-    return both.cast("double") * total / (first.cast("double") * second)
-
-
-def lift_reaches(limit: Fraction | float, both: Column, first: Column, second: Column, total: Column) -> Column:
-    """Whether ``lift`` is at least ``limit``, compared in whole numbers."""
-    limit, wide = exact(limit), "decimal(38,0)"
-    return both.cast(wide) * total * limit.denominator >= first.cast(wide) * second * limit.numerator
-
-
-def exact(threshold: Fraction | float) -> Fraction:
-    """A threshold as it was written: 0.03 means three hundredths, not the nearest double."""
-    return Fraction(str(threshold))

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.geometry import nearest_index
 from tillwise.functions.numbers import uniform_draw
 from tillwise.operators.ranking import top_n
-from tillwise.runtime import collect_bounded, small_frame
+from tillwise.runtime import MAX_GROUPS, collect_bounded, small_frame
 
-MAX_GROUPS = 10_000
 MAX_CELLS = 100_000
 
 

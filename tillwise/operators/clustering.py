@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.geometry import nearest_index, squared_distances
-from tillwise.operators.cells import MAX_GROUPS, Cells, summarise
-from tillwise.runtime import collect_bounded
+from tillwise.operators.cells import Cells, summarise
+from tillwise.runtime import MAX_GROUPS, collect_bounded
 from tillwise.sources import files
 
 NO_SEGMENT = -1

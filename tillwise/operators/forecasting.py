@@ -14,12 +14,11 @@ from tillwise.functions.vectors import feature_vector
 from tillwise.operators import timeseries
 from tillwise.operators.metrics import regression_scores
 from tillwise.operators.tuning import Boosting, Search
-from tillwise.runtime import collect_bounded, in_parallel, materialize, small_frame, stable_layout
+from tillwise.runtime import MAX_GROUPS, collect_bounded, in_parallel, materialize, small_frame, stable_layout
 from tillwise.sources import files
 
 TARGET = "total_qty"
 MIN_FORECAST_DAYS = 30
-MAX_FOLDS = 10_000
 
 FULL_FORECASTER = Boosting(trees=1000, learning_rate=0.01, max_depth=10, min_leaf_rows=20)
 QUICK_FORECASTER = Boosting(trees=20, learning_rate=0.2, max_depth=2, min_leaf_rows=10)
@@ -88,7 +87,8 @@ def first_test_day(rows: DataFrame) -> date | None:
 def forecast_products(product_features: DataFrame, settings: Boosting = PRODUCT_FORECASTER) -> DataFrame:
     """Forecast the held-out days of all products with one shared model, beside last week's ``naive`` value.
 
-    Sharing lets rarely sold and new products borrow from the rest.
+    Sharing lets rarely sold and new products borrow from the rest. The model knows a product by its mean
+    quantity on earlier training days.
     """
     key = ["stock_code", "day"]
     table = materialize(product_features.drop("day_name"))
@@ -96,9 +96,11 @@ def forecast_products(product_features: DataFrame, settings: Boosting = PRODUCT_
     if start is None:
         forecast = table.filter(F.lit(False)).withColumn("prediction", F.lit(0.0))
     else:
-        features = [name for name in table.columns if name not in (*key, TARGET)]
-        forecaster = Forecaster.fit(table.filter(F.col("day") < start), key, features, settings)
-        forecast = forecaster.predict(table.filter(F.col("day") >= start))
+        is_training = F.col("day") < start
+        earlier = Window.partitionBy("stock_code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        table = table.withColumn("level", F.avg(F.when(is_training, F.col(TARGET))).over(earlier))
+        forecaster = Forecaster.fit(table.filter(is_training), key, table.drop(*key, TARGET).columns, settings)
+        forecast = forecaster.predict(table.filter(~is_training))
     # Partial sums reach the trees in any order, which shows in the last digits only.
     prediction = F.round("prediction", 6).alias("prediction")
     return forecast.select(*key, TARGET, F.col(f"lag_{TARGET}").alias("naive"), prediction)
@@ -135,7 +137,7 @@ def backtest(
         fitted = models[model]().fit(own.filter(F.col("row_no") < train_rows))
         return *trial, *fitted.transform(own.filter(F.col("fold") == fold)).agg(*scores).first()
 
-    trials = [(model, *fold) for fold in collect_bounded(layout, MAX_FOLDS, "folds") for model in models]
+    trials = [(model, *fold) for fold in collect_bounded(layout, MAX_GROUPS, "folds") for model in models]
     return small_frame(
         spark,
         in_parallel(spark, run, sorted(trials)),

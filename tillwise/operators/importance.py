@@ -12,13 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.cells import MAX_GROUPS
 from tillwise.operators.interpreter import SegmentModel
 from tillwise.operators.metrics import METRIC_DIGITS, confusion, macro_scores
 from tillwise.operators.profile import FEATURES
 from tillwise.operators.ranking import top_n
 from tillwise.operators.sales import OVERALL
-from tillwise.runtime import collect_bounded, materialize, small_frame
+from tillwise.runtime import MAX_GROUPS, collect_bounded, materialize, small_frame
 
 BLOCK_CUSTOMERS = 128
 SCORINGS_PER_TASK = 5_000_000
@@ -48,7 +47,8 @@ def holdout_importance(model: SegmentModel, test: DataFrame, repeats: int = 50,
     A segment that is never predicted is measured on the customers who truly belong to it.
     """
     scored = materialize(model.predict(test))
-    predicted = [row[0] for row in collect_bounded(scored.select("predicted_segment").distinct(), MAX_GROUPS, "segments")]
+    found = collect_bounded(scored.select("predicted_segment").distinct(), MAX_GROUPS, "segments")
+    predicted = [row.predicted_segment for row in found]
     scopes = F.array(
         F.lit(OVERALL),
         F.col("predicted_segment").cast("string"),

@@ -7,7 +7,7 @@ import itertools
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from statistics import fmean
 from typing import Protocol, TypeVar
 
@@ -38,7 +38,9 @@ FULL_SEARCH = Search(
     draws=10,
     folds=10,
 )
-QUICK_SEARCH = Search(grid={"trees": (4,), "learning_rate": (0.3, 0.5), "max_depth": (3, 4)}, draws=2, folds=2)
+QUICK_SEARCH = Search(
+    grid={"trees": (4,), "learning_rate": (0.3, 0.5), "max_depth": (3, 4), "min_leaf_rows": (5,)}, draws=2, folds=2
+)
 
 RULE_TREE_DEPTHS = (4, 5)
 RULE_TREE_IMPURITIES = ("gini", "entropy")
@@ -46,6 +48,9 @@ RULE_TREE_FOLDS = 5
 
 Settings = TypeVar("Settings")
 
+# The customers per segment in a training set, largest segment first.
+Sizes = dict[int, int]
+
 
 class SegmentModel(Protocol):
     """Anything that can add ``predicted_segment`` to a profile."""
@@ -140,7 +145,7 @@ def holdout_scores(model: SegmentModel, split: DataFrame) -> tuple[Row | None, R
 
 def _tune(
     train: DataFrame,
-    fit: Callable[[DataFrame, list[int], Settings], SegmentModel],
+    fit: Callable[[DataFrame, Sizes, Settings], SegmentModel],
     candidates: Sequence[Settings],
     folds: int,
     score: Column,
@@ -151,14 +156,13 @@ def _tune(
     sizes = collect_bounded(examples.groupBy("fold", "segment").count(), folds * MAX_CLASSES, "classes")
     filled = sorted({row.fold for row in sizes})
 
-    def segments_outside(held_out: int | None) -> list[int]:
-        """The segments that the other folds hold, largest first."""
+    def sizes_outside(held_out: int | None) -> Sizes:
         customers = sum((Counter({segment: size}) for fold, segment, size in sizes if fold != held_out), Counter())
-        return sorted(customers, key=lambda segment: (-customers[segment], segment))
+        return dict(sorted(customers.items(), key=lambda entry: (-entry[1], entry[0])))
 
     def validate(trial: tuple[Settings, int]) -> float:
         settings, fold = trial
-        model = fit(examples.filter(F.col("fold") != fold), segments_outside(fold), settings)
+        model = fit(examples.filter(F.col("fold") != fold), sizes_outside(fold), settings)
         scored = model.predict(examples.filter(F.col("fold") == fold))
         return macro_scores(confusion(scored)).select(F.round(score, 12)).first()[0]
 
@@ -167,12 +171,17 @@ def _tune(
         trials = list(itertools.product(candidates, filled))
         scores = dict(zip(trials, in_parallel(train.sparkSession, validate, trials), strict=True))
         best = max(candidates, key=lambda settings: fmean(scores[settings, fold] for fold in filled))
-    return fit(examples, segments_outside(None), best)
+    return fit(examples, sizes_outside(None), best)
+
 
+def _fit_boosted(examples: DataFrame, sizes: Sizes, settings: Boosting) -> BoostedInterpreter:
+    segments, customers = list(sizes), list(sizes.values())
 
-def _fit_boosted(examples: DataFrame, segments: list[int], settings: Boosting) -> BoostedInterpreter:
     def fit_against_later(at: int) -> GBTClassificationModel:
-        estimator = GBTClassifier(predictionCol=f"_claim_{at}", **settings.as_params())
+        # A side with fewer customers than a leaf needs could never be predicted.
+        leaf_rows = min(settings.min_leaf_rows, customers[at], sum(customers[at + 1 :]))
+        params = replace(settings, min_leaf_rows=leaf_rows).as_params()
+        estimator = GBTClassifier(predictionCol=f"_claim_{at}", **params)
         estimator.setProbabilityCol("").setRawPredictionCol("")
         remaining = examples.filter(F.col("segment").isin(segments[at:]))
         return estimator.fit(remaining.select("features", class_label(F.col("segment") == segments[at], 2)))
@@ -181,8 +190,8 @@ def _fit_boosted(examples: DataFrame, segments: list[int], settings: Boosting) -
     return BoostedInterpreter(settings, segments, models)
 
 
-def _fit_rule_tree(examples: DataFrame, segments: list[int], settings: tuple[int, str]) -> RuleTree:
-    max_depth, impurity = settings
+def _fit_rule_tree(examples: DataFrame, sizes: Sizes, settings: tuple[int, str]) -> RuleTree:
+    segments, (max_depth, impurity) = list(sizes), settings
     if len(segments) < 2:
         return RuleTree(max_depth, impurity, RuleModel([Rule(segment, []) for segment in segments]))
     label = class_label(F.array_position(F.lit(segments), F.col("segment")) - 1, len(segments))

@@ -35,5 +35,6 @@ def run_catalogue_extract(spark: SparkSession, pages_path: str, shops_path: str,
         spark, lambda: lake.write_records(records, records_path), lambda: lake.stage_parquet(unusable, set_aside_path)
     )
     return CatalogueExtract(
-        lake.read_records(spark, records_path, records.schema), spark.read.schema(unusable.schema).parquet(set_aside_path)
+        lake.read_records(spark, records_path, records.schema),
+        spark.read.schema(unusable.schema).parquet(set_aside_path),
     )

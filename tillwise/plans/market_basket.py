@@ -4,7 +4,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from tillwise.operators import baskets
+from tillwise.operators.associations import MIN_LIFT, association_rules
+from tillwise.operators.baskets import basket_lines, build_baskets
+from tillwise.operators.itemsets import MIN_SUPPORT, frequent_itemsets, itemsets_by_group
 from tillwise.operators.joins import lookup
 from tillwise.runtime import materialize
 
@@ -13,25 +15,24 @@ MIN_SEGMENT_BASKETS = 10
 
 def invoice_baskets(lines: DataFrame) -> DataFrame:
     """The baskets of two or more items that known customers bought, without fees, refunds or outliers."""
-    return baskets.baskets(baskets.basket_lines(lines))
+    return build_baskets(basket_lines(lines))
 
 
 def run_market_basket(
-    lines: DataFrame, min_support: Fraction | float = baskets.MIN_SUPPORT, min_lift: Fraction | float = baskets.MIN_LIFT
+    lines: DataFrame, min_support: Fraction | float = MIN_SUPPORT, min_lift: Fraction | float = MIN_LIFT
 ) -> DataFrame:
     """The association rules of all sets of items that reach ``min_support``."""
-    itemsets = baskets.frequent_itemsets(materialize(invoice_baskets(lines).select("items")), min_support)
-    return baskets.association_rules(itemsets, min_lift)
+    return association_rules(frequent_itemsets(materialize(invoice_baskets(lines)), min_support), min_lift)
 
 
 def run_segment_baskets(
     lines: DataFrame,
     labels: DataFrame,
-    min_support: Fraction | float = baskets.MIN_SUPPORT,
-    min_lift: Fraction | float = baskets.MIN_LIFT,
+    min_support: Fraction | float = MIN_SUPPORT,
+    min_lift: Fraction | float = MIN_LIFT,
     min_baskets: int = MIN_SEGMENT_BASKETS,
 ) -> DataFrame:
     """The association rules within each segment. ``min_baskets`` keeps tiny segments from yielding noise."""
     segmented = lookup(invoice_baskets(lines), labels.select("customer_id", "segment"), "customer_id")
-    itemsets = baskets.itemsets_by_group(segmented, "segment", min_support, min_baskets)
-    return baskets.association_rules(itemsets, min_lift, by=["segment"])
+    itemsets = itemsets_by_group(segmented, "segment", min_support, min_baskets)
+    return association_rules(itemsets, min_lift, by=["segment"])

@@ -190,6 +190,7 @@ WITH days AS MATERIALIZED (
     FROM days JOIN forecasts USING (series) WHERE is_test GROUP BY ALL
 )
 SELECT series, baseline, test_rows, forecast, sqrt(mse) AS rmse, mae, mape,
-       CASE WHEN test_rows = 1 THEN NULL WHEN spread = 0 THEN (mse = 0)::INT ELSE {_zeroed("1 - mse / spread")} END AS r2
+       CASE WHEN test_rows = 1 THEN NULL WHEN spread = 0 THEN (mse = 0)::INT
+            ELSE {_zeroed("1 - mse / spread")} END AS r2
 FROM errors
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import affinity, baskets, pricing, recommendations
+from tillwise.operators import affinity, associations, baskets, itemsets, pricing, recommendations
 from tillwise.plans import market_basket
 from tillwise.queries import inputs
 from tillwise.runtime import materialize
@@ -15,14 +15,14 @@ def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of items that at least 3% of the baskets hold."""
-    itemsets = baskets.frequent_itemsets(materialize(invoice_baskets(spark, data_dir).select("items")))
-    return baskets.with_support(itemsets).select("itemsets", "nunique_items", "baskets", "support")
+    found = itemsets.frequent_itemsets(_stored_baskets(spark, data_dir))
+    return itemsets.with_support(found).select("itemsets", "nunique_items", "baskets", "support")
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets from a sample of baskets large enough to put each support within 0.005."""
-    itemsets = baskets.sampled_itemsets(baskets.basket_lines(inputs.lines(spark, data_dir)))
-    return baskets.with_support(itemsets).select("itemsets", "nunique_items", "support")
+    found = itemsets.sampled_itemsets(baskets.basket_lines(inputs.lines(spark, data_dir)))
+    return itemsets.with_support(found).select("itemsets", "nunique_items", "support")
 
 
 def market_basket_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def market_basket_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty association rules of highest lift, ranked: the shortlist for a cross-selling campaign."""
-    return baskets.top_rules(market_basket_run(spark, data_dir))
+    return associations.top_rules(market_basket_run(spark, data_dir))
 
 
 def segment_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def segment_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_sell_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each basket, the items that the rules say it is missing."""
     stored = _stored_baskets(spark, data_dir)
-    return baskets.cross_sell(stored, baskets.association_rules(baskets.frequent_itemsets(stored)))
+    return associations.cross_sell(stored, associations.association_rules(itemsets.frequent_itemsets(stored)))
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
 MAX_TRAINING_ROWS_PER_TASK = 1_000_000
 
+# Segments, classes and folds are parts of a model and may be collected, but never more than this many.
+MAX_GROUPS = 10_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 

@@ -9,14 +9,17 @@ from tillwise.sources.batch_tables import AppendTable
 from tillwise.sources.schemas import SOURCE_LINES
 from tillwise.streaming.base import StreamJob
 
+INGESTED_LINES = f"file_name string, {SOURCE_LINES}"
+QUARANTINE = "file_name string, text string, reject_reason string"
+
 
 class LandedIngest(StreamJob):
     """Appends the readable lines of a ``stream_landed_lines`` to a typed table and quarantines the rest."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.lines = AppendTable(spark, f"{path}/lines", f"file_name string, {SOURCE_LINES}")
-        self.quarantine = AppendTable(spark, f"{path}/quarantine", "file_name string, text string, reject_reason string")
+        self.lines = AppendTable(spark, f"{path}/lines", INGESTED_LINES)
+        self.quarantine = AppendTable(spark, f"{path}/quarantine", QUARANTINE)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return validation.parse_landed_lines(source)
