@@ -55,6 +55,13 @@ def test_only_direct_links_count_and_they_become_absolute(spark):
     ]
 
 
+def test_renamed_classes_can_be_followed(spark):
+    markup = "<b class=title>Mug</b><b class=name>Seller</b><p class=opinion><b class=comment>Fine"
+    pages = made_up.table(spark, "product_pages", [(1, ADDRESS, NOON, markup)])
+    record = operators.product_fields(pages, name="title", review="opinion").first()
+    assert (record.product_name, record.product_reviews) == ("Mug", [(0, "Fine", None)])
+
+
 def test_job_keeps_awkward_values_and_sets_unusable_pages_aside(spark, tmp_path):
     full = """
     <a class=crumb>Home</a><a class=crumb> Kids &amp; Play</a><h1 class=name>Café\n🙂</h1><h1 class=name>second</h1>

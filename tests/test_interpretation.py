@@ -11,7 +11,7 @@ from tillwise.operators import importance, metrics
 from tillwise.operators.interpreter import QUICK_SEARCH, BoostedInterpreter
 from tillwise.operators.profile import FEATURES
 from tillwise.operators.rules import Condition, Rule, RuleModel
-from tillwise.operators.tuning import Search, holdout_split
+from tillwise.operators.tuning import Search, holdout_split, with_fold
 from tillwise.plans.segment_study import train_classifier
 from tillwise.queries import interpretation
 from tillwise.queries.customers_sql import CUSTOMER_PROFILE
@@ -58,6 +58,12 @@ def test_holdout_draws_a_fifth_of_every_part_whatever_the_layout(spark):
     assert rows_of(holdout_split(ids, seed=1)) != rows_of(holdout_split(ids))
 
 
+def test_every_fold_gets_its_share_of_every_segment(spark):
+    dealt = with_fold(made_up.profiles(spark, segment=[0] * 30 + [1] * 3), folds=3)
+    shares = rows_of(dealt.groupBy("segment", "fold").count())
+    assert shares == [(segment, fold, size) for segment, size in [(0, 10), (1, 1)] for fold in range(3)]
+
+
 def test_search_draws_distinct_settings_repeatably():
     grid = {"trees": (1, 2, 3), "learning_rate": (0.1, 0.5), "max_depth": (2,)}
     assert Search(grid, 4, 2).candidates() == Search(grid, 4, 2).candidates()

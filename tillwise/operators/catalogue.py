@@ -35,6 +35,7 @@ FIELD_CLASSES = (
     "favorite",
     "joined",
 )
+REVIEW_CLASSES = ("comment", "likes")
 
 # The members of a shop response that are kept, with their types.
 SHOP_ATTRIBUTES = {
@@ -89,11 +90,14 @@ def product_links(listing_pages: DataFrame, parent_class: str = RESULT_CLASS) ->
     return with_product_ids(links, "product_url")
 
 
-def product_fields(product_pages: DataFrame) -> DataFrame:
-    """The fields and ``product_reviews`` of each page that has product ids and a name. Texts stay as shown."""
-    readers: dict[str, PageReader] = {name: lambda page, _, name=name: page.texts(name) for name in FIELD_CLASSES}
-    readers["comments"] = lambda page, _: page.first_texts_within("review", "comment")
-    readers["likes"] = lambda page, _: page.first_texts_within("review", "likes")
+def product_fields(product_pages: DataFrame, **classes: str) -> DataFrame:
+    """The fields and ``product_reviews`` of each page that has product ids and a name. Texts stay as shown.
+
+    If the site renames a class, pass the new name under the old one, as in ``price="sale-price"``.
+    """
+    marked = {name: name for name in (*FIELD_CLASSES, "review", *REVIEW_CLASSES)} | classes
+    readers = {name: _texts(marked[name]) for name in FIELD_CLASSES}
+    readers |= {name: _texts(marked[name], within=marked["review"]) for name in REVIEW_CLASSES}
     pages = _read_pages(product_pages.filter(F.col("url").rlike(ID_PATTERN)), readers)
 
     def words(name: str) -> Column:
@@ -115,7 +119,7 @@ def product_fields(product_pages: DataFrame) -> DataFrame:
         F.get(words("stock"), 0).alias("stock"),
         F.substr(bracketed, F.lit(2), F.length(bracketed) - 2).alias("favorite"),
         words("joined").alias("shop_joined"),
-        F.transform("comments", review).alias("product_reviews"),
+        F.transform("comment", review).alias("product_reviews"),
     )
 
 
@@ -155,10 +159,12 @@ def merged_entries() -> list[Column]:
     ]
 
 
-def crawl_backlog(listing_pages: DataFrame, product_pages: DataFrame) -> DataFrame:
+def crawl_backlog(
+    listing_pages: DataFrame, product_pages: DataFrame, parent_class: str = RESULT_CLASS, name_class: str = "name"
+) -> DataFrame:
     """The linked products for which no fetch has yielded a record yet."""
     linked = (
-        product_links(listing_pages)
+        product_links(listing_pages, parent_class)
         .dropna(subset="product_id")
         .groupBy(*PRODUCT_KEY)
         .agg(
@@ -168,7 +174,7 @@ def crawl_backlog(listing_pages: DataFrame, product_pages: DataFrame) -> DataFra
         )
     )
     fetches = (
-        with_product_ids(_read_pages(product_pages, {"name": lambda page, _: page.texts("name")}), "url")
+        with_product_ids(_read_pages(product_pages, {"name": _texts(name_class)}), "url")
         .groupBy(*PRODUCT_KEY)
         .agg(F.count("*").alias("failed_fetches"), F.bool_or(F.size("name") > 0).alias("is_collected"))
     )
@@ -180,6 +186,10 @@ def crawl_backlog(listing_pages: DataFrame, product_pages: DataFrame) -> DataFra
     )
 
 
+def _texts(name: str, within: str | None = None) -> PageReader:
+    return lambda page, _: page.first_texts_within(within, name) if within else page.texts(name)
+
+
 def _read_pages(pages: DataFrame, readers: dict[str, PageReader]) -> DataFrame:
     """Parse each page once and replace its ``html`` by one array of texts per reader."""
 

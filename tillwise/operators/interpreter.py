@@ -151,8 +151,8 @@ def _tune(
     score: Column,
 ) -> SegmentModel:
     """Cross-validate all candidates side by side, then fit the best on every training row."""
-    examples = train.select("customer_id", "segment", *FEATURES, feature_vector(FEATURES))
-    examples = stable_layout(with_fold(examples, folds), ["customer_id"])
+    dealt = with_fold(train.select("customer_id", "segment", *FEATURES), folds)
+    examples = stable_layout(dealt.select("*", feature_vector(FEATURES)), ["customer_id"])
     sizes = collect_bounded(examples.groupBy("fold", "segment").count(), folds * MAX_CLASSES, "classes")
     filled = sorted({row.fold for row in sizes})
 

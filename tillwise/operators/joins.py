@@ -13,9 +13,9 @@ from tillwise.runtime import materialize
 BROADCAST_SETTING = "spark.tillwise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# A key is hot from this many rows up, if it also has its share among at most this many hot keys.
+# A hot key has at least this many rows, and this share of the rows of all such keys, which bounds their number.
 MIN_HOT_ROWS = 100
-MAX_HOT_KEYS = 100_000
+MIN_HOT_SHARE = 1e-6
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, *key: str) -> DataFrame:
@@ -99,7 +99,7 @@ def _hot_rows(facts: DataFrame, dimension: DataFrame, key: Sequence[str], budget
     """The dimension's values for the most used keys, as many as fit the budget; null for unknown keys."""
     uses = F.col("_uses")
     repeated = materialize(facts.groupBy(*key).agg(F.count("*").alias("_uses")).filter(uses >= MIN_HOT_ROWS))
-    hot = repeated.filter(uses >= repeated.agg(F.sum(uses) / MAX_HOT_KEYS).scalar())
+    hot = repeated.filter(uses >= repeated.agg(F.sum(uses) * MIN_HOT_SHARE).scalar())
     return materialize(
         _join(hot, dimension.hint("merge"), key, "left")
         .withColumn("_bytes", F.sum(_row_bytes(dimension)).over(Window.orderBy(uses.desc(), *key)))

@@ -36,7 +36,7 @@ def recommend(owned: DataFrame, n: int = 10) -> DataFrame:
         )
     )
 
-    scores = _peer_scores(rated, members, products, customers)
+    scores = _peer_scores(owned, members, products, customers)
     lists = with_position(scores, ["signature", F.desc("score"), "stock_code"])
     extents = lists.groupBy("signature").agg(F.min("position").alias("first"), F.max("position").alias("last"))
     last_needed = F.least("last", F.col("first") + F.col("depth") - 1)
@@ -57,19 +57,20 @@ def tested_recommendations(lines: DataFrame, n: int = 10, horizon_days: int = HO
     return picks.join(only_later, key, "left").fillna({"bought_later": False})
 
 
-def _peer_scores(rated: DataFrame, members: DataFrame, products: DataFrame, customers: int) -> DataFrame:
+def _peer_scores(owned: DataFrame, members: DataFrame, products: DataFrame, customers: int) -> DataFrame:
     """Per signature, the score of all that its peers bought and of as many best sellers as any could need."""
     groups = materialize(members.groupBy("signature").agg(F.count("*").alias("peers"), F.max("depth").alias("depth")))
-    by_peers = lookup(rated, members.select("customer_id", "signature"), "customer_id")
+    by_peers = lookup(owned, members.select("customer_id", "signature"), "customer_id")
     best_sellers = lookup(groups.select("signature", _positions(F.lit(0), F.col("depth") - 1)), products, "position")
-    counts = (
+    counts = materialize(
         by_peers.unionByName(best_sellers.dropna(subset="stock_code"), allowMissingColumns=True)
-        .groupBy("signature", "stock_code", "buyers")
+        .groupBy("signature", "stock_code")
         .agg(F.count("customer_id").alias("peer_buyers"))
     )
     expected = PRIOR_PEERS * F.col("buyers") / customers
     score = (F.col("peer_buyers") + expected) / (F.col("peers") + PRIOR_PEERS)
-    return lookup(counts, groups, "signature").select("signature", "stock_code", score.alias("score"))
+    rated = lookup(lookup(counts, products, "stock_code"), groups, "signature")
+    return rated.select("signature", "stock_code", score.alias("score"))
 
 
 def _positions(first: Column, last: Column) -> Column:

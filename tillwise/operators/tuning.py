@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import uniform_draw
+from tillwise.operators.ranking import with_position
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ def holdout_split(df: DataFrame, key: str = "customer_id", test_share: float = 0
     return df.withColumn("is_test", uniform_draw(seed, F.lit("holdout"), key) < test_share)
 
 
-def with_fold(df: DataFrame, folds: int, key: str = "customer_id", seed: int = 0) -> DataFrame:
-    """Deal the rows into folds by a hash of their key, which spreads every class evenly on average."""
-    return df.withColumn("fold", F.floor(uniform_draw(seed, F.lit("fold"), key) * folds).cast("int"))
+def with_fold(df: DataFrame, folds: int, label: str = "segment", key: str = "customer_id", seed: int = 0) -> DataFrame:
+    """Deal the rows of each ``label`` into folds in turn, in a random order, so every fold gets its share."""
+    dealt = with_position(df, [label, uniform_draw(seed, F.lit("fold"), key), key])
+    return dealt.select(*df.columns, (F.col("position") % folds).cast("int").alias("fold"))
