@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwise.sources.schemas import TABLES
+from tillwise.schemas import TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

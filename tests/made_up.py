@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.cleaning import conform
 from tillwise.operators.profile import FEATURES
-from tillwise.sources.schemas import CSV_HEADER, TABLES
+from tillwise.schemas import CSV_HEADER, TABLES
 
 TEXT, TIME, DATE, INT, BIGINT = pa.string(), pa.timestamp("us"), pa.date32(), pa.int32(), pa.int64()
 PAGE_COLUMNS = {"page_id": BIGINT, "url": TEXT, "fetched_at": TIME, "html": TEXT}

@@ -11,7 +11,7 @@ from tests.made_up import line
 from tillwise.operators import cleaning, outliers, products, validation
 from tillwise.operators.joins import BROADCAST_SETTING
 from tillwise.runtime import small_frame
-from tillwise.sources.schemas import CSV_HEADER
+from tillwise.schemas import CSV_HEADER, SOURCE_COLUMNS
 from tillwise.sources.tables import read_table
 
 # Made-up records, most of them damaged on purpose, with the reason for which each is rejected.
@@ -48,7 +48,7 @@ def test_each_unreadable_line_gets_its_first_reason_and_keeps_its_text(spark):
     parsed = parse(spark, *[record.encode() for record in RECORDS])
     assert dict(zip(RECORDS, [row.reject_reason for row in parsed], strict=True)) == RECORDS
     assert [row.text for row in parsed] == [reason and record for record, reason in RECORDS.items()]
-    assert {row[name] for row in parsed if row.reject_reason for name in cleaning.SOURCE_COLUMNS} == {None}
+    assert {row[name] for row in parsed if row.reject_reason for name in SOURCE_COLUMNS} == {None}
 
 
 def test_readable_line_is_decoded_and_typed_but_not_trimmed(spark):

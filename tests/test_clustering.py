@@ -33,7 +33,21 @@ def customers(folder):
     [
         ([100, 80, 60, 45, 35, 30, 28, 27, 26, 25], 7),
         ([200, 170, 143, 121, 104, 92, 80, 69, 58, 47], 7),
-        ([664530, 466028, 356288, 295578, 266925, 249438, 242716, 139138, 124542, 116521], 8),
+        (
+            [
+                664529.5198954025,
+                466028.2616076853,
+                356288.1337344104,
+                295577.86117329565,
+                266924.61340523657,
+                249437.99099700275,
+                242715.77065293532,
+                139137.65738338124,
+                124541.91543760864,
+                116520.76974287428,
+            ],
+            8,
+        ),
         ([100, 60, 35, 25, 20, 18, 17, 16.5, 16, 15.8], 6),
         ([100, 80, 65, 55, 47, 40, 35, 32, 30, 28], 8),
         ([100, 50, 30, 25, 15, 14, 13.5, 13, 12.8, 12.6], 5),

@@ -8,6 +8,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tillwise import files
 from tillwise.operators import forecasting
 from tillwise.operators.demand import demand_features
 from tillwise.operators.tuning import Search
@@ -15,7 +16,6 @@ from tillwise.plans.demand_forecast import run_demand_forecast
 from tillwise.queries import demand
 from tillwise.queries.demand_sql import DAILY_DEMAND, EXPANDING_FOLDS, PRODUCT_DEMAND_FEATURES
 from tillwise.runtime import small_frame
-from tillwise.sources import files
 
 
 def rmse(errors):
@@ -77,6 +77,16 @@ def test_daily_forecast_beats_the_training_mean(spark, large_shop):
     assert rmse(forecast.total_qty - forecast.prediction) < rmse(test.total_qty - train.total_qty.mean())
 
 
+def test_reported_errors_are_those_of_the_forecast(spark, messy_shop):
+    forecast = demand.demand_forecast_run(spark, messy_shop).toPandas()
+    reported = sorted(demand.demand_forecast_errors(spark, messy_shop).collect())
+    assert [row.method for row in reported] == ["baseline", "prediction"]
+    for row in reported:
+        errors = (forecast.total_qty - forecast[row.method]).abs()
+        shares = errors / forecast.total_qty.abs().clip(lower=2.0**-52)
+        assert (row.rmse, row.mae, row.mape) == pytest.approx((rmse(errors), errors.mean(), shares.mean()))
+
+
 def test_tuned_forecast_learns_the_week_ignores_held_out_days_and_survives_reloading(spark, tmp_path):
     times = [made_up.NOON + timedelta(days=at) for at in range(100)]
     usual = [30 if time.weekday() >= 4 else 10 for time in times]

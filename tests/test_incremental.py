@@ -6,9 +6,9 @@ from tests import made_up
 from tests.comparing import rows_of
 from tests.made_up import NOON, line
 from tests.stopping import stopped_at
+from tillwise import files
 from tillwise.plans.incremental import Catalogue, ProductDimension
 from tillwise.runtime import small_frame
-from tillwise.sources import files
 from tillwise.sources.batch_tables import KeyedTable
 
 LATER = NOON + timedelta(days=1)

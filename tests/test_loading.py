@@ -13,9 +13,9 @@ from tillwise.operators.cleaning import clean_transactions
 from tillwise.plans import loading
 from tillwise.queries.loading_sql import CLEAN_LANDED_TRANSACTIONS, PARSED_LANDED_INVOICES
 from tillwise.runtime import unique_name
+from tillwise.schemas import CSV_HEADER
 from tillwise.sources import lake, landing, warehouse
 from tillwise.sources.database import Database
-from tillwise.sources.schemas import CSV_HEADER
 
 
 @pytest.fixture(scope="module")

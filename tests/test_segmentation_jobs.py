@@ -6,6 +6,7 @@ import pytest
 
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tillwise import files
 from tillwise.operators.cleaning import clean_transactions
 from tillwise.operators.interpreter import BoostedInterpreter
 from tillwise.operators.segments import Segmenter
@@ -15,7 +16,7 @@ from tillwise.plans.segmentation import run_segmentation
 from tillwise.queries import segments
 from tillwise.queries.customers_sql import CUSTOMER_PROFILE, profile_of
 from tillwise.queries.loading_sql import MODEL_READY_LINES
-from tillwise.sources import files, lake
+from tillwise.sources import lake
 from tillwise.sources.versions import VersionedFolder
 
 ONE_SETTING = Search({"trees": (2,), "learning_rate": (0.5,), "max_depth": (2,)}, draws=1, folds=2)

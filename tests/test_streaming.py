@@ -8,8 +8,9 @@ from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import NOON, SKIPPED_TIME, line
 from tests.stopping import stopped_at
+from tillwise import files
 from tillwise.queries.loading_sql import PARSED_LANDED_INVOICES
-from tillwise.sources import files, landing, tables
+from tillwise.sources import landing, tables
 from tillwise.streaming.customer_rfm import CustomerRfm
 from tillwise.streaming.daily_sales import DailySales
 from tillwise.streaming.ingest import LandedIngest

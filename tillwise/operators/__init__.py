@@ -1 +1,13 @@
-"""Composable transformations and model fits that take DataFrames and know nothing of their origin."""
+"""DataFrame transformations and models.
+
+- General: ``joins``, ``ranking``, ``components``, ``statistics``, ``describe``, ``scaling``, ``metrics``, ``tuning``.
+- Invoice lines: ``validation``, ``cleaning``, ``outliers``, ``anomalies``, ``products``, ``sales``, ``sketches``.
+- Customers: ``profile``, ``rfm_history``, ``churn``.
+- Segments: ``segments``, ``clustering``, ``cells``, ``silhouette``, ``interpreter``, ``rules``, ``importance``.
+- Merchandising: ``baskets``, ``itemsets``, ``associations``, ``affinity``, ``recommendations``, ``pricing``.
+- Demand: ``demand``, ``timeseries``, ``forecasting``, ``arima``.
+- Marketplace pages: ``catalogue``.
+
+A parameter called ``lines`` takes conformed invoice lines or clean transactions. Where a docstring asks for a
+materialized frame, the operator reads it several times; see ``tillwise.runtime.materialize``.
+"""

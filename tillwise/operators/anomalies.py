@@ -16,9 +16,9 @@ from tillwise.functions.numbers import uniform_draw
 from tillwise.operators.cleaning import complete_lines
 from tillwise.operators.joins import lookup
 from tillwise.operators.outliers import amount_histogram
-from tillwise.operators.sketches import AMOUNT_COLUMNS
 from tillwise.operators.statistics import values_at
 from tillwise.runtime import materialize, spread
+from tillwise.schemas import AMOUNT_COLUMNS
 
 LINES_PER_TREE = 256
 DEPTH = 8

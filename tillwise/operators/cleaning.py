@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
+from tillwise.schemas import ANONYMOUS, TRANSACTION_COLUMNS
 
-ANONYMOUS = 0
 NO_DESCRIPTION = "No Description"
 DISCOUNT_DESCRIPTION = "Discount"
 REFUND_MARK = "C"
@@ -22,18 +22,6 @@ FEE_CODES = ("DOT", "POST", "M", "BANK CHARGES", "D", "CRUK", "B", "S")
 # A line is complete when it has all of these.
 ESSENTIAL_COLUMNS = ("invoice_no", "stock_code", "quantity", "invoice_ts", "unit_price")
 
-SOURCE_COLUMNS = (
-    "invoice_no",
-    "stock_code",
-    "description",
-    "quantity",
-    "invoice_ts",
-    "unit_price",
-    "customer_id",
-    "country",
-)
-TRANSACTION_COLUMNS = (*SOURCE_COLUMNS, "total_spend")
-
 
 def fill_defaults(lines: DataFrame) -> DataFrame:
     """Name missing descriptions and make missing customers anonymous."""

@@ -17,12 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.functions.geometry import nearest_index, squared_distances
 from tillwise.operators.cells import Cells, summarise
 from tillwise.runtime import MAX_GROUPS, collect_bounded
-from tillwise.sources import files
+from tillwise.schemas import NO_SEGMENT
 
-NO_SEGMENT = -1
 MAX_STEPS = 300
 SUMMARY_CELLS = 512
 RESTARTS = 10

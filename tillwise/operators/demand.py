@@ -10,8 +10,8 @@ from tillwise.operators import cleaning, timeseries
 from tillwise.operators.joins import lookup
 from tillwise.operators.outliers import LineFilters
 from tillwise.operators.profile import invoice_headers, invoice_shares
-from tillwise.operators.sales import OVERALL
 from tillwise.runtime import materialize
+from tillwise.schemas import OVERALL
 
 MEASURES = (
     "all_qty",

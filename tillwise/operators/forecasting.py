@@ -10,12 +10,12 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.functions.vectors import feature_vector
 from tillwise.operators import timeseries
 from tillwise.operators.metrics import regression_scores
 from tillwise.operators.tuning import Boosting, Search
 from tillwise.runtime import MAX_GROUPS, collect_bounded, in_parallel, materialize, small_frame, stable_layout
-from tillwise.sources import files
 
 TARGET = "total_qty"
 MIN_FORECAST_DAYS = 30

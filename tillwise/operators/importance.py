@@ -16,8 +16,8 @@ from tillwise.operators.interpreter import SegmentModel
 from tillwise.operators.metrics import METRIC_DIGITS, confusion, macro_scores
 from tillwise.operators.profile import FEATURES
 from tillwise.operators.ranking import top_n
-from tillwise.operators.sales import OVERALL
 from tillwise.runtime import MAX_GROUPS, collect_bounded, materialize, small_frame
+from tillwise.schemas import OVERALL
 
 BLOCK_CUSTOMERS = 128
 SCORINGS_PER_TASK = 5_000_000

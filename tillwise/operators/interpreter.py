@@ -15,14 +15,14 @@ from pyspark.ml.classification import DecisionTreeClassifier, GBTClassificationM
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.functions.vectors import class_label, feature_vector
-from tillwise.operators.clustering import NO_SEGMENT
 from tillwise.operators.metrics import classification_metrics, confusion, macro_scores
 from tillwise.operators.profile import FEATURES
 from tillwise.operators.rules import Condition, Rule, RuleModel
 from tillwise.operators.tuning import Boosting, Search, with_fold
 from tillwise.runtime import collect_bounded, in_parallel, small_frame, stable_layout
-from tillwise.sources import files
+from tillwise.schemas import NO_SEGMENT
 
 MAX_CLASSES = 1000
 

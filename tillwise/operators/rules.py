@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.clustering import NO_SEGMENT
 from tillwise.operators.metrics import RETRAIN_BELOW_F1, classification_metrics
 from tillwise.operators.profile import FEATURES
 from tillwise.runtime import collect_bounded
+from tillwise.schemas import NO_SEGMENT
 
 MAX_RULES = 100_000
 

@@ -6,10 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.cleaning import ANONYMOUS, complete_lines, is_complete, modal_description, summed_spend
+from tillwise.operators.cleaning import complete_lines, is_complete, modal_description, summed_spend
 from tillwise.operators.ranking import top_n
-
-OVERALL = "all"
+from tillwise.schemas import ANONYMOUS, OVERALL
 
 # The dashboard's drill-through levels and the columns that each one is grouped by.
 DASHBOARD_KEY = ("month", "country", "stock_code")

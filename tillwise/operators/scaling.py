@@ -9,8 +9,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.operators.statistics import exact_quartiles
-from tillwise.sources import files
 
 
 @dataclass(frozen=True)

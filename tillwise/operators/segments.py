@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import snap_to_zero
-from tillwise.operators.clustering import NO_SEGMENT, Centres, cost_curve, elbow, fit_kmeans, refit
+from tillwise.operators.clustering import Centres, cost_curve, elbow, fit_kmeans, refit
 from tillwise.operators.joins import lookup
 from tillwise.operators.profile import FEATURES
 from tillwise.operators.scaling import Scaler
 from tillwise.operators.silhouette import with_silhouette
 from tillwise.runtime import in_parallel, materialize, small_frame
+from tillwise.schemas import NO_SEGMENT
 
 MAX_SEGMENTS = len(FEATURES)
 MIN_SEGMENT_SIZE = 2

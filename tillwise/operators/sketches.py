@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.cleaning import ANONYMOUS, complete_lines
-from tillwise.operators.sales import OVERALL
-
-AMOUNT_COLUMNS = ("quantity", "unit_price", "total_spend")
+from tillwise.operators.cleaning import complete_lines
+from tillwise.schemas import AMOUNT_COLUMNS, ANONYMOUS, OVERALL
 
 # With these sizes, quartiles are off by 0.2% of the rows in one case of a hundred, and distinct counts by 0.6%
 # on average.

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import csv_fields
-from tillwise.operators.cleaning import REFUND_MARK, SOURCE_COLUMNS, is_complete
-from tillwise.sources.schemas import CSV_HEADER
+from tillwise.operators.cleaning import REFUND_MARK, is_complete
+from tillwise.schemas import CSV_HEADER, SOURCE_COLUMNS
 
 HUGE_QUANTITY = 60_000
 HUGE_PRICE = 30_000

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.operators.demand import demand_features
 from tillwise.operators.forecasting import FULL_FORECASTER, TARGET, Forecaster, first_test_day, tune_forecaster
 from tillwise.operators.metrics import regression_metrics
 from tillwise.operators.tuning import Boosting, Search
 from tillwise.runtime import materialize, small_frame, together
-from tillwise.sources import files, lake
+from tillwise.sources import lake
 from tillwise.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -55,12 +56,10 @@ def run_demand_forecast(
     baseline = F.lit(test.agg(F.avg(TARGET)).first()[0]).alias("baseline")
     forecast = forecaster.predict(test).select("day", TARGET, baseline, "prediction")
 
-    by_method = forecast.unpivot(TARGET, ["baseline", "prediction"], "method", "value")
-    scores = regression_metrics(by_method, TARGET, "value", ["method"])
     with VersionedFolder(spark, output_path).new_version() as version:
         rows, *_ = together(
             spark,
-            scores.collect,
+            forecast_errors(forecast).collect,
             lambda: forecaster.save(spark, version.path),
             lambda: lake.stage_parquet(forecast, f"{version.path}/forecast"),
         )
@@ -68,3 +67,9 @@ def run_demand_forecast(
         files.write_json(spark, f"{version.path}/report.json", {"settings": vars(settings), **errors})
     log.info("forecast errors: %s", errors)
     return ForecastRun(forecast, errors, version.path)
+
+
+def forecast_errors(forecast: DataFrame) -> DataFrame:
+    """The hold-out errors of a run's forecast, for each ``method``: ``baseline`` and ``prediction``."""
+    by_method = forecast.unpivot(TARGET, ["baseline", "prediction"], "method", "value")
+    return regression_metrics(by_method, TARGET, "value", ["method"])

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tillwise import files
 from tillwise.operators import interpreter
 from tillwise.operators.outliers import model_ready_lines
 from tillwise.operators.profile import UNKNOWN_DAYS, customer_profile
 from tillwise.operators.segments import Segmenter, flag_small_segments, segment_sizes
 from tillwise.operators.tuning import Search, holdout_split
 from tillwise.runtime import materialize, together
-from tillwise.sources import files, lake
+from tillwise.sources import lake
 from tillwise.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)

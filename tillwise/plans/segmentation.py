@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tillwise import files
 from tillwise.operators.importance import segment_importance, top_features
 from tillwise.operators.interpreter import FULL_SEARCH, BoostedInterpreter, holdout_scores, tune_interpreter
 from tillwise.operators.metrics import RETRAIN_BELOW_F1, classification_metrics
@@ -21,7 +22,7 @@ from tillwise.operators.profile import customer_profile
 from tillwise.operators.segments import Segmenter
 from tillwise.operators.tuning import Search, holdout_split
 from tillwise.runtime import materialize, small_frame, together
-from tillwise.sources import files, lake
+from tillwise.sources import lake
 from tillwise.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)

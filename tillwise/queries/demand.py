@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import arima, demand, describe, forecasting, timeseries
 from tillwise.operators.outliers import model_ready_lines
 from tillwise.operators.scaling import Scaler
-from tillwise.plans.demand_forecast import run_demand_forecast
+from tillwise.plans.demand_forecast import forecast_errors, run_demand_forecast
 from tillwise.queries import inputs
 from tillwise.runtime import materialize, scratch_path
 from tillwise.sources.tables import read_table
@@ -115,6 +115,11 @@ def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_demand_forecast(spark, *tables, folder, forecasting.QUICK_FORECASTER).forecast
 
 
+def demand_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the daily forecast beside those of the mean baseline: whether the model is worth running."""
+    return forecast_errors(demand_forecast_run(spark, data_dir))
+
+
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree forecasts of every product's quantity on the held-out days."""
     return forecasting.forecast_products(product_demand_features(spark, data_dir))

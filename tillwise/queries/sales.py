@@ -7,6 +7,7 @@ from tillwise.operators import cleaning, describe, outliers, sales, sketches
 from tillwise.operators.profile import FEATURES
 from tillwise.queries import inputs
 from tillwise.runtime import scratch_path, together, unique_name
+from tillwise.schemas import AMOUNT_COLUMNS, TRANSACTION_COLUMNS
 from tillwise.sources import warehouse
 from tillwise.sources.tables import read_table
 
@@ -14,7 +15,7 @@ from tillwise.sources.tables import read_table
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column at the stages ``raw`` and ``clean``, counted in one scan."""
     raw = read_table(spark, data_dir, "invoice_lines")
-    stages = {"raw": raw.columns, "clean": cleaning.TRANSACTION_COLUMNS}
+    stages = {"raw": raw.columns, "clean": TRANSACTION_COLUMNS}
     # Choosing among filled descriptions cannot make a null, so conformed lines stand for clean ones.
     both = cleaning.conform(raw.withColumn("raw", F.struct("*"))).withColumn("clean", F.struct(*stages["clean"]))
     counts = describe.null_profile(both, [f"{stage}.{name}" for stage, names in stages.items() for name in names])
@@ -27,7 +28,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = inputs.lines(spark, data_dir)
     amounts, features = together(
         spark,
-        lambda: describe.numeric_summary(outliers.amount_histogram(lines), sketches.AMOUNT_COLUMNS, "lines"),
+        lambda: describe.numeric_summary(outliers.amount_histogram(lines), AMOUNT_COLUMNS, "lines"),
         lambda: describe.numeric_summary(inputs.profile(spark, data_dir), FEATURES),
     )
     return amounts.unionByName(features)
@@ -38,7 +39,7 @@ def box_plot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     amounts = outliers.amount_histogram(inputs.lines(spark, data_dir))
 
     def boxes(stage: str, histogram: DataFrame) -> DataFrame:
-        return describe.box_stats(histogram, sketches.AMOUNT_COLUMNS, "lines").select(F.lit(stage).alias("stage"), "*")
+        return describe.box_stats(histogram, AMOUNT_COLUMNS, "lines").select(F.lit(stage).alias("stage"), "*")
 
     before, after = together(
         spark,

@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Values with a fixed meaning: an unknown customer, a missing segment, and the name of a total over everything.
+ANONYMOUS = 0
+NO_SEGMENT = -1
+OVERALL = "all"
+
 SOURCE_LINES = (
     "invoice_no string, stock_code string, description string, quantity int, invoice_ts timestamp_ntz, "
     "unit_price decimal(18,3), customer_id bigint, country string"
@@ -17,6 +22,10 @@ TRANSACTIONS = (
     "unit_price decimal(18,3), customer_id bigint, country string, total_spend decimal(28,3)"
 )
 
+SOURCE_COLUMNS = tuple(column.split()[0] for column in SOURCE_LINES.split(", "))
+TRANSACTION_COLUMNS = (*SOURCE_COLUMNS, "total_spend")
+AMOUNT_COLUMNS = ("quantity", "unit_price", "total_spend")
+
 TABLES = {
     "invoice_lines": f"{SOURCE_LINES}, load_date date",
     "landed_csv": "file_name string, line_no bigint, landed_on date, raw_line binary",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.joins import keep_matching
 from tillwise.runtime import small_frame
-from tillwise.sources.schemas import with_schema
+from tillwise.schemas import with_schema
 from tillwise.sources.versions import Version, VersionedFolder
 
 SNAPSHOT_EVERY = 16

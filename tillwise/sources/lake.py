@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwise import files
 from tillwise.runtime import small_frame
-from tillwise.sources import files
-from tillwise.sources.schemas import TRANSACTIONS
+from tillwise.schemas import TRANSACTIONS
 
 
 def stage_parquet(df: DataFrame, path: str) -> None:

@@ -2,10 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwise.runtime import unique_name
-from tillwise.sources.schemas import CSV_HEADER, SOURCE_LINES
+from tillwise.schemas import CSV_HEADER, SOURCE_COLUMNS, SOURCE_LINES
 
 # Files whose values may hold line breaks cannot be split on reading, so each is kept to one task's worth.
 ROWS_PER_EXTRACT_FILE = 1_000_000
@@ -41,7 +40,7 @@ def stream_landed_lines(spark: SparkSession, folder: str, files_per_batch: int |
 
 def write_extract(lines: DataFrame, folder: str) -> None:
     """Write source lines as UTF-8 CSV files with the source's header, replacing the previous extract."""
-    named = lines.select(*StructType.fromDDL(SOURCE_LINES).names).toDF(*CSV_HEADER.split(","))
+    named = lines.select(*SOURCE_COLUMNS).toDF(*CSV_HEADER.split(","))
     named.write.options(maxRecordsPerFile=ROWS_PER_EXTRACT_FILE, **_EXTRACT_FORMAT).csv(folder, mode="overwrite")
 
 

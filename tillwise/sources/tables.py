@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.schemas import TABLES
+from tillwise.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -9,7 +9,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
-from tillwise.sources import files
+from tillwise import files
 
 MARKER = "_COMPLETE"
 

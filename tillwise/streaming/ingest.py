@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import validation
 from tillwise.operators.cleaning import with_total_spend
+from tillwise.schemas import SOURCE_LINES
 from tillwise.sources.batch_tables import AppendTable
-from tillwise.sources.schemas import SOURCE_LINES
 from tillwise.streaming.base import StreamJob
 
 INGESTED_LINES = f"file_name string, {SOURCE_LINES}"
