@@ -1,14 +1,16 @@
 """The command line reaches the jobs with the right arguments."""
 
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
 from tillwise import commands
 from tillwise.cli import build_parser, main
+from tillwise.operators.cleaning import clean_transactions
 from tillwise.queries.merchandising_sql import ASSOCIATION_RULES
 from tillwise.queries.sales_sql import TOP_PRODUCTS
 from tillwise.runtime import unique_name
@@ -28,11 +30,25 @@ def run(spark, monkeypatch):
     return run_job
 
 
+@pytest.fixture(scope="module")
+def input_folders(spark, messy_shop, tmp_path_factory):
+    """A folder for each input of a job, holding a few made-up rows."""
+    root = tmp_path_factory.mktemp("inputs")
+    sales = [made_up.line(str(day), time=made_up.NOON + timedelta(days=day), customer=day % 7) for day in range(40)]
+    tables = {"invoice_lines": sales, "product_pages": [(1, "/x-i.1.2", made_up.NOON, "<b class=name>Mug")]}
+    for name in made_up.COLUMNS:
+        (root / name).mkdir()
+        pq.write_table(made_up.arrow_table(name, tables.get(name, [])), root / name / "rows.parquet")
+    lake.stage_parquet(clean_transactions(made_up.table(spark, "invoice_lines", sales)), f"{root}/clean")
+    made_up.land_files(messy_shop, root / "landing")
+    return root
+
+
 def test_options_get_the_types_and_defaults_of_the_job():
     paths = ["--input-path", "in", "--output-path", "out"]
     segment = build_parser().parse_args(["segment", *paths, "--exec-date", "2024-06-03", "--force-train"])
     assert (segment.command, segment.exec_date) == (commands.segment, date(2024, 6, 3))
-    assert (segment.force_train, segment.quick) == (True, False)
+    assert (segment.force_train, segment.full_budget) == (True, False)
     rules = build_parser().parse_args(["basket-rules", *paths, "--min-lift", "1.1"])
     assert (rules.min_support, rules.min_lift) == (Fraction(3, 100), Fraction(11, 10))
 
@@ -68,3 +84,32 @@ def test_landed_files_travel_through_warehouse_database_and_extract(spark, run,
     run("load-batch", "--replace", input_path=staged, table=table, batch="history")
     run("load-batch", input_path=staged, table=table, batch="today")
     assert spark.table(table).count() == 2 * spark.table(f"{table}_external").count()
+
+
+@pytest.mark.parametrize(
+    ("job", "inputs", "written"),
+    [
+        ("segment --exec-date 2024-06-03", {"input_path": "clean"}, "runs/exec_date=2024-06-03/*.json"),
+        ("study --segments 2", {"input_path": "clean"}, "v1/customers/*.parquet"),
+        (
+            "forecast",
+            {"input_path": "clean", "labels_path": "segment_labels", "holidays_path": "holidays"},
+            "v1/forecast/*.parquet",
+        ),
+        ("backfill-rfm", {"input_path": "invoice_lines"}, "exec_date=2024-02-01/*.parquet"),
+        ("catalogue", {"pages_path": "product_pages", "shops_path": "shop_responses"}, "records/*.json"),
+        ("merge-products --batch one", {"input_path": "invoice_lines"}, "products/v1-one/_COMPLETE"),
+        ("merge-catalogue --batch one", {"input_path": "product_pages"}, "v1-one/_COMPLETE"),
+        ("stream-ingest", {"landing_folder": "landing"}, "quarantine/v1-0/_COMPLETE"),
+        ("stream-sales", {"input_path": "invoice_lines"}, "days/v1-0/_COMPLETE"),
+        ("stream-customers", {"input_path": "invoice_lines"}, "customers/v1-0/_COMPLETE"),
+        (
+            "stream-answers",
+            {"input_path": "segment_requests", "labels_path": "segment_labels"},
+            "answers/v1-0/_COMPLETE",
+        ),
+    ],
+)
+def test_job_writes_its_output(run, input_folders, tmp_path, job, inputs, written):
+    run(*job.split(), output_path=tmp_path, **{option: input_folders / name for option, name in inputs.items()})
+    assert list(tmp_path.glob(written))

@@ -8,7 +8,7 @@ import pytest
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tillwise.operators import importance, metrics
-from tillwise.operators.interpreter import QUICK_SEARCH, BoostedInterpreter
+from tillwise.operators.interpreter import BoostedInterpreter
 from tillwise.operators.profile import FEATURES
 from tillwise.operators.rules import Condition, Rule, RuleModel
 from tillwise.operators.tuning import Search, holdout_split, with_fold
@@ -85,9 +85,9 @@ def test_classifier_is_accurate_on_held_out_customers(spark, shop, customers):
 def test_classifier_ignores_test_labels_and_predicts_the_same_after_reloading(spark, tmp_path):
     recency = np.arange(200)
     split = holdout_split(made_up.profiles(spark, recency=recency, segment=np.digitize(recency, [1, 80, 150]) * 3))
-    model, report = train_classifier(split, f"{tmp_path}/true", QUICK_SEARCH)
+    model, report = train_classifier(split, f"{tmp_path}/true")
     spoiled = split.selectExpr("* EXCEPT (segment)", "if(is_test, 77, segment) AS segment").repartition(3)
-    train_classifier(spoiled, f"{tmp_path}/spoiled", QUICK_SEARCH)
+    train_classifier(spoiled, f"{tmp_path}/spoiled")
     assert report["test"]["accuracy"] > 0.9
     assert_same_rows(BoostedInterpreter.load(spark, f"{tmp_path}/spoiled").predict(split), model.predict(split))
 

@@ -72,18 +72,18 @@ def segment(
     output_path: str,
     exec_date: date,
     force_train: bool = False,
-    quick: bool = False,
+    full_budget: bool = False,
 ) -> None:
     """Run the daily customer segmentation on staged transactions."""
-    search = interpreter.QUICK_SEARCH if quick else interpreter.FULL_SEARCH
+    search = interpreter.FULL_SEARCH if full_budget else interpreter.QUICK_SEARCH
     run_segmentation(spark, input_path, output_path, exec_date, force_train, search)
 
 
 def study(
-    spark: SparkSession, input_path: str, output_path: str, segments: int = STUDY_SEGMENTS, quick: bool = False
+    spark: SparkSession, input_path: str, output_path: str, segments: int = STUDY_SEGMENTS, full_budget: bool = False
 ) -> None:
     """Form a fixed number of segments from staged transactions without outliers, and explain them."""
-    search = interpreter.QUICK_SEARCH if quick else interpreter.FULL_SEARCH
+    search = interpreter.FULL_SEARCH if full_budget else interpreter.QUICK_SEARCH
     run_segment_study(spark, lake.read_transactions(spark, input_path), output_path, segments, search)
 
 
@@ -111,7 +111,7 @@ def forecast(
     holidays_path: str,
     output_path: str,
     tune: bool = False,
-    quick: bool = False,
+    full_budget: bool = False,
 ) -> None:
     """Forecast daily demand from staged transactions, with fixed settings or with those that a search finds."""
     sources = (
@@ -120,9 +120,9 @@ def forecast(
         tables.read_as(spark, holidays_path, "holidays"),
     )
     if tune:
-        settings = forecasting.QUICK_SEARCH if quick else forecasting.FULL_SEARCH
+        settings = forecasting.FULL_SEARCH if full_budget else forecasting.QUICK_SEARCH
     else:
-        settings = forecasting.QUICK_FORECASTER if quick else forecasting.FULL_FORECASTER
+        settings = forecasting.FULL_FORECASTER if full_budget else forecasting.QUICK_FORECASTER
     run_demand_forecast(spark, *sources, output_path, settings)
 
 

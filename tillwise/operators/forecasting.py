@@ -20,6 +20,7 @@ from tillwise.runtime import MAX_GROUPS, collect_bounded, in_parallel, materiali
 TARGET = "total_qty"
 MIN_FORECAST_DAYS = 30
 
+# MLlib runs one job per tree level, so the full forecaster takes many minutes and the full search hours.
 FULL_FORECASTER = Boosting(trees=1000, learning_rate=0.01, max_depth=10, min_leaf_rows=20)
 QUICK_FORECASTER = Boosting(trees=20, learning_rate=0.2, max_depth=2, min_leaf_rows=10)
 PRODUCT_FORECASTER = Boosting(trees=8, learning_rate=0.2, max_depth=4, min_leaf_rows=20, max_bins=64)
@@ -45,8 +46,7 @@ WIDTHS = range(1, 16)
 SELECTION_FOLDS = 5
 SELECTION_MIN_ROWS = 12
 SELECTION_TREE_DEPTH = 4
-FULL_SELECTION = Boosting(trees=100, learning_rate=0.1, max_depth=5, min_leaf_rows=20)
-QUICK_SELECTION = Boosting(trees=3, learning_rate=0.3, max_depth=3)
+SELECTION_MODEL = Boosting(trees=3, learning_rate=0.3, max_depth=3)
 
 
 @dataclass(frozen=True)
@@ -146,20 +146,20 @@ def backtest(
     )
 
 
-def select_lag(demand: DataFrame, boosting: Boosting = FULL_SELECTION, lags: Sequence[int] = LAGS) -> DataFrame:
+def select_lag(demand: DataFrame, model: Boosting = SELECTION_MODEL, lags: Sequence[int] = LAGS) -> DataFrame:
     """Back-test a tree and boosted trees with each lag of ``all_sales``, and mark each model's best lag."""
     candidates = {lag: F.lag("all_sales", lag).over(timeseries.in_order()) for lag in lags}
     tree = partial(DecisionTreeRegressor, maxDepth=SELECTION_TREE_DEPTH, seed=0)
-    return _compare_candidates(demand, candidates, {"tree": tree, "boosted": _boosted(boosting)}, "lag_rows")
+    return _compare_candidates(demand, candidates, {"tree": tree, "boosted": _boosted(model)}, "lag_rows")
 
 
-def select_window(demand: DataFrame, boosting: Boosting = FULL_SELECTION, widths: Sequence[int] = WIDTHS) -> DataFrame:
+def select_window(demand: DataFrame, model: Boosting = SELECTION_MODEL, widths: Sequence[int] = WIDTHS) -> DataFrame:
     """Back-test boosted trees with a moving average of ``all_sales`` of each width, lagged by that width."""
     candidates = {width: timeseries.lagged_average("all_sales", width, width) for width in widths}
-    return _compare_candidates(demand, candidates, {"boosted": _boosted(boosting)}, "window_rows").drop("model")
+    return _compare_candidates(demand, candidates, {"boosted": _boosted(model)}, "window_rows").drop("model")
 
 
-def tune_forecaster(demand_features: DataFrame, search: Search = FULL_SEARCH) -> DataFrame:
+def tune_forecaster(demand_features: DataFrame, search: Search = QUICK_SEARCH) -> DataFrame:
     """Each drawn setting's squared error per expanding fold of the training days, with the best draw marked."""
     features = [name for name in demand_features.columns if name not in ("day", TARGET)]
     series = materialize(demand_features.withColumn("series", F.lit("demand")))

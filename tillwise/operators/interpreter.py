@@ -26,6 +26,7 @@ from tillwise.schemas import NO_SEGMENT
 
 MAX_CLASSES = 1000
 
+# MLlib runs one job per tree level, so the full search takes hours even on few customers.
 FULL_SEARCH = Search(
     grid={
         "trees": (100, 200, 300, 500),
@@ -126,7 +127,7 @@ class RuleTree:
         )
 
 
-def tune_interpreter(train: DataFrame, search: Search = FULL_SEARCH) -> BoostedInterpreter:
+def tune_interpreter(train: DataFrame, search: Search = QUICK_SEARCH) -> BoostedInterpreter:
     """Fit boosted trees on segmented profiles, with the drawn settings of best cross-validated macro-F1."""
     return _tune(train, _fit_boosted, search.candidates(), search.folds, F.col("f1"))
 

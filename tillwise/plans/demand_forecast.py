@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise import files
 from tillwise.operators.demand import demand_features
-from tillwise.operators.forecasting import FULL_FORECASTER, TARGET, Forecaster, first_test_day, tune_forecaster
+from tillwise.operators.forecasting import QUICK_FORECASTER, TARGET, Forecaster, first_test_day, tune_forecaster
 from tillwise.operators.metrics import regression_metrics
 from tillwise.operators.tuning import Boosting, Search
 from tillwise.runtime import materialize, small_frame, together
@@ -35,7 +35,7 @@ def run_demand_forecast(
     labels: DataFrame,
     holidays: DataFrame,
     output_path: str,
-    settings: Boosting | Search = FULL_FORECASTER,
+    settings: Boosting | Search = QUICK_FORECASTER,
 ) -> ForecastRun:
     """Train on the first 80% of the days, forecast the rest, and save model, forecast and report as a new version.
 

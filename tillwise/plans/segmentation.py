@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwise import files
 from tillwise.operators.importance import segment_importance, top_features
-from tillwise.operators.interpreter import FULL_SEARCH, BoostedInterpreter, holdout_scores, tune_interpreter
+from tillwise.operators.interpreter import QUICK_SEARCH, BoostedInterpreter, holdout_scores, tune_interpreter
 from tillwise.operators.metrics import RETRAIN_BELOW_F1, classification_metrics
 from tillwise.operators.profile import customer_profile
 from tillwise.operators.segments import Segmenter
@@ -85,7 +85,7 @@ def run_segmentation(
     output_path: str,
     exec_date: date,
     force_train: bool = False,
-    search: Search = FULL_SEARCH,
+    search: Search = QUICK_SEARCH,
 ) -> SegmentationOutput:
     """Profile and segment the customers in a snapshot of clean transactions, explain the segments and publish.
 

@@ -96,23 +96,22 @@ def baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-tested errors of a tree and of boosted trees for each candidate lag of sales."""
-    return forecasting.select_lag(demand.daily_demand(inputs.lines(spark, data_dir)), forecasting.QUICK_SELECTION)
+    return forecasting.select_lag(demand.daily_demand(inputs.lines(spark, data_dir)))
 
 
 def window_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-tested errors of boosted trees for each width of the lagged moving average of sales."""
-    return forecasting.select_window(demand.daily_demand(inputs.lines(spark, data_dir)), forecasting.QUICK_SELECTION)
+    return forecasting.select_window(demand.daily_demand(inputs.lines(spark, data_dir)))
 
 
 def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick random search over the demand forecaster's settings that never trains on the future."""
-    return forecasting.tune_forecaster(demand_features(spark, data_dir), forecasting.QUICK_SEARCH)
+    return forecasting.tune_forecaster(demand_features(spark, data_dir))
 
 
 def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecast job with a small model, and return the held-out days with their forecasts."""
-    tables, folder = _forecast_inputs(spark, data_dir), scratch_path(spark, "forecaster")
-    return run_demand_forecast(spark, *tables, folder, forecasting.QUICK_FORECASTER).forecast
+    return run_demand_forecast(spark, *_forecast_inputs(spark, data_dir), scratch_path(spark, "forecaster")).forecast
 
 
 def demand_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

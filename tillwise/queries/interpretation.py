@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import importance, metrics, rules, tuning
-from tillwise.operators.interpreter import QUICK_SEARCH
 from tillwise.operators.segments import drop_small_segments
 from tillwise.plans.segment_study import train_classifier, train_rule_tree
 from tillwise.queries import inputs
@@ -20,7 +19,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled customer's segment as told by boosted trees, tuned with a quick search and saved."""
     split = tuning.holdout_split(inputs.labelled_profile(spark, data_dir))
-    model, _ = train_classifier(split, scratch_path(spark, "classifier"), QUICK_SEARCH)
+    model, _ = train_classifier(split, scratch_path(spark, "classifier"))
     return model.predict(split).select("customer_id", "segment", "is_test", "predicted_segment")
 
 

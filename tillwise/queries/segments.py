@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import days_before, latest_time
 from tillwise.operators import cleaning, profile, segments
-from tillwise.operators.interpreter import QUICK_SEARCH
 from tillwise.operators.scaling import Scaler
 from tillwise.operators.silhouette import with_silhouette
 from tillwise.plans.segment_study import run_segment_study
@@ -85,7 +84,7 @@ def segmentation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, folder = read_table(spark, data_dir, "invoice_lines"), scratch_path(spark, "segmentation")
     exec_date = _latest_load(raw)
     lake.write_dated(cleaning.clean_transactions(raw), f"{folder}/transactions", exec_date)
-    output = run_segmentation(spark, f"{folder}/transactions", f"{folder}/output", exec_date, search=QUICK_SEARCH)
+    output = run_segmentation(spark, f"{folder}/transactions", f"{folder}/output", exec_date)
     return output.segmented_profile()
 
 
@@ -98,7 +97,7 @@ def segmentation_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     states = []
     for run_no, (day, forced) in enumerate([(first_day, False), (next_day, False), (next_day, True)], start=1):
-        output = run_segmentation(spark, f"{folder}/transactions", f"{folder}/output", day, forced, QUICK_SEARCH)
+        output = run_segmentation(spark, f"{folder}/transactions", f"{folder}/output", day, forced)
         state = output.run_record(day).select(
             F.lit(run_no).alias("run_no"),
             "exec_date",
@@ -118,8 +117,7 @@ def segmentation_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the segment study, with a quick search, and return its customers in eight segments."""
-    lines, folder = inputs.lines(spark, data_dir), scratch_path(spark, "study")
-    return run_segment_study(spark, lines, folder, search=QUICK_SEARCH).customers
+    return run_segment_study(spark, inputs.lines(spark, data_dir), scratch_path(spark, "study")).customers
 
 
 def _latest_load(raw: DataFrame) -> date:
