@@ -65,14 +65,15 @@ def test_few_baskets_are_mined_whole_instead_of_sampled(spark, messy_shop):
     assert_same_rows(merchandising.approx_frequent_itemsets(spark, messy_shop), exact)
 
 
-def test_sampled_supports_stay_within_the_margin_although_most_invoices_form_no_basket(spark):
+def test_sample_grows_until_its_supports_are_within_the_margin(spark):
     kinds = F.lit([["a", "b"]] * 6 + [["a", "c"]] * 3 + [["c", "d"]] + [["a"]] * 30)
     lines = spark.range(200_000).select(
         F.col("id").cast("string").alias("invoice_no"),
         F.explode(kinds[F.col("id") % 40]).alias("description"),
         *[F.lit(1).alias(name) for name in ("quantity", "customer_id")],
     )
-    found = with_support(sampled_itemsets(lines, min_support=0.2, margin=0.04)).collect()
+    overestimate = 10_000_000
+    found = with_support(sampled_itemsets(lines, overestimate, min_support=0.2, margin=0.04)).collect()
     assert 8_000 < found[0].all_baskets < 25_000
     supports = {"".join(row.itemsets): row.support for row in found}
     assert supports == pytest.approx({"a": 0.9, "b": 0.6, "c": 0.4, "ab": 0.6, "ac": 0.3}, abs=0.04)

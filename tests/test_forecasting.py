@@ -83,7 +83,7 @@ def test_reported_errors_are_those_of_the_forecast(spark, messy_shop):
     assert [row.method for row in reported] == ["baseline", "prediction"]
     for row in reported:
         errors = (forecast.total_qty - forecast[row.method]).abs()
-        shares = errors / forecast.total_qty.abs().clip(lower=2.0**-52)
+        shares = errors / np.maximum(forecast.total_qty.abs(), 2.0**-52)
         assert (row.rmse, row.mae, row.mape) == pytest.approx((rmse(errors), errors.mean(), shares.mean()))
 
 

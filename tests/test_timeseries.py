@@ -5,10 +5,12 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tillwise.operators import arima, timeseries
-from tillwise.queries import demand
+from tillwise.operators.demand import daily_demand
+from tillwise.queries import demand, inputs
 from tillwise.runtime import small_frame
 
 WAVE = 10 + np.cos(2 * np.pi * np.arange(60) / 6)
@@ -28,6 +30,14 @@ def rmse(errors):
     return np.sqrt(np.mean(np.square(errors)))
 
 
+def test_demand_per_country_adds_up_to_that_of_the_shop(spark, messy_shop):
+    lines = inputs.lines(spark, messy_shop)
+    countries = daily_demand(lines, by="country")
+    assert_same_rows(countries.select("series").distinct(), lines.selectExpr("country AS series").distinct())
+    added = countries.groupBy("day").agg(F.sum("all_qty").alias("all_qty"))
+    assert_same_rows(added, daily_demand(lines).select("day", "all_qty"))
+
+
 def test_wave_shows_in_spectrum_and_autocorrelation(spark):
     series = as_series(spark, wave=WAVE)
     cycles = timeseries.dominant_cycles(timeseries.spectrum(series, "x"), 3)

@@ -23,26 +23,16 @@ _ISO_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 def decode_windows_1252(raw: Column) -> Column:
     """Text from Windows-1252 bytes, a character set that Spark only knows under a legacy setting."""
     text = F.decode(raw, "ISO-8859-1")
-    is_ascii = F.octet_length(text) == F.octet_length(raw)
-    return F.when(is_ascii, text).otherwise(F.translate(text, _LATIN_1_SIGNS, _WINDOWS_SIGNS))
+    # Translating is slow, and in UTF-8 all signs that need it start with this byte.
+    may_differ = F.contains(text.cast("binary"), F.lit(b"\xc2"))
+    return F.when(may_differ, F.translate(text, _LATIN_1_SIGNS, _WINDOWS_SIGNS)).otherwise(text)
 
 
 def split_record(record: Column) -> Column:
-    """The comma-separated fields of a record, still quoted; null if a quote is never closed."""
+    """The comma-separated fields of a record without their quoting; null if a quote is never closed."""
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted_fields
-    )
-
-
-def field_value(field: Column) -> Column:
-    """A field without its quoting; null if it is empty."""
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2)))
-        .otherwise(field)
+        record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(quoted_fields, _unquoted)
     )
 
 
@@ -67,3 +57,9 @@ def parse_price(text: Column) -> Column:
 def parse_customer_id(text: Column) -> Column:
     """Up to 18 digits, optionally with the ``.0`` that spreadsheet exports add, else null."""
     return F.when(text.rlike(r"\A\d{1,18}(?:\.0)?\z"), F.substring_index(text, ".", 1).try_cast("bigint"))
+
+
+def _unquoted(field: Column) -> Column:
+    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
+    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)

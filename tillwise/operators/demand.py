@@ -36,13 +36,14 @@ CALENDAR_FEATURES = ("dayofweek", "month", "year", "dayofmonth", "is_holiday")
 SIGNALS = ("total_unique_item", *MEASURES, *ACTIVITY, *CALENDAR_FEATURES)
 
 
-def daily_demand(lines: DataFrame, filters: LineFilters | None = None) -> DataFrame:
+def daily_demand(lines: DataFrame, filters: LineFilters | None = None, by: str | None = None) -> DataFrame:
     """The shop's demand per day with model-ready lines, as the series ``all``; gaps are not filled.
 
     ``all_qty`` and ``all_sales`` add up magnitudes. Refunds, discounts and free goods are then set against
     them with their negative sign, so ``total_qty`` and ``total_sales`` are gross demand rather than net.
+    With ``by``, there is one series for each value of that column, such as the country.
     """
-    return _overall(_product_days(lines, filters))
+    return _across_products(_product_days(lines, filters, by))
 
 
 def product_daily_demand(lines: DataFrame, filters: LineFilters | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def product_daily_demand(lines: DataFrame, filters: LineFilters | None = None) -
 def demand_series(lines: DataFrame, filters: LineFilters | None = None) -> DataFrame:
     """The overall series and every product's series in one table, from one pass over the lines."""
     days = _product_days(lines, filters)
-    return _overall(days).drop("total_unique_item").unionByName(_per_product(days))
+    return _across_products(days).drop("total_unique_item").unionByName(_per_product(days))
 
 
 def segment_invoices(ready_lines: DataFrame, labels: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def _lagged(columns: Sequence[str]) -> list[str]:
     return [f"lag_{name}" for name in columns]
 
 
-def _product_days(lines: DataFrame, filters: LineFilters | None) -> DataFrame:
+def _product_days(lines: DataFrame, filters: LineFilters | None, by: str | None = None) -> DataFrame:
     """Totals and adjustments per stock code and day, from one aggregation under both line filters.
 
     Being a discount is a property of the code's description, so that is looked up after aggregating.
@@ -140,7 +141,7 @@ def _product_days(lines: DataFrame, filters: LineFilters | None) -> DataFrame:
         cleaning.complete_lines(lines)
         .withColumns({"ready": filters.model_ready, "adjusts": filters.with_write_offs & (quantity < 0)})
         .filter(ready | adjusts)
-        .groupBy("stock_code", F.to_date("invoice_ts").alias("day"))
+        .groupBy("stock_code", F.to_date("invoice_ts").alias("day"), _series(by))
         .agg(
             F.bool_or(ready).alias("was_sold"),
             sum_where(ready, F.abs(quantity)).alias("all_qty"),
@@ -160,13 +161,16 @@ def _product_days(lines: DataFrame, filters: LineFilters | None) -> DataFrame:
     )
 
 
-def _overall(product_days: DataFrame) -> DataFrame:
-    days = product_days.groupBy("day").agg(
+def _series(by: str | None) -> Column:
+    return (F.col(by).cast("string") if by else F.lit(OVERALL)).alias("series")
+
+
+def _across_products(product_days: DataFrame) -> DataFrame:
+    days = product_days.groupBy("series", "day").agg(
         F.count_if("was_sold").alias("total_unique_item"),
         *[F.sum(name).alias(name) for name in MEASURES if name in product_days.columns],
     )
-    sold = days.filter(F.col("total_unique_item") > 0)
-    return sold.select(F.lit(OVERALL).alias("series"), "day", "total_unique_item", *_measures())
+    return days.filter(F.col("total_unique_item") > 0).select("series", "day", "total_unique_item", *_measures())
 
 
 def _per_product(product_days: DataFrame) -> DataFrame:

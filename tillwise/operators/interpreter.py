@@ -9,10 +9,10 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from statistics import fmean
-from typing import Protocol, TypeVar
+from typing import Literal, Protocol, TypeVar
 
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassificationModel, GBTClassifier
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import files
@@ -48,6 +48,7 @@ RULE_TREE_IMPURITIES = ("gini", "entropy")
 RULE_TREE_FOLDS = 5
 
 Settings = TypeVar("Settings")
+Metric = Literal["f1", "accuracy"]
 
 # The customers per segment in a training set, largest segment first.
 Sizes = dict[int, int]
@@ -127,15 +128,15 @@ class RuleTree:
         )
 
 
-def tune_interpreter(train: DataFrame, search: Search = QUICK_SEARCH) -> BoostedInterpreter:
-    """Fit boosted trees on segmented profiles, with the drawn settings of best cross-validated macro-F1."""
-    return _tune(train, _fit_boosted, search.candidates(), search.folds, F.col("f1"))
+def tune_interpreter(train: DataFrame, search: Search = QUICK_SEARCH, metric: Metric = "f1") -> BoostedInterpreter:
+    """Fit boosted trees on segmented profiles, with the drawn settings of best cross-validated ``metric``."""
+    return _tune(train, _fit_boosted, search.candidates(), search.folds, metric)
 
 
 def tune_rule_tree(train: DataFrame, folds: int = RULE_TREE_FOLDS) -> RuleTree:
     """Fit a shallow tree on segmented profiles, with the depth and impurity of best cross-validated accuracy."""
     candidates = list(itertools.product(RULE_TREE_DEPTHS, RULE_TREE_IMPURITIES))
-    return _tune(train, _fit_rule_tree, candidates, folds, F.col("hits") / F.col("customers"))
+    return _tune(train, _fit_rule_tree, candidates, folds, "accuracy")
 
 
 def holdout_scores(model: SegmentModel, split: DataFrame) -> tuple[Row | None, Row | None]:
@@ -149,7 +150,7 @@ def _tune(
     fit: Callable[[DataFrame, Sizes, Settings], SegmentModel],
     candidates: Sequence[Settings],
     folds: int,
-    score: Column,
+    metric: Metric,
 ) -> SegmentModel:
     """Cross-validate all candidates side by side, then fit the best on every training row."""
     dealt = with_fold(train.select("customer_id", "segment", *FEATURES), folds)
@@ -165,7 +166,7 @@ def _tune(
         settings, fold = trial
         model = fit(examples.filter(F.col("fold") != fold), sizes_outside(fold), settings)
         scored = model.predict(examples.filter(F.col("fold") == fold))
-        return macro_scores(confusion(scored)).select(F.round(score, 12)).first()[0]
+        return macro_scores(confusion(scored)).select(F.round(metric, 12)).first()[0]
 
     best = candidates[0]
     if len(filled) > 1 and len(candidates) > 1:

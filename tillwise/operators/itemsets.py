@@ -17,6 +17,7 @@ from tillwise.runtime import MAX_GROUPS, collect_bounded, in_parallel, materiali
 
 MIN_SUPPORT = Fraction(3, 100)
 BASKETS_PER_PART = 5_000_000
+GENEROUS_LINES_PER_BASKET = 15
 
 _ITEMSET_SCHEMA = "itemsets array<string>, baskets bigint, all_baskets bigint"
 
@@ -68,6 +69,7 @@ def itemsets_by_group(
 
 def sampled_itemsets(
     lines: DataFrame,
+    line_count: int,
     min_support: Fraction | float = MIN_SUPPORT,
     margin: float = 0.005,
     risk: float = 1e-12,
@@ -77,11 +79,11 @@ def sampled_itemsets(
 
     By Hoeffding's bound, the sample holds enough baskets for a set's support to be off by more than
     ``margin`` with probability ``risk`` at most. Invoices are drawn before any shuffle, so the cost of
-    building and mining baskets stops growing at that size; smaller inputs are mined whole.
+    building and mining baskets stops growing at that size; smaller inputs are mined whole. A rough
+    ``line_count`` gives the first sampling rate, which is raised if it yields too few baskets.
     """
     needed = math.ceil(math.log(2 / risk) / (2 * margin**2))
-    invoices = lines.agg(F.approx_count_distinct("invoice_no")).first()[0]
-    rate = 1.5 * needed / max(invoices, 1)
+    rate = GENEROUS_LINES_PER_BASKET * needed / max(line_count, 1)
     while True:
         sample = materialize(build_baskets(lines.filter(uniform_draw(seed, "invoice_no") < rate)))
         drawn = needed if rate >= 1 else sample.count()

@@ -38,13 +38,14 @@ def label_counts(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def macro_scores(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Customers, hits and unrounded macro-F1 of a ``confusion``."""
+    """Customers, hits, and unrounded accuracy and macro-F1 of a ``confusion``."""
     return (
         label_counts(matrix, by)
         .groupBy(*by)
         .agg(
             F.sum("support").alias("customers"),
             F.sum("hits").alias("hits"),
+            (F.sum("hits") / F.sum("support")).alias("accuracy"),
             F.avg(ratio_or_zero(*_label_ratios()["f1"])).alias("f1"),
         )
     )

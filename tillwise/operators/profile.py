@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import rounded_mean_of_quotients, rounded_quotient
-from tillwise.functions.times import latest_time, whole_days
+from tillwise.functions.times import days_before, latest_time, whole_days
 from tillwise.operators.cleaning import REFUND_MARK, customer_lines, summed_spend
 from tillwise.runtime import materialize
 
@@ -139,6 +139,13 @@ def customer_profile(lines: DataFrame, interval_fallback: float | None = None) -
     return customers.withColumns(features).select("customer_id", *FEATURES)
 
 
+def earlier_profile(lines: DataFrame, days: int) -> DataFrame:
+    """``customer_profile`` as it stood some days before the latest invoice."""
+    invoices = customer_lines(lines).groupBy("invoice_no").agg(F.min("invoice_ts").alias("invoice_ts"))
+    cut_off = days_before(latest_time(invoices, "invoice_ts"), days)
+    return customer_profile(lines.filter(F.col("invoice_ts") <= cut_off))
+
+
 def corrected_profile(lines: DataFrame) -> DataFrame:
     """Customer features that mean what their names say, unrounded, plus the share of refund invoices."""
     visits = materialize(

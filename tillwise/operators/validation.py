@@ -33,7 +33,7 @@ def parse_landed_lines(landed: DataFrame) -> DataFrame:
         landed.filter((F.octet_length(raw) > 0) & (raw != F.lit(CSV_HEADER).cast("binary")))
         .withColumn("text", csv_fields.decode_windows_1252(raw))
         .withColumn("fields", csv_fields.split_record(F.col("text")))
-        .withColumns({name: csv_fields.field_value(F.get(fields, at)) for at, name in enumerate(SOURCE_COLUMNS)})
+        .withColumns({name: F.nullif(F.get(fields, at), F.lit("")) for at, name in enumerate(SOURCE_COLUMNS)})
         .withColumns({f"typed_{name}": parse(F.col(name)) for name, parse in _PARSERS.items()})
     )
     reason = F.when(~F.array_size(fields).eqNullSafe(len(SOURCE_COLUMNS)), "field_count")

@@ -30,10 +30,10 @@ class Study:
 
 
 def train_classifier(
-    split: DataFrame, path: str, search: Search = interpreter.QUICK_SEARCH
+    split: DataFrame, path: str, search: Search = interpreter.QUICK_SEARCH, metric: interpreter.Metric = "f1"
 ) -> tuple[interpreter.BoostedInterpreter, dict]:
     """Tune boosted trees on the rows that are not ``is_test``, and save them with their report in ``path``."""
-    model = interpreter.tune_interpreter(split.filter("NOT is_test"), search)
+    model = interpreter.tune_interpreter(split.filter("NOT is_test"), search, metric)
     scores, _ = together(
         split.sparkSession, lambda: _scores(model, split), lambda: model.save(split.sparkSession, path)
     )
@@ -72,7 +72,7 @@ def run_segment_study(
             lambda: lake.stage_parquet(customers, f"{version.path}/customers"),
             segment_sizes(customers).collect,
             lambda: train_rule_tree(split),
-            lambda: train_classifier(split, f"{version.path}/interpreter", search),
+            lambda: train_classifier(split, f"{version.path}/interpreter", search, "accuracy"),
         )
         report = {
             "segment_sizes": {row.segment: row.customers for row in sorted(sizes)},

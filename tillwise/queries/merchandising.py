@@ -21,7 +21,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets from a sample of baskets large enough to put each support within 0.005."""
-    found = itemsets.sampled_itemsets(baskets.basket_lines(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir)
+    found = itemsets.sampled_itemsets(baskets.basket_lines(lines), lines.count())
     return itemsets.with_support(found).select("itemsets", "nunique_items", "support")
 
 

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.times import days_before, latest_time
 from tillwise.operators import cleaning, profile, segments
 from tillwise.operators.scaling import Scaler
 from tillwise.operators.silhouette import with_silhouette
@@ -69,13 +68,9 @@ def segment_warm_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers moved from each segment to each other over the last 90 days."""
     lines = inputs.lines(spark, data_dir)
-
-    def earlier_profile() -> DataFrame:
-        invoices = cleaning.customer_lines(lines).groupBy("invoice_no").agg(F.min("invoice_ts").alias("invoice_ts"))
-        cut_off = days_before(latest_time(invoices, "invoice_ts"), MIGRATION_DAYS)
-        return profile.customer_profile(lines.filter(F.col("invoice_ts") <= cut_off))
-
-    earlier, current = together(spark, earlier_profile, lambda: inputs.profile(spark, data_dir))
+    earlier, current = together(
+        spark, lambda: profile.earlier_profile(lines, MIGRATION_DAYS), lambda: profile.customer_profile(lines)
+    )
     return segments.migration(earlier, current, inputs.labels(spark, data_dir))
 
 
