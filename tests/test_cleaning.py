@@ -1,13 +1,17 @@
 """Parsing landed lines, cleaning them and removing outliers."""
 
+import csv
+import itertools
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import line
+from tillwise.functions.csv_fields import split_record
 from tillwise.operators import cleaning, outliers, products, validation
 from tillwise.operators.joins import BROADCAST_SETTING
 from tillwise.runtime import small_frame
@@ -57,6 +61,15 @@ def test_readable_line_is_decoded_and_typed_but_not_trimmed(spark):
     assert row[1:9] == ("1", " a ", 'Café "€5", £4', 2, datetime(2025, 3, 9, 2, 30), Decimal("-0.125"), 30412, None)
 
 
+def test_records_split_as_they_do_in_pythons_csv_module(spark):
+    records = ["".join(signs) for length in range(1, 7) for signs in itertools.product('a,"\\', repeat=length)]
+    split = small_frame(spark, zip(records), "record string").withColumn("fields", split_record(F.col("record")))
+    for record, fields in split.collect():
+        # An unclosed quote makes the module swallow the following line.
+        expected, *following = csv.reader([f"{record}\n", "next\n"])
+        assert fields == (expected if following else None), record
+
+
 def test_very_long_quoted_field_is_read_whole(spark):
     (row,) = parse(spark, b'1,a,"' + b'x"",' * 200_000 + b'",1,,,,')
     assert row.description == 'x",' * 200_000

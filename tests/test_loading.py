@@ -42,6 +42,14 @@ def test_extract_keeps_every_value_and_replaces_the_previous_one(spark, source,
     assert {path.read_text("utf-8").partition("\n")[0] for path in tmp_path.glob("*.csv")} == {CSV_HEADER}
 
 
+@pytest.mark.parametrize("write", [landing.write_extract, lake.stage_parquet, lake.write_records])
+def test_folder_with_other_files_is_never_replaced(source, tmp_path, write):
+    (tmp_path / "delivery.csv").touch()
+    with pytest.raises(ValueError, match="will not be replaced"):
+        write(source, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["delivery.csv"]
+
+
 def test_source_table_is_extracted_under_its_own_column_names(spark, source, database, table, tmp_path):
     as_stored = source.withColumn("customer_id", source.customer_id.cast("double").cast("string"))
     database.load(as_stored.toDF(*CSV_HEADER.split(",")), table, "replace")

@@ -2,9 +2,13 @@
 
 import json
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# What Spark leaves in an output folder: data files, a table's batches, markers and checksums.
+_OUTPUT_NAMES = "{part-*,batch=*,_*,.*.crc,.spark-staging-*}"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -14,14 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def subfolders(spark: SparkSession, folder: str, holding: str | None = None) -> list[str]:
     """The sorted names of the folders in ``folder``, optionally only of those that hold a certain file."""
-    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, pattern = _resolve(spark, f"{literal}/*/{holding}" if holding else f"{literal}/*")
-    matches = file_system.globStatus(pattern) or []
+    matches = _matching(spark, folder, f"*/{holding}" if holding else "*")
     if holding:
         return sorted(match.getPath().getParent().getName() for match in matches)
     return sorted(match.getPath().getName() for match in matches if match.isDirectory())
 
 
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """Return ``folder`` if it holds nothing but earlier output, so that a mistyped path destroys no other files."""
+    if len(_matching(spark, folder, "*")) > len(_matching(spark, folder, _OUTPUT_NAMES)):
+        raise ValueError(f"{folder} holds other files than an earlier output and will not be replaced")
+    return folder
+
+
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Write a small value, such as a model's settings, as one line of JSON."""
     file_system, location = _resolve(spark, path)
@@ -42,6 +51,12 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+    file_system, location = _resolve(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

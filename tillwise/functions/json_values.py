@@ -13,7 +13,7 @@ _FITTING_KINDS = {
 
 
 def parse_whole(body: Column) -> Column:
-    """The body as a variant; null unless all of it is one JSON value.
+    """The body as a variant; null unless all of it is one JSON value in which no object repeats a key.
 
     Spark ignores whatever follows the first value. So the body is parsed as the first entry of a list
     that must end in its own hash.

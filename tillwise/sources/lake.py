@@ -12,7 +12,7 @@ from tillwise.schemas import TRANSACTIONS
 
 def stage_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet, replacing the previous copy."""
-    df.write.parquet(path, mode="overwrite")
+    df.write.parquet(files.replaceable(df.sparkSession, path), mode="overwrite")
 
 
 def dated_path(root: str, exec_date: date) -> str:
@@ -52,7 +52,7 @@ def read_transactions(spark: SparkSession, path: str, exec_date: date | None = N
 def write_records(df: DataFrame, path: str) -> None:
     """Write one UTF-8 JSON record per line, nulls included, replacing the previous output."""
     writer = df.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.json(path, mode="overwrite", ignoreNullFields=False)
+    writer.json(files.replaceable(df.sparkSession, path), mode="overwrite", ignoreNullFields=False)
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

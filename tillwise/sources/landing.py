@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.runtime import unique_name
 from tillwise.schemas import CSV_HEADER, SOURCE_COLUMNS, SOURCE_LINES
 
@@ -41,7 +42,8 @@ def stream_landed_lines(spark: SparkSession, folder: str, files_per_batch: int |
 def write_extract(lines: DataFrame, folder: str) -> None:
     """Write source lines as UTF-8 CSV files with the source's header, replacing the previous extract."""
     named = lines.select(*SOURCE_COLUMNS).toDF(*CSV_HEADER.split(","))
-    named.write.options(maxRecordsPerFile=ROWS_PER_EXTRACT_FILE, **_EXTRACT_FORMAT).csv(folder, mode="overwrite")
+    writer = named.write.options(maxRecordsPerFile=ROWS_PER_EXTRACT_FILE, **_EXTRACT_FORMAT)
+    writer.csv(files.replaceable(lines.sparkSession, folder), mode="overwrite")
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise import files
+
 
 def replace_table(df: DataFrame, table: str, location: str | None = None, batch: str | None = None) -> int:
     """Make ``df`` the whole contents of a table and return its row count.
@@ -14,7 +16,8 @@ def replace_table(df: DataFrame, table: str, location: str | None = None, batch:
     """
     spark = df.sparkSession
     writer = df.write if batch is None else df.withColumn("batch", F.lit(batch)).write.partitionBy("batch")
-    writer.saveAsTable(table, "parquet", "overwrite", path=location or _default_location(spark, table))
+    folder = files.replaceable(spark, location or _default_location(spark, table))
+    writer.saveAsTable(table, "parquet", "overwrite", path=folder)
     return spark.table(table).count()
 
 
