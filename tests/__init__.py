@@ -1,3 +1,5 @@
+"""Tests of the library. The shared assertions report their values as the tests' own do."""
+
 import pytest
 
-pytest.register_assert_rewrite("tests.comparing")
+pytest.register_assert_rewrite("tests.brute_force", "tests.comparing")

@@ -3,12 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Literal, get_args, get_origin
 
 from tillwise import commands
-from tillwise.queries.index import public_functions
+from tillwise.queries.index import REPORTS, public_functions
 from tillwise.session import build_session
 
 
@@ -27,15 +27,20 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="a Spark master such as local[8]; by default that of spark-submit")
     jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, command in public_functions(commands).items():
-        summary = inspect.getdoc(command)
-        job = jobs.add_parser(name.replace("_", "-"), help=summary.splitlines()[0], description=summary)
+        job = jobs.add_parser(name.replace("_", "-"), help=_summary(command), description=inspect.getdoc(command))
+        job.formatter_class = argparse.RawDescriptionHelpFormatter
         job.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             job.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+    jobs.choices["report"].epilog = "\n".join(f"{name}\n    {_summary(report)}" for name, report in REPORTS.items())
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     annotation = parameter.annotation
     if annotation is bool:
@@ -43,8 +48,9 @@ def _option(parameter: inspect.Parameter) -> dict:
     if parameter.default is parameter.empty:
         presence = {"required": True}
     else:
-        presence = {"default": parameter.default, "help": "default: %(default)s"}
+        presence = {"default": parameter.default, "help": parameter.default and "default: %(default)s"}
     if get_origin(annotation) is Literal:
-        return presence | {"choices": get_args(annotation)}
+        choices = get_args(annotation)
+        return presence | {"choices": choices, "metavar": parameter.name.upper() if len(choices) > 5 else None}
     kind = (get_args(annotation) or [annotation])[0]
     return presence | {"type": date.fromisoformat if kind is date else kind}

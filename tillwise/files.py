@@ -3,6 +3,7 @@
 import json
 import re
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -10,23 +11,19 @@ from pyspark.sql import SparkSession
 _OUTPUT_NAMES = "{part-*,batch=*,_*,.*.crc,.spark-staging-*}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[PurePosixPath]:
+    """The paths under ``folder`` that match a Hadoop glob pattern; none if the folder is missing."""
+    return [PurePosixPath(match.getPath().toString()) for match in _matches(spark, folder, pattern)]
 
 
-def subfolders(spark: SparkSession, folder: str, holding: str | None = None) -> list[str]:
-    """The sorted names of the folders in ``folder``, optionally only of those that hold a certain file."""
-    matches = _matching(spark, folder, f"*/{holding}" if holding else "*")
-    if holding:
-        return sorted(match.getPath().getParent().getName() for match in matches)
-    return sorted(match.getPath().getName() for match in matches if match.isDirectory())
+def count(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The length of ``glob``, cheap even for a folder of very many files."""
+    return len(_matches(spark, folder, pattern))
 
 
 def replaceable(spark: SparkSession, folder: str) -> str:
     """Return ``folder`` if it holds nothing but earlier output, so that a mistyped path destroys no other files."""
-    if len(_matching(spark, folder, "*")) > len(_matching(spark, folder, _OUTPUT_NAMES)):
+    if count(spark, folder, "*") > count(spark, folder, _OUTPUT_NAMES):
         raise ValueError(f"{folder} holds other files than an earlier output and will not be replaced")
     return folder
 
@@ -51,7 +48,7 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     file_system, location = _resolve(spark, f"{literal}/{pattern}")
     return file_system.globStatus(location) or []

@@ -33,7 +33,7 @@ def write_dates(df: DataFrame, root: str) -> None:
 
 def read_dated(spark: SparkSession, root: str, schema: str, exec_date: date | None = None) -> DataFrame:
     """Read all published dates, or just the folder of one, with ``exec_date`` as the first column."""
-    if exec_date is None and not files.exists(spark, root):
+    if exec_date is None and not _holds_dates(spark, root):
         return small_frame(spark, [], f"exec_date date, {schema}")
     reader = spark.read.schema(f"{schema}, exec_date date").option("basePath", root)
     df = reader.parquet(dated_path(root, exec_date) if exec_date else root)
@@ -42,7 +42,7 @@ def read_dated(spark: SparkSession, root: str, schema: str, exec_date: date | No
 
 def read_transactions(spark: SparkSession, path: str, exec_date: date | None = None) -> DataFrame:
     """Read staged clean transactions. If ``path`` holds dated snapshots, ``exec_date`` selects one."""
-    if any(name.startswith("exec_date=") for name in files.subfolders(spark, path)):
+    if _holds_dates(spark, path):
         if exec_date is None:
             raise ValueError(f"{path} holds dated snapshots; name the execution date to read")
         path = dated_path(path, exec_date)
@@ -58,3 +58,7 @@ def write_records(df: DataFrame, path: str) -> None:
 def read_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read records written by ``write_records``."""
     return spark.read.schema(schema).json(path, mode="FAILFAST")
+
+
+def _holds_dates(spark: SparkSession, folder: str) -> bool:
+    return files.count(spark, folder, "exec_date=*") > 0

@@ -1,7 +1,7 @@
 """Numbered folders that count only once they are complete. Nothing in them is ever overwritten."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -31,7 +31,7 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The complete versions in numeric order, so that 10 follows 9."""
-        return self._list(MARKER)
+        return self._parse(marker.parent.name for marker in files.glob(self.spark, self.root, f"v*/{MARKER}"))
 
     def latest(self) -> Version | None:
         """The highest complete version."""
@@ -43,12 +43,13 @@ class VersionedFolder:
 
         The number of a half-written version is skipped, so its leftovers are never read or mixed in.
         """
-        number = max((version.number for version in self._list(None)), default=0) + 1
+        begun = self._parse(folder.name for folder in files.glob(self.spark, self.root, "v*"))
+        number = max((version.number for version in begun), default=0) + 1
         suffix = f"-{quote(label, safe='')}" if label else ""
         version = Version(number, label, f"{self.root}/v{number}{suffix}")
         yield version
         files.write_json(self.spark, f"{version.path}/{MARKER}", {"version": number})
 
-    def _list(self, holding: str | None) -> list[Version]:
-        names = [re.fullmatch(r"v(\d+)-?(.*)", name) for name in files.subfolders(self.spark, self.root, holding)]
+    def _parse(self, folders: Iterable[str]) -> list[Version]:
+        names = [re.fullmatch(r"v(\d+)-?(.*)", folder) for folder in folders]
         return sorted(Version(int(name[1]), unquote(name[2]), f"{self.root}/{name[0]}") for name in names if name)
