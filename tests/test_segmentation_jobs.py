@@ -6,6 +6,7 @@ import pytest
 
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.stopping import stopped_at
 from tillwise import files
 from tillwise.operators.cleaning import clean_transactions
 from tillwise.operators.interpreter import BoostedInterpreter
@@ -67,6 +68,19 @@ def test_each_date_reads_its_own_snapshot_and_a_good_interpreter_is_kept(spark,
     assert_same_rows(Segmenter.load(spark, output.models.latest().path).assign(customers.drop("segment")), customers)
 
 
+def test_rerun_that_stops_leaves_no_record_of_success_and_can_be_restarted(spark, snapshots, tmp_path):
+    def run():
+        return run_segmentation(spark, snapshots, f"{tmp_path}/output", MONDAY, search=ONE_SETTING)
+
+    output = run()
+    published = rows_of(output.segmented_profile())
+    with stopped_at(lake, "write_dated"):
+        run()
+    assert output.run_record(MONDAY).isEmpty()
+    assert rows_of(run().segmented_profile()) == published
+    assert output.run_record(MONDAY).count() == 1
+
+
 def test_run_judges_the_highest_complete_version_and_retrains_a_weak_one(spark, snapshots, tmp_path):
     models = VersionedFolder(spark, f"{tmp_path}/output/models")
     for _ in range(9):

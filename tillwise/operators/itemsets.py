@@ -31,19 +31,14 @@ def frequent_itemsets(
     """The sorted ``itemsets`` in enough materialized baskets, with the ``baskets`` that hold them of ``all_baskets``.
 
     FP-growth gathers all baskets of an item in one task's tree. To bound those trees, many baskets are dealt
-    into parts that are mined apart. A frequent set reaches its share of the minimum in at least one part, so
-    counting the parts' findings over all baskets gives the exact result (Savasere et al., 1995).
+    into parts that are mined apart, with the same exact result.
     """
     total = baskets.count()
     needed = max(math.ceil(as_written(min_support) * total), min_baskets)
     if needed > total:
         return small_frame(baskets.sparkSession, [], _ITEMSET_SCHEMA)
     parts = math.ceil(total / baskets_per_part)
-    if parts == 1:
-        found = _fp_growth(baskets, needed, total)
-    else:
-        holders = match_sets(baskets.select("items"), _frequent_in_a_part(baskets, needed, total, parts), "itemsets")
-        found = holders.groupBy("itemsets").agg(F.count("*").alias("baskets")).filter(F.col("baskets") >= needed)
+    found = _fp_growth(baskets, needed, total) if parts == 1 else _mine_in_parts(baskets, needed, total, parts)
     return materialize(found.withColumn("all_baskets", F.lit(total).cast("bigint")))
 
 
@@ -104,9 +99,23 @@ def _fp_growth(baskets: DataFrame, needed: int, total: int) -> DataFrame:
     return model.freqItemsets.select(F.sort_array("items").alias("itemsets"), F.col("freq").alias("baskets"))
 
 
-def _frequent_in_a_part(baskets: DataFrame, needed: int, total: int, parts: int) -> DataFrame:
-    """Prefixing items with the number of their basket's part keeps the parts apart in a single run."""
+def _mine_in_parts(baskets: DataFrame, needed: int, total: int, parts: int) -> DataFrame:
+    """A frequent set reaches its share of the minimum in at least one part (Savasere et al., 1995).
+
+    Prefixing items with the number of their basket's part keeps the parts apart in a single run. The few sets
+    that only some parts report are then counted over all baskets.
+    """
+    items = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    frequent = items.filter(F.col("count") >= needed).agg(F.collect_list("item")).scalar()
+    reduced = materialize(baskets.select("invoice_no", F.array_intersect("items", frequent).alias("items")))
     part = F.pmod(F.xxhash64("invoice_no"), F.lit(parts))
-    salted = baskets.select(F.transform("items", lambda item: F.concat_ws(":", part, item)).alias("items"))
+    salted = F.transform("items", lambda item: F.concat_ws(":", part, item))
     unsalted = F.transform("itemsets", lambda item: F.substr(item, F.instr(item, ":") + 1))
-    return _fp_growth(salted, math.ceil(needed / parts), total).select(unsalted.alias("itemsets")).distinct()
+    findings = materialize(
+        _fp_growth(reduced.select(salted.alias("items")), math.ceil(needed / parts), total)
+        .groupBy(unsalted.alias("itemsets"))
+        .agg(F.when(F.count("*") == parts, F.sum("baskets")).alias("baskets"))
+    )
+    holders = match_sets(reduced.select("items"), findings.filter(F.col("baskets").isNull()), "itemsets")
+    recounted = holders.groupBy("itemsets").agg(F.count("*").alias("baskets"))
+    return findings.unionByName(recounted).filter(F.col("baskets") >= needed)

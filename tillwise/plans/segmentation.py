@@ -64,7 +64,7 @@ class SegmentationOutput:
         return lake.read_dated(self.spark, f"{self.root}/segment_features", SEGMENT_FEATURES, exec_date)
 
     def run_record(self, exec_date: date) -> DataFrame:
-        """The one-row record of a date's latest successful run."""
+        """The one-row record of a date's run; no row while the date is only partly published."""
         return lake.read_records(self.spark, lake.dated_path(f"{self.root}/runs", exec_date), RUN_RECORD)
 
 
@@ -97,10 +97,39 @@ def run_segmentation(
     segmenter = Segmenter.fit(profile)
     segmented = materialize(segmenter.assign(profile))
     chosen = _choose_interpreter(output, segmented, exec_date, force_train, search)
+    _publish(output, exec_date, segmenter, segmented, chosen)
+    return output
+
+
+def _choose_interpreter(
+    output: SegmentationOutput, segmented: DataFrame, exec_date: date, force_train: bool, search: Search
+) -> _Interpretation:
+    stored_f1 = None
+    if not force_train and (version := output.models.latest()):
+        stored = BoostedInterpreter.load(output.spark, f"{version.path}/interpreter")
+        metrics = classification_metrics(stored.predict(segmented)).first()
+        stored_f1 = metrics.f1_score_macro
+        if stored_f1 >= RETRAIN_BELOW_F1:
+            trained = date.fromisoformat(files.read_json(output.spark, f"{version.path}/training.json")["date"])
+            return _Interpretation(stored, metrics, trained, False, stored_f1)
+    split = holdout_split(segmented)
+    interpreter = tune_interpreter(split.filter("NOT is_test"), search)
+    on_train, on_test = holdout_scores(interpreter, split)
+    return _Interpretation(interpreter, on_test or on_train, exec_date, True, stored_f1)
+
+
+def _publish(
+    output: SegmentationOutput, exec_date: date, segmenter: Segmenter, segmented: DataFrame, chosen: _Interpretation
+) -> None:
+    """Withdraw the date's earlier record, write tables and models side by side, and then write the new record."""
+    spark, root = output.spark, output.root
+
+    def write_run_records(*records: tuple) -> None:
+        lake.write_records(small_frame(spark, records, RUN_RECORD), lake.dated_path(f"{root}/runs", exec_date))
 
     def explain() -> bool:
         explanation = materialize(top_features(segment_importance(chosen.interpreter, segmented)))
-        lake.write_dated(explanation, f"{output_path}/segment_features", exec_date)
+        lake.write_dated(explanation, f"{root}/segment_features", exec_date)
         return explanation.first().is_anomaly_exist
 
     def save_models() -> int:
@@ -110,8 +139,9 @@ def run_segmentation(
             files.write_json(spark, f"{version.path}/training.json", {"date": chosen.train_date.isoformat()})
         return version.number
 
+    write_run_records()
     has_anomaly, model_version, _ = together(
-        spark, explain, save_models, lambda: lake.write_dated(segmented, f"{output_path}/segmented_profile", exec_date)
+        spark, explain, save_models, lambda: lake.write_dated(segmented, f"{root}/segmented_profile", exec_date)
     )
     record = (
         exec_date,
@@ -124,25 +154,7 @@ def run_segmentation(
         chosen.metrics.asDict(),
         has_anomaly,
     )
-    lake.write_records(small_frame(spark, [record], RUN_RECORD), lake.dated_path(f"{output_path}/runs", exec_date))
+    write_run_records(record)
     log.info("published %s as model version %d: %s", exec_date, model_version, chosen.metrics)
     if has_anomaly:
         log.warning("%s has a segment that no feature explains", exec_date)
-    return output
-
-
-def _choose_interpreter(
-    output: SegmentationOutput, segmented: DataFrame, exec_date: date, force_train: bool, search: Search
-) -> _Interpretation:
-    stored_f1 = None
-    if not force_train and (version := output.models.latest()):
-        stored = BoostedInterpreter.load(output.spark, f"{version.path}/interpreter")
-        metrics = classification_metrics(stored.predict(segmented)).first()
-        stored_f1 = metrics.f1_score_macro
-        if stored_f1 >= RETRAIN_BELOW_F1:
-            trained = date.fromisoformat(files.read_json(output.spark, f"{version.path}/training.json")["date"])
-            return _Interpretation(stored, metrics, trained, False, stored_f1)
-    split = holdout_split(segmented)
-    interpreter = tune_interpreter(split.filter("NOT is_test"), search)
-    on_train, on_test = holdout_scores(interpreter, split)
-    return _Interpretation(interpreter, on_test or on_train, exec_date, True, stored_f1)
