@@ -45,8 +45,9 @@ def test_extract_keeps_every_value_and_replaces_the_previous_one(spark, source,
 @pytest.mark.parametrize("write", [landing.write_extract, lake.stage_parquet, lake.write_records])
 def test_folder_with_other_files_is_never_replaced(source, tmp_path, write):
     (tmp_path / "delivery.csv").touch()
-    with pytest.raises(ValueError, match="will not be replaced"):
-        write(source, str(tmp_path))
+    for target in (tmp_path, tmp_path / "delivery.csv"):
+        with pytest.raises(ValueError, match="will not be replaced"):
+            write(source, str(target))
     assert [path.name for path in tmp_path.iterdir()] == ["delivery.csv"]
 
 

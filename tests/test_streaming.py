@@ -1,5 +1,7 @@
 """Each stream is stopped between writing and committing a batch, restarted, and must count every row once."""
 
+import os
+import shutil
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -47,6 +49,15 @@ def test_late_lines_correct_their_day(spark, tmp_path):
     assert rows_of(job.days.read()) == [(NOON.date(), None, 2, 0.2, -0.1, 1), (NOON.date(), "Home", 1, 1, 0, 0)]
 
 
+def test_file_counts_even_if_it_arrives_with_an_old_modification_time(spark, tmp_path):
+    job, source = DailySales(spark, f"{tmp_path}/output"), arriving(spark, tmp_path / "in", "invoice_lines", [line()])
+    job.run(source)
+    restored = shutil.copy(tmp_path / "in" / "0.parquet", tmp_path / "in" / "from_archive.parquet")
+    os.utime(restored, (NOON.timestamp(), NOON.timestamp()))
+    job.run(source)
+    assert rows_of(job.days.read().select("lines")) == [(2,)]
+
+
 def test_batch_that_was_stored_but_not_acknowledged_is_not_counted_again(spark, tmp_path):
     class StopsAfterStoring(DailySales):
         def store(self, batch, batch_id):

@@ -23,8 +23,9 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
 
 def replaceable(spark: SparkSession, folder: str) -> str:
     """Return ``folder`` if it holds nothing but earlier output, so that a mistyped path destroys no other files."""
-    if count(spark, folder, "*") > count(spark, folder, _OUTPUT_NAMES):
-        raise ValueError(f"{folder} holds other files than an earlier output and will not be replaced")
+    file_system, location = _resolve(spark, folder)
+    if file_system.isFile(location) or count(spark, folder, "*") > count(spark, folder, _OUTPUT_NAMES):
+        raise ValueError(f"{folder} is not an earlier output and will not be replaced")
     return folder
 
 

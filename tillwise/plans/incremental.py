@@ -7,10 +7,9 @@ from tillwise.operators.cleaning import conform
 from tillwise.runtime import materialize
 from tillwise.sources.batch_tables import KeyedTable
 
-PRODUCT_TOTALS = (
-    "stock_code string, description string, lines bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, "
-    "total_spend decimal(38,3)"
-)
+_PRODUCT_COUNTS = "stock_code string, description string, lines bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
+VARIANT_TALLY = f"{_PRODUCT_COUNTS}, total_spend decimal(38,3)"
+PRODUCT = f"{_PRODUCT_COUNTS}, total_spend double"
 CATALOGUE_ENTRY = (
     "shop_id string, product_id string, page_id bigint, product_name string, price string, discount string, "
     "sold string, stock string, first_seen timestamp_ntz, last_seen timestamp_ntz, fetches bigint"
@@ -25,8 +24,8 @@ class ProductDimension:
 
     def __init__(self, spark: SparkSession, path: str):
         variant = ["stock_code", "description"]
-        self._tallies = KeyedTable(spark, f"{path}/tallies", PRODUCT_TOTALS, variant, products.added_tallies())
-        self._products = KeyedTable(spark, f"{path}/products", PRODUCT_TOTALS, ["stock_code"])
+        self._tallies = KeyedTable(spark, f"{path}/tallies", VARIANT_TALLY, variant, products.added_tallies())
+        self._products = KeyedTable(spark, f"{path}/products", PRODUCT, ["stock_code"])
 
     def merge(self, raw_lines: DataFrame, batch_id: str) -> None:
         """Count a load of raw invoice lines, once. After a stop, call this again with the same id."""

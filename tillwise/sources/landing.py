@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise import files
 from tillwise.runtime import unique_name
 from tillwise.schemas import CSV_HEADER, SOURCE_COLUMNS, SOURCE_LINES
+from tillwise.sources.tables import file_stream
 
 # Files whose values may hold line breaks cannot be split on reading, so each is kept to one task's worth.
 ROWS_PER_EXTRACT_FILE = 1_000_000
@@ -20,8 +21,6 @@ _EXTRACT_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# Without the recursive listing, a stream reads files twice when a name in their batch holds [, { or *.
-_LINE_FORMAT = {"lineSep": "\n", "recursiveFileLookup": True}
 _PIECES_FOLDER = "file_name="
 
 
@@ -30,13 +29,12 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Large files are split among tasks. A file may also arrive in pieces, in a folder ``file_name=<name>``.
     """
-    return _as_lines(spark.read.text(folder, **_LINE_FORMAT))
+    return _as_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
 def stream_landed_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_landed_lines`` as a stream of the files that arrive."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _as_lines(spark.readStream.options(**limit).text(folder, **_LINE_FORMAT))
+    return _as_lines(file_stream(spark, files_per_batch).text(folder, lineSep="\n"))
 
 
 def write_extract(lines: DataFrame, folder: str) -> None:

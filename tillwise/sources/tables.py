@@ -1,6 +1,7 @@
 """The input tables, each stored as ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.schemas import TABLES
 
@@ -22,5 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_as(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive under ``path``, with the schema of the input table ``name``."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(path, recursiveFileLookup=True)
+    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every file under a folder exactly once.
+
+    By default, Spark skips files that were modified a week before the newest. And unless it lists folders
+    recursively, it reads files twice when a name in their batch holds a glob character.
+    """
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
