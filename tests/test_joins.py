@@ -20,7 +20,7 @@ def many_partitions(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
-@pytest.mark.parametrize("budget", [0, 300, 2**20], ids=["shuffled", "hot keys broadcast", "all broadcast"])
+@pytest.mark.parametrize("budget", [0, 300, 2**20], ids=["no budget", "too small a budget", "broadcast"])
 def test_lookup_is_a_left_join_in_which_nulls_match(spark, configure, budget):
     configure(BROADCAST_SETTING, budget)
     names = {None: "nobody", **{key: f"name {key}" for key in range(0, 30, 2)}}

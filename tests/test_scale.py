@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 
 from tillwise import runtime
 from tillwise.functions.markup import Page
+from tillwise.operators.joins import BROADCAST_SETTING
 from tillwise.queries import catalogue, customers, demand, interpretation, loading, merchandising, sales
 
 
@@ -39,6 +40,13 @@ def test_cleaning_and_outlier_filters_leave_the_lines_where_they_are(plans_of, c
     assert re.search(r"PushedFilters: .*LessThan\(quantity,\d+\).*LessThan\(unit_price,", final)
 
 
+def test_cleaning_scans_the_lines_twice_even_if_nothing_can_be_broadcast(plans_of, configure):
+    configure(BROADCAST_SETTING, 1)
+    plans = "".join(plans_of(loading.clean_transactions))
+    assert "SortMergeJoin" in plans
+    assert plans.count("FileScan parquet") == 2
+
+
 @pytest.mark.parametrize(
     ("report", "scans"),
     [(sales.monthly_sales_growth, 1), (customers.customer_rfm, 1), (customers.customer_profile, 3)],

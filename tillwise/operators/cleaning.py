@@ -75,13 +75,14 @@ def modal_description() -> Column:
 
 
 def canonical_descriptions(lines: DataFrame) -> DataFrame:
-    """The most frequent description of each stock code; null codes form one group."""
-    return description_counts(lines).groupBy("stock_code").agg(modal_description())
+    """The most frequent description of each stock code, and its number of ``lines``; null codes form one group."""
+    return description_counts(lines).groupBy("stock_code").agg(modal_description(), F.sum("lines").alias("lines"))
 
 
 def canonicalize_descriptions(lines: DataFrame) -> DataFrame:
     """Replace each line's description with the most frequent one of its stock code."""
-    return lookup(lines.drop("description"), canonical_descriptions(lines), "stock_code").select(*lines.columns)
+    described = lookup(lines.drop("description"), canonical_descriptions(lines), "stock_code", uses="lines")
+    return described.select(*lines.columns)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:

@@ -8,32 +8,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import in_ranges
-from tillwise.runtime import materialize
+from tillwise.runtime import materialize, materialize_as_table, shuffle_partitions
 
 BROADCAST_SETTING = "spark.tillwise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# A hot key has at least this many rows, and this share of the rows of all such keys, which bounds their number.
+# A key is hot if it has more rows than this, and more than fill the given share of one shuffle partition.
 MIN_HOT_ROWS = 100
-MIN_HOT_SHARE = 1e-6
+HOT_SHARE_OF_PARTITION = 0.25
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, *key: str) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, *key: str, uses: str | None = None) -> DataFrame:
     """Left-join a ``dimension`` that has one row per ``key``; null keys match each other.
 
-    The dimension is measured first. If it fits ``spark.tillwise.broadcastBytes`` it is broadcast and the
-    facts are not shuffled. Otherwise only the rows of the most used keys are broadcast, and the facts of
-    all other keys, none of which is then large, take a shuffle join.
+    The dimension is measured first. If it fits ``spark.tillwise.broadcastBytes`` it is broadcast and the facts
+    are not shuffled. Otherwise a shuffle join must know the hot keys, and the facts are still computed only once.
+
+    ``uses`` may name a column of the dimension that counts the facts of each key; the result leaves it out. Then the
+    facts go straight into one salted join. Without it they are stored and counted, and only those of cold keys move.
     """
     budget = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     dimension = materialize(dimension)
-    if (dimension.agg(F.sum(_row_bytes(dimension))).first()[0] or 0) <= budget:
-        return _join(facts, F.broadcast(dimension), key, "left")
-    hot = _hot_rows(facts, dimension, key, budget)
-    cold_facts = _join(facts, F.broadcast(hot.select(*key)), key, "left_anti")
-    return _join(facts, F.broadcast(hot), key, "inner").unionByName(
-        _join(cold_facts, dimension.hint("merge"), key, "left")
-    )
+    values = dimension.drop(uses) if uses else dimension
+    if (values.agg(F.sum(_row_bytes(values))).first()[0] or 0) <= budget:
+        return _join(facts, F.broadcast(values), key)
+    if uses:
+        return _salted_join(facts, values, key, _hot_keys(dimension.select(*key, F.col(uses).alias("_uses"))))
+    return _split_join(materialize_as_table(facts), values, key, budget)
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -82,8 +83,8 @@ def join_nearest(events: DataFrame, readings: DataFrame, key: str, time: str, ti
     return lookup(events, nearest, key, time)
 
 
-def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    renamed = {name: f"_{name}" for name in key}
+def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    renamed = {name: f"_right_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
@@ -95,14 +96,29 @@ def _row_bytes(df: DataFrame) -> Column:
     return reduce(add, map(F.zeroifnull, texts + nested), F.lit(32 + 24 * len(df.columns)).cast("bigint"))
 
 
-def _hot_rows(facts: DataFrame, dimension: DataFrame, key: Sequence[str], budget: int) -> DataFrame:
-    """The dimension's values for the most used keys, as many as fit the budget; null for unknown keys."""
-    uses = F.col("_uses")
-    repeated = materialize(facts.groupBy(*key).agg(F.count("*").alias("_uses")).filter(uses >= MIN_HOT_ROWS))
-    hot = repeated.filter(uses >= repeated.agg(F.sum(uses) * MIN_HOT_SHARE).scalar())
-    return materialize(
-        _join(hot, dimension.hint("merge"), key, "left")
-        .withColumn("_bytes", F.sum(_row_bytes(dimension)).over(Window.orderBy(uses.desc(), *key)))
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """The keys whose ``_uses`` call for several ``_salts``. There are a few per shuffle partition at most."""
+    uses, share = F.col("_uses"), HOT_SHARE_OF_PARTITION / shuffle_partitions(counts.sparkSession)
+    rows_per_salt = F.greatest(F.lit(MIN_HOT_ROWS), counts.agg(F.sum(uses) * share).scalar())
+    return counts.withColumn("_salts", F.ceil(uses / rows_per_salt)).filter(F.col("_salts") > 1).drop("_uses")
+
+
+def _salted_join(facts: DataFrame, values: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Deal the facts of each hot key over several copies of its row, by the partition that they come from."""
+    hot, salts = F.broadcast(materialize(hot)), F.coalesce("_salts", F.lit(1))
+    dealt = _join(facts, hot, key).withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+    copies = _join(values, hot, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return _join(dealt, copies.hint("merge"), [*key, "_salt"]).drop("_salt")
+
+
+def _split_join(facts: DataFrame, values: DataFrame, key: Sequence[str], budget: int) -> DataFrame:
+    """Broadcast the values of the hottest keys, as many as fit the budget, and shuffle the other stored facts."""
+    keys = _hot_keys(materialize(facts.groupBy(*key).agg(F.count("*").alias("_uses"))))
+    hot = materialize(
+        _join(keys, values.hint("merge"), key)
+        .withColumn("_bytes", F.sum(_row_bytes(values)).over(Window.orderBy(F.desc("_salts"), *key)))
         .filter(F.col("_bytes") <= budget)
-        .select(*dimension.columns)
+        .select(*values.columns)
     )
+    cold_facts = _join(facts, F.broadcast(hot.select(*key)), key, "left_anti")
+    return _join(facts, F.broadcast(hot), key, "inner").unionByName(_join(cold_facts, values.hint("merge"), key))
