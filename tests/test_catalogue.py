@@ -40,6 +40,39 @@ def test_page_is_read_as_a_browser_would(markup, texts):
     assert Page(markup).texts("x") == texts
 
 
+@pytest.mark.parametrize(
+    ("markup", "texts"),
+    [
+        ("<b><div class=x>A</b>B</div>C", ["AB"]),
+        ("<label><div class=x>A</label>B</div>C", ["AB"]),
+        ("<b class=x>A<i>B</b>C</i>", ["AB"]),
+        ("<table><td class=x><div>A</td><td>B", ["A"]),
+        ("<textarea class=x>a &amp; <b></textarea><title class=x>&lt;</title>", ["a & <b>", "<"]),
+        (f"<p class=x>&#{'9' * 5000};&#{'0' * 5000}65;<p class=x>after", ["\ufffdA", "after"]),
+    ],
+    ids=["formatting", "other inline", "inline only", "cell", "entities in text fields", "overlong entities"],
+)
+def test_misnested_tags_and_odd_entities_lose_no_text(markup, texts):
+    assert Page(markup).texts("x") == texts
+
+
+@pytest.mark.parametrize(
+    "markup", ["<b><div class=result-item></b><a href=/a>", "<div class=result-item><b><p>x</b></p><a href=/a>"]
+)
+def test_misnested_tags_lose_no_link(markup):
+    assert Page(markup).child_links("result-item", "https://market.example") == ["https://market.example/a"]
+
+
+def test_json_may_repeat_a_key_in_any_session(spark):
+    plain = spark.newSession()
+    responses = [(1, "7", NOON, '{"error":0,"error":0,"data":{"item_count":1,"item_count":2}}')]
+    shops = operators.shop_attributes(made_up.table(plain, "shop_responses", responses))
+    assert rows_of(shops.select("fetch_id", "item_count")) == [(1, 2)]
+    trees = [(1, NOON, '{"data":{"category_list":[{"catid":5,"name":"Old","name":"Mugs"}]}}')]
+    urls = operators.category_urls(made_up.table(spark.newSession(), "category_trees", trees))
+    assert rows_of(urls.select("url")) == [("https://market.example/Mugs-cat.5",)]
+
+
 def test_only_direct_links_count_and_they_become_absolute(spark):
     markup = """
     <div class="result-item"><a href="a-i.1.2?x=1&amp;y=é&copy=3"><img src=x></a>

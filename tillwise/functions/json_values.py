@@ -1,6 +1,6 @@
 """Strict reading of fetched JSON: a bad body gives null, and a bad member spoils only itself."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # For each column type, the kinds of JSON value that fit it, as ``schema_of_variant`` names them.
@@ -12,12 +12,14 @@ _FITTING_KINDS = {
 }
 
 
-def parse_whole(body: Column) -> Column:
-    """The body as a variant; null unless all of it is one JSON value in which no object repeats a key.
+def parse_whole(rows: DataFrame, column: str) -> Column:
+    """A text column as a variant; null unless all of it is one JSON value. Of repeated keys, the last counts.
 
     Spark ignores whatever follows the first value. So the body is parsed as the first entry of a list
-    that must end in its own hash.
+    that must end in its own hash. Only a session can allow repeated keys, so this changes that of ``rows``.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    body = F.col(column)
     seal = F.xxhash64(body)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
     intact = F.filter(F.array(sealed), lambda entries: F.try_variant_get(entries, "$[1]", "bigint") == seal)

@@ -5,19 +5,23 @@ Spark's ``xpath`` functions fail on anything but well-formed XML, which fetched
 
 import re
 from collections import Counter, defaultdict
-from contextlib import suppress
 from dataclasses import dataclass
+from html import unescape
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
-# From the HTML standard: elements without content, elements that hold only text, and block elements.
+# From the HTML standard: elements without content, elements that hold only text, those of them that decode
+# entities, elements that format text, block elements, and all elements that can hold blocks.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _TEXT_ONLY = tuple("iframe noembed noframes script style textarea title xmp".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | set(
-    "address article aside blockquote dd details div dl dt fieldset figure footer form header hr li main "
-    "menu nav ol p pre section table ul".split()
+_ESCAPABLE = {"textarea", "title"}
+_FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = HEADINGS | set(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
+    "header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
+CONTAINERS = _BLOCKS | set("button caption noscript object select tbody td template tfoot th thead tr".split())
 
 # The open elements that a start tag ends, and the containers at which the search for them stops.
 _ENDS_OPEN = {
@@ -35,6 +39,7 @@ _ENDS_OPEN = {
 _SPACE = " \t\n\f\r"
 _TOKEN = re.compile(f"[^{_SPACE}]+")
 _QUERY_AMPERSAND = re.compile(r"&(?=[A-Za-z0-9]+=)")
+_OVERLONG_NUMBER = re.compile(r"&#([0-9]{100,})")
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
@@ -43,6 +48,7 @@ class Element:
     """An element, whose text is the page's text pieces from ``start`` up to ``end``."""
 
     tag: str
+    attributes: dict[str, str | None]
     classes: set[str]
     href: str | None
     parent: "Element | None"
@@ -51,26 +57,29 @@ class Element:
 
 
 class Page(HTMLParser):
-    """A parsed page. As in a browser, tags may be left open and comments and scripts hold no elements."""
+    """A parsed page. As in a browser, tags may be left open and comments and scripts hold no elements.
+
+    ``elements`` and ``pieces`` of text are in document order; ``holders`` has the innermost element of each piece.
+    """
 
     CDATA_CONTENT_ELEMENTS = _TEXT_ONLY
 
     def __init__(self, html: str):
         super().__init__()
+        self.elements: list[Element] = []
         self.by_class: dict[str, list[Element]] = defaultdict(list)
         self.links: list[Element] = []
-        self._pieces: list[str] = []
+        self.pieces: list[str] = []
+        self.holders: list[Element | None] = []
         self._current: Element | None = None
         self._open_tags: Counter[str] = Counter()
-        # A numeric entity with thousands of digits makes the tokenizer give up; what it read stays.
-        with suppress(ValueError):
-            self.feed(html)
-            if not _UNFINISHED_MARKUP.match(self.rawdata):
-                self.close()
+        self.feed(_OVERLONG_NUMBER.sub(_shorten_number, html))
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
 
     def text(self, element: Element) -> str:
         """All text inside an element, entities decoded and nothing trimmed."""
-        return "".join(self._pieces[element.start : element.end])
+        return "".join(self.pieces[element.start : element.end])
 
     def texts(self, name: str) -> list[str]:
         """The texts of all elements of a class, in document order."""
@@ -96,7 +105,8 @@ class Page(HTMLParser):
             self._end({"p"}, {"button", "td", "th"})
         values = dict(reversed(attrs))
         classes = set(_TOKEN.findall(values.get("class") or ""))
-        element = Element(tag, classes, None, self._current, len(self._pieces))
+        element = Element(tag, values, classes, None, self._current, len(self.pieces))
+        self.elements.append(element)
         for name in classes:
             self.by_class[name].append(element)
         if tag == "a" and "href" in values:
@@ -117,11 +127,16 @@ class Page(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in ("body", "html"):
-            self._end(_HEADINGS if tag in _HEADINGS else {tag}, _BLOCKS if tag == "span" else set())
+        if tag in CONTAINERS:
+            self._end(HEADINGS if tag in HEADINGS else {tag}, set())
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
+        elif tag not in ("body", "html"):
+            self._end({tag}, CONTAINERS)
 
     def handle_data(self, data: str) -> None:
-        self._pieces.append(data)
+        self.pieces.append(unescape(data) if self.cdata_elem in _ESCAPABLE else data)
+        self.holders.append(self._current)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take ``<![...>`` for a comment, where the base class would raise an error."""
@@ -137,10 +152,29 @@ class Page(HTMLParser):
                 return
             target = target.parent
         while self._current is not target.parent:
-            self._current.end = len(self._pieces)
+            self._current.end = len(self.pieces)
             self._open_tags[self._current.tag] -= 1
             self._current = self._current.parent
 
+    def _end_formatting(self, tag: str) -> None:
+        """End a formatting element. Blocks that began inside it stay open and move up to its parent."""
+        if not self._open_tags[tag]:
+            return
+        target, block = self._current, None
+        while target.tag != tag:
+            target, block = target.parent, target if target.tag in CONTAINERS else block
+        if block is None:
+            self._end({tag}, set())
+            return
+        innermost, self._current = self._current, block.parent
+        self._end({tag}, set())
+        block.parent, self._current = target.parent, innermost
+
+
+def _shorten_number(entity: re.Match) -> str:
+    """The same character in digits that Python converts: eight of them are already beyond Unicode."""
+    return f"&#{entity[1].lstrip('0')[:8] or 0}"
+
 
 def _resolve(base: str, href: str) -> str:
     """An address that cannot be parsed is kept as written."""

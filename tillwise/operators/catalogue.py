@@ -61,7 +61,7 @@ PageReader = Callable[[Page, str], list[str | None]]
 def category_urls(trees: DataFrame, base: str = MARKET_URL, pages: int = LISTING_PAGES) -> DataFrame:
     """The listing addresses in each category tree: one per root, and ``pages`` numbered ones per child."""
     member, root = json_values.member, F.col("root")
-    roots = member(json_values.parse_whole(F.col("body")), "data.category_list", "array<variant>")
+    roots = member(json_values.parse_whole(trees, "body"), "data.category_list", "array<variant>")
     children = F.transform(member(root, "children", "array<variant>"), lambda child: member(child, "catid", "bigint"))
     child_pages = F.when(F.col("child_id").isNotNull(), F.sequence(F.lit(0), F.lit(pages - 1)))
     root_url = F.concat(F.lit(f"{base}/"), F.translate("name", " ", "-"), F.lit("-cat."), "root_id")
@@ -131,7 +131,7 @@ def product_reviews(products: DataFrame) -> DataFrame:
 
 def shop_attributes(responses: DataFrame) -> DataFrame:
     """The typed attributes in each response that is valid JSON with an object at ``data``."""
-    data = json_values.member(json_values.parse_whole(F.col("body")), "data")
+    data = json_values.member(json_values.parse_whole(responses, "body"), "data")
     attributes = [json_values.member(F.col("data"), name, kind).alias(name) for name, kind in SHOP_ATTRIBUTES.items()]
     # Unlike a filter, a generator does not make Spark parse each body a second time.
     usable = responses.withColumn("data", F.explode(F.filter(F.array(data), json_values.is_object)))
