@@ -13,7 +13,8 @@ from tests.made_up import line
 from tillwise.operators import affinity
 from tillwise.operators.associations import association_rules, cross_sell
 from tillwise.operators.baskets import build_baskets
-from tillwise.operators.itemsets import BASKETS_PER_PART, frequent_itemsets, sampled_itemsets, with_support
+from tillwise.operators.itemsets import frequent_itemsets, sampled_itemsets, with_support
+from tillwise.operators.joins import BROADCAST_SETTING
 from tillwise.queries import merchandising
 from tillwise.queries.merchandising_sql import FREQUENT_ITEMSETS
 from tillwise.runtime import small_frame
@@ -44,13 +45,28 @@ def test_set_exactly_at_the_support_limit_is_frequent(spark):
     assert rows_of(found) == [(["a"], 7, 100), (["c"], 87, 100)]
 
 
-@pytest.mark.parametrize("baskets_per_part", [BASKETS_PER_PART, 45], ids=["one part", "many parts"])
-def test_frequent_sets_equal_a_count_of_all_subsets(spark, baskets_per_part):
-    draw = random.Random(0)
-    contents = [sorted(draw.sample(["", "1:a", ":", *"bcdefg"], draw.randrange(1, 6))) for _ in range(300)]
+def frequent_subsets(contents, needed):
     subsets = Counter(own for items in contents for size in range(1, 6) for own in itertools.combinations(items, size))
-    found = frequent_itemsets(as_baskets(spark, contents), baskets_per_part=baskets_per_part)
-    assert rows_of(found) == sorted((list(items), count, 300) for items, count in subsets.items() if count >= 9)
+    return sorted((list(items), count, len(contents)) for items, count in subsets.items() if count >= needed)
+
+
+@pytest.fixture(scope="module")
+def contents():
+    draw = random.Random(0)
+    return [sorted(draw.sample(["", "1:a", ":", *"bcdefg"], draw.randrange(1, 6))) for _ in range(300)]
+
+
+@pytest.mark.parametrize("budget", [2**20, 0], ids=["sets broadcast", "sets shuffled"])
+def test_frequent_sets_equal_a_count_of_all_subsets(spark, configure, contents, budget):
+    configure(BROADCAST_SETTING, budget)
+    assert rows_of(frequent_itemsets(as_baskets(spark, contents))) == frequent_subsets(contents, 9)
+
+
+def test_each_group_of_baskets_has_its_own_limit(spark, contents):
+    grouped = as_baskets(spark, contents).withColumn("part", F.expr("if(int(invoice_no) < 200, 7, NULL)"))
+    found = frequent_itemsets(grouped, min_baskets=5, by=["part"])
+    assert rows_of(found.filter("part = 7").drop("part")) == frequent_subsets(contents[:200], 6)
+    assert rows_of(found.filter("part IS NULL").drop("part")) == frequent_subsets(contents[200:], 5)
 
 
 def test_basket_is_offered_only_what_it_lacks_even_by_one_way_rules(spark):
@@ -79,14 +95,14 @@ def test_sample_grows_until_its_supports_are_within_the_margin(spark):
     assert supports == pytest.approx({"a": 0.9, "b": 0.6, "c": 0.4, "ab": 0.6, "ac": 0.3}, abs=0.04)
 
 
-@pytest.mark.parametrize("block_workload", [affinity.BLOCK_WORKLOAD, 300], ids=["few blocks", "many blocks"])
-def test_pair_counts_are_exact_with_a_hot_item_and_huge_baskets(spark, block_workload):
-    draw, items = random.Random(0), [f"item {number}" for number in range(60)]
-    contents = [{"hot", *draw.sample(items, draw.randrange(1, 7))} for _ in range(300)]
-    huge = [{*draw.sample(items, 40), "hot"} for _ in range(2)]
-    expected = Counter(pair for basket in contents + huge for pair in itertools.permutations(basket, 2))
-    filler = {f"rare {number}" for number in range(affinity.LARGE_BASKET)}
+@pytest.mark.parametrize("chunk_items", [affinity.CHUNK_ITEMS, 40], ids=["large tiles", "small tiles"])
+def test_pair_counts_are_exact_with_a_hot_item_and_twenty_huge_baskets(spark, chunk_items):
+    draw, items = random.Random(0), [f"item {number}" for number in range(400)]
+    usual = [{"hot", *draw.sample(items[:60], draw.randrange(1, 7))} for _ in range(300)]
+    huge = [{*draw.sample(items, 200), "hot"} for _ in range(20)]
+    expected = Counter(pair for basket in usual + huge for pair in itertools.permutations(basket, 2))
+    filled = [basket | {f"rare {at // 4} {number}" for number in range(2048)} for at, basket in enumerate(huge)]
 
-    stored = as_baskets(spark, contents + [basket | filler for basket in huge])
-    found = affinity.shared_baskets(stored, 5, block_workload).select("item", "partner", "shared_baskets")
-    assert rows_of(found) == sorted((*pair, count) for pair, count in expected.items() if count >= 5)
+    found = affinity.shared_baskets(as_baskets(spark, usual + filled), 5, chunk_items)
+    pairs = rows_of(found.select("item", "partner", "shared_baskets"))
+    assert pairs == sorted((*pair, count) for pair, count in expected.items() if count >= 5)

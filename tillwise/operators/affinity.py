@@ -1,23 +1,17 @@
 """Exact co-purchase counts for all items, and the companions and bundles that follow from them.
 
-No basket is ever expanded into rows of item pairs. Items are dealt to blocks of similar workload, a basket
-goes once to each block in which it has an item, and a task counts all partners of its block's items from
-the baskets' arrays. Only pairs that reach the minimum leave the task. An item too popular for one block is
-spread over several, whose partial counts are added afterwards.
-
-A pair that reaches a minimum of m baskets must occur outside any m - 1 of them. So that many very large baskets
-are not dealt out at all; they are only credited to the pairs that the other baskets bring up.
+Every basket is cut into chunks of a fixed size, and each two of its chunks make a tile; most baskets are one tile.
+Tiles are spread over the tasks, so even a basket with the whole catalogue is shared work. A task counts each
+unordered pair of its tiles once, and only its partial counts are shuffled.
 """
 
 import math
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import as_written, sum_where
+from tillwise.functions.numbers import as_written
 from tillwise.operators.associations import lift, lift_reaches
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup
@@ -25,42 +19,38 @@ from tillwise.operators.ranking import top_n
 from tillwise.runtime import materialize
 
 MIN_SHARED_BASKETS = 5
-BLOCK_WORKLOAD = 8_000_000
-MAX_TASKS = 100_000
-LARGE_BASKET = 2048
-MAX_SET_ASIDE = 64
+CHUNK_ITEMS = 256
+PAIRS_PER_TASK = 20_000_000
 
 
 def shared_baskets(
-    baskets: DataFrame, min_shared: int = MIN_SHARED_BASKETS, block_workload: int = BLOCK_WORKLOAD
+    baskets: DataFrame, min_shared: int = MIN_SHARED_BASKETS, chunk_items: int = CHUNK_ITEMS
 ) -> DataFrame:
     """Each ``item`` and ``partner``, in both orders, that share at least ``min_shared`` materialized baskets.
 
     Also gives ``item_baskets`` and ``partner_baskets``, the baskets that hold either.
     """
-    size, is_set_aside = F.size("items").alias("size"), F.col("is_set_aside")
-    large = baskets.select("invoice_no", size).filter(F.col("size") > LARGE_BASKET).orderBy(F.desc("size"))
-    set_aside = [row.invoice_no for row in large.head(min(min_shared - 1, MAX_SET_ASIDE))]
-    entries = baskets.select(
-        "invoice_no", F.col("invoice_no").isin(set_aside).alias("is_set_aside"), size, F.explode("items").alias("item")
-    )
+    entries = baskets.select("invoice_no", F.size("items").alias("size"), F.explode("items").alias("item"))
     items = materialize(
         entries.groupBy("item")
-        .agg(
-            F.count("*").alias("baskets"),
-            F.collect_list(F.when(is_set_aside, F.col("invoice_no"))).alias("set_aside"),
-            sum_where(~is_set_aside, "size").alias("workload"),
-        )
+        .agg(F.count("*").alias("baskets"), F.sum("size").alias("partners"))
         .filter(F.col("baskets") >= min_shared)
-        .withColumns({"id": F.monotonically_increasing_id(), "needed": min_shared - F.size("set_aside")})
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    pairs = _count_pairs(entries.filter(~is_set_aside), items, block_workload)
-    for role in ("item", "partner"):
-        details = items.select("id", "item", "baskets", "set_aside")
-        pairs = pairs.join(details.toDF(f"{role}_id", role, f"{role}_baskets", f"{role}_set_aside"), f"{role}_id")
-    shared = F.col("shared") + F.size(F.array_intersect("item_set_aside", "partner_set_aside"))
-    return pairs.filter(shared >= min_shared).select(
-        "item", "partner", shared.alias("shared_baskets"), "item_baskets", "partner_baskets"
+    pairs_at_most = (items.agg(F.sum("partners")).first()[0] or 0) / 2
+    tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs_at_most / PAIRS_PER_TASK))
+    numbered = lookup(entries, items.select("item", "id", "baskets"), "item", uses="baskets").dropna(subset="id")
+    pairs = _count_pairs(numbered, chunk_items, tasks).filter(F.col("shared_baskets") >= min_shared)
+    for side in ("low", "high"):
+        pairs = pairs.join(items.select("id", F.struct("item", "baskets")).toDF(f"{side}_id", side), f"{side}_id")
+    orders = F.array(F.array("low", "high"), F.array("high", "low"))
+    item, partner = F.col("order")[0], F.col("order")[1]
+    return pairs.withColumn("order", F.explode(orders)).select(
+        item["item"].alias("item"),
+        partner["item"].alias("partner"),
+        "shared_baskets",
+        item["baskets"].alias("item_baskets"),
+        partner["baskets"].alias("partner_baskets"),
     )
 
 
@@ -99,49 +89,22 @@ def _pair_counts() -> tuple[Column, Column, Column]:
     return F.col("shared_baskets"), F.col("item_baskets"), F.col("partner_baskets")
 
 
-def _count_pairs(entries: DataFrame, items: DataFrame, block_workload: int) -> DataFrame:
-    """The ids of each item and partner whose ``shared`` baskets reach what is ``needed`` for the item."""
-    workload = items.agg(F.sum("workload")).first()[0] or 1
-    blocks = max(items.sparkSession.sparkContext.defaultParallelism, math.ceil(workload / block_workload))
-    shards = F.least(F.ceil(F.col("workload") * (2 * blocks / workload)), F.lit(blocks)).alias("shards")
-    placed = lookup(entries, items.select("item", "id", "needed", shards), "item").dropna(subset="id")
-    return (
-        _deal(placed, blocks)
-        .groupBy("block")
-        .applyInArrow(_count_block, "item_id bigint, needed bigint, partner_id bigint, shared bigint")
-        .groupBy("item_id", "needed", "partner_id")
-        .agg(F.sum("shared").alias("shared"))
-        .filter(F.col("shared") >= F.col("needed"))
+def _count_pairs(entries: DataFrame, chunk_items: int, tasks: int) -> DataFrame:
+    """The ``shared_baskets`` of each ``low_id`` and ``high_id``."""
+    chunks, chunk, item = F.ceil(F.col("size") / chunk_items), F.col("chunk"), F.col("id")
+    tile = ["invoice_no", "row", "column"]
+    tiles = (
+        entries.withColumn("chunk", F.pmod(F.xxhash64(item), chunks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .withColumns({"row": F.least(chunk, "other"), "column": F.greatest(chunk, "other")})
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+        .agg(*[F.collect_list(F.when(chunk == F.col(side), item)).alias(f"{side}_ids") for side in ("row", "column")])
     )
-
-
-def _deal(entries: DataFrame, blocks: int) -> DataFrame:
-    """One row per basket and block: all of the basket's item ``ids``, and the block's own ``anchors``."""
-    block = F.pmod(F.hash("id") + F.pmod(F.xxhash64("invoice_no"), F.col("shards")), F.lit(blocks))
-    entry = F.struct("id", "needed", "shards", block.cast("int").alias("block"))
     return (
-        entries.groupBy("invoice_no")
-        .agg(F.collect_list(entry).alias("entries"))
-        .filter(F.size("entries") > 1)
-        .withColumn("block", F.explode(F.array_distinct("entries.block")))
-        .select(
-            "block",
-            F.col("entries.id").alias("ids"),
-            F.filter("entries", lambda own: own["block"] == F.col("block")).alias("anchors"),
-        )
-        .repartitionById(min(blocks, MAX_TASKS), "block")
+        tiles.select((F.col("row") == F.col("column")).alias("diagonal"), "column_ids", F.explode("row_ids").alias("a"))
+        .select("diagonal", "a", F.explode("column_ids").alias("b"))
+        .filter(~F.col("diagonal") | (F.col("a") < F.col("b")))
+        .groupBy(F.least("a", "b").alias("low_id"), F.greatest("a", "b").alias("high_id"))
+        .agg(F.count("*").alias("shared_baskets"))
     )
-
-
-def _count_block(block: pa.Table) -> pa.Table:
-    """Count each anchor's partners in the block's baskets. An item with several shards must report them all."""
-    ids, anchors = block["ids"].combine_chunks(), block["anchors"].combine_chunks()
-    basket_of = anchors.value_parent_indices().to_numpy()
-    item_of, needed, shards = (anchors.flatten().field(name).to_numpy() for name in ("id", "needed", "shards"))
-    order, found = np.argsort(item_of), []
-    for own in np.split(order, np.flatnonzero(np.diff(item_of[order])) + 1):
-        item, minimum, is_spread = item_of[own[0]], needed[own[0]], shards[own[0]] > 1
-        partners, counts = np.unique(ids.take(basket_of[own]).flatten().to_numpy(), return_counts=True)
-        keep = (partners != item) & (is_spread | (counts >= minimum))
-        found.append(np.broadcast_arrays(item, minimum, partners[keep], counts[keep]))
-    return pa.table(list(np.concatenate(found, axis=1)), names=["item_id", "needed", "partner_id", "shared"])

@@ -1,65 +1,67 @@
-"""Sets of items that many baskets hold.
+"""Sets of items that many baskets hold, counted level by level (Agrawal and Srikant, 1994).
 
 Supports are fractions and are compared in whole numbers of baskets, so a set exactly at the limit is kept.
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import as_written, uniform_draw
-from tillwise.operators.baskets import build_baskets, match_sets
-from tillwise.runtime import MAX_GROUPS, collect_bounded, in_parallel, materialize, materialize_as_table, small_frame
+from tillwise.operators.baskets import build_baskets
+from tillwise.operators.joins import lookup
+from tillwise.runtime import MAX_GROUPS, collect_bounded, materialize
 
 MIN_SUPPORT = Fraction(3, 100)
-BASKETS_PER_PART = 5_000_000
 GENEROUS_LINES_PER_BASKET = 15
 
-_ITEMSET_SCHEMA = "itemsets array<string>, baskets bigint, all_baskets bigint"
-
 
 def frequent_itemsets(
-    baskets: DataFrame,
-    min_support: Fraction | float = MIN_SUPPORT,
-    min_baskets: int = 1,
-    baskets_per_part: int = BASKETS_PER_PART,
+    baskets: DataFrame, min_support: Fraction | float = MIN_SUPPORT, min_baskets: int = 1, by: Sequence[str] = ()
 ) -> DataFrame:
     """The sorted ``itemsets`` in enough materialized baskets, with the ``baskets`` that hold them of ``all_baskets``.
 
-    FP-growth gathers all baskets of an item in one task's tree. To bound those trees, many baskets are dealt
-    into parts that are mined apart, with the same exact result.
-    """
-    total = baskets.count()
-    needed = max(math.ceil(as_written(min_support) * total), min_baskets)
-    if needed > total:
-        return small_frame(baskets.sparkSession, [], _ITEMSET_SCHEMA)
-    parts = math.ceil(total / baskets_per_part)
-    found = _fp_growth(baskets, needed, total) if parts == 1 else _mine_in_parts(baskets, needed, total, parts)
-    return materialize(found.withColumn("all_baskets", F.lit(total).cast("bigint")))
-
-
-def itemsets_by_group(
-    baskets: DataFrame, group: str, min_support: Fraction | float = MIN_SUPPORT, min_baskets: int = 1
-) -> DataFrame:
-    """``frequent_itemsets`` within each value of the integer column ``group``.
-
-    Each group is a distributed job of its own that reads only its partition of a shared table.
+    With ``by``, each group of baskets is mined on its own, all in the same passes. A pass counts, for every frequent
+    set that a basket holds, the later items that could extend it. That is an ordinary aggregation, so neither the
+    baskets of an item nor the list of sets is ever gathered in one place.
     """
-    spark = baskets.sparkSession
-    stored = materialize_as_table(baskets.dropna(subset=group).select("invoice_no", "items", group), [group])
-    large_enough = stored.groupBy(group).count().filter(F.col("count") >= min_baskets)
-
-    def mine(value: int) -> DataFrame:
-        found = frequent_itemsets(stored.filter(F.col(group) == value), min_support, min_baskets)
-        return found.withColumn(group, F.lit(value))
-
-    values = [row[0] for row in collect_bounded(large_enough, MAX_GROUPS, "groups of baskets")]
-    nothing = small_frame(spark, [], f"{_ITEMSET_SCHEMA}, {group} int")
-    return reduce(DataFrame.unionByName, in_parallel(spark, mine, values), nothing)
+    group = F.to_json(F.struct(F.lit(0), *by))
+    totals = collect_bounded(baskets.groupBy(group).count(), MAX_GROUPS, "groups of baskets")
+    limits = [[total, max(math.ceil(as_written(min_support) * total), min_baskets)] for _, total in totals]
+    own_limits = F.map_from_arrays(
+        F.lit([name for name, _ in totals]).cast("array<string>"), F.lit(limits).cast("array<array<bigint>>")
+    )[group]
+
+    key, levels = [*by, "prefix"], []
+    holders = baskets.select(*by, F.slice("items", 1, 0).alias("prefix"), F.sort_array("items").alias("rest"))
+    while True:
+        level = materialize(
+            holders.select(*key, F.explode("rest").alias("item"))
+            .groupBy(*key, "item")
+            .agg(F.count("*").alias("baskets"))
+            .filter(F.col("baskets") >= own_limits[1])
+            .groupBy(*key)
+            .agg(F.collect_list(F.struct("item", "baskets")).alias("extensions"))
+        )
+        levels.append(level)
+        # A larger set can only be frequent if its last two items each extend the same prefix.
+        fertile = level.filter(F.size("extensions") > 1).select(*key, F.col("extensions.item").alias("frequent"))
+        if fertile.isEmpty():
+            break
+        holders = (
+            lookup(holders, fertile, *key)
+            .select(*key, F.array_intersect("rest", "frequent").alias("rest"))
+            .select(*key, "rest", F.posexplode("rest").alias("at", "item"))
+            .withColumn("prefix", F.array_append("prefix", F.col("item")))
+            .select(*key, F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"))
+        )
+    found = reduce(DataFrame.union, levels).select(*key, F.inline("extensions"))
+    itemsets = F.array_append("prefix", F.col("item")).alias("itemsets")
+    return found.select(itemsets, "baskets", own_limits[0].alias("all_baskets"), *by)
 
 
 def sampled_itemsets(
@@ -91,31 +93,3 @@ def with_support(itemsets: DataFrame) -> DataFrame:
     """Add each set's number of items and its share of all baskets."""
     support = F.col("baskets") / F.col("all_baskets")
     return itemsets.withColumns({"nunique_items": F.size("itemsets"), "support": support})
-
-
-def _fp_growth(baskets: DataFrame, needed: int, total: int) -> DataFrame:
-    # MLlib takes the ceiling of a floating-point product; half a basket less lands on the exact count.
-    model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(baskets)
-    return model.freqItemsets.select(F.sort_array("items").alias("itemsets"), F.col("freq").alias("baskets"))
-
-
-def _mine_in_parts(baskets: DataFrame, needed: int, total: int, parts: int) -> DataFrame:
-    """A frequent set reaches its share of the minimum in at least one part (Savasere et al., 1995).
-
-    Prefixing items with the number of their basket's part keeps the parts apart in a single run. The few sets
-    that only some parts report are then counted over all baskets.
-    """
-    items = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    frequent = items.filter(F.col("count") >= needed).agg(F.collect_list("item")).scalar()
-    reduced = materialize(baskets.select("invoice_no", F.array_intersect("items", frequent).alias("items")))
-    part = F.pmod(F.xxhash64("invoice_no"), F.lit(parts))
-    salted = F.transform("items", lambda item: F.concat_ws(":", part, item))
-    unsalted = F.transform("itemsets", lambda item: F.substr(item, F.instr(item, ":") + 1))
-    findings = materialize(
-        _fp_growth(reduced.select(salted.alias("items")), math.ceil(needed / parts), total)
-        .groupBy(unsalted.alias("itemsets"))
-        .agg(F.when(F.count("*") == parts, F.sum("baskets")).alias("baskets"))
-    )
-    holders = match_sets(reduced.select("items"), findings.filter(F.col("baskets").isNull()), "itemsets")
-    recounted = holders.groupBy("itemsets").agg(F.count("*").alias("baskets"))
-    return findings.unionByName(recounted).filter(F.col("baskets") >= needed)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.operators.associations import MIN_LIFT, association_rules
 from tillwise.operators.baskets import basket_lines, build_baskets
-from tillwise.operators.itemsets import MIN_SUPPORT, frequent_itemsets, itemsets_by_group
+from tillwise.operators.itemsets import MIN_SUPPORT, frequent_itemsets
 from tillwise.operators.joins import lookup
 from tillwise.runtime import materialize
 
@@ -34,5 +34,6 @@ def run_segment_baskets(
 ) -> DataFrame:
     """The association rules within each segment. ``min_baskets`` keeps tiny segments from yielding noise."""
     segmented = lookup(invoice_baskets(lines), labels.select("customer_id", "segment"), "customer_id")
-    itemsets = itemsets_by_group(segmented, "segment", min_support, min_baskets)
+    stored = materialize(segmented.dropna(subset="segment").select("segment", "items"))
+    itemsets = frequent_itemsets(stored, min_support, min_baskets, by=["segment"])
     return association_rules(itemsets, min_lift, by=["segment"])
