@@ -11,16 +11,20 @@ _ROUNDING = 1e-12
 
 
 class SparseRows(NamedTuple):
-    """Vectors with positive ``weights``: the ascending ``terms`` of one row after another, and how many each has."""
+    """Vectors with positive ``weights``: the ascending ``terms`` of one row after another, and how many each has.
+
+    Each row also has a weight in one dimension that is ``common`` to all. It counts in products but is no term.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
     lengths: np.ndarray
+    common: np.ndarray
 
     def select(self, rows: np.ndarray | slice) -> "SparseRows":
         """Some of the rows."""
         entries = ranges(offsets_of(self.lengths)[:-1][rows], self.lengths[rows])
-        return SparseRows(self.terms[entries], self.weights[entries], self.lengths[rows])
+        return SparseRows(self.terms[entries], self.weights[entries], self.lengths[rows], self.common[rows])
 
 
 class BlockMaxIndex:
@@ -35,6 +39,8 @@ class BlockMaxIndex:
         self._rows = len(vectors.lengths)
         block_of_row = self._places(vectors, rows) // block_rows
         self._blocks = int(block_of_row.max(initial=0)) + 1
+        self._common, self._common_maxima = vectors.common, np.zeros(self._blocks)
+        np.maximum.at(self._common_maxima, block_of_row[rows], vectors.common[rows])
 
         keys = vectors.terms * np.int64(self._blocks) + block_of_row[rows]
         order = np.argsort(keys, kind="stable")
@@ -62,6 +68,7 @@ class BlockMaxIndex:
         owners, weights = np.repeat(rows_of(queries.lengths), per_term), np.repeat(queries.weights, per_term)
         cells = owners * self._blocks + self._segment_blocks[segments]
         bounds = np.bincount(cells, weights * self._maxima[segments], len(numbers) * self._blocks)
+        bounds += np.outer(queries.common, self._common_maxima).ravel() * (bounds > 0)
         ranks = np.argsort(np.argsort(-bounds.reshape(-1, self._blocks), axis=1), axis=1).ravel()
 
         # All queries open their best block, then their next two, their next four and so on.
@@ -71,10 +78,11 @@ class BlockMaxIndex:
             due = due[bounds[cells[due]] + _ROUNDING >= best.bar[numbers[owners[due]]]]
             sizes = self._sizes[segments[due]]
             postings = ranges(self._starts[segments[due]], sizes)
-            pairs = np.repeat(numbers[owners[due]], sizes) * self._rows + self._posting_rows[postings]
+            pairs = np.repeat(owners[due], sizes) * self._rows + self._posting_rows[postings]
             pairs, groups = np.unique(pairs, return_inverse=True)
             products = np.bincount(groups, np.repeat(weights[due], sizes) * self._posting_weights[postings])
-            best.offer(*np.divmod(pairs, self._rows), products)
+            asking, rows = np.divmod(pairs, self._rows)
+            best.offer(numbers[asking], rows, products + queries.common[asking] * self._common[rows])
 
     @staticmethod
     def _places(vectors: SparseRows, rows: np.ndarray) -> np.ndarray:

@@ -29,8 +29,9 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = True, threads: int
     """Add the ``token_ids`` of each whole text and their number ``n_tokens``, without any control symbol.
 
     With ``verify``, every row also says whether its ids decode to the normalised text (``round_trip``) and whether
-    the ``sentencepiece`` library normalises it and encodes each of its pre-tokens alike (``parity``). A null text is
-    empty and has no ids. Every row is encoded on its own; other columns are kept, unless named like the new ones.
+    the ``sentencepiece`` library normalises it and encodes each of its pre-tokens alike (``parity``). Under a unigram
+    model, the two may choose differently among segmentations of equal score. A null text is empty and has no ids.
+    Every row is encoded on its own; other columns are kept, unless named like the new ones.
     """
     codec = share(docs.sparkSession, Codec(model, threads))
     schema = f"{_ENCODED}, {_CHECKS}" if verify else _ENCODED

@@ -3,9 +3,11 @@
 Abuse is a few words in a long text, so over all terms the nearest examples would merely share the topic. The space
 therefore has only the terms that are significantly more common in toxic examples, by a likelihood-ratio test
 (Dunning, 1993). Terms are lower-cased runs of letters and digits, and their first five characters as a crude stem.
+All other words together make one more dimension, so that a stray term in a long text is not like dense abuse.
 
-Neighbours vote with 1 minus their cosine distance. A logistic curve turns the vote into a probability (Platt, 1999);
-it is fitted on votes for examples that took no part in choosing the terms or the neighbours.
+The nearest examples that share a term with a text vote with 1 minus their cosine distance. A logistic curve turns
+the vote into a probability (Platt, 1999); it is fitted on votes for examples that took no part in choosing the terms
+or the neighbours.
 """
 
 import math
@@ -27,6 +29,10 @@ from tillwise.llm.words import Words, hashes_of
 _SEPARATOR = r"[^\pL\pM\pN]+"
 _STEM_LENGTH = 5
 _SHINGLE_WORDS = 5
+
+# So many of a text's words add 1 to the squared length of its vector.
+_WORDS_PER_UNIT = 3
+
 _NEIGHBOUR = "struct<doc_id: bigint, label: int, cosine: double>"
 _COLUMNS = ("score double", "terms array<string>", f"neighbours array<{_NEIGHBOUR}>")
 
@@ -56,11 +62,12 @@ class Electorate:
         self.index = BlockMaxIndex(self.vectors(counts), len(chosen))
 
     def vectors(self, counts: SparseRows) -> SparseRows:
-        """The unit TF-IDF vectors of rows of term counts."""
+        """The unit TF-IDF vectors of texts, from the counts of their terms and of all their words."""
         used = self.idf[counts.terms] > 0
         terms, lengths = counts.terms[used], row_sums(used, counts.lengths)
-        weights = (1 + np.log(counts.weights[used])) * self.idf[terms]
-        return SparseRows(terms, weights / np.repeat(np.sqrt(row_sums(weights**2, lengths)), lengths), lengths)
+        weights, others = (1 + np.log(counts.weights[used])) * self.idf[terms], counts.common / _WORDS_PER_UNIT
+        norms = np.sqrt(row_sums(weights**2, lengths) + others + (others == 0))
+        return SparseRows(terms, weights / np.repeat(norms, lengths), lengths, np.sqrt(others) / norms)
 
     def vote(self, vectors: SparseRows, neighbours: int) -> tuple[np.ndarray, TopK]:
         """The toxic share of each vector's votes, and its neighbours. One full vote for "harmless" is always cast."""
@@ -88,15 +95,15 @@ class ToxicityClassifier:
         examples = _distinct_examples(labelled_examples(docs, labels, label, settings.max_examples), settings.folds)
         terms, chosen = _telling_terms(examples, settings)
 
-        def count_terms(texts: pa.Array) -> list[pa.Array]:
-            counts, _ = _term_counts(texts, terms)
-            return [as_lists(counts.terms, counts.lengths), as_lists(counts.weights, counts.lengths)]
+        def count_terms(texts: pa.Array) -> list:
+            own, _ = _term_counts(texts, terms)
+            return [as_lists(own.terms, own.lengths), as_lists(own.weights, own.lengths), own.common]
 
-        counted = with_computed(examples, F.col("text"), "terms array<bigint>, counts array<bigint>", count_terms)
-        sample = counted.drop("text").toArrow().sort_by("doc_id")
-        ids, marks, folds = (sample[name].to_numpy() for name in ("doc_id", "label", "fold"))
+        schema = "terms array<bigint>, counts array<bigint>, words bigint"
+        sample = with_computed(examples, F.col("text"), schema, count_terms).drop("text").toArrow().sort_by("doc_id")
+        ids, marks, folds, words = (sample[name].to_numpy() for name in ("doc_id", "label", "fold", "words"))
         flat = (pc.list_flatten(sample[name]).to_numpy() for name in ("terms", "counts"))
-        counts = SparseRows(*flat, pc.list_value_length(sample["terms"]).to_numpy())
+        counts = SparseRows(*flat, pc.list_value_length(sample["terms"]).to_numpy(), words)
 
         votes = np.zeros(len(marks))
         for fold in range(settings.folds):
@@ -132,7 +139,7 @@ class ToxicityClassifier:
 
 
 def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
-    """How often each text has each term of the vocabulary, which by default is all terms of these texts."""
+    """Each text's count of every term of the vocabulary, by default all terms of these texts, and of its words."""
     words = Words.of(texts)
     terms, sources = _terms_of_words(pc.utf8_lower(words.distinct).cast(pa.string()))
     vocabulary = terms.unique() if vocabulary is None else vocabulary
@@ -145,7 +152,8 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[S
     codes, width = words.codes[telling], max(len(vocabulary), 1)
     found = numbers[known][ranges(offsets_of(per_word)[codes], per_word[codes])]
     pairs, counts = np.unique(np.repeat(words.texts[telling], per_word[codes]) * width + found, return_counts=True)
-    return SparseRows(pairs % width, counts, np.bincount(pairs // width, minlength=len(texts))), vocabulary
+    lengths = np.bincount(pairs // width, minlength=len(texts))
+    return SparseRows(pairs % width, counts, lengths, words.lengths), vocabulary
 
 
 def _terms_of_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
