@@ -1,25 +1,23 @@
 """Permutation importance: how much a model loses when one feature is shuffled among a group's customers.
 
-Shuffling a whole group would put it in one task. Groups are cut into random blocks instead, and within a
-block each customer takes the value of the next one in a random order. Every other customer of the group is
-then equally likely to be the donor, just as in a full shuffle, and all customers are scored. A group that
-fits one block gets an ordinary shuffle.
+A shuffle is a join on position: the customers of a group are numbered once by id and once by a hash, and each
+takes the value of the customer who has their number in the other order. That is a true permutation of a group of
+any size, and no task sorts a whole group.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.interpreter import SegmentModel
 from tillwise.operators.metrics import METRIC_DIGITS, confusion, macro_scores
 from tillwise.operators.profile import FEATURES
-from tillwise.operators.ranking import top_n
-from tillwise.runtime import MAX_GROUPS, collect_bounded, materialize, small_frame
+from tillwise.operators.ranking import top_n, with_position
+from tillwise.runtime import MAX_GROUPS, collect_bounded, materialize
 from tillwise.schemas import OVERALL
 
-BLOCK_CUSTOMERS = 128
 SCORINGS_PER_TASK = 5_000_000
 
 
@@ -87,6 +85,22 @@ def top_features(importance: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def with_donors(rows: DataFrame, features: Sequence[str], repeats: int, seed: int) -> DataFrame:
+    """Per customer and repeat: their ``own`` feature values and those of a random ``donor`` in their scope."""
+    own = F.array(*features).cast("array<double>").alias("own")
+    receivers = with_position(rows.select("scope", "customer_id", "segment", own), ["scope", "customer_id"])
+    customers = max(receivers.count(), 1)
+    repeated = receivers.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    shuffle = ["repeat", "scope", F.xxhash64(F.lit(seed), "repeat", "customer_id"), "customer_id"]
+    # Within each repeat, a scope takes up the same positions as it does among the receivers.
+    donors = with_position(repeated.drop("segment", "position"), shuffle).select(
+        "repeat", F.col("own").alias("donor"), (F.col("position") % customers).alias("position")
+    )
+    scorings = customers * repeats * len(features)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(scorings / SCORINGS_PER_TASK))
+    return donors.repartition(tasks, "position").join(receivers.hint("shuffle_hash"), "position")
+
+
 def _shuffled_scores(
     model: SegmentModel, rows: DataFrame, features: Sequence[str], repeats: int, seed: int
 ) -> DataFrame:
@@ -96,43 +110,7 @@ def _shuffled_scores(
     trials = F.sequence(F.when(F.col("repeat") == 1, -1).otherwise(0), F.lit(len(features) - 1))
     values = [F.expr(f"if(shuffled = {at}, donor[{at}], own[{at}]) AS `{name}`") for at, name in enumerate(features)]
     by = ["scope", "shuffled", "repeat"]
-    variants = _with_donors(rows, features, repeats, seed).withColumn("shuffled", F.explode(trials))
+    variants = with_donors(rows, features, repeats, seed).withColumn("shuffled", F.explode(trials))
     scores = macro_scores(confusion(model.predict(variants.select(*by, "segment", *values)), by), by)
     base = F.max(F.when(shuffled < 0, F.struct("hits", "f1"))).over(Window.partitionBy("scope"))
     return scores.withColumns({"base": base, "feature": F.get(F.lit(list(features)), shuffled)}).filter(shuffled >= 0)
-
-
-def _with_donors(rows: DataFrame, features: Sequence[str], repeats: int, seed: int) -> DataFrame:
-    """Per customer and repeat: their ``own`` feature values and those of a random ``donor`` in their scope."""
-    spark = rows.sparkSession
-    sizes = collect_bounded(rows.groupBy("scope").count(), MAX_GROUPS, "segments")
-    cuts = [(scope, math.ceil(size / BLOCK_CUSTOMERS)) for scope, size in sizes]
-    scorings = sum(size for _, size in sizes) * repeats * len(features)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(scorings / SCORINGS_PER_TASK))
-
-    member = F.struct("customer_id", "segment", F.array(*features).cast("array<double>").alias("values"))
-    blocks = (
-        rows.join(F.broadcast(small_frame(spark, cuts, "scope string, blocks bigint")), "scope")
-        .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.col("blocks")))
-        .repartition(tasks, "scope", "block")
-        .groupBy("scope", "block", "blocks")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-    )
-
-    def ticket(customer: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), "repeat", customer["customer_id"]), at.alias("at"))
-
-    members, order, turn = F.col("members"), F.col("order"), F.col("turn")
-    receiver = F.when(F.col("blocks") == 1, turn).otherwise(order[(turn + 1) % F.size(order)])
-    return (
-        blocks.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-        .withColumn("order", F.sort_array(F.transform(members, ticket))["at"])
-        .select("*", F.posexplode(order).alias("turn", "giver"))
-        .select(
-            "scope",
-            "repeat",
-            members[receiver]["segment"].alias("segment"),
-            members[receiver]["values"].alias("own"),
-            members[F.col("giver")]["values"].alias("donor"),
-        )
-    )
