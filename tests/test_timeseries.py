@@ -92,6 +92,16 @@ def test_arima_uses_no_value_of_the_forecast_day_or_later_and_copes_with_short_s
     assert (set(forecasts["constant"]), forecasts["new"]) == ({3}, [0, 4])
 
 
+def test_short_series_are_fitted_with_the_orders_they_allow_or_marked_as_unfitted(spark, seasonal_process):
+    held_out = np.zeros(120)
+    short = {f"{rows:02}": np.append(np.resize([1, 2, 3, 9, 5, 4], rows), held_out) for rows in (0, 1, 2, 5, 18)}
+    forecast = arima.forecast_series(as_series(spark, long=seasonal_process, **short), "x")
+    fits = {row.series: row for row in forecast.select("series", "model", "orders_fitted").distinct().collect()}
+    assert [fits[name][1:] for name in ("00", "01", "02")] == [(None, 0), (None, 0), ("(0,0,0)(0,0,0)[6]", 1)]
+    assert 1 < fits["05"].orders_fitted < fits["18"].orders_fitted
+    assert fits["18"].model == "(0,0,0)(0,1,0)[6]"
+
+
 def test_arima_beats_last_weeks_value_on_held_out_days(spark, shop):
     forecast = demand.seasonal_arima_forecast(spark, shop).toPandas()
     assert np.isfinite(forecast.prediction).all()

@@ -2,7 +2,8 @@
 
 Coefficients come from the two least-squares regressions of Hannan and Rissanen (1982), which is fast enough
 to compare several orders for every product. Each series is fitted as it is and, if differencing lowers its
-variance, differenced too; it keeps the model with the lowest BIC.
+variance, differenced too; it keeps the model with the lowest BIC, corrected for small samples. Every order is tried
+that a series has enough rows to estimate.
 """
 
 import itertools
@@ -24,10 +25,10 @@ INTERVAL_WIDTH = 1.96
 # The (autoregressive, moving-average) orders tried, both from row to row and from season to season.
 ORDERS = ((0, 0), (1, 0), (0, 1), (1, 1))
 
-# Shorter histories, counted in seasons, get the constant-mean model.
-MIN_SEASONS = 6
+# An order can be estimated if, beyond its longest lag, there are this many more rows than it has coefficients.
+_SPARE_ROWS = 2
 
-_FORECAST_TYPE = "struct<model: string, deviation: double, predictions: array<double>>"
+_FORECAST_TYPE = "struct<model: string, orders_fitted: int, deviation: double, predictions: array<double>>"
 
 
 class Sarima(NamedTuple):
@@ -54,7 +55,9 @@ def forecast_series(series: DataFrame, column: str = "total_qty", period: int =
     """Forecast each series' held-out days one row ahead, with a 95% interval and last season's ``naive`` value.
 
     The days are split as for the boosted trees. Orders and coefficients are fixed on the training days, and
-    a forecast uses earlier days only.
+    a forecast uses earlier days only. ``orders_fitted`` counts the models that ``model`` was chosen from. With
+    under two training days none can be fitted: it is 0, model and interval are null, and the forecast is the
+    previous value.
     """
     table = materialize(series.select("series", "day", column))
     start = F.lit(first_test_day(table)).cast("date")
@@ -62,7 +65,7 @@ def forecast_series(series: DataFrame, column: str = "total_qty", period: int =
     @F.pandas_udf(_FORECAST_TYPE)
     def forecast(arrays: pd.Series, train_rows: pd.Series) -> pd.DataFrame:
         results = map(lambda values, rows: _forecast(values.astype(float), rows, period), arrays, train_rows)
-        return pd.DataFrame(results, columns=["model", "deviation", "predictions"])
+        return pd.DataFrame(results, columns=["model", "orders_fitted", "deviation", "predictions"])
 
     histories = materialize(as_arrays(table, ["day", column]).filter(F.array_max("day") >= start))
     row, prediction = F.col("train_rows") + F.col("step"), F.col("prediction")
@@ -81,28 +84,27 @@ def forecast_series(series: DataFrame, column: str = "total_qty", period: int =
             (prediction - margin).alias("lower"),
             (prediction + margin).alias("upper"),
             "fit.model",
+            "fit.orders_fitted",
             "train_rows",
         )
     )
 
 
-def _forecast(values: np.ndarray, train_rows: int, period: int) -> tuple[str, float | None, np.ndarray]:
-    """A series without training days is forecast by its previous value, and by 0 on its first day."""
-    if train_rows == 0:
-        return f"(0,1,0)(0,0,0)[{period}]", None, np.append(0.0, values[:-1])
+def _forecast(values: np.ndarray, train_rows: int, period: int) -> tuple[str | None, int, float | None, np.ndarray]:
     train = values[:train_rows]
-    model = Sarima(f"(0,0,0)(0,0,0)[{period}]", 0, train.mean(), {}, {})
-    if train_rows >= MIN_SEASONS * period and train.min() < train.max():
-        steadiest = min((0, 1, period), key=lambda lag: _difference(train, lag)[period:].var())
-        fits = [fit for lag in sorted({0, steadiest}) for fit in _candidates(train, lag, period)]
-        model = min(fits, key=lambda fit: _bic(fit, train, period))
+    lags = [lag for lag in (0, 1, period) if train_rows - lag >= _SPARE_ROWS]
+    if not lags:
+        return None, 0, None, np.append(0.0, values[:-1])[train_rows:]
+    steadiest = min(lags, key=lambda lag: _difference(train, lag)[lags[-1] :].var())
+    fits = [fit for lag in sorted({0, steadiest}) for fit in _candidates(train, lag, period)]
+    model = min(fits, key=lambda fit: _bic(fit, fit.errors(train)[steadiest:], period))
     errors = model.errors(values)
-    deviation = np.sqrt(np.square(errors[model.difference_lag : train_rows]).mean()) if train_rows > 1 else None
-    return model.name, deviation, (values - errors)[train_rows:]
+    deviation = np.sqrt(np.square(errors[model.difference_lag : train_rows]).mean())
+    return model.name, len(fits), deviation, (values - errors)[train_rows:]
 
 
 def _candidates(train: np.ndarray, lag: int, period: int) -> Iterator[Sarima]:
-    """The stationary and invertible fit of every order, after differencing at ``lag`` rows."""
+    """The stationary and invertible fit of every order that can be estimated after differencing at ``lag`` rows."""
     changes = _difference(train, lag)[lag:]
     mean = 0.0 if lag else changes.mean()
     changes = changes - mean
@@ -111,6 +113,8 @@ def _candidates(train: np.ndarray, lag: int, period: int) -> Iterator[Sarima]:
 
     for (p, q), (seasonal_p, seasonal_q) in itertools.product(ORDERS, ORDERS):
         ar_lags, ma_lags = [1] * p + [period] * seasonal_p, [1] * q + [period] * seasonal_q
+        if len(changes) - max(sum(ar_lags), sum(ma_lags)) < len(ar_lags + ma_lags) + _SPARE_ROWS:
+            continue
         weights = np.linalg.lstsq(np.hstack([_lagged(changes, ar_lags), _lagged(shocks, ma_lags)]), changes)[0]
         if np.all(np.abs(weights) < 1):
             ar = dict(zip(ar_lags, weights[: len(ar_lags)].tolist(), strict=True))
@@ -122,10 +126,11 @@ def _candidates(train: np.ndarray, lag: int, period: int) -> Iterator[Sarima]:
             yield Sarima(name, lag, mean, ar, ma)
 
 
-def _bic(model: Sarima, train: np.ndarray, period: int) -> float:
-    errors = model.errors(train)[period:]
-    free = sum(lag <= period for lag in (*model.autoregressive, *model.moving_average))
-    return len(errors) * np.log(np.square(errors).mean() + 1e-12) + free * np.log(len(errors))
+def _bic(model: Sarima, errors: np.ndarray, period: int) -> float:
+    rows, free = len(errors), sum(lag <= period for lag in (*model.autoregressive, *model.moving_average))
+    if rows - free < _SPARE_ROWS:
+        return np.inf
+    return rows * np.log(np.square(errors).mean() + 1e-12) + free * np.log(rows) * rows / (rows - free - 1)
 
 
 def _difference(values: np.ndarray, lag: int) -> np.ndarray:
