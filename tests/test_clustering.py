@@ -5,7 +5,8 @@ import pytest
 
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tillwise.operators.clustering import elbow
+from tillwise.operators.cells import MAX_CELLS
+from tillwise.operators.clustering import SUMMARY_CELLS, elbow, fit_kmeans
 from tillwise.operators.profile import FEATURES
 from tillwise.operators.segments import Segmenter, drop_small_segments, elbow_table, silhouette_sweep, warm_refit
 from tillwise.operators.silhouette import with_silhouette
@@ -141,3 +142,25 @@ def test_sweep_reports_the_mean_silhouette_of_settled_segments(spark, folder, cu
         assert set(labels) == set(range(k))
         assert brute_force.share_nearest_own_mean(points, labels) >= 0.98
         assert mean == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.02)
+
+
+def test_silhouettes_of_thousands_of_customers_are_within_a_hundredth(spark, large_shop):
+    labelled = f"FROM ({CUSTOMER_PROFILE}) LEFT JOIN segment_labels USING (customer_id) ORDER BY customer_id"
+    everyone = run_sql(labelled, large_shop).to_pandas()
+    known = everyone.segment.notna().to_numpy()
+    exact = brute_force.silhouettes(brute_force.robust_scale(everyone)[known], everyone.segment.to_numpy()[known])
+    estimates = [value for *_, value in rows_of(segments.segment_silhouette(spark, large_shop))]
+    assert np.abs(estimates - exact).max() < 0.01
+
+
+def test_summary_that_would_be_too_large_is_refused_instead_of_shrunk(spark):
+    with pytest.raises(ValueError, match="fewer cells"):
+        with_silhouette(made_up.profiles(spark, recency=[1, 2], segment=[0, 1]), FEATURES, MAX_CELLS)
+
+
+def test_k_may_exceed_the_usual_size_of_the_summary(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.clustering.RESTARTS", 1)
+    k = SUMMARY_CELLS + 1
+    fits = fit_kmeans(made_up.profiles(spark, recency=np.arange(k + 20)), ["recency"], [k])
+    assert fits[k].sizes.all()
+    assert fits[k].cost > 0

@@ -33,7 +33,10 @@ class Cells(NamedTuple):
 def summarise(
     points: DataFrame, features: Sequence[str], group: str, cells_per_group: int, seed: int = 0
 ) -> dict[int, Cells]:
-    """The cells of each value of the integer column ``group``. Reads the points three times."""
+    """The cells of each value of the integer column ``group``. Reads the points three times.
+
+    The summary is held in memory, so asking for more than ``MAX_CELLS`` in all is an error.
+    """
     seeds = _draw_seeds(points, features, group, cells_per_group, seed)
 
     @F.pandas_udf("int")
@@ -57,7 +60,8 @@ def _draw_seeds(
 ) -> dict[int, np.ndarray]:
     """Weighted samples without replacement: the points whose exponential draw over weight is smallest."""
     means = collect_bounded(points.groupBy(group).agg(F.array(*map(F.avg, features))), MAX_GROUPS, "groups")
-    per_group = min(per_group, MAX_CELLS // max(len(means), 1))
+    if per_group * len(means) > MAX_CELLS:
+        raise ValueError(f"{len(means)} groups of {per_group} cells are more than {MAX_CELLS}; ask for fewer cells")
     centres = small_frame(points.sparkSession, means, f"{group} bigint, centre array<double>")
     distance = F.expr(" + ".join(f"pow(`{name}` - centre[{at}], 2)" for at, name in enumerate(features)))
     candidates = (

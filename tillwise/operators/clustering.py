@@ -7,26 +7,29 @@ points, and Lloyd's steps then run as Spark aggregations over all points, every
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import files
 from tillwise.functions.geometry import nearest_index, squared_distances
 from tillwise.operators.cells import Cells, summarise
-from tillwise.runtime import MAX_GROUPS, collect_bounded
+from tillwise.runtime import MAX_GROUPS, collect_bounded, persisted
 from tillwise.schemas import NO_SEGMENT
 
 MAX_STEPS = 300
-SUMMARY_CELLS = 512
 RESTARTS = 10
 
+# Starts are picked on a summary of this many cells, and of at least two for each segment.
+SUMMARY_CELLS = 512
+
+_POSITIONS = "array<array<double>>"
+
 
 @dataclass(frozen=True, eq=False)
 class Centres:
@@ -45,22 +48,14 @@ class Centres:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add the nearest ``segment`` and the Euclidean ``distance`` to it; -1 and null without centres."""
-        squares = " + ".join(f"pow(`{name}` - centre[{at}], 2)" for at, name in enumerate(self.features))
-        positions = f"from_json('{json.dumps(self.positions.tolist())}', 'array<array<double>>')"
-        least = F.array_min("_squares")
-        place = F.array_position("_squares", least).cast("int") - 1
-        segment = F.get(F.lit(list(self.segments)).cast("array<int>"), place)
+        segment = F.get(F.lit(list(self.segments)).cast("array<int>"), _nearest("_squares"))
         return (
-            points.withColumn("_squares", F.expr(f"transform({positions}, centre -> {squares})"))
-            .withColumns({"segment": F.coalesce(segment, F.lit(NO_SEGMENT)), "distance": F.sqrt(least)})
+            points.withColumn("_squares", _squares_to(_constant(self.positions.tolist(), _POSITIONS), self.features))
+            .withColumn("segment", F.coalesce(segment, F.lit(NO_SEGMENT)))
+            .withColumn("distance", F.sqrt(F.array_min("_squares")))
             .drop("_squares")
         )
 
-    def assign_batch(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same as ``assign`` inside a task: each point's segment and its squared distance."""
-        squares = squared_distances(points, self.positions)
-        return np.take(self.segments, squares.argmin(axis=1)), squares.min(axis=1)
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the centres in the folder ``path``."""
         content = {"features": self.features, "segments": self.segments, "positions": self.positions.tolist()}
@@ -97,25 +92,16 @@ def fit_kmeans(
     A fit ends when all but a share ``tolerance`` of the points lie nearest to their own segment's mean.
     No segment is empty.
     """
-    summary = summarise(points.withColumn("_all", F.lit(0)), features, "_all", SUMMARY_CELLS, seed)
-    pending = {
-        k: Centres(features, range(k), _best_start(cells, k, np.random.default_rng([seed, k])))
-        for cells in summary.values()
-        for k in ks
-        if k <= len(cells.sizes)
-    }
-    fits = {}
-    for _ in range(MAX_STEPS):
-        if not pending:
-            break
-        steps = _lloyd_step(points, pending, {k: fits[k].centres for k in pending.keys() & fits.keys()})
-        pending = {}
-        for k, step in steps.items():
-            if not step.sizes.all():
-                fits.pop(k, None)
-                pending[k] = _revive_empty_segment(points, step)
-            elif k not in fits or step.moved_share > tolerance:
-                fits[k], pending[k] = step, replace(step.centres, positions=step.means)
+    with persisted(points.select(*features)) as points:
+        size = max(SUMMARY_CELLS, 2 * max(ks, default=0))
+        summary = summarise(points.withColumn("_all", F.lit(0)), features, "_all", size, seed)
+        starts = {
+            k: Centres(features, range(k), _best_start(cells, k, np.random.default_rng([seed, k])))
+            for cells in summary.values()
+            for k in ks
+            if k <= len(cells.sizes)
+        }
+        fits = _settle(points, starts, tolerance)
     return {k: fits[k].numbered_by_means() for k in sorted(fits)}
 
 
@@ -127,10 +113,11 @@ def refit(points: DataFrame, centres: Centres, start: str, tolerance: float = 0.
     """
     if not centres.segments:
         return centres, 0
-    steps, step = 1, _lloyd_step(points, {0: centres}, {}, start)[0]
-    while step.moved_share >= tolerance and steps < MAX_STEPS:
-        moved = replace(centres, positions=step.means)
-        steps, step = steps + 1, _lloyd_step(points, {0: moved}, {0: step.centres})[0]
+    with persisted(points.select(*centres.features, start)) as points:
+        steps, step = 1, _lloyd_step(points, {0: centres}, {}, start)[0]
+        while step.moved_share >= tolerance and steps < MAX_STEPS:
+            moved = replace(centres, positions=step.means)
+            steps, step = steps + 1, _lloyd_step(points, {0: moved}, {0: step.centres})[0]
     return step.centres, steps
 
 
@@ -161,6 +148,38 @@ def elbow(costs: Sequence[float], flat_percent: int = 5) -> int:
     return min(settled, key=bends.__getitem__) + 1
 
 
+def _settle(points: DataFrame, pending: Mapping[int, Centres], tolerance: float) -> dict[int, Clustering]:
+    """Take Lloyd's steps from all starts together, until each has settled."""
+    fits = {}
+    for _ in range(MAX_STEPS):
+        if not pending:
+            break
+        steps = _lloyd_step(points, pending, {k: fits[k].centres for k in pending.keys() & fits.keys()})
+        pending = {}
+        for k, step in steps.items():
+            if not step.sizes.all():
+                fits.pop(k, None)
+                pending[k] = _revive_empty_segment(points, step)
+            elif k not in fits or step.moved_share > tolerance:
+                fits[k], pending[k] = step, replace(step.centres, positions=step.means)
+    return fits
+
+
+def _constant(value: list, kind: str) -> str:
+    """Nested lists as one SQL constant, so that the generated code stays the same from step to step."""
+    return f"from_json('{json.dumps(value)}', '{kind}')"
+
+
+def _squares_to(positions: str, features: Sequence[str]) -> Column:
+    """A point's squared distance to each of the positions in an SQL expression."""
+    squares = " + ".join(f"pow(`{name}` - centre[{at}], 2)" for at, name in enumerate(features))
+    return F.expr(f"transform({positions}, centre -> {squares})")
+
+
+def _nearest(squares: str) -> Column:
+    return F.array_position(squares, F.array_min(squares)).cast("int") - 1
+
+
 def _lloyd_step(
     points: DataFrame, current: Mapping[int, Centres], previous: Mapping[int, Centres], start: str | None = None
 ) -> dict[int, Clustering]:
@@ -169,22 +188,26 @@ def _lloyd_step(
     The earlier assignment is recomputed from the ``previous`` centres, so nothing is stored between steps.
     """
     features = list(next(iter(current.values())).features)
-    totals = ["_points", "_moved", "_squares", *features]
-
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            matrix, sums = batch[features].to_numpy(float), {}
-            for model, centres in current.items():
-                segments, squares = centres.assign_batch(matrix)
-                before = previous[model].assign_batch(matrix)[0] if model in previous else batch["_start"]
-                figures = np.column_stack([np.ones(len(matrix)), segments != before, squares, matrix])
-                sums[model] = pd.DataFrame(figures, columns=totals).groupby(segments).sum()
-            yield pd.concat(sums, names=["_model", "_segment"]).reset_index()
-
-    schema = ", ".join(["_model int", "_segment int", *(f"`{name}` double" for name in totals)])
-    partial = points.select(*features, (F.col(start) if start else F.lit(NO_SEGMENT)).alias("_start"))
+    models = [
+        {
+            "_model": model,
+            "_segments": list(centres.segments),
+            "_now": centres.positions.tolist(),
+            "_before": previous[model].positions.tolist() if model in previous else None,
+        }
+        for model, centres in current.items()
+    ]
+    kind = f"array<struct<_model: int, _segments: array<int>, _now: {_POSITIONS}, _before: {_POSITIONS}>>"
+    segment = F.get("_segments", _nearest("_now"))
+    before = F.coalesce(F.get("_segments", _nearest("_before")), F.col(start) if start else F.lit(NO_SEGMENT))
+    sums = (
+        points.select("*", F.inline(F.expr(_constant(models, kind))))
+        .withColumns({name: _squares_to(name, features) for name in ("_now", "_before")})
+        .groupBy("_model", segment)
+        .agg(F.count("*"), F.count_if(segment != before), F.sum(F.array_min("_now")), *map(F.sum, features))
+    )
     by_model = defaultdict(list)
-    for row in partial.mapInPandas(tally, schema).groupBy("_model", "_segment").sum(*totals).collect():
+    for row in sums.collect():
         by_model[row[0]].append(row)
     return {model: _outcome(centres, by_model[model]) for model, centres in current.items()}
 

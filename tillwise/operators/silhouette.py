@@ -26,7 +26,9 @@ def with_silhouette(
 ) -> DataFrame:
     """Add each materialized point's ``silhouette``: from -1, misplaced, to 1, deep inside its ``segment``.
 
-    It is 0 for a point alone in its segment and when there is only one segment.
+    It is 0 for a point alone in its segment and when there is only one segment. ``cells_per_segment`` sets the
+    accuracy: the result is exact while no segment has more distinct points, and beyond that the error falls and the
+    time rises with it. The default keeps errors on customer profiles below 0.01.
     """
     summary = summarise(points, features, "segment", cells_per_segment)
     if len(summary) < 2:

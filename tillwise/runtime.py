@@ -78,6 +78,15 @@ def materialize_as_table(df: DataFrame, partition_by: Sequence[str] = ()) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in the executors' cache for the many passes inside the block. Lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def stable_layout(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Materialize ``df`` in partitions and an order that depend on nothing but its rows.
 
