@@ -11,7 +11,8 @@ from pyspark import cloudpickle
 from tillwise import runtime
 from tillwise.functions.markup import Page
 from tillwise.operators.joins import BROADCAST_SETTING
-from tillwise.queries import catalogue, customers, demand, interpretation, loading, merchandising, sales
+from tillwise.operators.sales import dashboard_rollup
+from tillwise.queries import catalogue, customers, demand, inputs, interpretation, loading, merchandising, sales
 
 
 @pytest.fixture
@@ -49,9 +50,16 @@ def test_cleaning_scans_the_lines_twice_even_if_nothing_can_be_broadcast(plans_o
 
 @pytest.mark.parametrize(
     ("report", "scans"),
-    [(sales.monthly_sales_growth, 1), (customers.customer_rfm, 1), (customers.customer_profile, 3)],
+    [
+        (sales.monthly_sales_growth, 1),
+        (customers.customer_rfm, 1),
+        (customers.customer_profile, 2),
+        (lambda spark, data_dir: dashboard_rollup(inputs.lines(spark, data_dir)), 2),
+    ],
+    ids=["growth", "rfm", "profile", "dashboard"],
 )
-def test_report_makes_few_scans_and_reads_no_description(plans_of, report, scans):
+def test_report_makes_few_scans_and_reads_no_description(plans_of, monkeypatch, report, scans):
+    monkeypatch.setattr("tillwise.operators.sales.materialize_as_table", runtime.materialize)
     found = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans_of(report)))
     assert len(found) == scans
     assert "description" not in "".join(found)

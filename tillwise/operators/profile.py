@@ -115,13 +115,12 @@ def customer_profile(lines: DataFrame, interval_fallback: float | None = None) -
     spend per line over months of the year. ``corrected_profile`` has the plain meanings.
     """
     lines = customer_lines(lines).withColumn("month", F.month("invoice_ts"))
-    # Three narrow aggregations cost less than one that carries every measure at the grain of the finest.
-    shares = invoice_shares(lines, F.bit_or(F.expr("shiftleft(1, month)")).alias("month_bits"))
-    invoices = shares.groupBy("customer_id").agg(
-        _shares().alias("frequency"), F.sum(F.bit_count("month_bits")).alias("visits")
-    )
+    visits = materialize(invoice_shares(lines, F.count("*").alias("lines"), *_amounts(), keys=["month"]))
+    shares = invoice_shares(visits)
+    invoices = shares.groupBy("customer_id").agg(_shares().alias("frequency"))
+    # Distinct codes take a second, narrow scan, which costs less than carrying every measure at their grain.
     variety = lines.groupBy("customer_id").agg(F.count_distinct("invoice_no", "stock_code").alias("items"))
-    customers = _with_rfm(shares, invoices, variety, _season_totals(lines))
+    customers = _with_rfm(shares, invoices, variety, _season_totals(visits))
 
     def mean(total: str, count: Column) -> Column:
         return rounded_quotient(F.col(total), count, FEATURE_DIGITS)
@@ -206,15 +205,19 @@ def _shopping_days(headers: DataFrame, *sums: Column) -> DataFrame:
     return days.withColumn("opening_gap", whole_days(F.lag("last_ts").over(_by_day()), F.col("first_ts")))
 
 
-def _season_totals(lines: DataFrame) -> DataFrame:
-    """Per customer: active months of the year, quantity, spend and the mean monthly spend per line."""
-    amounts = [F.sum("quantity").alias("quantity"), summed_spend()]
+def _amounts() -> list[Column]:
+    return [F.sum("quantity").alias("quantity"), summed_spend()]
+
+
+def _season_totals(visits: DataFrame) -> DataFrame:
+    """Per customer: active months of the year, their invoices, quantity, spend and the mean monthly spend per line."""
     line_spend = rounded_mean_of_quotients(F.col("total_spend"), F.col("lines"), FEATURE_DIGITS)
+    counts = [F.count("*").alias("months"), F.sum("visits").alias("visits")]
     return (
-        lines.groupBy("customer_id", "month")
-        .agg(F.count("*").alias("lines"), *amounts)
+        visits.groupBy("customer_id", "month")
+        .agg(F.count("*").alias("visits"), F.sum("lines").alias("lines"), *_amounts())
         .groupBy("customer_id")
-        .agg(F.count("*").alias("months"), *amounts, line_spend.alias("mean_spent_per_month"))
+        .agg(*counts, *_amounts(), line_spend.alias("mean_spent_per_month"))
     )
 
 

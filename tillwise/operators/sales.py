@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import complete_lines, is_complete, modal_description, summed_spend
 from tillwise.operators.ranking import top_n
+from tillwise.runtime import materialize_as_table
 from tillwise.schemas import ANONYMOUS, OVERALL
 
 # The dashboard's drill-through levels and the columns that each one is grouped by.
@@ -105,22 +106,21 @@ def monthly_growth(lines: DataFrame, scopes: Mapping[str, str]) -> DataFrame:
 def dashboard_rollup(lines: DataFrame) -> DataFrame:
     """Lines, distinct invoices and customers, quantity and net sales at every drill-through level.
 
-    Sums roll up from the finest level. Distinct counts cannot, so they are taken apart, on narrow rows; the
-    levels without a product start from one row per invoice and customer.
+    Sums roll up from the finest level, and the distinct counts without a product from one row per invoice and
+    customer; one scan gives both. A second scan counts the invoices and customers of each product.
     """
     detail = complete_lines(lines).withColumns(
         {"month": _month(), "customer_id": F.nullif("customer_id", F.lit(ANONYMOUS))}
     )
-    amounts = [F.sum("quantity").alias("quantity"), summed_spend()]
-    cells = detail.groupBy(*DASHBOARD_KEY).agg(_lines(), *amounts)
-    visits = detail.select("month", "country", "invoice_no", "customer_id").distinct()
-    invoices = F.count_distinct("invoice_no").alias("invoices")
-    customers = F.count_distinct("customer_id").alias("customers")
+    amounts, visit = [F.sum("quantity").alias("quantity"), summed_spend()], ["invoice_no", "customer_id"]
+    groups = detail.groupingSets([list(DASHBOARD_KEY), ["month", "country", *visit]], *DASHBOARD_KEY, *visit)
+    reduced = materialize_as_table(groups.agg(_lines(), *amounts))
+    cells, visits = reduced.dropna(subset="stock_code"), reduced.dropna(subset="invoice_no")
+    distinct = [F.count_distinct("invoice_no").alias("invoices"), F.count_distinct("customer_id").alias("customers")]
     parts = [
         _at_grains(cells, MARKET_GRAINS | PRODUCT_GRAINS, F.sum("lines").alias("lines"), *amounts),
-        _at_grains(visits, MARKET_GRAINS, invoices, customers),
-        _at_grains(detail, PRODUCT_GRAINS, invoices),
-        _at_grains(detail.dropna(subset="customer_id"), PRODUCT_GRAINS, customers),
+        _at_grains(visits, MARKET_GRAINS, *distinct),
+        _product_buyers(detail),
     ]
     counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("lines", "invoices", "customers", "quantity")]
     return (
@@ -130,6 +130,28 @@ def dashboard_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
+def _product_buyers(detail: DataFrame) -> DataFrame:
+    """A 1 under ``invoices`` or ``customers`` for each distinct one at both product grains.
+
+    Each is reduced once per month and product, with its set of countries, which then gives the finer grain.
+    """
+    buyers = F.posexplode(F.array("invoice_no", F.col("customer_id").cast("string"))).alias("kind", "buyer")
+    coarse, fine = PRODUCT_GRAINS
+    return (
+        detail.select(*DASHBOARD_KEY, buyers)
+        .dropna(subset="buyer")
+        .groupBy("month", "stock_code", "kind", "buyer")
+        .agg(F.collect_set(F.struct("country"))["country"].alias("countries"))
+        .select("*", F.posexplode(F.array_prepend("countries", None)).alias("at", "country"))
+        .select(
+            F.when(F.col("at") == 0, coarse).otherwise(fine).alias("grain"),
+            *DASHBOARD_KEY,
+            (1 - F.col("kind")).alias("invoices"),
+            F.col("kind").alias("customers"),
+        )
+    )
+
+
 def _at_grains(rows: DataFrame, grains: Mapping[str, tuple[str, ...]], *measures: Column) -> DataFrame:
     """Aggregate at several named grains at once."""
     key = max(grains.values(), key=len)
