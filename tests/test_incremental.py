@@ -1,6 +1,9 @@
 """Stored tables that take one batch at a time."""
 
+import re
 from datetime import timedelta
+from pathlib import Path
+from unittest import mock
 
 from tests import made_up
 from tests.comparing import rows_of
@@ -14,9 +17,9 @@ from tillwise.sources.batch_tables import KeyedTable
 LATER = NOON + timedelta(days=1)
 
 
-def test_newest_row_wins_across_snapshots_even_with_nulls(spark, tmp_path):
+def test_newest_row_wins_across_compactions_even_with_nulls(spark, tmp_path):
     schema, current = "key string, value int", {}
-    table = KeyedTable(spark, f"{tmp_path}/a table", schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, f"{tmp_path}/a table", schema, ["key"], buckets=1, max_layers=2)
     for number, batch in enumerate([{"a": 1, None: 2}, {"b": 3}, {"a": None}, {}, {None: 4, "c": 5}, {"c": 6}]):
         table.upsert(small_frame(spark, batch.items(), schema), f"batch/{number}")
         current |= batch
@@ -24,14 +27,39 @@ def test_newest_row_wins_across_snapshots_even_with_nulls(spark, tmp_path):
     assert len(table.superseded_paths()) == 4
 
 
+def test_batch_touches_only_its_own_buckets_however_long_the_history(spark, tmp_path):
+    schema = "key int, value int"
+
+    def reopened():
+        return KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=8, max_layers=3)
+
+    def file_calls(number):
+        with mock.patch.object(files, "_resolve", wraps=files._resolve) as calls:
+            reopened().upsert(small_frame(spark, [(5, number)], schema), number)
+        return [call.args[1] for call in calls.call_args_list]
+
+    reopened().upsert(small_frame(spark, [(key, 0) for key in range(100)], schema), "first")
+    first_files = set(reopened().read().inputFiles())
+    calls = [file_calls(number) for number in range(1, 25)]
+    assert len(calls[-1]) <= 2 * len(calls[2])
+    assert [re.sub(r"_\w{16}/", "/", path) for path in calls[-1] if "*" in path] == [f"{tmp_path}/batch/part=*"]
+
+    found = reopened().read(matching=small_frame(spark, [(5,)], "key int"))
+    assert rows_of(found) == [(5, 24)]
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert len(found.inputFiles()) <= 3
+    assert len(first_files & set(reopened().read().inputFiles())) == 7
+    assert reopened().read().count() == 100
+
+
 def test_trailing_description_can_win_later_and_a_stopped_merge_counts_once(spark, tmp_path):
     products = ProductDimension(spark, str(tmp_path))
     first = [line(), line(), line(description="Cup"), line(code="b", time=None, price=None), line(code=None)]
     second = made_up.table(spark, "invoice_lines", [line(code="a1", description="Cup", time=LATER)] * 2)
     products.merge(made_up.table(spark, "invoice_lines", first), "first")
     before = rows_of(products.read())
-    for commit in (1, 2):
-        with stopped_at(files, "write_json", commit):
+    for step in (1, 2, 3, 2):
+        with stopped_at(files, "write_json", step):
             products.merge(second, "second")
         assert rows_of(products.read()) == before
     for _ in range(2):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import SKIPPED_TIME
 from tillwise.operators.components import connected_components
-from tillwise.operators.joins import BROADCAST_SETTING, join_nearest, keep_matching, lookup
+from tillwise.operators.joins import BROADCAST_SETTING, join_latest, join_nearest, keep_matching, lookup
 from tillwise.operators.ranking import with_position
 from tillwise.runtime import small_frame
 
@@ -41,6 +41,16 @@ def test_lookup_keeps_a_hot_key_spread_when_the_dimension_is_too_large(spark, co
     assert max(sizes) < 24_000 / 8
 
 
+def test_lookup_salts_the_keys_that_the_dimension_says_are_hot(spark, configure, many_partitions):
+    configure(BROADCAST_SETTING, 0)
+    configure("spark.sql.adaptive.skewJoin.enabled", False)
+    facts = spark.range(0, 24_000, numPartitions=24).select(F.expr("if(id % 3 = 0, NULL, id) AS id"))
+    joined = lookup(facts, facts.groupBy("id").count().withColumn("found", F.lit(1)), "id", uses="count")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("found")).collect()]
+    assert (joined.columns, sum(sizes)) == (["id", "found"], 24_000)
+    assert max(sizes) < 2 * 24_000 / 8
+
+
 def test_nearest_join_equals_a_search_through_all_readings(spark, many_partitions):
     draw = random.Random(0)
 
@@ -60,6 +70,23 @@ def test_nearest_join_equals_a_search_through_all_readings(spark, many_partition
     assert rows_of(joined) == sorted((key, time, at, nearest(key, time)) for key, time, at in events)
 
 
+def test_latest_join_equals_a_search_through_all_earlier_readings(spark, many_partitions):
+    draw = random.Random(0)
+
+    def moments(count, keys):
+        return [(draw.choice(keys), SKIPPED_TIME + timedelta(hours=draw.randrange(90)), at) for at in range(count)]
+
+    def latest(key, time):
+        return max([(moment, at) for own, moment, at in readings if own == key and moment <= time], default=[None])[-1]
+
+    events, readings = moments(400, "aaaabcd"), moments(12, "aaaabce")
+    readings += [(key, time, at + 100) for key, time, at in readings[:5]]
+    schema = "key string, time timestamp_ntz, id int"
+    joined = join_latest(small_frame(spark, events, schema), small_frame(spark, readings, schema), ["key"], "time")
+    found = joined.select("key", "time", "id", F.col("latest.id").alias("reading"))
+    assert rows_of(found) == sorted((key, time, at, latest(key, time)) for key, time, at in events)
+
+
 def test_positions_run_through_all_partitions(spark, many_partitions):
     numbered = with_position(spark.range(1000).repartition(5), [F.desc("id")])
     assert rows_of(numbered) == [(number, 999 - number) for number in range(1000)]

@@ -5,6 +5,7 @@ import shutil
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -27,7 +28,8 @@ def arriving(spark, folder, name, *batches):
 
 
 def run_with_a_stop(job, source, commit):
-    with stopped_at(files, "write_json", commit):
+    """A stream first records its id, and then writes a claim and a record for each commit."""
+    with stopped_at(files, "write_json", 1 + 2 * commit):
         job.run(source)
     job.run(source)
 
@@ -90,3 +92,19 @@ def test_request_is_answered_once_however_late_its_retry(spark, tmp_path):
     run_with_a_stop(job, source, commit=3)
     hour = SKIPPED_TIME.replace(minute=0)
     assert rows_of(job.hourly_counts()) == [(hour, -1, 2), (hour, 4, 1)]
+
+
+def test_retries_are_sought_among_the_answers_of_their_own_day_only(spark, tmp_path):
+    batches = [[(day, NOON + timedelta(days=day), 7)] for day in range(3)]
+    job = SegmentAnswers(spark, f"{tmp_path}/output", made_up.table(spark, "segment_labels", []))
+    job.run(arriving(spark, tmp_path / "input", "segment_requests", *batches))
+    consulted = job.answers.read(beside=made_up.table(spark, "segment_requests", batches[0] + batches[2]))
+    assert (rows_of(consulted.select("request_id")), len(consulted.inputFiles())) == ([(0,), (2,)], 2)
+
+
+def test_tables_whose_progress_folder_is_lost_refuse_a_new_stream(spark, tmp_path):
+    source = arriving(spark, tmp_path / "input", "invoice_lines", [line()])
+    DailySales(spark, f"{tmp_path}/output").run(source)
+    shutil.copytree(tmp_path / "output", tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(ValueError, match="progress .* is lost"):
+        DailySales(spark, f"{tmp_path}/restored").run(source)

@@ -2,13 +2,14 @@
 
 import json
 import re
+import uuid
 from collections.abc import Sequence
 from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
-# What Spark leaves in an output folder: data files, a table's batches, markers and checksums.
-_OUTPUT_NAMES = "{part-*,batch=*,_*,.*.crc,.spark-staging-*}"
+# What Spark leaves in an output folder: data files, a table's batches or months, markers and checksums.
+_OUTPUT_NAMES = "{part-*,batch=*,sale_month=*,_*,.*.crc,.spark-staging-*}"
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[PurePosixPath]:
@@ -29,14 +30,23 @@ def replaceable(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def write_json(spark: SparkSession, path: str, content: object) -> None:
-    """Write a small value, such as a model's settings, as one line of JSON."""
+    """Write a small value, such as a model's settings, as one line of JSON. A new file appears whole or not at all."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
+    draft = location if file_system.exists(location) else location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, True)
     try:
         stream.write(bytearray(json.dumps(content).encode() + b"\n"))
     finally:
         stream.close()
+    if draft is not location and not file_system.rename(draft, location):
+        raise OSError(f"{path} could not be put in place")
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

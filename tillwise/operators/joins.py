@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import in_ranges
-from tillwise.runtime import materialize, materialize_as_table, shuffle_partitions
+from tillwise.runtime import materialize, materialize_as_table, shuffle_partitions, unique_name
 
 BROADCAST_SETTING = "spark.tillwise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -27,14 +27,20 @@ def lookup(facts: DataFrame, dimension: DataFrame, *key: str, uses: str | None =
     ``uses`` may name a column of the dimension that counts the facts of each key; the result leaves it out. Then the
     facts go straight into one salted join. Without it they are stored and counted, and only those of cold keys move.
     """
-    budget = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return prepared_lookup(dimension, *key, uses=uses)(facts)
+
+
+def prepared_lookup(dimension: DataFrame, *key: str, uses: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """``lookup`` as a function of the facts, for many batches of them: the dimension is stored and measured once."""
+    budget = int(dimension.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     dimension = materialize(dimension)
     values = dimension.drop(uses) if uses else dimension
     if (values.agg(F.sum(_row_bytes(values))).first()[0] or 0) <= budget:
-        return _join(facts, F.broadcast(values), key)
+        return lambda facts: _join(facts, F.broadcast(values), key)
     if uses:
-        return _salted_join(facts, values, key, _hot_keys(dimension.select(*key, F.col(uses).alias("_uses"))))
-    return _split_join(materialize_as_table(facts), values, key, budget)
+        hot = _hot_keys(dimension.select(*key, F.col(uses).alias("_uses")))
+        return lambda facts: _salted_join(facts, values, key, hot)
+    return lambda facts: _split_join(materialize_as_table(facts), values, key, budget)
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -83,6 +89,32 @@ def join_nearest(events: DataFrame, readings: DataFrame, key: str, time: str, ti
     return lookup(events, nearest, key, time)
 
 
+def join_latest(events: DataFrame, readings: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """Give each event its key's last reading at or before its ``time``, as a struct ``latest`` of the other columns.
+
+    Of readings at the same time, the one with the greatest values in the order of its columns is the last. As in
+    ``join_nearest``, a busy key is cut into ranges, and each range is handed the last reading before it.
+    """
+    reading = F.struct(time, *readings.drop(*key, time).columns).alias("latest")
+    moments = readings.select(*key, time, reading).unionByName(events.select(*key, time), allowMissingColumns=True)
+    figures = F.max("latest").alias("latest"), F.count_if(F.isnull("latest")).alias("_events")
+    timeline = in_ranges(moments.groupBy(*key, time).agg(*figures), [*key, time])
+
+    passed = Window.partitionBy(*key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    handed_in = (
+        timeline.groupBy(*key, "_range")
+        .agg(F.max("latest").alias("latest"))
+        .withColumn("latest", F.max("latest").over(passed))
+        .dropna(subset="latest")
+    )
+    found = (
+        timeline.unionByName(handed_in, allowMissingColumns=True)
+        .withColumn("latest", F.max("latest").over(Window.partitionBy(*key, "_range").orderBy(time)))
+        .filter(F.col("_events") > 0)
+    )
+    return lookup(events, found.select(*key, time, "latest", "_events"), *key, time, uses="_events")
+
+
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     renamed = {name: f"_right_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
@@ -105,10 +137,11 @@ def _hot_keys(counts: DataFrame) -> DataFrame:
 
 def _salted_join(facts: DataFrame, values: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
     """Deal the facts of each hot key over several copies of its row, by the partition that they come from."""
-    hot, salts = F.broadcast(materialize(hot)), F.coalesce("_salts", F.lit(1))
-    dealt = _join(facts, hot, key).withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
-    copies = _join(values, hot, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return _join(dealt, copies.hint("merge"), [*key, "_salt"]).drop("_salt")
+    count, salt = unique_name("salts"), unique_name("salt")
+    hot, salts = F.broadcast(materialize(hot.withColumnRenamed("_salts", count))), F.coalesce(count, F.lit(1))
+    dealt = _join(facts, hot, key).withColumn(salt, F.spark_partition_id() % salts).drop(count)
+    copies = _join(values, hot, key).withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))).drop(count)
+    return _join(dealt, copies.hint("merge"), [*key, salt]).drop(salt)
 
 
 def _split_join(facts: DataFrame, values: DataFrame, key: Sequence[str], budget: int) -> DataFrame:

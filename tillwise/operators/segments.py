@@ -1,6 +1,6 @@
 """Forming customer segments, and using, summarising and tracking the segments in force."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import snap_to_zero
 from tillwise.operators.clustering import Centres, cost_curve, elbow, fit_kmeans, refit
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, prepared_lookup
 from tillwise.operators.profile import FEATURES
 from tillwise.operators.scaling import Scaler
 from tillwise.operators.silhouette import with_silhouette
@@ -67,7 +67,13 @@ def labelled(customers: DataFrame, labels: DataFrame, how: str = "inner") -> Dat
 
 def lookup_segments(requests: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the ``segment`` of each row's customer, -1 if unknown. One customer may dominate the rows."""
-    return lookup(requests, labels.select("customer_id", "segment"), "customer_id").fillna({"segment": NO_SEGMENT})
+    return segment_finder(labels)(requests)
+
+
+def segment_finder(labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``lookup_segments`` for one batch of requests after another, with the labels prepared once."""
+    with_label = prepared_lookup(labels.select("customer_id", "segment"), "customer_id")
+    return lambda requests: with_label(requests).fillna({"segment": NO_SEGMENT})
 
 
 def segment_sizes(segmented: DataFrame, *measures: Column, min_size: int = MIN_SEGMENT_SIZE) -> DataFrame:

@@ -23,8 +23,8 @@ class ProductDimension:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        variant = ["stock_code", "description"]
-        self._tallies = KeyedTable(spark, f"{path}/tallies", VARIANT_TALLY, variant, products.added_tallies())
+        variant, added = ["stock_code", "description"], products.added_tallies()
+        self._tallies = KeyedTable(spark, f"{path}/tallies", VARIANT_TALLY, variant, added, bucket_by=["stock_code"])
         self._products = KeyedTable(spark, f"{path}/products", PRODUCT, ["stock_code"])
 
     def merge(self, raw_lines: DataFrame, batch_id: str) -> None:

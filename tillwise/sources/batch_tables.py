@@ -1,51 +1,116 @@
 """Parquet tables that take batches exactly once, for incremental and streaming jobs.
 
-Each batch is a version labelled with the batch's id. A batch that is delivered again is recognised and
-skipped; one that was stopped half-way stays invisible and is simply written anew.
+A table is cut into parts, such as hash buckets or dates. Each batch writes a folder of its own with the parts that
+it touches, and then a numbered commit record. A batch that is delivered again is recognised and skipped; one that
+was stopped half-way has no record, stays invisible and is simply written anew. One writer at a time is assumed.
+
+A record says which commit last touched each part. So a batch lists no folder but its own and reads no part that it
+does not ask for, however long the table's history is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.operators.joins import keep_matching
-from tillwise.runtime import small_frame
+from tillwise.runtime import materialize, shuffle_partitions, small_frame, unique_name
 from tillwise.schemas import with_schema
-from tillwise.sources.versions import Version, VersionedFolder
 
-SNAPSHOT_EVERY = 16
+MAX_LAYERS = 16
+
+
+class _Commits:
+    """The records of a table. In each, ``heads`` has the latest commit of every part and its number of layers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._latest, self._records = 0, {0: {"heads": {}}}
+
+    def __getitem__(self, number: int) -> dict:
+        if number not in self._records:
+            self._records[number] = files.read_json(self.spark, self._record_path(number))
+        return self._records[number]
+
+    def latest(self) -> int:
+        """The number of commits, found by probing in doubling and then halving steps."""
+        step = 1
+        while files.exists(self.spark, self._record_path(self._latest + step)):
+            self._latest, step = self._latest + step, 2 * step
+        while step := step // 2:
+            self._latest += step * files.exists(self.spark, self._record_path(self._latest + step))
+        return self._latest
+
+    def holds(self, batch_id: str | int) -> bool:
+        """Whether the commit that the batch claimed did come about, and is the batch's."""
+        if not files.exists(self.spark, self._claim_path(batch_id)):
+            return False
+        number = files.read_json(self.spark, self._claim_path(batch_id))["commit"]
+        return number <= self.latest() and self[number]["batch"] == str(batch_id)
+
+    def commit(self, rows: DataFrame, batch_id: str | int, replaced: Collection[int] = (), **notes: int) -> None:
+        """Store rows by their column ``part``, on top of the earlier layers or, for ``replaced`` parts, instead."""
+        number, folder = self.latest() + 1, unique_name("batch")
+        rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        heads = dict(self[number - 1]["heads"])
+        for written in files.glob(self.spark, f"{self.path}/{folder}", "part=*"):
+            part = written.name.removeprefix("part=")
+            heads[part] = [number, 1 if int(part) in replaced or part not in heads else heads[part][1] + 1]
+        files.write_json(self.spark, self._claim_path(batch_id), {"commit": number})
+        record = {"batch": str(batch_id), "folder": folder, "heads": heads, **notes}
+        files.write_json(self.spark, self._record_path(number), record)
+
+    def layers(self, parts: Collection[int] | None = None) -> Iterator[str]:
+        """The folders that make up the given parts, by default all."""
+        heads = self[self.latest()]["heads"]
+        for part in heads.keys() if parts is None else heads.keys() & map(str, parts):
+            number, layers = heads[part]
+            for below in reversed(range(layers)):
+                yield f"{self.path}/{self[number]['folder']}/part={part}"
+                number = below and self[number - 1]["heads"][part][0]
+
+    def read(self, schema: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of all ``layers``."""
+        paths = list(self.layers(parts))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
+
+    def _record_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number}.json"
+
+    def _claim_path(self, batch_id: str | int) -> str:
+        return f"{self.path}/_claims/{quote(str(batch_id), safe='')}.json"
 
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows. ``part`` may give each row one of a bounded range of integers, such as its day."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.schema, self.folder = spark, schema, VersionedFolder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
+        self.schema, self.part, self._commits = schema, part, _Commits(spark, path)
 
     def holds(self, batch_id: str | int) -> bool:
         """Whether the batch has been stored completely."""
-        return any(version.label == str(batch_id) for version in self.folder.versions())
+        return self._commits.holds(batch_id)
 
     def append(self, rows: DataFrame, batch_id: str | int) -> None:
         """Store the rows, unless this batch is already there."""
         if not self.holds(batch_id):
-            with self.folder.new_version(str(batch_id)) as version:
-                with_schema(rows, self.schema).write.parquet(version.path)
+            typed = with_schema(rows, self.schema)
+            parted = typed.withColumn("part", F.lit(0)) if self.part is None else _by_part(typed, self.part)
+            self._commits.commit(parted, batch_id)
 
-    def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
-        """The rows of all complete batches, or of the given ones."""
-        if paths := [version.path for version in (self.folder.versions() if versions is None else versions)]:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return small_frame(self.spark, [], self.schema)
+    def read(self, beside: DataFrame | None = None) -> DataFrame:
+        """The rows of all complete batches; with ``beside``, only the parts into which those rows fall."""
+        return self._commits.read(self.schema, None if beside is None else _parts_of(beside, self.part))
 
 
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per key, in hash buckets of the key columns ``bucket_by``.
 
-    A batch's row replaces the stored one or, given aggregates that ``combine`` them, is added to it. Only the
-    batch's rows are written. Every ``snapshot_every``-th batch writes all current rows, so a read never merges
-    more batches than that; the setting must stay the same for the life of a table.
+    A batch's row replaces the stored one or, given aggregates that ``combine`` them, is added to it. Only the batch's
+    rows are written, sorted by key, as a new layer of their buckets. A touched bucket that has ``max_layers`` is
+    merged into one. The first batch fixes the number of ``buckets``, by default that of the shuffle partitions.
     """
 
     def __init__(
@@ -55,40 +120,65 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         combine: Sequence[Column] = (),
-        snapshot_every: int = SNAPSHOT_EVERY,
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
+        max_layers: int = MAX_LAYERS,
     ):
-        self.schema, self.key, self.combine, self.snapshot_every = schema, key, combine, snapshot_every
-        self._log = AppendTable(spark, path, f"{schema}, _revision int")
+        self.schema, self.key, self.combine, self.max_layers = schema, key, combine, max_layers
+        self.bucket_by, self._first_buckets = bucket_by or key, buckets or shuffle_partitions(spark)
+        self._commits = _Commits(spark, path)
 
     def holds(self, batch_id: str | int) -> bool:
         """Whether the batch has been merged."""
-        return self._log.holds(batch_id)
+        return self._commits.holds(batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: str | int) -> None:
         """Merge a batch of rows with distinct keys, unless it has already been merged."""
-        revision = len(self._log.folder.versions())
+        if self.holds(batch_id):
+            return
+        revision = self._commits.latest()
         changes = with_schema(rows, self.schema).withColumn("_revision", F.lit(revision))
-        if revision and revision % self.snapshot_every == 0:
-            changes = self._merged(self._live_rows().unionByName(changes)).withColumn("_revision", F.lit(revision))
-        self._log.append(changes, batch_id)
+        heads = self._commits[revision]["heads"]
+        full = {int(bucket) for bucket, (_, layers) in heads.items() if layers >= self.max_layers}
+        if full:
+            changes = materialize(changes)
+            full &= _parts_of(changes, self._bucket())
+            changes = self._merged(self._rows(full).unionByName(changes)).withColumn("_revision", F.lit(revision))
+        self._commits.commit(_by_part(changes, self._bucket(), *self.key), batch_id, full, buckets=self._buckets())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows of key columns."""
-        rows = self._live_rows()
-        return self._merged(rows if matching is None else keep_matching(rows, matching))
+        """The current rows; with ``matching``, only those that agree with one of its rows of key columns.
+
+        These must include ``bucket_by``, and only their buckets are read.
+        """
+        if matching is None:
+            return self._merged(self._rows())
+        return self._merged(keep_matching(self._rows(_parts_of(matching, self._bucket())), matching))
 
     def superseded_paths(self) -> list[str]:
         """The folders whose Parquet files no read needs any more, for a retention policy to expire."""
-        live = self._live_versions()
-        return [version.path for version in self._log.folder.versions() if version not in live]
+        commits, live = self._commits, set(self._commits.layers())
+        written = files.glob(commits.spark, commits.path, "batch_*/part=*")
+        return sorted({f"{commits.path}/{path.parent.name}/{path.name}" for path in written} - live)
 
-    def _live_versions(self) -> list[Version]:
-        versions = self._log.folder.versions()
-        return versions[max(len(versions) - 1, 0) // self.snapshot_every * self.snapshot_every :]
+    def _buckets(self) -> int:
+        return self._commits[self._commits.latest()].get("buckets", self._first_buckets)
 
-    def _live_rows(self) -> DataFrame:
-        return self._log.read(self._live_versions())
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(name).cast("string") for name in self.bucket_by]), self._buckets())
+
+    def _rows(self, buckets: Collection[int] | None = None) -> DataFrame:
+        return self._commits.read(f"{self.schema}, _revision int", buckets)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         newest = (F.max_by(name, "_revision").alias(name) for name in rows.drop(*self.key).columns)
         return with_schema(rows.groupBy(*self.key).agg(*(self.combine or newest)), self.schema)
+
+
+def _by_part(rows: DataFrame, part: Column, *order: str) -> DataFrame:
+    """Gather the rows of each part for writing; Spark splits a part that is too large for one task."""
+    return rows.withColumn("part", part).hint("rebalance", "part").sortWithinPartitions("part", *order)
+
+
+def _parts_of(rows: DataFrame, part: Column) -> set[int]:
+    return {row[0] for row in rows.select(part).distinct().collect()}

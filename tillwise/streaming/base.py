@@ -5,12 +5,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise import files
+
 
 class StreamJob(ABC):
     """A stream that feeds stored tables under ``path``.
 
     After a stop, Spark replays the unfinished batch under its old number and the tables skip the numbers
     that they already hold, so every row counts exactly once. No job sets a watermark: late rows are kept.
+
+    Those numbers start again from 0 if the ``progress`` folder is lost, and new rows would then be skipped. So the
+    stream's id is recorded beside the tables, and no other stream may continue them.
     """
 
     output_mode = "append"
@@ -20,7 +25,16 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``source`` at an interval such as ``"1 minute"``, or just what has arrived so far."""
-        writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        owner = f"{self.path}/stream.json"
+        if self._stream_id(owner) not in (None, self._stream_id(f"{self.path}/progress/metadata")):
+            raise ValueError(f"the progress of the stream that fed {self.path} is lost; restore it or use a new folder")
+
+        def store_as_owner(batch: DataFrame, batch_id: int) -> None:
+            if not files.exists(self.spark, owner):
+                files.write_json(self.spark, owner, {"id": self._stream_id(f"{self.path}/progress/metadata")})
+            self.store(batch, batch_id)
+
+        writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(store_as_owner)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.path}/progress").start()
 
@@ -35,3 +49,6 @@ class StreamJob(ABC):
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch of the prepared stream. Doing so twice must change nothing."""
+
+    def _stream_id(self, path: str) -> str | None:
+        return files.read_json(self.spark, path)["id"] if files.exists(self.spark, path) else None

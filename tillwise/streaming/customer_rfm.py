@@ -23,7 +23,8 @@ class CustomerRfm(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         one_invoice = [F.min("invoice_ts").alias("invoice_ts"), summed_spend()]
-        self.invoices = KeyedTable(spark, f"{path}/invoices", INVOICES, ["invoice_no", "customer_id"], one_invoice)
+        key = ["customer_id", "invoice_no"]
+        self.invoices = KeyedTable(spark, f"{path}/invoices", INVOICES, key, one_invoice, bucket_by=["customer_id"])
         self.customers = KeyedTable(spark, f"{path}/customers", CUSTOMERS, ["customer_id"])
 
     def prepare(self, source: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ class DailySales(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.days = KeyedTable(spark, f"{path}/days", DAILY_SALES, ["day", "country"])
+        self.days = KeyedTable(spark, f"{path}/days", DAILY_SALES, ["day", "country"], buckets=1)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         day = F.to_date("invoice_ts")

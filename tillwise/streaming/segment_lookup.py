@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import hour_start
-from tillwise.operators.segments import lookup_segments
+from tillwise.operators.segments import segment_finder
 from tillwise.runtime import materialize
 from tillwise.sources.batch_tables import AppendTable
 from tillwise.streaming.base import StreamJob
@@ -15,23 +15,22 @@ ANSWERS = "request_id bigint, requested_at timestamp_ntz, customer_id bigint, se
 class SegmentAnswers(StreamJob):
     """Appends one answer per request, however late its retry arrives.
 
-    Retries are found among the written answers, so no streaming state grows with the requests. Only the
-    files that overlap the batch's range of request ids are read for that.
+    Retries are found among the written answers, so no streaming state grows with the requests. A retry repeats the
+    time of its request, so answers are stored by day and only a batch's own days are read.
     """
 
     def __init__(self, spark: SparkSession, path: str, labels: DataFrame):
         super().__init__(spark, path)
-        self.labels = labels
-        self.answers = AppendTable(spark, f"{path}/answers", ANSWERS)
+        self._with_segments = segment_finder(labels)
+        self.answers = AppendTable(spark, f"{path}/answers", ANSWERS, F.unix_date(F.to_date("requested_at")))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.select("request_id", "requested_at", "customer_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         requests = materialize(batch.dropDuplicates(["request_id"]))
-        first, last = requests.agg(F.min("request_id"), F.max("request_id")).first()
-        answered = self.answers.read().filter(F.col("request_id").between(first, last))
-        self.answers.append(lookup_segments(requests.join(answered, "request_id", "left_anti"), self.labels), batch_id)
+        unanswered = requests.join(self.answers.read(beside=requests), "request_id", "left_anti")
+        self.answers.append(self._with_segments(unanswered), batch_id)
 
     def hourly_counts(self) -> DataFrame:
         """The requests per hour and answered segment, -1 standing for unknown customers."""
