@@ -1,9 +1,11 @@
 """Writing to files, warehouse tables and databases and reading back, and the load job."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -58,6 +60,16 @@ def test_source_table_is_extracted_under_its_own_column_names(spark, source, dat
     assert_same_rows(landing.read_extract(spark, str(tmp_path)), source)
 
 
+def test_table_is_read_in_even_parts_although_a_third_of_it_is_anonymous(spark, database, table):
+    times = [made_up.NOON + timedelta(minutes=at**2) for at in range(600)]
+    rows = [line(time=time, customer=at * (at % 3 > 0)) for at, time in enumerate(times + [None] * 7)]
+    stored = made_up.table(spark, "invoice_lines", rows)
+    database.load(stored, table, "replace")
+    extracted = replace(database, connections=7).read(spark, table)
+    assert [size for _, size in rows_of(extracted.groupBy(F.spark_partition_id()).count())] == [7] + [100] * 6
+    assert_same_rows(extracted, stored)
+
+
 def test_database_append_creates_the_table_and_matches_columns_by_name(spark, source, database, table):
     database.load(source, table, "append")
     database.load(source.select(*reversed(source.columns)), table, "append")

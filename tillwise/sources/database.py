@@ -3,9 +3,13 @@
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from tillwise.runtime import scratch_path, unique_name
 
@@ -13,6 +17,9 @@ URL_SETTING = "spark.tillwise.jdbcUrl"
 ROWS_PER_TRANSFER = 10_000
 LOAD_ATTEMPTS = 3
 
+_TIMES = (TimestampNTZType, TimestampType, DateType)
+_EPOCH = datetime(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -60,23 +67,51 @@ class Database:
             return
         spark, staging = df.sparkSession, unique_name("staging")
         self._writer(df.limit(0), table, column_types).save(mode="append")
-        self._fill(df.select(*self.read(spark, table).columns), staging, column_types)
+        self._fill(df.select(*self._reader(spark, table).load().columns), staging, column_types)
         try:
             self._execute(spark, f"INSERT INTO {table} SELECT * FROM {staging}")
         finally:
             self._execute(spark, f"DROP TABLE {staging}")
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """Read a whole table; over several connections if ``split_by`` names an integer column.
+        """Read a whole table in parts of similar size, cut at the quantiles of a time or number column.
 
-        Write the column as the database expects it, with quotes if its case matters.
+        By default that is the table's first time, or else its first number; a table with neither takes one
+        connection. Nulls are a part of their own. Write ``split_by`` as the database expects it, with quotes if its
+        case matters, and avoid a column in which one value dominates, as the anonymous customer does.
         """
-        if split_by is None:
+        column = split_by or self._default_split(spark, table)
+        if column is None:
             return self._reader(spark, table).load()
-        low, high = self._summary(spark, table, f"MIN({split_by}) AS low, MAX({split_by}) AS high")
-        return self._reader(spark, table).load(
-            partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0, numPartitions=self.connections
-        )
+        parts = [f"{column} IS NULL"]
+        for low, high in pairwise([None, *self._quantiles(spark, table, column), None]):
+            bounds = [f"{column} {sign} {value}" for sign, value in ((">", low), ("<=", high)) if value]
+            parts.append(" AND ".join(bounds) or f"{column} IS NOT NULL")
+        return spark.read.jdbc(self.url, table, predicates=parts, properties=self._read_options())
+
+    def _default_split(self, spark: SparkSession, table: str) -> str | None:
+        columns = self._reader(spark, table).load().schema
+        names = [own.name for kinds in (_TIMES, NumericType) for own in columns if isinstance(own.dataType, kinds)]
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(names[0]) if names else None
+
+    def _quantiles(self, spark: SparkSession, table: str, column: str) -> list[str]:
+        """The ascending values that cut a column into equal parts, as SQL. The database counts each value's rows."""
+        counted = f"(SELECT {column} AS split_value, COUNT(*) AS frequency FROM {table} GROUP BY {column}) counted"
+        counts = self._reader(spark, counted).load().toDF("value", "frequency")
+        kind, value = counts.schema["value"].dataType, F.col("value")
+        if isinstance(kind, _TIMES):
+            value = (value.cast("timestamp_ntz") - F.lit(_EPOCH.isoformat()).cast("timestamp_ntz")).cast("bigint")
+        elif not isinstance(kind, NumericType):
+            raise ValueError(f"{column} is neither a time nor a number")
+        parts = max(self.connections - 1, 2)
+        shares = [part / parts for part in range(1, parts)]
+        found = counts.agg(F.percentile(value, shares, F.col("frequency").cast("bigint"))).first()[0]
+        cuts = sorted(set(found or ()))
+        if not isinstance(kind, _TIMES):
+            return [repr(cut) for cut in cuts]
+        escape = "{{d '{:%Y-%m-%d}'}}" if isinstance(kind, DateType) else "{{ts '{:%Y-%m-%d %H:%M:%S}'}}"
+        return [escape.format(_EPOCH + timedelta(seconds=cut)) for cut in cuts]
 
     def _fill(self, df: DataFrame, table: str, column_types: str | None) -> None:
         """Replace a table. A task that is lost just after it committed runs again and doubles its rows."""
@@ -97,9 +132,11 @@ class Database:
         with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
             connection.createStatement().executeUpdate(statement)
 
+    def _read_options(self) -> dict[str, str]:
+        return {**self.options, "fetchsize": str(ROWS_PER_TRANSFER), "preferTimestampNTZ": "true"}
+
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
-        reader = spark.read.format("jdbc").options(**self.options, url=self.url, dbtable=table)
-        return reader.options(fetchsize=ROWS_PER_TRANSFER, preferTimestampNTZ=True)
+        return spark.read.format("jdbc").options(**self._read_options(), url=self.url, dbtable=table)
 
     def _writer(self, df: DataFrame, table: str, column_types: str | None) -> DataFrameWriter:
         writer = df.write.format("jdbc").options(**self.options, url=self.url, dbtable=table)
