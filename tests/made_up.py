@@ -32,6 +32,7 @@ COLUMNS = {
     },
     "landed_csv": {"file_name": TEXT, "line_no": BIGINT, "landed_on": DATE, "raw_line": pa.binary()},
     "holidays": {"holiday_date": DATE, "holiday_name": TEXT, "holiday_type": TEXT},
+    "product_costs": {"cost_id": BIGINT, "stock_code": TEXT, "valid_from": DATE, "unit_cost": pa.decimal128(18, 3)},
     "segment_labels": {"customer_id": BIGINT, "segment": INT},
     "segment_requests": {"request_id": BIGINT, "requested_at": TIME, "customer_id": BIGINT},
     "interpreter_rules": {"rule_id": BIGINT, "model_version": INT, "segment": INT, "conditions": pa.list_(CONDITION)},
@@ -122,6 +123,15 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
     return {
         "invoice_lines": _messy_lines(draw, customers),
         "landed_csv": _messy_files(draw),
+        "product_costs": [
+            (1, "10001a", date(2024, 1, 1), Decimal("1.5")),
+            (2, "10001A", SKIPPED_TIME.date(), Decimal("0.2")),
+            (3, "10001a", SKIPPED_TIME.date(), Decimal("3")),
+            (4, "10002", date(2020, 1, 1), Decimal("0.1")),
+            (5, "10002", date(2024, 1, 1), Decimal("0")),
+            (6, "10002", date(2024, 2, 1), None),
+            (7, None, date(2020, 1, 1), Decimal("1")),
+        ],
         "holidays": [(day, None, None) for day in (date(2024, 1, 1), date(2024, 1, 1), SKIPPED_TIME.date())],
         "segment_labels": [*labelled, (1, 7), (0, 1), (998, 2)],
         "segment_requests": requests + draw.sample(requests, 30),

@@ -10,6 +10,7 @@ from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
 from tillwise import commands
 from tillwise.cli import build_parser, main
+from tillwise.operators import forecasting, interpreter
 from tillwise.operators.cleaning import clean_transactions
 from tillwise.queries.merchandising_sql import ASSOCIATION_RULES
 from tillwise.queries.sales_sql import TOP_PRODUCTS
@@ -48,11 +49,27 @@ def test_options_get_the_types_and_defaults_of_the_job():
     paths = ["--input-path", "in", "--output-path", "out"]
     segment = build_parser().parse_args(["segment", *paths, "--exec-date", "2024-06-03", "--force-train"])
     assert (segment.command, segment.exec_date) == (commands.segment, date(2024, 6, 3))
-    assert (segment.force_train, segment.full_budget) == (True, False)
+    assert (segment.force_train, segment.quick) == (True, False)
     rules = build_parser().parse_args(["basket-rules", *paths, "--min-lift", "1.1"])
     assert (rules.min_support, rules.min_lift) == (Fraction(3, 100), Fraction(11, 10))
 
 
+@pytest.mark.parametrize(
+    ("job", "plan", "budget"),
+    [
+        ("segment --exec-date 2024-06-03", "run_segmentation", interpreter.FULL_SEARCH),
+        ("study", "run_segment_study", interpreter.FULL_SEARCH),
+        ("forecast --labels-path {0} --holidays-path {0}", "run_demand_forecast", forecasting.FULL_FORECASTER),
+        ("forecast --tune --labels-path {0} --holidays-path {0}", "run_demand_forecast", forecasting.FULL_SEARCH),
+    ],
+)
+def test_jobs_default_to_the_full_budget(run, monkeypatch, tmp_path, job, plan, budget):
+    calls = []
+    monkeypatch.setattr(commands, plan, lambda *arguments: calls.append(arguments[-1]))
+    run(*job.format(tmp_path).split(), input_path=tmp_path, output_path=tmp_path)
+    assert calls == [budget]
+
+
 @pytest.mark.parametrize("arguments", ["segment --input-path in", "report --name unknown --data-dir tables", ""])
 def test_wrong_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
@@ -89,24 +106,34 @@ def test_landed_files_travel_through_warehouse_database_and_extract(spark, run,
 @pytest.mark.parametrize(
     ("job", "inputs", "written"),
     [
-        ("segment --exec-date 2024-06-03", {"input_path": "clean"}, "runs/exec_date=2024-06-03/*.json"),
-        ("study --segments 2", {"input_path": "clean"}, "v1/customers/*.parquet"),
+        ("segment --quick --exec-date 2024-06-03", {"input_path": "clean"}, "runs/exec_date=2024-06-03/*.json"),
+        ("study --quick --segments 2", {"input_path": "clean"}, "v1/customers/*.parquet"),
         (
-            "forecast",
+            "forecast --quick",
             {"input_path": "clean", "labels_path": "segment_labels", "holidays_path": "holidays"},
             "v1/forecast/*.parquet",
         ),
+        (
+            "star-schema",
+            {"input_path": "invoice_lines", "labels_path": "segment_labels", "holidays_path": "holidays"},
+            "fact_sales/sale_month=2024-02-01/*.parquet",
+        ),
+        (
+            "demand-outlook --origin 2024-01-31 --weeks 2",
+            {"input_path": "clean", "holidays_path": "holidays"},
+            "exec_date=2024-01-31/*.parquet",
+        ),
         ("backfill-rfm", {"input_path": "invoice_lines"}, "exec_date=2024-02-01/*.parquet"),
         ("catalogue", {"pages_path": "product_pages", "shops_path": "shop_responses"}, "records/*.json"),
-        ("merge-products --batch one", {"input_path": "invoice_lines"}, "products/v1-one/_COMPLETE"),
-        ("merge-catalogue --batch one", {"input_path": "product_pages"}, "v1-one/_COMPLETE"),
-        ("stream-ingest", {"landing_folder": "landing"}, "quarantine/v1-0/_COMPLETE"),
-        ("stream-sales", {"input_path": "invoice_lines"}, "days/v1-0/_COMPLETE"),
-        ("stream-customers", {"input_path": "invoice_lines"}, "customers/v1-0/_COMPLETE"),
+        ("merge-products --batch one", {"input_path": "invoice_lines"}, "products/_commits/1.json"),
+        ("merge-catalogue --batch one", {"input_path": "product_pages"}, "_commits/1.json"),
+        ("stream-ingest", {"landing_folder": "landing"}, "quarantine/_commits/1.json"),
+        ("stream-sales", {"input_path": "invoice_lines"}, "days/_commits/1.json"),
+        ("stream-customers", {"input_path": "invoice_lines"}, "customers/_commits/1.json"),
         (
             "stream-answers",
             {"input_path": "segment_requests", "labels_path": "segment_labels"},
-            "answers/v1-0/_COMPLETE",
+            "answers/_commits/1.json",
         ),
     ],
 )

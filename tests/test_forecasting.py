@@ -52,6 +52,46 @@ def test_window_selection(spark, shop):
     assert_back_tested(found, "window_rows", days_of(shop).all_sales.to_numpy())
 
 
+def planted(spark, **sales):
+    """Daily series whose quantity and variety say nothing about their sales."""
+    days = [(name, at, float(value)) for name, own in sales.items() for at, value in enumerate(own)]
+    rows = [(name, date(2024, 1, 1) + timedelta(days=at), value, 1, 1) for name, at, value in days]
+    schema = "series string, day date, all_sales double, all_qty bigint, total_unique_item bigint"
+    return small_frame(spark, rows, schema)
+
+
+def test_each_series_finds_its_own_planted_lag(spark):
+    def echoing(lag):
+        values = np.random.default_rng(lag).normal(size=300)
+        for at in range(lag, len(values)):
+            values[at] += 0.8 * values[at - lag]
+        return values
+
+    days = planted(spark, north=echoing(3), south=echoing(9))
+    found = forecasting.select_lag(days, forecasting.QUICK_SELECTION, lags=(3, 9)).filter("is_best")
+    chosen = rows_of(found.select("series", "lag_rows", "rows_used"))
+    assert chosen == [("north", 3, 297)] * 2 + [("south", 9, 291)] * 2
+
+
+def test_planted_window_wins(spark):
+    values = np.random.default_rng(0).normal(size=400)
+    for at in range(7, len(values)):
+        values[at] += 5 * np.sign(np.sin(values[at - 7 : at - 3].mean()))
+    found = forecasting.select_window(planted(spark, all=values), forecasting.QUICK_SELECTION, widths=(2, 4, 7))
+    assert found.filter("is_best").first().window_rows == 4
+
+
+def test_fewer_trees_scored_from_a_larger_fit_err_as_their_own_fit_would(spark):
+    rows = [(date(2024, 1, 1) + timedelta(days=at), (at % 7) ** 2, at % 7) for at in range(60)]
+    table = small_frame(spark, rows, "day date, total_qty bigint, dayofweek int")
+
+    def errors(*trees):
+        search = Search({"trees": trees, "learning_rate": (0.2,), "max_depth": (1,)}, draws=2, folds=2)
+        return forecasting.tune_forecaster(table, search).select("trees", "fold", "mse")
+
+    assert_same_rows(errors(2, 5), errors(2).union(errors(5)))
+
+
 def test_back_test_never_trains_on_the_rows_that_it_tests_or_later_ones(spark):
     """A tree cannot predict more than it has seen, so it lags one step behind a rising staircase."""
     rows = [("stairs", date(2024, 1, 1) + timedelta(days=at), at, at // 10) for at in range(40)]

@@ -8,7 +8,7 @@ import pytest
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tillwise.operators import importance, metrics
-from tillwise.operators.interpreter import BoostedInterpreter
+from tillwise.operators.interpreter import QUICK_SEARCH, BoostedInterpreter
 from tillwise.operators.profile import FEATURES
 from tillwise.operators.rules import Condition, Rule, RuleModel
 from tillwise.operators.tuning import Search, holdout_split, with_fold
@@ -85,9 +85,9 @@ def test_classifier_is_accurate_on_held_out_customers(spark, shop, customers):
 def test_classifier_ignores_test_labels_and_predicts_the_same_after_reloading(spark, tmp_path):
     recency = np.arange(200)
     split = holdout_split(made_up.profiles(spark, recency=recency, segment=np.digitize(recency, [1, 80, 150]) * 3))
-    model, report = train_classifier(split, f"{tmp_path}/true")
+    model, report = train_classifier(split, f"{tmp_path}/true", QUICK_SEARCH)
     spoiled = split.selectExpr("* EXCEPT (segment)", "if(is_test, 77, segment) AS segment").repartition(3)
-    train_classifier(spoiled, f"{tmp_path}/spoiled")
+    train_classifier(spoiled, f"{tmp_path}/spoiled", QUICK_SEARCH)
     assert report["test"]["accuracy"] > 0.9
     assert_same_rows(BoostedInterpreter.load(spark, f"{tmp_path}/spoiled").predict(split), model.predict(split))
 
@@ -155,3 +155,17 @@ def test_top_features_follow_from_the_importance_scores(spark, messy_shop):
     top = interpretation.top_segment_features(spark, messy_shop).toPandas().sort_values(["segment", "rank_important"])
     assert top.important_feature.tolist() == best.feature.tolist()
     assert top.score.tolist() == pytest.approx(best.score.tolist(), abs=5.001e-5)
+
+
+@pytest.mark.parametrize("customers", [127, 129, 5000])
+def test_every_repeat_is_a_fresh_permutation_of_the_whole_scope(spark, configure, customers):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    labels = [0] * customers + [1] * 3
+    rows = made_up.profiles(spark, recency=np.arange(customers + 3), segment=labels, scope=list(map(str, labels)))
+    pairs = importance.with_donors(rows, ["recency"], repeats=20, seed=0)
+    pairs = pairs.selectExpr("repeat", "own[0] AS own", "donor[0] AS donor").toPandas()
+    shuffles = pairs.pivot(index="repeat", columns="own", values="donor").to_numpy()[:, :customers]
+    assert (np.sort(shuffles) == np.arange(customers)).all()
+    assert len(np.unique(shuffles, axis=0)) == 20
+    # A uniform permutation leaves one customer in place on average, whatever its size.
+    assert 0.3 < (shuffles == np.arange(customers)).sum(axis=1).mean() < 2

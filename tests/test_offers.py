@@ -1,7 +1,7 @@
 """Recommendations and price proposals."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -76,3 +76,18 @@ def test_every_product_gets_a_moderate_proposal_that_does_not_lower_profit(spark
     current, proposed = (proposals[name].to_numpy(float) for name in ("current_price", "proposed_price"))
     assert (np.abs(proposed - current) <= 0.15 * current + 0.001).all()
     assert (proposals.expected_profit_change >= -1e-6).all()
+
+
+def test_listed_cost_in_force_decides_price_and_margin(spark):
+    rows = []
+    for day in range(300):
+        time, price = made_up.NOON + timedelta(days=day), (8, 12, 10)[day % 3]
+        rows += [made_up.line(code="STAPLE", quantity=100, time=time)] * 30
+        rows.append(made_up.line(code="MUG", quantity=round(100 * (price / 10) ** -2.4), time=time, price=str(price)))
+    entries = [("mug", date(2024, 1, 3), 2), ("mug", date(2024, 2, 1), 8), ("MUG", date(2030, 1, 1), 1)]
+    costs = [(at, code, day, Decimal(cost)) for at, (code, day, cost) in enumerate(entries)]
+    lines, costs = made_up.lines(spark, rows), made_up.table(spark, "product_costs", costs)
+
+    assert rows_of(pricing.propose_prices(lines, costs=costs).select("stock_code", "action"))[0] == ("MUG", "raise")
+    first_days = pricing.product_margins(lines.filter("invoice_ts < '2024-01-04'"), costs)
+    assert [row[2:] for row in rows_of(first_days)] == [(236, 2148, 780, 650, 650 / 780), (6000, 6000, *[None] * 3)]

@@ -6,17 +6,21 @@ from datetime import date
 from fractions import Fraction
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import associations, cleaning, forecasting, interpreter, itemsets
+from tillwise.operators import associations, cleaning, demand, forecasting, interpreter, itemsets, outlook
 from tillwise.plans import backfill, loading
 from tillwise.plans.catalogue import run_catalogue_extract
+from tillwise.plans.country_forecast import run_country_forecast
 from tillwise.plans.demand_forecast import run_demand_forecast
+from tillwise.plans.demand_outlook import run_demand_outlook
 from tillwise.plans.incremental import Catalogue, ProductDimension
 from tillwise.plans.market_basket import run_market_basket
 from tillwise.plans.segment_study import STUDY_SEGMENTS, run_segment_study
 from tillwise.plans.segmentation import run_segmentation
+from tillwise.plans.star_schema import run_star_schema
 from tillwise.queries.index import REPORTS
+from tillwise.runtime import materialize_as_table
 from tillwise.sources import lake, landing, tables, warehouse
 from tillwise.sources.database import Database
 from tillwise.streaming.customer_rfm import CustomerRfm
@@ -30,7 +34,7 @@ log = logging.getLogger(__name__)
 def extract(spark: SparkSession, table: str, landing_folder: str, split_by: str | None = None) -> None:
     """Copy an invoice table from the database in spark.tillwise.jdbcUrl to CSV files.
 
-    Name an integer column to split by in order to read over several connections.
+    The table is read in parts of similar size, cut by its first time column unless another is named.
     """
     loading.extract_source_table(spark, Database.configured(spark), table, landing_folder, split_by)
 
@@ -66,24 +70,33 @@ def export(spark: SparkSession, input_path: str, table: str, mode: Literal["repl
     Database.configured(spark).load(lake.read_transactions(spark, input_path), table, mode, loading.RELATIONAL_TYPES)
 
 
+def star_schema(spark: SparkSession, input_path: str, labels_path: str, holidays_path: str, output_path: str) -> None:
+    """Publish invoice lines as sales facts with date, customer, country and product dimensions, and validate them."""
+    lines = cleaning.conform(tables.read_as(spark, input_path, "invoice_lines"))
+    run_star_schema(lines, *_labels_and_holidays(spark, labels_path, holidays_path), output_path)
+
+
 def segment(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     exec_date: date,
     force_train: bool = False,
-    full_budget: bool = False,
+    quick: bool = False,
 ) -> None:
-    """Run the daily customer segmentation on staged transactions."""
-    search = interpreter.FULL_SEARCH if full_budget else interpreter.QUICK_SEARCH
+    """Run the daily customer segmentation on staged transactions.
+
+    Retraining the interpreter searches hundreds of trees and takes hours; --quick trains a few, for trials.
+    """
+    search = interpreter.QUICK_SEARCH if quick else interpreter.FULL_SEARCH
     run_segmentation(spark, input_path, output_path, exec_date, force_train, search)
 
 
 def study(
-    spark: SparkSession, input_path: str, output_path: str, segments: int = STUDY_SEGMENTS, full_budget: bool = False
+    spark: SparkSession, input_path: str, output_path: str, segments: int = STUDY_SEGMENTS, quick: bool = False
 ) -> None:
     """Form a fixed number of segments from staged transactions without outliers, and explain them."""
-    search = interpreter.FULL_SEARCH if full_budget else interpreter.QUICK_SEARCH
+    search = interpreter.QUICK_SEARCH if quick else interpreter.FULL_SEARCH
     run_segment_study(spark, lake.read_transactions(spark, input_path), output_path, segments, search)
 
 
@@ -111,21 +124,45 @@ def forecast(
     holidays_path: str,
     output_path: str,
     tune: bool = False,
-    full_budget: bool = False,
+    quick: bool = False,
 ) -> None:
-    """Forecast daily demand from staged transactions, with fixed settings or with those that a search finds."""
-    sources = (
-        lake.read_transactions(spark, input_path),
-        tables.read_as(spark, labels_path, "segment_labels"),
-        tables.read_as(spark, holidays_path, "holidays"),
-    )
+    """Forecast daily demand from staged transactions, with fixed settings or with those that a search finds.
+
+    The model has a thousand trees, and a search takes hours; --quick trains a few, for trials.
+    """
+    sources = lake.read_transactions(spark, input_path), *_labels_and_holidays(spark, labels_path, holidays_path)
     if tune:
-        settings = forecasting.FULL_SEARCH if full_budget else forecasting.QUICK_SEARCH
+        settings = forecasting.QUICK_SEARCH if quick else forecasting.FULL_SEARCH
     else:
-        settings = forecasting.FULL_FORECASTER if full_budget else forecasting.QUICK_FORECASTER
+        settings = forecasting.QUICK_FORECASTER if quick else forecasting.FULL_FORECASTER
     run_demand_forecast(spark, *sources, output_path, settings)
 
 
+def forecast_countries(
+    spark: SparkSession, input_path: str, labels_path: str, holidays_path: str, output_path: str, quick: bool = False
+) -> None:
+    """Forecast each country's daily demand from staged transactions, with its own lag, window and settings.
+
+    The searches take hours; --quick trains a few trees for a few settings, for trials.
+    """
+    sources = lake.read_transactions(spark, input_path), *_labels_and_holidays(spark, labels_path, holidays_path)
+    budgets = (forecasting.QUICK_SELECTION, forecasting.QUICK_SEARCH) if quick else ()
+    run_country_forecast(*sources, output_path, *budgets)
+
+
+def demand_outlook(
+    spark: SparkSession,
+    input_path: str,
+    holidays_path: str,
+    output_path: str,
+    origin: date,
+    weeks: int = outlook.OUTLOOK_WEEKS,
+) -> None:
+    """Publish every product's weekly quantity for the weeks after a day; a past day gives a back-test."""
+    series = materialize_as_table(demand.product_daily_demand(lake.read_transactions(spark, input_path)))
+    run_demand_outlook(series, tables.read_as(spark, holidays_path, "holidays"), output_path, origin, weeks)
+
+
 def catalogue(spark: SparkSession, pages_path: str, shops_path: str, output_path: str) -> None:
     """Turn fetched product pages and shop responses into nested JSON records."""
     run_catalogue_extract(spark, pages_path, shops_path, output_path)
@@ -172,3 +209,7 @@ def report(spark: SparkSession, name: Literal[*REPORTS], data_dir: str, output_p
         lake.stage_parquet(result, output_path)
     else:
         result.show()
+
+
+def _labels_and_holidays(spark: SparkSession, labels_path: str, holidays_path: str) -> tuple[DataFrame, DataFrame]:
+    return tables.read_as(spark, labels_path, "segment_labels"), tables.read_as(spark, holidays_path, "holidays")

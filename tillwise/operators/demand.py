@@ -57,13 +57,16 @@ def demand_series(lines: DataFrame, filters: LineFilters | None = None) -> DataF
     return _across_products(days).drop("total_unique_item").unionByName(_per_product(days))
 
 
-def segment_invoices(ready_lines: DataFrame, labels: DataFrame) -> DataFrame:
-    """Invoices per day and segment; an invoice goes with its earliest line of a labelled customer."""
-    shares = invoice_shares(cleaning.drop_anonymous(ready_lines))
+def segment_invoices(ready_lines: DataFrame, labels: DataFrame, by: str | None = None) -> DataFrame:
+    """Invoices per series, day and segment; an invoice goes with its earliest line of a labelled customer.
+
+    With ``by``, each value of that column is a series, and is judged on its own lines.
+    """
+    shares = invoice_shares(cleaning.drop_anonymous(ready_lines).select("*", _series(by)), keys=["series"])
     with_segment = lookup(shares, labels.select("customer_id", "segment"), "customer_id").dropna(subset="segment")
     return (
-        invoice_headers(with_segment)
-        .groupBy(F.to_date("invoice_ts").alias("day"), "segment")
+        invoice_headers(with_segment, ["series"])
+        .groupBy("series", F.to_date("invoice_ts").alias("day"), "segment")
         .agg(F.count("*").alias("invoices"))
     )
 
@@ -80,12 +83,12 @@ def segment_activity(ready_lines: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def daily_signals(lines: DataFrame, labels: DataFrame, holidays: DataFrame) -> DataFrame:
+def daily_signals(lines: DataFrame, labels: DataFrame, holidays: DataFrame, by: str | None = None) -> DataFrame:
     """All that is known about each day, unlagged: ``daily_demand``, invoices per segment and the calendar."""
-    filters = LineFilters.measure(lines)
-    invoices = segment_invoices(cleaning.complete_lines(lines).filter(filters.model_ready), labels)
-    activity = invoices.groupBy("day").pivot("segment", list(SEGMENTS)).sum("invoices").toDF("day", *ACTIVITY)
-    return _with_calendar(daily_demand(lines, filters).join(activity, "day", "left").fillna(0, ACTIVITY), holidays)
+    filters, key = LineFilters.measure(lines), ["series", "day"]
+    invoices = segment_invoices(cleaning.complete_lines(lines).filter(filters.model_ready), labels, by)
+    activity = invoices.groupBy(*key).pivot("segment", list(SEGMENTS)).sum("invoices").toDF(*key, *ACTIVITY)
+    return _with_calendar(daily_demand(lines, filters, by).join(activity, key, "left").fillna(0, ACTIVITY), holidays)
 
 
 def demand_features(lines: DataFrame, labels: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor, Regressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,15 +16,25 @@ from tillwise.functions.vectors import feature_vector
 from tillwise.operators import timeseries
 from tillwise.operators.metrics import regression_scores
 from tillwise.operators.tuning import Boosting, Search
-from tillwise.runtime import MAX_GROUPS, collect_bounded, in_parallel, materialize, small_frame, stable_layout
+from tillwise.runtime import (
+    MAX_GROUPS,
+    collect_bounded,
+    in_parallel,
+    materialize,
+    persisted,
+    small_frame,
+    stable_layout,
+)
 
 TARGET = "total_qty"
 MIN_FORECAST_DAYS = 30
 
-# MLlib runs one job per tree level, so the full forecaster takes many minutes and the full search hours.
+# The full budgets are the defaults. MLlib runs one job per tree level, so the full forecaster takes minutes and the
+# full search hours; the quick budgets are for reports and trials.
 FULL_FORECASTER = Boosting(trees=1000, learning_rate=0.01, max_depth=10, min_leaf_rows=20)
 QUICK_FORECASTER = Boosting(trees=20, learning_rate=0.2, max_depth=2, min_leaf_rows=10)
-PRODUCT_FORECASTER = Boosting(trees=8, learning_rate=0.2, max_depth=4, min_leaf_rows=20, max_bins=64)
+FULL_PRODUCT_FORECASTER = Boosting(trees=100, learning_rate=0.1, max_depth=6, min_leaf_rows=20)
+QUICK_PRODUCT_FORECASTER = Boosting(trees=8, learning_rate=0.2, max_depth=4, min_leaf_rows=20, max_bins=64)
 
 FULL_SEARCH = Search(
     grid={
@@ -46,7 +57,10 @@ WIDTHS = range(1, 16)
 SELECTION_FOLDS = 5
 SELECTION_MIN_ROWS = 12
 SELECTION_TREE_DEPTH = 4
-SELECTION_MODEL = Boosting(trees=3, learning_rate=0.3, max_depth=3)
+FULL_SELECTION = Boosting(trees=100, learning_rate=0.3, max_depth=6)
+QUICK_SELECTION = Boosting(trees=3, learning_rate=0.3, max_depth=3)
+
+_FOLD = "series string, fold int, train_rows bigint, test_rows bigint, baseline_rmse double"
 
 
 @dataclass(frozen=True)
@@ -84,7 +98,7 @@ def first_test_day(rows: DataFrame) -> date | None:
     return days[math.floor(timeseries.TRAIN_SHARE * len(days))] if len(days) >= MIN_FORECAST_DAYS else None
 
 
-def forecast_products(product_features: DataFrame, settings: Boosting = PRODUCT_FORECASTER) -> DataFrame:
+def forecast_products(product_features: DataFrame, settings: Boosting = FULL_PRODUCT_FORECASTER) -> DataFrame:
     """Forecast the held-out days of all products with one shared model, beside last week's ``naive`` value.
 
     Sharing lets rarely sold and new products borrow from the rest. The model knows a product by its mean
@@ -114,72 +128,106 @@ def backtest(
     The fits run side by side. Returns one row of ``regression_scores`` per series, fold and model, with the
     ``baseline_rmse`` of forecasting the fold's training mean.
     """
-    spark = series.sparkSession
-    label = F.col(target).cast("double")
-    earlier_rows = timeseries.in_order().rowsBetween(Window.unboundedPreceding, -1)
-    examples = stable_layout(
-        timeseries.with_test_fold(timeseries.with_row_numbers(series), "rows", folds)
-        .withColumn("mean_so_far", F.avg(label).over(earlier_rows))
-        .withColumn("baseline", F.first("mean_so_far").over(Window.partitionBy("series", "fold").orderBy("day")))
-        .select("series", "row_no", "fold", "baseline", label.alias("label"), feature_vector(features)),
-        ["series", "row_no"],
-    )
-    layout = (
-        examples.dropna(subset="fold")
-        .groupBy("series", "fold")
-        .agg(F.min("row_no"), F.sqrt(F.avg(F.pow(F.col("label") - F.col("baseline"), 2))))
-    )
-    scores = regression_scores("label", "prediction")
-
-    def run(trial: tuple) -> tuple:
-        model, name, fold, train_rows, _ = trial
-        own = examples.filter(F.col("series") == name)
-        fitted = models[model]().fit(own.filter(F.col("row_no") < train_rows))
-        return *trial, *fitted.transform(own.filter(F.col("fold") == fold)).agg(*scores).first()
-
-    trials = [(model, *fold) for fold in collect_bounded(layout, MAX_GROUPS, "folds") for model in models]
-    return small_frame(
-        spark,
-        in_parallel(spark, run, sorted(trials)),
-        "model string, series string, fold int, train_rows bigint, baseline_rmse double, "
-        "test_rows bigint, mse double, rmse double, mae double, mape double, r2 double",
-    )
+    spark, scores = series.sparkSession, regression_scores("label", "prediction")
+    examples, layout = _fold_examples(series, features, target, folds)
+
+    def run(trial: tuple[str, _Fold]) -> tuple:
+        model, fold = trial
+        fitted = models[model]().fit(fold.train(examples))
+        return model, *fold, *fitted.transform(fold.test(examples)).agg(*scores).drop("test_rows").first()
 
+    with persisted(examples):
+        rows = in_parallel(spark, run, [(model, fold) for model in models for fold in layout])
+    figures = "mse double, rmse double, mae double, mape double, r2 double"
+    return small_frame(spark, rows, f"model string, {_FOLD}, {figures}")
 
-def select_lag(demand: DataFrame, model: Boosting = SELECTION_MODEL, lags: Sequence[int] = LAGS) -> DataFrame:
-    """Back-test a tree and boosted trees with each lag of ``all_sales``, and mark each model's best lag."""
+
+def select_lag(demand: DataFrame, model: Boosting = FULL_SELECTION, lags: Sequence[int] = LAGS) -> DataFrame:
+    """Back-test a tree and boosted trees with each lag of ``all_sales``, and mark each model's best lag.
+
+    Every ``series`` gets its own fits and its own choice, so this is meant for a few, such as the largest markets.
+    """
     candidates = {lag: F.lag("all_sales", lag).over(timeseries.in_order()) for lag in lags}
     tree = partial(DecisionTreeRegressor, maxDepth=SELECTION_TREE_DEPTH, seed=0)
     return _compare_candidates(demand, candidates, {"tree": tree, "boosted": _boosted(model)}, "lag_rows")
 
 
-def select_window(demand: DataFrame, model: Boosting = SELECTION_MODEL, widths: Sequence[int] = WIDTHS) -> DataFrame:
-    """Back-test boosted trees with a moving average of ``all_sales`` of each width, lagged by that width."""
+def select_window(demand: DataFrame, model: Boosting = FULL_SELECTION, widths: Sequence[int] = WIDTHS) -> DataFrame:
+    """Back-test boosted trees with a moving average of ``all_sales`` of each width, lagged by that width.
+
+    As in ``select_lag``, every ``series`` gets its own choice.
+    """
     candidates = {width: timeseries.lagged_average("all_sales", width, width) for width in widths}
     return _compare_candidates(demand, candidates, {"boosted": _boosted(model)}, "window_rows").drop("model")
 
 
-def tune_forecaster(demand_features: DataFrame, search: Search = QUICK_SEARCH) -> DataFrame:
-    """Each drawn setting's squared error per expanding fold of the training days, with the best draw marked."""
-    features = [name for name in demand_features.columns if name not in ("day", TARGET)]
+def tune_forecaster(demand_features: DataFrame, search: Search = FULL_SEARCH) -> DataFrame:
+    """Each drawn setting's squared error per expanding fold of the training days, with the best draw marked.
+
+    Draws that differ only in their number of trees are all scored from one fit of the largest.
+    """
+    spark, features = demand_features.sparkSession, demand_features.drop("day", TARGET).columns
     series = materialize(demand_features.withColumn("series", F.lit("demand")))
     train = timeseries.chronological_split(series).filter(~F.col("is_test")).select(*series.columns)
-    drawn = dict(enumerate(search.candidates()))
-    models = {str(draw): _boosted(settings) for draw, settings in drawn.items()}
-    settings = small_frame(
-        series.sparkSession,
-        [(str(draw), draw, own.trees, own.learning_rate, own.max_depth) for draw, own in drawn.items()],
-        "model string, draw int, trees int, learning_rate double, max_depth int",
-    )
+    examples, layout = _fold_examples(train, features, TARGET, search.folds)
+    families: dict[Boosting, dict[int, int]] = {}
+    for draw, settings in enumerate(search.candidates()):
+        families.setdefault(replace(settings, trees=0), {})[draw] = settings.trees
+
+    def run(trial: tuple[Boosting, _Fold]) -> list[tuple]:
+        family, fold = trial
+        fitted = _boosted(replace(family, trees=max(families[family].values())))().fit(fold.train(examples))
+        errors = fitted.evaluateEachIteration(fold.test(examples), "squared")
+        rest = (family.learning_rate, family.max_depth)
+        return [(draw, *fold, trees, *rest, errors[trees - 1]) for draw, trees in families[family].items()]
+
+    with persisted(examples):
+        results = in_parallel(spark, run, [(family, fold) for family in families for fold in layout])
+    schema = f"draw int, {_FOLD}, trees int, learning_rate double, max_depth int, mse double"
     return (
-        backtest(train, features, TARGET, models, search.folds)
-        .join(F.broadcast(settings), "model")
+        small_frame(spark, [row for rows in results for row in rows], schema)
         .withColumn("mean_mse", F.avg("mse").over(Window.partitionBy("draw")))
         .withColumn("is_best", F.rank().over(Window.partitionBy("series").orderBy("mean_mse", "draw")) == 1)
         .select("draw", "fold", "train_rows", "test_rows", "trees", "learning_rate", "max_depth", "mse", "is_best")
     )
 
 
+class _Fold(NamedTuple):
+    series: str
+    fold: int
+    train_rows: int
+    test_rows: int
+    baseline_rmse: float
+
+    def train(self, examples: DataFrame) -> DataFrame:
+        return examples.filter(F.col("series").eqNullSafe(self.series) & (F.col("row_no") < self.train_rows))
+
+    def test(self, examples: DataFrame) -> DataFrame:
+        return examples.filter(F.col("series").eqNullSafe(self.series) & (F.col("fold") == self.fold))
+
+
+def _fold_examples(
+    series: DataFrame, features: Sequence[str], target: str, folds: int
+) -> tuple[DataFrame, list[_Fold]]:
+    """The rows as materialized examples for MLlib, and the expanding folds of each series."""
+    label = F.col(target).cast("double")
+    earlier_rows = timeseries.in_order().rowsBetween(Window.unboundedPreceding, -1)
+    examples = stable_layout(
+        timeseries.with_test_fold(timeseries.with_row_numbers(series), "rows", folds)
+        .withColumn("mean_so_far", F.avg(label).over(earlier_rows))
+        .withColumn("baseline", F.first("mean_so_far").over(Window.partitionBy("series", "fold").orderBy("day")))
+        .select("series", "row_no", "fold", "baseline", label.alias("label"), feature_vector(features)),
+        ["series", "row_no"],
+    )
+    layout = (
+        examples.dropna(subset="fold")
+        .groupBy("series", "fold")
+        .agg(F.min("row_no"), F.count("*"), F.sqrt(F.avg(F.pow(F.col("label") - F.col("baseline"), 2))))
+        .orderBy("series", "fold")
+    )
+    return examples, [_Fold(*row) for row in collect_bounded(layout, MAX_GROUPS, "folds")]
+
+
 def _boosted(settings: Boosting) -> Callable[[], Regressor]:
     return partial(GBTRegressor, **settings.as_params())
 
@@ -189,21 +237,23 @@ def _compare_candidates(
 ) -> DataFrame:
     """Rate features for predicting ``all_sales`` beside the day's quantity and variety, one at a time."""
     same_day = ["all_qty", "total_unique_item"]
-    kept = ["day", "all_sales", *same_day]
+    kept = ["series", "day", "all_sales", *same_day]
     per_candidate = (
-        materialize(demand.select("series", *kept))
+        materialize(demand.select(*kept))
         .select(*kept, *[value.alias(str(key)) for key, value in candidates.items()])
-        .unpivot(kept, None, "series", "candidate")
+        .unpivot(kept, None, name, "candidate")
         .dropna(subset="candidate")
+        .withColumn("series", F.to_json(F.struct("series", F.col(name).cast("int").alias(name))))
     )
     long_enough = timeseries.with_row_numbers(per_candidate).filter(F.col("rows") >= SELECTION_MIN_ROWS)
+    trial = F.from_json("series", f"series string, {name} int")
     return (
         backtest(long_enough, [*same_day, "candidate"], "all_sales", models, SELECTION_FOLDS)
-        .groupBy("model", F.col("series").cast("int").alias(name))
+        .groupBy(trial["series"].alias("series"), "model", trial[name].alias(name))
         .agg(
             F.max(F.col("train_rows") + F.col("test_rows")).alias("rows_used"),
             F.avg("baseline_rmse").alias("baseline_rmse"),
             *[F.bround(F.avg(score), 3).alias(score) for score in ("r2", "rmse", "mae")],
         )
-        .withColumn("is_best", F.row_number().over(Window.partitionBy("model").orderBy("rmse", name)) == 1)
+        .withColumn("is_best", F.row_number().over(Window.partitionBy("series", "model").orderBy("rmse", name)) == 1)
     )

@@ -4,14 +4,18 @@ Two kinds are tuned by cross-validation: accurate boosted trees, and one shallow
 """
 
 import itertools
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from statistics import fmean
 from typing import Literal, Protocol, TypeVar
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    GBTClassificationModel,
+    GBTClassifier,
+)
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +25,13 @@ from tillwise.operators.metrics import classification_metrics, confusion, macro_
 from tillwise.operators.profile import FEATURES
 from tillwise.operators.rules import Condition, Rule, RuleModel
 from tillwise.operators.tuning import Boosting, Search, with_fold
-from tillwise.runtime import collect_bounded, in_parallel, small_frame, stable_layout
+from tillwise.runtime import collect_bounded, in_parallel, persisted, scratch_path, small_frame, stable_layout
 from tillwise.schemas import NO_SEGMENT
 
 MAX_CLASSES = 1000
 
-# MLlib runs one job per tree level, so the full search takes hours even on few customers.
+# Jobs default to the full search. MLlib runs one job per tree level, so it takes hours even on few customers;
+# the quick one is for reports and trials.
 FULL_SEARCH = Search(
     grid={
         "trees": (100, 200, 300, 500),
@@ -128,7 +133,30 @@ class RuleTree:
         )
 
 
-def tune_interpreter(train: DataFrame, search: Search = QUICK_SEARCH, metric: Metric = "f1") -> BoostedInterpreter:
+@dataclass(frozen=True)
+class _GrownTree:
+    """MLlib's tree over the places of ``segments``; there is none for fewer than two segments."""
+
+    max_depth: int
+    impurity: str
+    segments: list[int]
+    model: DecisionTreeClassificationModel | None
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        scored = self.model.transform(examples) if self.model else examples.withColumn("prediction", F.lit(0))
+        return scored.withColumn("predicted_segment", F.lit(self.segments)[F.col("prediction").cast("int")])
+
+    def as_rules(self, spark: SparkSession) -> RuleTree:
+        """Read the leaves from the table of nodes that MLlib saves."""
+        rules = [Rule(segment, []) for segment in self.segments]
+        if self.model:
+            self.model.save(path := scratch_path(spark, "tree"))
+            nodes = {node.id: node for node in spark.read.parquet(f"{path}/data").collect()}
+            rules = list(_leaf_rules(nodes, nodes[0], self.segments, {}))
+        return RuleTree(self.max_depth, self.impurity, RuleModel(rules))
+
+
+def tune_interpreter(train: DataFrame, search: Search = FULL_SEARCH, metric: Metric = "f1") -> BoostedInterpreter:
     """Fit boosted trees on segmented profiles, with the drawn settings of best cross-validated ``metric``."""
     return _tune(train, _fit_boosted, search.candidates(), search.folds, metric)
 
@@ -136,7 +164,7 @@ def tune_interpreter(train: DataFrame, search: Search = QUICK_SEARCH, metric: Me
 def tune_rule_tree(train: DataFrame, folds: int = RULE_TREE_FOLDS) -> RuleTree:
     """Fit a shallow tree on segmented profiles, with the depth and impurity of best cross-validated accuracy."""
     candidates = list(itertools.product(RULE_TREE_DEPTHS, RULE_TREE_IMPURITIES))
-    return _tune(train, _fit_rule_tree, candidates, folds, "accuracy")
+    return _tune(train, _fit_tree, candidates, folds, "accuracy").as_rules(train.sparkSession)
 
 
 def holdout_scores(model: SegmentModel, split: DataFrame) -> tuple[Row | None, Row | None]:
@@ -169,11 +197,12 @@ def _tune(
         return macro_scores(confusion(scored)).select(F.round(metric, 12)).first()[0]
 
     best = candidates[0]
-    if len(filled) > 1 and len(candidates) > 1:
-        trials = list(itertools.product(candidates, filled))
-        scores = dict(zip(trials, in_parallel(train.sparkSession, validate, trials), strict=True))
-        best = max(candidates, key=lambda settings: fmean(scores[settings, fold] for fold in filled))
-    return fit(examples, sizes_outside(None), best)
+    with persisted(examples):
+        if len(filled) > 1 and len(candidates) > 1:
+            trials = list(itertools.product(candidates, filled))
+            scores = dict(zip(trials, in_parallel(train.sparkSession, validate, trials), strict=True))
+            best = max(candidates, key=lambda settings: fmean(scores[settings, fold] for fold in filled))
+        return fit(examples, sizes_outside(None), best)
 
 
 def _fit_boosted(examples: DataFrame, sizes: Sizes, settings: Boosting) -> BoostedInterpreter:
@@ -192,25 +221,21 @@ def _fit_boosted(examples: DataFrame, sizes: Sizes, settings: Boosting) -> Boost
     return BoostedInterpreter(settings, segments, models)
 
 
-def _fit_rule_tree(examples: DataFrame, sizes: Sizes, settings: tuple[int, str]) -> RuleTree:
+def _fit_tree(examples: DataFrame, sizes: Sizes, settings: tuple[int, str]) -> _GrownTree:
     segments, (max_depth, impurity) = list(sizes), settings
     if len(segments) < 2:
-        return RuleTree(max_depth, impurity, RuleModel([Rule(segment, []) for segment in segments]))
+        return _GrownTree(max_depth, impurity, segments, None)
     label = class_label(F.array_position(F.lit(segments), F.col("segment")) - 1, len(segments))
     estimator = DecisionTreeClassifier(maxDepth=max_depth, impurity=impurity, maxBins=128, seed=0)
-    outline = estimator.fit(examples.select("features", label)).toDebugString.splitlines()[1:]
-    return RuleTree(max_depth, impurity, RuleModel(list(_leaf_rules(iter(outline), segments, {}))))
+    return _GrownTree(max_depth, impurity, segments, estimator.fit(examples.select("features", label)))
 
 
-def _leaf_rules(outline: Iterator[str], segments: list[int], path: Mapping[str, Condition]) -> Iterator[Rule]:
-    """Read one subtree from MLlib's text outline, the only public view of a fitted tree."""
-    line = next(outline).strip()
-    if line.startswith("Predict:"):
-        yield Rule(segments[int(float(line.split()[1]))], list(path.values()))
+def _leaf_rules(nodes: dict[int, Row], node: Row, segments: list[int], path: Mapping[str, Condition]) -> Iterator[Rule]:
+    """The rules of the leaves under a node, given the conditions on the ``path`` to it."""
+    if node.leftChild < 0:
+        yield Rule(segments[int(node.prediction)], list(path.values()))
         return
-    index, text = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    feature, threshold = FEATURES[int(index)], float(text)
+    feature, (threshold,) = FEATURES[node.split.featureIndex], node.split.leftCategoriesOrThreshold
     so_far = path.get(feature, Condition(feature, None, None))
-    yield from _leaf_rules(outline, segments, {**path, feature: so_far._replace(at_most=threshold)})
-    next(outline)
-    yield from _leaf_rules(outline, segments, {**path, feature: so_far._replace(above=threshold)})
+    for child, bound in ((node.leftChild, "at_most"), (node.rightChild, "above")):
+        yield from _leaf_rules(nodes, nodes[child], segments, {**path, feature: so_far._replace(**{bound: threshold})})

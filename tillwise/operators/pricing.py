@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import snap_to_zero
-from tillwise.operators.cleaning import complete_lines, drop_fees
+from tillwise.operators.cleaning import complete_lines, drop_fees, normalize_stock_code, summed_spend
+from tillwise.operators.joins import join_latest
 from tillwise.operators.outliers import amount_histogram, inside_fences
 from tillwise.runtime import materialize
 
@@ -28,20 +29,48 @@ def price_elasticity(lines: DataFrame) -> DataFrame:
     )
 
 
-def propose_prices(lines: DataFrame, cost_share: float = 0.5, max_change: float = 0.15) -> DataFrame:
+def with_unit_cost(product_days: DataFrame, costs: DataFrame) -> DataFrame:
+    """Add the ``unit_cost`` of each materialized row's stock code on its ``day``; null if none was listed by then.
+
+    Entries without a positive cost are ignored, and of two for the same day the higher counts.
+    """
+    listed = normalize_stock_code(costs).filter(F.col("unit_cost") > 0).dropna(subset="stock_code")
+    entries = listed.select("stock_code", F.col("valid_from").alias("day"), "unit_cost")
+    return join_latest(product_days, entries, ["stock_code"], "day").select(*product_days.columns, "latest.unit_cost")
+
+
+def product_margins(lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per product and month: its ``priced_sales``, the part of them that has a cost, and the profit on that part."""
+    days = priced_sales(lines).groupBy("stock_code", F.to_date("invoice_ts").alias("day"))
+    costed = with_unit_cost(materialize(days.agg(F.sum("quantity").alias("quantity"), summed_spend())), costs)
+    costed_sales = F.sum(F.when(F.isnotnull("unit_cost"), F.col("total_spend")))
+    profit = costed_sales - F.sum(F.col("unit_cost") * F.col("quantity").cast("decimal(19,0)"))
+    return costed.groupBy("stock_code", F.trunc("day", "month").alias("month")).agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("total_spend").cast("double").alias("sales"),
+        costed_sales.cast("double").alias("costed_sales"),
+        profit.cast("double").alias("gross_profit"),
+        (profit.cast("double") / costed_sales.cast("double")).alias("margin"),
+    )
+
+
+def propose_prices(
+    lines: DataFrame, cost_share: float = 0.5, max_change: float = 0.15, costs: DataFrame | None = None
+) -> DataFrame:
     """The most profitable price of each product under a demand curve of constant elasticity.
 
     Elasticity is measured on daily units, as a share of the shop's, against the day's shelf price. Bulk
     orders are left out, since their size causes their price and not the reverse. Each product's slope is
-    pulled toward the assortment's the less evidence it has. The invoices carry no costs, so a unit is taken
-    to cost ``cost_share`` of the current price. A proposal moves by ``max_change`` at most and never leaves
-    the range of prices at which the product has been offered.
+    pulled toward the assortment's the less evidence it has. A unit costs what ``costs`` lists on the product's
+    last day of sale, and otherwise ``cost_share`` of the current price. A proposal moves by ``max_change`` at most
+    and never leaves the range of prices at which the product has been offered.
     """
     days = _shelf_days(priced_sales(lines))
     demand, price = F.col("log_demand"), F.log("shelf_price")
     products = materialize(
         days.groupBy("stock_code").agg(
             F.count(demand).alias("days"),
+            F.max("day").alias("day"),
             F.max_by("shelf_price", F.struct(demand.isNotNull(), "day")).alias("current_price"),
             F.min(F.when(demand.isNotNull(), F.col("shelf_price"))).alias("lowest"),
             F.max(F.when(demand.isNotNull(), F.col("shelf_price"))).alias("highest"),
@@ -57,11 +86,16 @@ def propose_prices(lines: DataFrame, cost_share: float = 0.5, max_change: float
     prior_weight = (noise or 1e-6) / ELASTICITY_SPREAD**2
     shrunk = (F.col("sxy") + prior_weight * (pooled or 0.0)) / (F.col("sxx") + prior_weight)
 
+    share = F.lit(cost_share)
+    if costs is not None:
+        products = with_unit_cost(products, costs)
+        share = F.coalesce(F.col("unit_cost").cast("double") / F.col("current_price"), share)
+
     change = F.col("proposed_price").cast("double") / F.col("current_price")
     volume = F.pow(change, "elasticity")
     return (
         products.withColumn("elasticity", F.round(shrunk, 6))
-        .withColumn("proposed_price", _best_price(cost_share, max_change))
+        .withColumn("proposed_price", _best_price(share, max_change))
         .select(
             "stock_code",
             "days",
@@ -71,7 +105,7 @@ def propose_prices(lines: DataFrame, cost_share: float = 0.5, max_change: float
             F.when(change > 1, "raise").when(change < 1, "lower").otherwise("keep").alias("action"),
             (volume - 1).alias("expected_quantity_change"),
             (volume * change - 1).alias("expected_revenue_change"),
-            (volume * (change - cost_share) / (1 - cost_share) - 1).alias("expected_profit_change"),
+            F.try_divide(volume * (change - share) - (1 - share), F.abs(1 - share)).alias("expected_profit_change"),
         )
     )
 
@@ -91,7 +125,7 @@ def _shelf_days(sales: DataFrame) -> DataFrame:
     )
 
 
-def _best_price(cost_share: float, max_change: float) -> Column:
+def _best_price(cost_share: Column, max_change: float) -> Column:
     """Profit peaks at cost times e / (1 + e) for an elasticity e below -1; otherwise it rises with price."""
     current, elasticity = F.col("current_price"), F.col("elasticity")
     peak = F.when(elasticity < -1, cost_share * elasticity / (1 + elasticity))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import snap_to_zero
+from tillwise.functions.numbers import ratio_or_zero, snap_to_zero
 from tillwise.operators.metrics import regression_scores
 from tillwise.operators.ranking import top_n
 
@@ -57,6 +57,16 @@ def lagged_average(column: str, width: int, shift: int) -> Column:
     return F.avg(column).over(in_order().rowsBetween(-(shift + width - 1), -shift))
 
 
+def min_max_scale(series: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put columns on a scale from 0 to 1 by the extremes of their own series; a constant one becomes 0."""
+
+    def scaled(name: str) -> Column:
+        low, high = (extreme(name).over(Window.partitionBy("series")) for extreme in (F.min, F.max))
+        return ratio_or_zero(F.col(name) - low, high - low)
+
+    return series.withColumns({name: scaled(name) for name in columns})
+
+
 def moving_averages(series: DataFrame, column: str, width: int = 7, decay: float = 0.7) -> DataFrame:
     """Add the simple and linearly weighted means of the last ``width`` rows, and the exponential mean.
 

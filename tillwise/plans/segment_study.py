@@ -30,7 +30,7 @@ class Study:
 
 
 def train_classifier(
-    split: DataFrame, path: str, search: Search = interpreter.QUICK_SEARCH, metric: interpreter.Metric = "f1"
+    split: DataFrame, path: str, search: Search = interpreter.FULL_SEARCH, metric: interpreter.Metric = "f1"
 ) -> tuple[interpreter.BoostedInterpreter, dict]:
     """Tune boosted trees on the rows that are not ``is_test``, and save them with their report in ``path``."""
     model = interpreter.tune_interpreter(split.filter("NOT is_test"), search, metric)
@@ -56,7 +56,7 @@ def run_segment_study(
     lines: DataFrame,
     output_path: str,
     k: int = STUDY_SEGMENTS,
-    search: Search = interpreter.QUICK_SEARCH,
+    search: Search = interpreter.FULL_SEARCH,
 ) -> Study:
     """Form ``k`` segments from lines without outliers, and explain all but the one-customer segments.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import churn, describe, profile
+from tillwise.operators import churn, cohorts, describe, profile
 from tillwise.plans import backfill
 from tillwise.queries import inputs
 from tillwise.runtime import materialize, scratch_path
@@ -64,3 +64,8 @@ def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's predicted risk of buying nothing in the last 90 days, beside what happened."""
     return churn.predict_churn(inputs.lines(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in every later month, and what they spend."""
+    return cohorts.cohort_retention(inputs.lines(spark, data_dir))

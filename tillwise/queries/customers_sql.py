@@ -137,3 +137,22 @@ PROFILE_BOX_STATS = box_stats(
 )
 
 PROFILE_CORRELATIONS = correlations(CUSTOMER_PROFILE, "customer_id", FEATURES)
+
+COHORT_RETENTION = f"""
+WITH bought AS (
+    SELECT customer_id, date_trunc('month', invoice_ts)::DATE AS month, total_spend,
+           min(month) OVER (PARTITION BY customer_id) AS cohort
+    FROM ({CUSTOMER_LINES}) WHERE quantity > 0
+), active AS (
+    SELECT cohort, date_diff('month', cohort, month)::INT AS months_since,
+           count(DISTINCT customer_id) AS buyers, sum(total_spend) AS spend
+    FROM bought GROUP BY ALL
+), grid AS (
+    SELECT cohort, unnest(generate_series(0, date_diff('month', cohort, (SELECT max(month) FROM bought))))::INT
+           AS months_since, buyers AS customers
+    FROM active WHERE active.months_since = 0
+)
+SELECT grid.*, coalesce(buyers, 0) AS active_customers, active_customers / customers AS retention,
+       coalesce(spend, 0)::DOUBLE AS sales
+FROM grid LEFT JOIN active USING (cohort, months_since)
+"""

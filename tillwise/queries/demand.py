@@ -1,13 +1,19 @@
 """Daily demand, its seasonality and its forecasts. The series ``all`` is the whole shop."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators import arima, demand, describe, forecasting, timeseries
 from tillwise.operators.outliers import model_ready_lines
+from tillwise.operators.outlook import OUTLOOK_WEEKS
 from tillwise.operators.scaling import Scaler
+from tillwise.plans.country_forecast import run_country_forecast
 from tillwise.plans.demand_forecast import forecast_errors, run_demand_forecast
+from tillwise.plans.demand_outlook import read_outlooks, run_demand_outlook
 from tillwise.queries import inputs
-from tillwise.runtime import materialize, scratch_path
+from tillwise.runtime import in_parallel, materialize, scratch_path
 from tillwise.sources.tables import read_table
 
 
@@ -95,23 +101,26 @@ def baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-tested errors of a tree and of boosted trees for each candidate lag of sales."""
-    return forecasting.select_lag(demand.daily_demand(inputs.lines(spark, data_dir)))
+    """Back-tested errors of a tree and of a few boosted trees for each candidate lag of sales."""
+    days = demand.daily_demand(inputs.lines(spark, data_dir))
+    return forecasting.select_lag(days, forecasting.QUICK_SELECTION).drop("series")
 
 
 def window_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-tested errors of boosted trees for each width of the lagged moving average of sales."""
-    return forecasting.select_window(demand.daily_demand(inputs.lines(spark, data_dir)))
+    """Back-tested errors of a few boosted trees for each width of the lagged moving average of sales."""
+    days = demand.daily_demand(inputs.lines(spark, data_dir))
+    return forecasting.select_window(days, forecasting.QUICK_SELECTION).drop("series")
 
 
 def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick random search over the demand forecaster's settings that never trains on the future."""
-    return forecasting.tune_forecaster(demand_features(spark, data_dir))
+    return forecasting.tune_forecaster(demand_features(spark, data_dir), forecasting.QUICK_SEARCH)
 
 
 def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecast job with a small model, and return the held-out days with their forecasts."""
-    return run_demand_forecast(spark, *_forecast_inputs(spark, data_dir), scratch_path(spark, "forecaster")).forecast
+    folder = scratch_path(spark, "forecaster")
+    return run_demand_forecast(spark, *_forecast_inputs(spark, data_dir), folder, forecasting.QUICK_FORECASTER).forecast
 
 
 def demand_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +129,8 @@ def demand_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted-tree forecasts of every product's quantity on the held-out days."""
-    return forecasting.forecast_products(product_demand_features(spark, data_dir))
+    """Forecasts of every product's quantity on the held-out days, by a few boosted trees."""
+    return forecasting.forecast_products(product_demand_features(spark, data_dir), forecasting.QUICK_PRODUCT_FORECASTER)
 
 
 def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +138,23 @@ def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return arima.forecast_series(_all_series(spark, data_dir))
 
 
+def demand_outlook_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every product's outlook for the next four weeks and, as a back-test, for the last four; read both."""
+    products = demand.product_daily_demand(inputs.lines(spark, data_dir))
+    series = materialize(products.select("series", "day", "total_qty"))
+    holidays, folder = read_table(spark, data_dir, "holidays"), scratch_path(spark, "outlook")
+    if last_day := series.agg(F.max("day")).first()[0]:
+        origins = [last_day - timedelta(weeks=OUTLOOK_WEEKS), last_day]
+        in_parallel(spark, lambda origin: run_demand_outlook(series, holidays, folder, origin), origins)
+    return read_outlooks(spark, folder)
+
+
+def country_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forecast job per country with small models, and return each country's held-out days and choices."""
+    budgets = forecasting.QUICK_SELECTION, forecasting.QUICK_SEARCH
+    return run_country_forecast(*_forecast_inputs(spark, data_dir), scratch_path(spark, "markets"), *budgets).forecast
+
+
 def _all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_series(inputs.lines(spark, data_dir))
 

@@ -155,3 +155,34 @@ SELECT 'history' AS batch, * FROM ({CLEAN_TRANSACTIONS})
 UNION ALL
 SELECT 'landed', * FROM ({CLEAN_LANDED_TRANSACTIONS})
 """
+
+MATCHED_REFUNDS = f"""
+WITH refunds AS (
+    SELECT invoice_no, stock_code, customer_id, invoice_ts, quantity, total_spend, row_number() OVER () AS refund_no
+    FROM ({ADJUSTMENT_LINES}) WHERE is_refund
+), purchases AS (
+    SELECT stock_code, customer_id, invoice_no AS purchase_no, min(invoice_ts) AS purchase_ts,
+           sum(quantity)::BIGINT AS purchased_qty
+    FROM ({COMPLETE_LINES}) WHERE quantity > 0 AND customer_id <> 0 GROUP BY ALL
+), matched AS (
+    SELECT r.*, purchase_no, purchase_ts, purchased_qty
+    FROM refunds r LEFT JOIN purchases p
+      ON p.stock_code = r.stock_code AND p.customer_id = r.customer_id AND purchase_ts <= invoice_ts
+    QUALIFY row_number() OVER (PARTITION BY refund_no ORDER BY purchase_ts DESC, purchase_no DESC) = 1
+)
+SELECT * EXCLUDE (refund_no), (epoch_us(invoice_ts) - epoch_us(purchase_ts)) // 86400000000 AS days_to_refund,
+       -sum(quantity) OVER (PARTITION BY stock_code, customer_id, purchase_no) > purchased_qty AS is_excess
+FROM matched
+"""
+
+SALES_WITH_DIMENSIONS = f"""
+SELECT invoice_no, invoice_ts, quantity::BIGINT AS quantity, unit_price,
+       (quantity::DECIMAL(10, 0) * unit_price::DECIMAL(28, 3))::DECIMAL(28, 3) AS total_spend,
+       upper(line.stock_code) AS stock_code, version AS product_version, history.description,
+       coalesce(line.customer_id, 0) AS customer_id, coalesce(segment, -1) AS segment, country, invoice_ts::DATE AS day,
+       CASE WHEN day IS NOT NULL THEN (day IN (SELECT holiday_date FROM holidays))::INT END AS is_holiday
+FROM invoice_lines line
+LEFT JOIN ({PRODUCT_DESCRIPTION_HISTORY}) history ON history.stock_code = upper(line.stock_code)
+     AND load_date >= valid_from AND load_date < coalesce(valid_to, 'infinity')
+LEFT JOIN segment_labels label ON label.customer_id = nullif(line.customer_id, 0)
+"""

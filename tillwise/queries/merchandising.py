@@ -6,6 +6,7 @@ from tillwise.operators import affinity, associations, baskets, itemsets, pricin
 from tillwise.plans import market_basket
 from tillwise.queries import inputs
 from tillwise.runtime import materialize
+from tillwise.sources.tables import read_table
 
 
 def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +74,15 @@ def price_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.propose_prices(inputs.lines(spark, data_dir))
 
 
+def costed_price_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price proposals under each product's listed unit cost instead of an assumed one."""
+    return pricing.propose_prices(inputs.lines(spark, data_dir), costs=read_table(spark, data_dir, "product_costs"))
+
+
+def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's monthly sales and gross profit, at the unit cost that was in force on each day."""
+    return pricing.product_margins(inputs.lines(spark, data_dir), read_table(spark, data_dir, "product_costs"))
+
+
 def _stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(invoice_baskets(spark, data_dir).select("invoice_no", "items"))

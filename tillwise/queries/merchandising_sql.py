@@ -112,3 +112,17 @@ FROM (
     FROM ({COMPLETE_LINES}) WHERE quantity > 0 AND unit_price > 0 AND {IS_PRODUCT} GROUP BY stock_code
 )
 """
+
+PRODUCT_MARGINS = f"""
+WITH costs AS (
+    SELECT upper(stock_code) AS code, valid_from, max(unit_cost) AS unit_cost
+    FROM product_costs WHERE unit_cost > 0 GROUP BY ALL
+), sold AS (
+    SELECT *, invoice_ts::DATE AS day FROM ({COMPLETE_LINES}) WHERE quantity > 0 AND unit_price > 0 AND {IS_PRODUCT}
+)
+SELECT stock_code, date_trunc('month', day)::DATE AS month, sum(sold.quantity)::BIGINT AS quantity,
+       sum(total_spend)::DOUBLE AS sales, (sum(total_spend) FILTER (unit_cost IS NOT NULL))::DOUBLE AS costed_sales,
+       sum(total_spend - sold.quantity * unit_cost)::DOUBLE AS gross_profit, gross_profit / costed_sales AS margin
+FROM sold ASOF LEFT JOIN costs ON code = stock_code AND day >= valid_from
+GROUP BY stock_code, month
+"""

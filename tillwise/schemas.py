@@ -30,6 +30,7 @@ TABLES = {
     "invoice_lines": f"{SOURCE_LINES}, load_date date",
     "landed_csv": "file_name string, line_no bigint, landed_on date, raw_line binary",
     "holidays": "holiday_date date, holiday_name string, holiday_type string",
+    "product_costs": "cost_id bigint, stock_code string, valid_from date, unit_cost decimal(18,3)",
     "segment_labels": "customer_id bigint, segment int",
     "segment_requests": "request_id bigint, requested_at timestamp_ntz, customer_id bigint",
     "interpreter_rules": (
