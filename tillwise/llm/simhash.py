@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillwise.llm.arrays import cuts, offsets_of, ranges, row_sums, rows_of, run_starts
+from tillwise.llm.components import connected_components, join_trees
 from tillwise.llm.tasks import stored, text_of, whole_groups, with_computed
 from tillwise.llm.words import bytes_of, split_words
-from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup
 from tillwise.runtime import unique_name
 
@@ -109,7 +109,7 @@ def fingerprint_links(
                 enough = shard_bytes + tally >= _BYTES - max_distance
                 left, right = left[enough], right[enough]
                 close = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64)) <= max_distance
-                _join_trees(roots, left[close], right[close])
+                join_trees(roots, left[close], right[close])
             linked = prints != prints[roots]
             yield pa.record_batch({"fingerprint": prints[linked], "root": prints[roots][linked]})
 
@@ -195,12 +195,3 @@ def _tally_shared_bytes(prints: np.ndarray, cells: np.ndarray, listed_from: np.n
         left, right = np.repeat(rows[own], followers[own]), listed[ranges(places[own] + 1, followers[own])]
         pairs, tally = np.unique(left * len(prints) + right, return_counts=True)
         yield *np.divmod(pairs, len(prints)), tally
-
-
-def _join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Update the root of every row so that each left row shares one with its right row."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while ((above := roots[roots]) != roots).any():
-            roots[:] = above
