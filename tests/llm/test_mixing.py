@@ -41,7 +41,7 @@ def test_corpus_mix_meets_its_targets(spark, corpus, corpus_documents):
     assert per_weight.to_numpy() == pytest.approx(per_weight.max())
 
 
-@pytest.mark.parametrize("bands", [4096, 2])
+@pytest.mark.parametrize("bands", [mixing._BANDS_PER_DOUBLING, (1, 4)], ids=["fine bands", "crowded bands"])
 def test_selection_is_the_prefix_of_each_sorted_source_and_favours_quality(spark, monkeypatch, bands):
     monkeypatch.setattr(mixing, "_BANDS_PER_DOUBLING", bands)
     draw = np.random.default_rng(0)

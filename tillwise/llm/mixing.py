@@ -4,8 +4,9 @@ A source whose target exceeds its size is first taken whole, as many times as fi
 document draws an exponential key that is divided by its quality weight. The documents of a source are sorted by
 key and taken while the running sum of their sizes stays within the budget, so better documents are likelier picks.
 
-The running sum has two levels, so that no source is sorted in one task: first over narrow bands of keys, then over
-the documents of the one band in which the budget runs out. All that remains is one cut-off key per source.
+The sort goes from coarse to fine, so that no source meets in one task: the running sum is taken over bands of keys,
+then over the finer bands within the one where the budget runs out, and last over the documents of such a band. All
+that remains is one cut-off key per source.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -28,8 +29,8 @@ from tillwise.runtime import collect_bounded, small_frame, unique_name
 MAX_SOURCES = 100_000
 MIN_WEIGHT = 0.01
 
-# Whatever the weights, a band holds less than 1 in 15,000 of the documents of its source.
-_BANDS_PER_DOUBLING = 4096
+# The ever finer bands. Whatever the weights, one of the finest holds about 1 in 2 million documents of its source.
+_BANDS_PER_DOUBLING = (2**3, 2**11, 2**19)
 
 Source = str | None
 SourceWeights = Mapping[Source, float]
@@ -127,7 +128,7 @@ class Mixture:
 
         splits = {name: divmod(targets[name], sizes[name] or 1) for name in ordered}
         budgets = [(name, float(rest)) for name, (_, rest) in splits.items() if rest]
-        cutoffs = dict(_cutoffs(keyed, small_frame(spark, budgets, "source string, budget double")).collect())
+        cutoffs = dict(_cutoffs(keyed, small_frame(spark, budgets, "source string, left double")).collect())
         rows = [(name, sizes[name], float(targets[name]), splits[name][0], cutoffs.get(name)) for name in ordered]
         schema = "source string, source_size bigint, target double, epochs int, cutoff double"
         return cls(small_frame(spark, rows, schema), draw)
@@ -158,29 +159,18 @@ class Mixture:
 
 def _cutoffs(keyed: DataFrame, budgets: DataFrame) -> DataFrame:
     """The largest key taken from each source: that of the last document whose middle is within the budget."""
-
-    def size_before(order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
-
-    def with_own(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-        renamed = F.broadcast(per_source.withColumnRenamed("source", "own"))
-        return rows.join(renamed, F.col("source").eqNullSafe(F.col("own"))).drop("own")
-
-    banded = keyed.withColumn("band", F.floor(F.log2("key") * _BANDS_PER_DOUBLING))
-    bands = banded.groupBy("source", "band").agg(F.sum("size").alias("size"), F.max("key").alias("key"))
-    last_bands = (
-        with_own(bands, budgets)
-        .withColumn("left", F.col("budget") - size_before("band"))
-        .withColumn("key_before", F.lag("key").over(Window.partitionBy("source").orderBy("band")))
-        .filter((F.col("left") > 0) & (F.col("left") <= F.col("size")))
-        .select("source", F.col("band").alias("last_band"), "left", "key_before")
-    )
-    return (
-        with_own(banded, last_bands)
-        .filter(F.col("band") == F.col("last_band"))
-        .groupBy("source", "left", "key_before", "key")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("fits", size_before("key") + F.col("size") / 2 <= F.col("left"))
-        .groupBy("source")
-        .agg(F.max(F.when(F.col("fits"), F.col("key")).otherwise(F.col("key_before"))))
-    )
+    in_order = Window.partitionBy("source").orderBy("band")
+    size, left = F.col("size"), F.col("left")
+    crossing, wider = budgets.withColumns({"band": F.lit(0), "key_before": F.lit(None).cast("double")}), F.lit(0)
+    for band in [*(F.floor(F.log2("key") * fineness) for fineness in _BANDS_PER_DOUBLING), F.col("key")]:
+        per_source = F.broadcast(crossing.select(F.col("source").alias("own"), "band", "left", "key_before"))
+        crossing = (
+            keyed.join(per_source, F.col("source").eqNullSafe(F.col("own")) & (wider == F.col("band")))
+            .groupBy("source", "left", "key_before", band.alias("band"))
+            .agg(F.sum(size).alias("size"), F.max("key").alias("key"))
+            .withColumn("left", left - (F.sum(size).over(in_order) - size))
+            .withColumn("key_before", F.coalesce(F.lag("key").over(in_order), "key_before"))
+            .filter((left > 0) & (left <= size))
+        )
+        wider = band
+    return crossing.select("source", F.when(size / 2 <= left, F.col("key")).otherwise(F.col("key_before")))
