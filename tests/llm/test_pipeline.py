@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tillwise.llm import piece_codec, queries
+from tillwise.llm.__main__ import main
 from tillwise.llm.piece_model import PieceModel
 from tillwise.llm.tasks import stored
 from tillwise.llm.token_counts import TokenCounter
@@ -57,6 +58,12 @@ def test_empty_corpus_gives_an_empty_mix(spark, corpus, tmp_path):
     assert (encoded.count(), "token_ids" in encoded.columns) == (0, True)
 
 
+def test_report_is_written_from_the_command_line(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.llm.__main__.build_session", lambda master: spark)
+    main(["main_texts", corpus, "--output-path", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == queries.read(spark, corpus, "pages").count()
+
+
 def test_models_work_where_the_package_is_not_installed(tmp_path):
     script = (
         "import pickle, sys, pyarrow; counter = pickle.load(sys.stdin.buffer); "
