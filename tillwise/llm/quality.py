@@ -21,7 +21,10 @@ from tillwise.llm.words import Words, bytes_of, hashes_of, strings_of
 
 _WORD_SLOTS, _SHAPE_SLOTS, _GAP_SLOTS = 768, 246, 10
 _SLOTS = _WORD_SLOTS + _SHAPE_SLOTS + _GAP_SLOTS
-_COSINES_PER_BLOCK = 2**21
+_COSINES_PER_BLOCK = 2**20
+
+# The last digits of a cosine depend on the shape of the block that it was computed in.
+_ROUNDING = 1e-12
 
 # A word's shape has "A" for capitals, "0" for digits and "a" for other letters; ASCII signs stand for themselves.
 _SHAPE_OF_BYTE = np.array(
@@ -70,7 +73,7 @@ class QualityClassifier:
         idf = (np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))) + 1).astype(np.float32)
         weighted = unit_rows(terms * idf)
         _, singular_vectors = np.linalg.eigh(weighted.T @ weighted)
-        projection = idf[:, None] * singular_vectors[:, ::-1][:, : min(settings.dimensions, len(terms))]
+        projection = idf[:, None] * singular_vectors[:, ::-1][:, : min(settings.dimensions, len(terms))].astype(float)
         return cls(projection, unit_rows(terms @ projection), sample["label"].to_numpy(), settings)
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
@@ -98,11 +101,11 @@ class QualityClassifier:
 
     def _vote(self, cosines: np.ndarray) -> np.ndarray:
         last = max(len(self.labels) - self.settings.neighbours, 0)
-        texts, neighbours = np.nonzero(cosines >= np.partition(cosines, last, axis=1)[:, last, None])
-        weights = np.maximum(cosines[texts, neighbours], 0, dtype=float) ** self.settings.sharpness
+        texts, neighbours = np.nonzero(cosines >= np.partition(cosines, last, axis=1)[:, last, None] - _ROUNDING)
+        weights = np.maximum(cosines[texts, neighbours] - _ROUNDING, 0) ** self.settings.sharpness
         cast = np.bincount(texts, weights, len(cosines))
         in_favour = np.bincount(texts, weights * self.labels[neighbours], len(cosines))
-        return np.divide(in_favour, cast, out=np.full(len(cosines), 0.5), where=cast > 0)
+        return np.divide(in_favour, cast, out=np.full(len(cosines), 0.5), where=cast > 0).round(9)
 
 
 def _terms(texts: pa.Array) -> np.ndarray:
