@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillwise import files
 from tillwise.functions.geometry import nearest_index, squared_distances
 from tillwise.operators.cells import Cells, summarise
-from tillwise.runtime import MAX_GROUPS, collect_bounded, persisted
+from tillwise.runtime import MAX_GROUPS, collect_bounded, persisted, spread
 from tillwise.schemas import NO_SEGMENT
 
 MAX_STEPS = 300
@@ -92,7 +92,7 @@ def fit_kmeans(
     A fit ends when all but a share ``tolerance`` of the points lie nearest to their own segment's mean.
     No segment is empty.
     """
-    with persisted(points.select(*features)) as points:
+    with persisted(spread(points.select(*features))) as points:
         size = max(SUMMARY_CELLS, 2 * max(ks, default=0))
         summary = summarise(points.withColumn("_all", F.lit(0)), features, "_all", size, seed)
         starts = {
@@ -113,7 +113,7 @@ def refit(points: DataFrame, centres: Centres, start: str, tolerance: float = 0.
     """
     if not centres.segments:
         return centres, 0
-    with persisted(points.select(*centres.features, start)) as points:
+    with persisted(spread(points.select(*centres.features, start))) as points:
         steps, step = 1, _lloyd_step(points, {0: centres}, {}, start)[0]
         while step.moved_share >= tolerance and steps < MAX_STEPS:
             moved = replace(centres, positions=step.means)

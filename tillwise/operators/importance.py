@@ -88,12 +88,14 @@ def top_features(importance: DataFrame, n: int = 5) -> DataFrame:
 def with_donors(rows: DataFrame, features: Sequence[str], repeats: int, seed: int) -> DataFrame:
     """Per customer and repeat: their ``own`` feature values and those of a random ``donor`` in their scope."""
     own = F.array(*features).cast("array<double>").alias("own")
-    receivers = with_position(rows.select("scope", "customer_id", "segment", own), ["scope", "customer_id"])
-    customers = max(receivers.count(), 1)
-    repeated = receivers.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-    shuffle = ["repeat", "scope", F.xxhash64(F.lit(seed), "repeat", "customer_id"), "customer_id"]
-    # Within each repeat, a scope takes up the same positions as it does among the receivers.
-    donors = with_position(repeated.drop("segment", "position"), shuffle).select(
+    repeat = F.explode(F.sequence(F.lit(0), F.lit(repeats))).alias("repeat")
+    ticket = F.when(F.col("repeat") > 0, F.xxhash64(F.lit(seed), "repeat", "customer_id"))
+    copies = rows.select("scope", "customer_id", "segment", own, repeat)
+    numbered = with_position(copies, ["repeat", "scope", ticket, "customer_id"])
+    # Repeat 0 is the order by id. Within every repeat, a scope takes up the same positions.
+    customers = max(rows.count(), 1)
+    receivers = numbered.filter("repeat = 0").drop("repeat")
+    donors = numbered.filter("repeat > 0").select(
         "repeat", F.col("own").alias("donor"), (F.col("position") % customers).alias("position")
     )
     scorings = customers * repeats * len(features)

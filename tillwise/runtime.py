@@ -71,10 +71,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_as_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize_as_table(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared Parquet, for large results whose readers each need only a part."""
     path = scratch_path(df.sparkSession, "table")
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

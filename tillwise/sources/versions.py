@@ -5,7 +5,6 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +14,9 @@ MARKER = "_COMPLETE"
 
 
 class Version(NamedTuple):
-    """A version's number, the label that its writer gave it, and its folder."""
+    """A version's number and its folder."""
 
     number: int
-    label: str
     path: str
 
 
@@ -38,18 +36,17 @@ class VersionedFolder:
         return max(self.versions(), default=None)
 
     @contextmanager
-    def new_version(self, label: str = "") -> Iterator[Version]:
+    def new_version(self) -> Iterator[Version]:
         """Hand out the next folder and mark it complete if the block ends normally.
 
         The number of a half-written version is skipped, so its leftovers are never read or mixed in.
         """
         begun = self._parse(folder.name for folder in files.glob(self.spark, self.root, "v*"))
         number = max((version.number for version in begun), default=0) + 1
-        suffix = f"-{quote(label, safe='')}" if label else ""
-        version = Version(number, label, f"{self.root}/v{number}{suffix}")
+        version = Version(number, f"{self.root}/v{number}")
         yield version
         files.write_json(self.spark, f"{version.path}/{MARKER}", {"version": number})
 
     def _parse(self, folders: Iterable[str]) -> list[Version]:
-        names = [re.fullmatch(r"v(\d+)-?(.*)", folder) for folder in folders]
-        return sorted(Version(int(name[1]), unquote(name[2]), f"{self.root}/{name[0]}") for name in names if name)
+        names = [re.fullmatch(r"v(\d+)", folder) for folder in folders]
+        return sorted(Version(int(name[1]), f"{self.root}/{name[0]}") for name in names if name)
