@@ -19,7 +19,6 @@ from tillwise.llm.piece_model import MARKER, Kind, PieceModel
 from tillwise.llm.tasks import share, text_of, with_computed
 from tillwise.llm.words import bytes_of
 
-_PORTION_BYTES = 8 * 2**20
 _PRE_TOKENS_PER_CALL = 8192
 _ENCODED = "token_ids array<int>, n_tokens bigint"
 _CHECKS = "round_trip boolean, parity boolean"
@@ -35,7 +34,7 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = True, threads: int
     """
     codec = share(docs.sparkSession, Codec(model, threads))
     schema = f"{_ENCODED}, {_CHECKS}" if verify else _ENCODED
-    return with_computed(docs, text_of(), schema, lambda texts: codec.value.encode(texts, verify), _PORTION_BYTES)
+    return with_computed(docs, text_of(), schema, lambda texts: codec.value.encode(texts, verify))
 
 
 def decode(rows: DataFrame, model: PieceModel, column: str = "token_ids") -> DataFrame:

@@ -19,6 +19,9 @@ from tillwise.runtime import materialize_as_table, setting, unique_name
 PORTION_BYTES = 2 * 2**20
 _BYTES_PER_ROW = 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 2**20
+
 
 def text_of(column: str = "text") -> Column:
     """A text column in which null is the empty text and bytes that are not UTF-8 are replacement characters."""
@@ -36,8 +39,11 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from portions of the never null column ``source``.
 
-    Only that column travels to Python. Other columns pass through, unless a new one replaces them.
+    Only that column travels to Python. Other columns pass through, unless a new one replaces them. Spark's
+    batches suit short rows, so their bytes are limited for the session, unless it has a limit of its own.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -46,6 +52,7 @@ def with_computed(
             for portion in portions(values, size):
                 columns = zip(compute(values[portion]), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(own, field.type) for own, field in columns], fields=fields)
+            _release_memory()
 
     # Marked as nondeterministic, the function is not run a second time for a filter on its result.
     computed, name = F.arrow_udf(in_portions, struct).asNondeterministic(), unique_name("computed")
@@ -82,6 +89,12 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithClass(model))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and NumPy each keep theirs, so their peaks would add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class _WithClass:
     def __init__(self, model: object):
         self.model = model
