@@ -133,9 +133,9 @@ class VectorIndex:
         def scan(shard: pa.Table, block: pa.Table) -> tuple:
             return ShardScan(shard, block, model.value[0], k, settings).run()
 
-        visits = with_computed(queries, F.col("embedding"), "lists array<int>, shards array<int>", route)
-        blocks = max(1, math.ceil(queries.count() * (space.width + probes) / settings.components_per_part))
-        return search_in_blocks(index.drop("start", "size"), visits, blocks, scan, pa.float64(), k)
+        visits = stored(with_computed(queries, F.col("embedding"), "lists array<int>, shards array<int>", route))
+        block_rows = settings.components_per_part / (space.width + probes)
+        return search_in_blocks(index.drop("start", "size"), visits, block_rows, scan, pa.float64(), k)
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
         """The share of the true ``k`` nearest vectors that ``found`` has, for another sample than the one tuned on."""

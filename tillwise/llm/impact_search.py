@@ -50,10 +50,8 @@ def exact_top_k(
     """
     spark = vectors.sparkSession
     vectors, queries = stored(integer_vectors(vectors, scale)), stored(integer_vectors(queries, scale))
-    (rows, width), (asking, query_width) = (
-        side.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first() for side in (vectors, queries)
-    )
-    rows_per_part = components_per_part / max(width, query_width, 1)
+    rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    rows_per_part = components_per_part / (width or 1)
     shards = parts_for(spark, rows, rows_per_part)
 
     def search(shard: pa.Table, block: pa.Table) -> tuple:
@@ -63,7 +61,7 @@ def exact_top_k(
 
     index = vectors.withColumn("shard", F.pmod(F.hash("vec_id"), shards))
     visits = queries.withColumn("shards", F.sequence(F.lit(0), F.lit(shards - 1)))
-    return search_in_blocks(index, visits, max(1, math.ceil(asking / rows_per_part)), search, pa.int64(), k)
+    return search_in_blocks(index, visits, rows_per_part, search, pa.int64(), k)
 
 
 class ImpactIndex:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillwise.operators.joins import prepared_lookup
 from tillwise.operators.ranking import top_n
 
 # From one shard of the index and one block of queries to the query_id, vec_id and score of the best pairs.
@@ -53,12 +54,13 @@ def widest(*tables: pa.Table | pa.RecordBatch) -> int:
 
 
 def search_in_blocks(
-    index: DataFrame, queries: DataFrame, blocks: int, search: ShardSearch, score_type: pa.DataType, k: int
+    index: DataFrame, queries: DataFrame, block_rows: float, search: ShardSearch, score_type: pa.DataType, k: int
 ) -> DataFrame:
     """Each ``query_id`` with the ``rank``, ``vec_id`` and ``score`` of its ``k`` best rows, ties to the smaller id.
 
-    Each row of the index has a ``shard``, and each query lists the ``shards`` that it visits. The queries are dealt
-    into ``blocks``, and a task searches one shard for one block, so neither side is broadcast or held whole.
+    Each row of the index has a ``shard``, and each query lists the ``shards`` that it visits. The visitors of a
+    shard are dealt into blocks of about ``block_rows``, and a task searches the shard for one block. So neither side
+    is broadcast or held whole, and a shard is copied only as often as it is in demand. Reads the queries twice.
     """
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
 
@@ -66,10 +68,12 @@ def search_in_blocks(
         found = search(rows.sort_by("vec_id"), asking) if len(rows) and len(asking) else ([], [], [])
         return pa.table(list(found), schema=schema)
 
-    copies = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    visits = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
-    visits = visits.withColumn("shard", F.explode("shards")).drop("shards")
-    cells = copies.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block"))
+    visits = queries.withColumn("shard", F.explode("shards")).drop("shards")
+    demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    with_blocks, blocks = prepared_lookup(demand, "shard"), F.col("blocks")
+    copies = with_blocks(index).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    visits = with_blocks(visits).withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
+    cells = copies.drop("blocks").groupBy("shard", "block").cogroup(visits.drop("blocks").groupBy("shard", "block"))
     found = cells.applyInArrow(search_cell, from_arrow_schema(schema))
     ranked = top_n(found, k, [F.desc("score"), "vec_id"], by=["query_id"])
     return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
