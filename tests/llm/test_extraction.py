@@ -58,6 +58,19 @@ def test_article_is_found_in_any_layout(markup):
     assert extract(markup) == ["Title", FIRST, "Yes.", SECOND]
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        f"<div>{STORY}<h3>2 Comments</h3><div><h4>Reader</h4><p>{NOISE * 9}</div></div>",
+        f"<div><div><h2>Most read</h2><p>{NOISE}</div>{STORY}</div>",
+        f"<article>{STORY.replace('<p>Yes', '<div><a href=/buy>Buy one today.</a></div><p>Yes')}</article>",
+    ],
+    ids=["comments", "teasers", "advert"],
+)
+def test_boilerplate_without_a_telling_name_is_found_inside_the_article(markup):
+    assert extract(markup) == ["Title", FIRST, "Yes.", SECOND]
+
+
 def test_blocks_are_decoded_and_their_white_space_reduced():
     markup = "<article><p> a&amp;lt;<b>b</b>\n\t c<br>d&nbsp;&#233; <script>x</script>e<p> <div>f<p>g</p>h</div>"
     assert extract(markup) == ["a&lt;b c d é e", "f", "g", "h"]

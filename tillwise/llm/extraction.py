@@ -6,9 +6,10 @@ flow then finds the labelling of least cost, so a short line amid paragraphs sta
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +25,13 @@ _FULL_LENGTH = 400
 _SENTENCE_ENDS = tuple(".!?…。！？")
 _PARAGRAPH_TAGS = HEADINGS | {"blockquote", "dd", "dt", "li", "p", "pre"}
 
+# Headings that announce something other than the article.
+_RUBRIC = re.compile(
+    r"(\d+ )?(reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)|related( articles| posts| stories)?"
+    r"|advertisement|sponsored( content| links)?|you may also like|most (popular|read)",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -34,6 +42,7 @@ class Weights:
     sentence: float = 0.5
     heading: float = 0.5
     link_share: float = -7.0
+    boxed_link_share: float = -5.0
     furniture: float = -16.0
     headline: float = 6.0
     in_landmark: float = 4.5
@@ -72,6 +81,7 @@ def content_blocks(blocks: list[Block], weights: Weights = Weights()) -> list[Bl
 
 
 def _log_odds(blocks: list[Block], weights: Weights) -> Iterator[float]:
+    blocks = list(_with_rubrics_as_furniture(blocks))
     landmark = _in_landmark(blocks)
     outside = weights.outside_landmark if any(landmark) else 0.0
     for block, in_landmark, in_densest in zip(blocks, landmark, _in_densest_container(blocks), strict=True):
@@ -84,6 +94,7 @@ def _log_odds(blocks: list[Block], weights: Weights) -> Iterator[float]:
             + weights.sentence * block.text.endswith(_SENTENCE_ENDS)
             + weights.heading * (tag in HEADINGS)
             + weights.link_share * block.link_share
+            + weights.boxed_link_share * block.link_share * (tag not in _PARAGRAPH_TAGS)
             + (weights.headline if is_headline else weights.furniture * setting.in_furniture)
             + (weights.in_landmark if in_landmark else outside)
             + weights.named_content * setting.named_content
@@ -108,6 +119,17 @@ def _ties(blocks: list[Block], weights: Weights) -> Iterator[tuple[int, int, flo
             latest[ancestor] = number
 
 
+def _with_rubrics_as_furniture(blocks: list[Block]) -> Iterator[Block]:
+    """A section such as "Comments" runs to the end of its heading's parent, or to a heading of no lower rank."""
+    rank, end = "", 0.0
+    for block in blocks:
+        tag, parent = _tag(block), _parent(block.element)
+        if tag in HEADINGS and (block.start >= end or tag <= rank):
+            is_rubric = tag != "h1" and _RUBRIC.fullmatch(block.text)
+            rank, end = tag, (parent and parent.end or math.inf) if is_rubric else 0
+        yield replace(block, setting=block.setting._replace(in_furniture=True)) if block.start < end else block
+
+
 def _in_landmark(blocks: list[Block]) -> list[bool]:
     """Which blocks the page declares as its article or else as its main part, if that has a headline or much text."""
     prose = sum(map(_prose, blocks))

@@ -49,11 +49,15 @@ class Setting(NamedTuple):
 
 @dataclass(slots=True)
 class Block:
-    """A paragraph, heading, item or cell: its text, the setting of most of that, and the share of it in links."""
+    """A paragraph, heading, item or cell: its text, the setting of most of that, and the share of it in links.
+
+    ``start`` is the number of its first piece of text in the page.
+    """
 
     text: str
     setting: Setting
     link_share: float
+    start: int
 
     @property
     def element(self) -> Element | None:
@@ -70,19 +74,19 @@ def page_blocks(html: str) -> list[Block]:
     breaks = {element.start for element in page.elements if element.tag == "br"}
 
     def visible_pieces() -> Iterator[tuple[int, str, Setting]]:
-        number = 0
+        start = 0
         for at, (piece, holder) in enumerate(zip(page.pieces, page.holders, strict=True)):
-            number += at in edges
+            start = at if at in edges else start
             setting = settings[holder]
-            yield number, (" " if at in breaks else "") + ("" if setting.unseen else piece), setting
+            yield start, (" " if at in breaks else "") + ("" if setting.unseen else piece), setting
 
     blocks = []
-    for _, group in groupby(visible_pieces(), lambda entry: entry[0]):
+    for start, group in groupby(visible_pieces(), lambda entry: entry[0]):
         _, pieces, own_settings = zip(*group, strict=True)
         if text := " ".join("".join(pieces).split()):
             sizes = [len(piece.strip()) for piece in pieces]
             linked = sum(size for size, setting in zip(sizes, own_settings, strict=True) if setting.in_link)
-            blocks.append(Block(text, own_settings[sizes.index(max(sizes))], linked / sum(sizes)))
+            blocks.append(Block(text, own_settings[sizes.index(max(sizes))], linked / sum(sizes), start))
     return blocks
 
 
