@@ -11,7 +11,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.llm.made_up import prose
 from tillwise.llm import queries
-from tillwise.llm.extraction import Weights, content_blocks, with_main_text
+from tillwise.llm.extraction import Weights, content_blocks, fit_weights, with_main_text
 from tillwise.llm.min_cut import cheapest_labels
 from tillwise.llm.page_blocks import page_blocks
 from tillwise.runtime import small_frame
@@ -19,12 +19,33 @@ from tillwise.runtime import small_frame
 FIRST, SECOND, NOISE = (prose(seed, 60) + "." for seed in range(3))
 STORY = f"<h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}</p>"
 LINKS = "<ul>" + "<li><a href=/more>More stories here</a>" * 5 + "</ul>"
+LAYOUTS = [
+    f"<header><h1>Site</h1><nav>{LINKS}</nav></header><article>{STORY}</article><footer>{NOISE}</footer>",
+    f"<div>{NOISE}</div><main>{STORY}<aside>{NOISE}</aside></main><div>{NOISE}</div>",
+    f"<article>{STORY}<section id=comments><article><p>{NOISE * 9}</article></section></article>",
+    f"<article>{STORY.replace('<p>Yes', f'<div class=ad-slot>{NOISE}</div><p>Yes')}<form>{NOISE}</form>{LINKS}",
+    f"<article><header><h1>Title</h1><p>By a writer</header>{STORY.removeprefix('<h1>Title</h1>')}</article>",
+    f"<div class=x1>{LINKS}</div><div class=x2>{STORY}</div><div class=x3><p>All rights reserved.</div>",
+    f"<div class=cookieBanner>{NOISE}</div><div class=post>{STORY}</div><div class=comment-list><p>{NOISE}</div>",
+    f"<body class=sidebar><form><div class='page has-sidebar'>{STORY}</div><div role=navigation>Home</div></form>",
+    f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>© 2024</table>",
+    f"<title>T</title><style>p{{}}</style>{STORY}<script>'<p>x</p>'</script><p hidden>{NOISE}</p><!-- <p>x -->",
+]
+UNNAMED_BOILERPLATE = [
+    f"<div>{STORY}<h3>2 Comments</h3><div><h4>Reader</h4><p>{NOISE * 9}</div></div>",
+    f"<div><div><h2>Most read</h2><p>{NOISE}</div>{STORY}</div>",
+    f"<article>{STORY.replace('<p>Yes', '<div><a href=/buy>Buy one today.</a></div><p>Yes')}</article>",
+]
 
 
 def extract(markup, weights=Weights()):
     return [block.text for block in content_blocks(page_blocks(markup), weights)]
 
 
+def pages_of(spark, markups):
+    return small_frame(spark, enumerate(markups), "page_id bigint, html string")
+
+
 def test_cut_is_the_cheapest_of_all_labellings():
     draw = random.Random(0)
     for nodes in [*range(9)] * 30:
@@ -40,33 +61,14 @@ def test_cut_is_the_cheapest_of_all_labellings():
 
 @pytest.mark.parametrize(
     "markup",
-    [
-        f"<header><h1>Site</h1><nav>{LINKS}</nav></header><article>{STORY}</article><footer>{NOISE}</footer>",
-        f"<div>{NOISE}</div><main>{STORY}<aside>{NOISE}</aside></main><div>{NOISE}</div>",
-        f"<article>{STORY}<section id=comments><article><p>{NOISE * 9}</article></section></article>",
-        f"<article>{STORY.replace('<p>Yes', f'<div class=ad-slot>{NOISE}</div><p>Yes')}<form>{NOISE}</form>{LINKS}",
-        f"<article><header><h1>Title</h1><p>By a writer</header>{STORY.removeprefix('<h1>Title</h1>')}</article>",
-        f"<div class=x1>{LINKS}</div><div class=x2>{STORY}</div><div class=x3><p>All rights reserved.</div>",
-        f"<div class=cookieBanner>{NOISE}</div><div class=post>{STORY}</div><div class=comment-list><p>{NOISE}</div>",
-        f"<body class=sidebar><form><div class='page has-sidebar'>{STORY}</div><div role=navigation>Home</div></form>",
-        f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>© 2024</table>",
-        f"<title>T</title><style>p{{}}</style>{STORY}<script>'<p>x</p>'</script><p hidden>{NOISE}</p><!-- <p>x -->",
-    ],
+    LAYOUTS,
     ids=["tags", "main", "comments", "inserts", "own header", "no names", "names", "wrappers", "table", "unseen"],
 )
 def test_article_is_found_in_any_layout(markup):
     assert extract(markup) == ["Title", FIRST, "Yes.", SECOND]
 
 
-@pytest.mark.parametrize(
-    "markup",
-    [
-        f"<div>{STORY}<h3>2 Comments</h3><div><h4>Reader</h4><p>{NOISE * 9}</div></div>",
-        f"<div><div><h2>Most read</h2><p>{NOISE}</div>{STORY}</div>",
-        f"<article>{STORY.replace('<p>Yes', '<div><a href=/buy>Buy one today.</a></div><p>Yes')}</article>",
-    ],
-    ids=["comments", "teasers", "advert"],
-)
+@pytest.mark.parametrize("markup", UNNAMED_BOILERPLATE, ids=["comments", "teasers", "advert"])
 def test_boilerplate_without_a_telling_name_is_found_inside_the_article(markup):
     assert extract(markup) == ["Title", FIRST, "Yes.", SECOND]
 
@@ -100,3 +102,34 @@ def test_odd_and_very_long_pages(spark):
     texts = [text for _, text in rows_of(with_main_text(pages).select("at", "text"))]
     assert texts == ["", "", "<", "", "", FIRST, FIRST, "\n\n".join(["Line."] * 20_000), "Deep."]
     assert with_main_text(pages.limit(0)).isEmpty()
+
+
+def test_marked_pages_teach_what_content_is_on_unmarked_ones(spark):
+    def glossary(seed, holder):
+        entries = [(prose(10 * seed + at, 30), prose(at, 6) + ".") for at in range(4)]
+        body = "".join(f"<p><a href=/term>{term}</a> {note}" for term, note in entries)
+        return f"<div>{LINKS}</div><{holder}>{body}</{holder}><div>© 2024</div>", list(map(" ".join, entries))
+
+    weights = fit_weights(pages_of(spark, [glossary(seed, "article")[0] for seed in range(300)]))
+    for markup, expected in (glossary(seed, "div") for seed in range(300, 320)):
+        assert (extract(markup), extract(markup, weights)) == ([], expected)
+
+
+def test_training_on_some_layouts_spoils_no_other(spark, corpus):
+    markups = LAYOUTS + UNNAMED_BOILERPLATE
+    for pages in (queries.read(spark, corpus, "pages"), pages_of(spark, markups), pages_of(spark, markups * 80)):
+        weights = fit_weights(pages)
+        assert weights != Weights()
+        assert [extract(markup, weights) for markup in markups] == [["Title", FIRST, "Yes.", SECOND]] * len(markups)
+
+
+def test_training_is_bounded_and_ignores_layout_repeats_and_extra_columns(spark):
+    pages = pages_of(spark, LAYOUTS)
+    shuffled = pages.union(pages).repartition(5).selectExpr("*", "1 AS ticket", "2 AS blocks")
+    assert fit_weights(shuffled) == fit_weights(pages)
+    assert fit_weights(pages_of(spark, LAYOUTS[:1] * 50), max_pages=3) == fit_weights(pages_of(spark, LAYOUTS[:1] * 3))
+
+
+def test_pages_that_mark_no_article_teach_nothing(spark):
+    pages = small_frame(spark, [(1, None), (2, ""), (None, f"<div>{STORY}")], "page_id bigint, html string")
+    assert fit_weights(pages) == fit_weights(pages.limit(0)) == Weights()

@@ -3,39 +3,43 @@
 A linear classifier gives each block of a page the log-odds of being content. They become its capacities towards
 the two terminals of a graph, in which blocks that follow each other or share a parent are tied together. The maximum
 flow then finds the labelling of least cost, so a short line amid paragraphs stays and a long one amid links goes.
+
+The classifier needs no labels made by hand. Pages that mark their article teach it, with those marks hidden, what
+content looks like on the pages that do not.
 """
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwise.functions.markup import HEADINGS, Element
+from tillwise.functions.markup import Element
+from tillwise.llm.block_features import Features, block_features, labelled_blocks
+from tillwise.llm.logistic import fit_logistic
 from tillwise.llm.min_cut import cheapest_labels
-from tillwise.llm.page_blocks import Block, page_blocks
+from tillwise.llm.page_blocks import Block, page_blocks, parent_of
 from tillwise.llm.tasks import text_of, with_computed
 
+MAX_TRAINING_PAGES = 1000
+PRIOR_PRECISION = 20.0
+
 # Capacities are whole hundredths of a log-odds unit, so that the flow is exact.
 _UNITS = 100
-_FULL_LENGTH = 400
-_SENTENCE_ENDS = tuple(".!?…。！？")
-_PARAGRAPH_TAGS = HEADINGS | {"blockquote", "dd", "dt", "li", "p", "pre"}
 
-# Headings that announce something other than the article.
-_RUBRIC = re.compile(
-    r"(\d+ )?(reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)|related( articles| posts| stories)?"
-    r"|advertisement|sponsored( content| links)?|you may also like|most (popular|read)",
-    re.IGNORECASE,
-)
+# A training page shares so many votes among its blocks. Whole numbers add up alike in any order.
+_VOTES_PER_PAGE = 10**9
 
 
 @dataclass(frozen=True)
 class Weights:
-    """The classifier's log-odds for each feature of a block, and the costs of parting two blocks."""
+    """The classifier's log-odds for each feature of a block, and the costs of parting two blocks.
+
+    The defaults are set by hand. Training starts from them, and leaves the costs as they are.
+    """
 
     bias: float = -3.5
     length: float = 3.0
@@ -54,6 +58,43 @@ class Weights:
     siblings: float = 1.2
     cousins: float = 0.3
 
+    def of_features(self) -> list[float]:
+        """The log-odds in the order of ``Features``."""
+        return [getattr(self, name) for name in Features._fields]
+
+
+def fit_weights(
+    pages: DataFrame,
+    prior: Weights = Weights(),
+    precision: float = PRIOR_PRECISION,
+    max_pages: int = MAX_TRAINING_PAGES,
+) -> Weights:
+    """Train the classifier by logistic regression on at most ``max_pages`` pages, chosen by a hash of ``page_id``.
+
+    Every page weighs the same however long it is, and an id counts once, with its greatest ``html``. The higher the
+    ``precision``, the more pages it takes to leave the ``prior``. That is also the result if no chosen page marks its
+    article, as null and empty ones do not. Features are rounded to tenths, so only some thousand counts are collected.
+    """
+
+    def examples(batch: pa.Array) -> list[list]:
+        labelled = (labelled_blocks(page_blocks(html)) for html in batch.to_pylist())
+        return [[[([round(float(value), 1) for value in own], label) for own, label in page] for page in labelled]]
+
+    keyed = pages.select(F.xxhash64("page_id").alias("ticket"), "html")
+    chosen = keyed.select("ticket").distinct().orderBy("ticket").limit(max_pages)
+    sample = keyed.join(F.broadcast(chosen), "ticket").groupBy("ticket").agg(F.max("html").alias("html"))
+    schema = "blocks array<struct<features: array<double>, label: boolean>>"
+    counts = (
+        with_computed(sample, text_of("html"), schema, examples)
+        .select(F.inline("blocks"), F.ceil(F.try_divide(F.lit(_VOTES_PER_PAGE), F.size("blocks"))).alias("votes"))
+        .groupBy("features", "label")
+        .sum("votes")
+    )
+    rows = sorted((*features, label, votes / _VOTES_PER_PAGE) for features, label, votes in counts.collect())
+    table = np.array(rows).reshape(-1, len(Features._fields) + 2)
+    fitted = fit_logistic(table[:, :-2], table[:, -2], table[:, -1], np.array(prior.of_features()), precision)
+    return replace(prior, **dict(zip(Features._fields, fitted.tolist(), strict=True)))
+
 
 def with_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFrame:
     """Add the article in each whole ``html`` as ``text``, and the numbers of blocks found and kept.
@@ -75,33 +116,12 @@ def with_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFrame:
 
 def content_blocks(blocks: list[Block], weights: Weights = Weights()) -> list[Block]:
     """The blocks on the content side of the minimum cut."""
-    preferences = [round(_UNITS * odds) for odds in _log_odds(blocks, weights)]
+    log_odds = weights.of_features()
+    preferences = [round(_UNITS * math.sumprod(log_odds, features)) for features in block_features(blocks)]
     ties = [(one, other, round(_UNITS * cost)) for one, other, cost in _ties(blocks, weights)]
     return [block for block, is_content in zip(blocks, cheapest_labels(preferences, ties), strict=True) if is_content]
 
 
-def _log_odds(blocks: list[Block], weights: Weights) -> Iterator[float]:
-    blocks = list(_with_rubrics_as_furniture(blocks))
-    landmark = _in_landmark(blocks)
-    outside = weights.outside_landmark if any(landmark) else 0.0
-    for block, in_landmark, in_densest in zip(blocks, landmark, _in_densest_container(blocks), strict=True):
-        setting, tag = block.setting, _tag(block)
-        # An article's own header is furniture, but for the headline in it.
-        is_headline = tag == "h1" and (in_landmark or setting.named_content or not setting.in_furniture)
-        yield (
-            weights.bias
-            + weights.length * math.sqrt(min(len(block.text) / _FULL_LENGTH, 1))
-            + weights.sentence * block.text.endswith(_SENTENCE_ENDS)
-            + weights.heading * (tag in HEADINGS)
-            + weights.link_share * block.link_share
-            + weights.boxed_link_share * block.link_share * (tag not in _PARAGRAPH_TAGS)
-            + (weights.headline if is_headline else weights.furniture * setting.in_furniture)
-            + (weights.in_landmark if in_landmark else outside)
-            + weights.named_content * setting.named_content
-            + weights.in_densest * (in_densest or in_landmark and setting.in_article)
-        )
-
-
 def _ties(blocks: list[Block], weights: Weights) -> Iterator[tuple[int, int, float]]:
     """Tie each block to the one before it, to the last one with its parent, and to the last with its grandparent."""
     last_child: dict[Element | None, int] = {}
@@ -111,64 +131,9 @@ def _ties(blocks: list[Block], weights: Weights) -> Iterator[tuple[int, int, flo
             yield number - 1, number, weights.adjacent
         if block.setting.in_furniture:
             continue
-        parent = _parent(block.element)
-        kinships = ((parent, last_child, weights.siblings), (_parent(parent), last_grandchild, weights.cousins))
+        parent = parent_of(block.element)
+        kinships = ((parent, last_child, weights.siblings), (parent_of(parent), last_grandchild, weights.cousins))
         for ancestor, latest, cost in kinships:
             if ancestor in latest:
                 yield latest[ancestor], number, cost
             latest[ancestor] = number
-
-
-def _with_rubrics_as_furniture(blocks: list[Block]) -> Iterator[Block]:
-    """A section such as "Comments" runs to the end of its heading's parent, or to a heading of no lower rank."""
-    rank, end = "", 0.0
-    for block in blocks:
-        tag, parent = _tag(block), _parent(block.element)
-        if tag in HEADINGS and (block.start >= end or tag <= rank):
-            is_rubric = tag != "h1" and _RUBRIC.fullmatch(block.text)
-            rank, end = tag, (parent and parent.end or math.inf) if is_rubric else 0
-        yield replace(block, setting=block.setting._replace(in_furniture=True)) if block.start < end else block
-
-
-def _in_landmark(blocks: list[Block]) -> list[bool]:
-    """Which blocks the page declares as its article or else as its main part, if that has a headline or much text."""
-    prose = sum(map(_prose, blocks))
-    for inside in ([block.setting.in_article for block in blocks], [block.setting.in_main for block in blocks]):
-        declared = [block for block, own in zip(blocks, inside, strict=True) if own]
-        if 4 * sum(map(_prose, declared)) > prose or "h1" in map(_tag, declared):
-            return inside
-    return [False] * len(blocks)
-
-
-def _in_densest_container(blocks: list[Block]) -> list[bool]:
-    """Which blocks lie in the element with the most prose right under it. Holding a headline triples its claim."""
-    claims: Counter[Element | None] = Counter()
-    for block in blocks:
-        container = _parent(block.element) if _tag(block) in _PARAGRAPH_TAGS else block.element
-        claims[container] += _prose(block)
-        claims[_parent(container)] += _prose(block) * 0.6
-    for container in {_parent(block.element) for block in blocks if _tag(block) == "h1"}:
-        claims[container] *= 3
-    inside = {None: False, max(claims, key=claims.get, default=None): True}
-
-    def is_inside(element: Element | None) -> bool:
-        passed = []
-        while element not in inside:
-            passed.append(element)
-            element = element.parent
-        inside.update(dict.fromkeys(passed, inside[element]))
-        return inside[element]
-
-    return [is_inside(block.element) for block in blocks]
-
-
-def _prose(block: Block) -> float:
-    return 0.0 if block.setting.in_furniture else len(block.text) * (1 - block.link_share)
-
-
-def _tag(block: Block) -> str | None:
-    return block.element and block.element.tag
-
-
-def _parent(element: Element | None) -> Element | None:
-    return element and element.parent

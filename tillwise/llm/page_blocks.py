@@ -64,6 +64,16 @@ class Block:
         """The innermost block element around the text."""
         return self.setting.block
 
+    @property
+    def tag(self) -> str | None:
+        """The name of that element."""
+        return self.element and self.element.tag
+
+
+def parent_of(element: Element | None) -> Element | None:
+    """The element around this one; None stands for the page itself."""
+    return element and element.parent
+
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space reduced to single spaces."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import piece_codec
 from tillwise.llm.adaptive_search import VectorIndex
-from tillwise.llm.extraction import with_main_text
+from tillwise.llm.extraction import fit_weights, with_main_text
 from tillwise.llm.impact_search import exact_top_k
 from tillwise.llm.katz import KatzModel
 from tillwise.llm.mixing import Mixture, repeating_weights, with_size_and_weight
@@ -112,9 +112,10 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text, without the boilerplate around it."""
-    pages = with_main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = with_main_text(pages, fit_weights(pages))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
-    return pages.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept_blocks")
+    return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept_blocks")
 
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import TopK, as_lists, column_keys, offsets_of, ranges, row_sums, scramble
 from tillwise.llm.block_max import BlockMaxIndex, SparseRows
 from tillwise.llm.examples import labelled_examples
+from tillwise.llm.logistic import fit_logistic, logistic
 from tillwise.llm.tasks import share, stored, text_of, with_computed
 from tillwise.llm.words import Words, hashes_of
 
@@ -132,7 +133,7 @@ class ToxicityClassifier:
         rows = nearest.rows[found]
         voters = {"doc_id": self.ids[rows], "label": self.electorate.labels[rows], "cosine": nearest.scores[found]}
         return [
-            _logistic(self.calibration[0] * votes + self.calibration[1]),
+            logistic(self.calibration[0] * votes + self.calibration[1]),
             as_lists(self.terms.take(vectors.terms), vectors.lengths),
             as_lists(pa.record_batch(voters).to_struct_array(), found.sum(axis=1)),
         ]
@@ -231,17 +232,7 @@ def _strength(in_harmless: Column, in_toxic: Column, harmless: int, toxic: int,
 
 
 def _calibrate(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Slope and intercept of the logistic curve, by damped Newton steps towards Platt's smoothed targets."""
+    """Slope and intercept of the logistic curve that comes closest to Platt's smoothed targets."""
     toxic = labels.sum()
     targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
-    inputs, curve = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
-    for _ in range(100):
-        chances = _logistic(inputs @ curve)
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - chances))
-        curve += step / max(1, np.abs(step).max())
-    return curve
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
+    return fit_logistic(np.column_stack([votes, np.ones(len(votes))]), targets)
