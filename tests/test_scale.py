@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark import cloudpickle
 
+from tests import made_up
 from tillwise import runtime
 from tillwise.functions.markup import Page
 from tillwise.operators.joins import BROADCAST_SETTING
@@ -22,8 +23,8 @@ def plans_of(spark, messy_shop, monkeypatch, capsys):
     checkpoint, frames = frame.checkpoint, []
     monkeypatch.setattr(frame, "checkpoint", lambda df: frames.append(df) or checkpoint(df))
 
-    def run(report):
-        result = report(spark, messy_shop)
+    def run(report, data_dir=messy_shop):
+        result = report(spark, data_dir)
         result.collect()
         plans = []
         for df in [*frames, result]:
@@ -65,8 +66,15 @@ def test_report_makes_few_scans_and_reads_no_description(plans_of, monkeypatch,
     assert "description" not in "".join(found)
 
 
-def test_overall_and_product_series_share_one_aggregation(plans_of):
-    assert "ReusedExchange" in plans_of(demand.weighted_moving_averages)[-1]
+@pytest.mark.parametrize(("report", "scans"), [(demand.weighted_moving_averages, 2), (demand.demand_features, 3)])
+def test_overall_series_product_series_and_discount_vote_share_one_scan(plans_of, monkeypatch, tmp_path, report, scans):
+    monkeypatch.setattr("tillwise.operators.demand.materialize_as_table", runtime.materialize)
+    monkeypatch.setattr("tillwise.operators.cleaning.materialize_as_table", runtime.materialize)
+    lines = [made_up.line(), made_up.line("C2", "D", "Discount", -1)]
+    plans = plans_of(report, made_up.write_tables(tmp_path, invoice_lines=lines, segment_labels=[(1, 0)]))
+    found = re.findall(r"FileScan parquet \[([^]]*(?:quantity|description)[^]]*)\]", "".join(plans))
+    assert len(found) == scans
+    assert "".join(found).count("description") == 1
 
 
 @pytest.mark.parametrize(

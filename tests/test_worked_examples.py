@@ -207,3 +207,22 @@ def test_cohorts_run_to_the_last_month_of_anyone_across_years_and_gaps(run):
         (JANUARY, 0, 1, 1, 1, 1),
         (JANUARY, 1, 1, 0, 0, 0),
     ]
+
+
+@pytest.mark.parametrize(
+    ("other_votes", "is_discount"),
+    [
+        (["Discount", "Mug"], True),
+        (["Discount", "Bowl", "Cup", None], True),
+        (["Mug"], True),
+        (["Bowl"], False),
+        ([None, None], False),
+    ],
+    ids=["majority", "plurality", "tie won", "tie lost", "outvoted"],
+)
+def test_even_incomplete_lines_decide_whether_a_code_is_a_discount(run, other_votes, is_discount):
+    lines = [line(quantity=3, price="2"), line("C2", "D", "Discount", -1, price="2")]
+    lines += [line("3", "d", description, None) for description in other_votes]
+    refunds_and_discounts = (0.0, 0, -2.0) if is_discount else (-2.0, -1, 0.0)
+    expected = (NOON.date(), 2, 4, 8.0, *refunds_and_discounts, 0, 6.0, 4 if is_discount else 3)
+    assert run(demand.daily_demand, lines) == [expected]

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import keep_matching, lookup
+from tillwise.runtime import materialize_as_table
 from tillwise.schemas import ANONYMOUS, TRANSACTION_COLUMNS
 
 NO_DESCRIPTION = "No Description"
@@ -85,6 +86,29 @@ def canonicalize_descriptions(lines: DataFrame) -> DataFrame:
     return described.select(*lines.columns)
 
 
+def discount_votes() -> list[Column]:
+    """Aggregates: the number of ``lines``, and of the ``discount_lines`` that are described as a discount."""
+    described_as_discount = F.count_if(F.col("description") == DISCOUNT_DESCRIPTION)
+    return [F.count("*").alias("lines"), described_as_discount.alias("discount_lines")]
+
+
+def discount_codes(lines: DataFrame, votes: DataFrame) -> DataFrame:
+    """The stock codes that cleaning describes as a discount, given ``discount_votes`` per code or any part of one.
+
+    The votes settle a code if none or most of its lines say so. Only for the others are the lines read again.
+    """
+    has_majority = (2 * F.sum("discount_lines") > F.sum("lines")).alias("has_majority")
+    tallies = votes.groupBy("stock_code").agg(has_majority, F.sum("discount_lines").alias("discount_lines"))
+    candidates = materialize_as_table(tallies.filter(F.col("discount_lines") > 0))
+    settled = candidates.filter("has_majority").select("stock_code")
+    contested = candidates.filter("NOT has_majority").select("stock_code")
+    if contested.isEmpty():
+        return settled
+    elected = canonical_descriptions(keep_matching(lines.select("stock_code", "description"), contested))
+    winners = elected.filter(F.col("description") == DISCOUNT_DESCRIPTION).select("stock_code")
+    return settled.union(materialize_as_table(winners))
+
+
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """The clean transaction table: every raw line, conformed, with one description per stock code."""
     return canonicalize_descriptions(conform(raw).select(*TRANSACTION_COLUMNS))

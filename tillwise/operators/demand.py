@@ -10,7 +10,7 @@ from tillwise.operators import cleaning, timeseries
 from tillwise.operators.joins import lookup
 from tillwise.operators.outliers import LineFilters
 from tillwise.operators.profile import invoice_headers, invoice_shares
-from tillwise.runtime import materialize
+from tillwise.runtime import materialize, materialize_as_table
 from tillwise.schemas import OVERALL
 
 MEASURES = (
@@ -135,15 +135,15 @@ def _lagged(columns: Sequence[str]) -> list[str]:
 def _product_days(lines: DataFrame, filters: LineFilters | None, by: str | None = None) -> DataFrame:
     """Totals and adjustments per stock code and day, from one aggregation under both line filters.
 
-    Being a discount is a property of the code's description, so that is looked up after aggregating.
+    Being a discount is a property of the code's description, on which every line votes, filtered out or not. The
+    same aggregation counts the votes, and the outcome is applied afterwards.
     """
     filters = filters or LineFilters.measure(lines)
     quantity, price, spend = F.col("quantity"), F.col("unit_price"), F.col("total_spend")
-    ready, adjusts, is_discount = F.col("ready"), F.col("adjusts"), F.col("is_discount")
-    sums = (
-        cleaning.complete_lines(lines)
-        .withColumns({"ready": filters.model_ready, "adjusts": filters.with_write_offs & (quantity < 0)})
-        .filter(ready | adjusts)
+    ready, adjusts, is_discount = F.col("ready"), F.col("adjusts"), F.isnotnull("is_discount")
+    roles = {"ready": filters.model_ready, "adjusts": filters.with_write_offs & (quantity < 0)}
+    sums = materialize_as_table(
+        lines.withColumns({name: cleaning.is_complete() & applies for name, applies in roles.items()})
         .groupBy("stock_code", F.to_date("invoice_ts").alias("day"), _series(by))
         .agg(
             F.bool_or(ready).alias("was_sold"),
@@ -153,11 +153,10 @@ def _product_days(lines: DataFrame, filters: LineFilters | None, by: str | None
             sum_where(adjusts & (price > 0), quantity).alias("refund_qty"),
             sum_where(adjusts, spend).alias("discount_sales"),
             sum_where(adjusts & (price == 0), quantity).alias("free_qty"),
+            *cleaning.discount_votes(),
         )
     )
-    kinds = cleaning.canonical_descriptions(lines).select(
-        "stock_code", (F.col("description") == cleaning.DISCOUNT_DESCRIPTION).alias("is_discount")
-    )
+    kinds = cleaning.discount_codes(lines, sums).withColumn("is_discount", F.lit(True))
     counts_as = {"refund_sales": ~is_discount, "refund_qty": ~is_discount, "discount_sales": is_discount}
     return sums.join(kinds, "stock_code", "left").withColumns(
         {name: F.when(applies, F.col(name)).otherwise(0) for name, applies in counts_as.items()}
