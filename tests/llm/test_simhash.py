@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.comparing import rows_of
@@ -95,3 +96,9 @@ def test_empty_table_has_no_groups(spark):
 def test_distance_that_guarantees_no_shared_byte_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         simhash.fingerprint_links(spark.range(1).toDF("fingerprint"), 8)
+
+
+def test_documents_whose_row_hashes_collide_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_row_hash", lambda: F.xxhash64(F.lit(0)))
+    docs = documents(spark, [prose(0, 200), prose(0, 200), prose(1, 200)])
+    assert rows_of(simhash.drop_near_duplicates(docs).select("doc_id")) == [(0,), (2,)]

@@ -72,16 +72,17 @@ def drop_near_duplicates(
     """
     grouped = _with_group_leader(_fingerprint_table(docs, shingle_words), max_distance, CHUNK_ROWS)
     row, leads = unique_name("row"), unique_name("leads")
-    exceptions = (
-        grouped.groupBy(F.col("row").alias(row), (F.col("row") == F.col("leader.row")).alias(leads))
+    # Among billions of rows some hashes collide, so the hash only parts the rows of one id.
+    is_leader = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("row") == F.col("leader.row"))
+    exceptions = stored(
+        grouped.groupBy("doc_id", F.col("row").alias(row), is_leader.alias(leads))
         .count()
         .filter(~F.col(leads) | (F.col("count") > 1))
     )
-    exceptions = stored(exceptions)
-    marked = lookup(docs.withColumn(row, _row_hash()), exceptions, row, uses="count")
+    marked = lookup(docs.withColumn(row, _row_hash()), exceptions, "doc_id", row, uses="count")
     kept = marked.filter(F.col(leads).isNull())
     if not exceptions.filter(leads).isEmpty():
-        kept = kept.unionByName(marked.filter(leads).dropDuplicates([row]))
+        kept = kept.unionByName(marked.filter(leads).dropDuplicates(["doc_id", row]))
     return kept.drop(row, leads)
 
 
