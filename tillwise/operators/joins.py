@@ -116,7 +116,7 @@ def join_latest(events: DataFrame, readings: DataFrame, key: Sequence[str], time
 
 
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    renamed = {name: f"_right_{name}" for name in key}
+    renamed = {name: unique_name("right") for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
