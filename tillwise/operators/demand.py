@@ -10,7 +10,7 @@ from tillwise.operators import cleaning, timeseries
 from tillwise.operators.joins import lookup
 from tillwise.operators.outliers import LineFilters
 from tillwise.operators.profile import invoice_headers, invoice_shares
-from tillwise.runtime import materialize, materialize_as_table
+from tillwise.runtime import materialize, materialize_as_table, together
 from tillwise.schemas import OVERALL
 
 MEASURES = (
@@ -86,9 +86,13 @@ def segment_activity(ready_lines: DataFrame, labels: DataFrame) -> DataFrame:
 def daily_signals(lines: DataFrame, labels: DataFrame, holidays: DataFrame, by: str | None = None) -> DataFrame:
     """All that is known about each day, unlagged: ``daily_demand``, invoices per segment and the calendar."""
     filters, key = LineFilters.measure(lines), ["series", "day"]
-    invoices = segment_invoices(cleaning.complete_lines(lines).filter(filters.model_ready), labels, by)
-    activity = invoices.groupBy(*key).pivot("segment", list(SEGMENTS)).sum("invoices").toDF(*key, *ACTIVITY)
-    return _with_calendar(daily_demand(lines, filters, by).join(activity, key, "left").fillna(0, ACTIVITY), holidays)
+
+    def count_invoices() -> DataFrame:
+        invoices = segment_invoices(cleaning.complete_lines(lines).filter(filters.model_ready), labels, by)
+        return materialize(invoices.groupBy(*key).pivot("segment", list(SEGMENTS)).sum("invoices"))
+
+    days, activity = together(lines.sparkSession, lambda: daily_demand(lines, filters, by), count_invoices)
+    return _with_calendar(days.join(activity.toDF(*key, *ACTIVITY), key, "left").fillna(0, ACTIVITY), holidays)
 
 
 def demand_features(lines: DataFrame, labels: DataFrame, holidays: DataFrame) -> DataFrame:
