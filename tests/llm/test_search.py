@@ -90,6 +90,15 @@ def test_approximate_search_with_unequal_lengths_a_hot_vector_and_a_small_sample
     assert recall(found, list(brute_force(matrix, range(0, 3000, 10), 10))) >= 0.9
 
 
+def test_search_that_misses_too_much_is_repeated_more_thoroughly(spark, caplog):
+    matrix = unit_rows(np.random.default_rng(0).normal(size=(600, 24)))
+    vectors = table(spark, enumerate(matrix))
+    index = VectorIndex.build(vectors, SearchSettings(sample_rows=128, list_recall=0.7))
+    found, measured = index.checked_search(vectors.filter("vec_id % 10 = 0"), 10)
+    assert "recall of only" in caplog.text
+    assert measured == recall(rows_of(found), list(brute_force(matrix, range(0, 600, 10), 10))) >= 0.9
+
+
 def test_approximate_search_of_odd_vectors(spark):
     vectors = table(spark, [(1, [1.0, 2.0]), (2, [-3.0]), (3, [-3.0]), (3, [-3.0]), (4, [0.0]), (5, []), *UNUSABLE])
     found = VectorIndex.build(vectors).search(vectors.filter("vec_id <> 2"), 20)

@@ -6,12 +6,14 @@ columns. After a random rotation, the share of a squared distance that falls on
 distribution. So after each block, a test asks whether a candidate could still beat the query's k-th best, and
 abandons it if that is implausible. The survivors get their exact product on the original vectors.
 
-How many lists a query must probe depends on the data. It is found by measuring recall against brute force.
+How many lists a query must probe depends on the data. It is found by measuring recall against brute force, and a
+search that falls short on other queries is repeated more thoroughly.
 """
 
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +27,8 @@ from tillwise.llm.tasks import parts_for, share, stored, with_computed
 from tillwise.llm.vectors import Vectors, finite_vectors, search_in_blocks, squared_length
 from tillwise.operators.ranking import top_n
 
+log = logging.getLogger(__name__)
+
 _PAIRS_PER_STEP = 2**17
 _KMEANS_STEPS = 8
 _SAMPLE_ROWS_PER_LIST = 16
@@ -36,11 +40,12 @@ class SearchSettings:
 
     Queries probe as many lists as hold the share ``list_recall`` of the true neighbours. One test abandons a true
     neighbour with a probability of at most ``significance``. A shard or a block of queries has about
-    ``components_per_part`` components.
+    ``components_per_part`` components. ``min_recall`` is what a checked search must reach.
     """
 
     sample_rows: int = 32_768
     recall_queries: int = 512
+    min_recall: float = 0.9
     list_recall: float = 0.96
     significance: float = 0.005
     block_columns: int = 16
@@ -110,9 +115,37 @@ class VectorIndex:
         gets all vectors if there are fewer than ``k``, and has ties decided for the smaller id. By default, the
         number of ``probes`` is the least that reaches the wanted recall on a sample of these queries.
         """
-        spark, settings, space, sizes = queries.sparkSession, self.settings, self.space, self.sizes
         queries = stored(self._conformed(queries))
-        probes = probes or self._probes_needed(queries, k)
+        return self._probe(queries, k, probes or self._probes_needed(queries, k), self.settings)
+
+    def checked_search(self, queries: DataFrame, k: int) -> tuple[DataFrame, float]:
+        """The stored result of a ``search`` and its measured ``recall``.
+
+        Below ``min_recall``, the search is repeated with twice the probes and more cautious tests. If even probing
+        every list is not enough, that result is returned and a warning is logged.
+        """
+        queries, settings = stored(self._conformed(queries)), self.settings
+        probes = self._probes_needed(queries, k)
+        while True:
+            found = stored(self._probe(queries, k, probes, settings))
+            recall = self.recall(queries, found, k)
+            if recall >= settings.min_recall:
+                return found, recall
+            log.warning("probing %d of %d lists gives a recall of only %.3f", probes, len(self.sizes), recall)
+            if probes == len(self.sizes):
+                return found, recall
+            probes = min(2 * probes, len(self.sizes))
+            settings = replace(settings, significance=settings.significance / 10)
+
+    def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
+        """The share of the true ``k`` nearest vectors that ``found`` has, for another sample than the one tuned on."""
+        sample = _sample(self._conformed(queries), self.settings.recall_queries, self.space.width, draw=1)
+        truth = self._brute_force(sample, k).select("query_id", "vec_id").toArrow()
+        hits = found.join(F.broadcast(found.sparkSession.createDataFrame(truth)), truth.column_names)
+        return hits.count() / len(truth) if len(truth) else 1.0
+
+    def _probe(self, queries: DataFrame, k: int, probes: int, settings: SearchSettings) -> DataFrame:
+        spark, space, sizes = queries.sparkSession, self.space, self.sizes
 
         # The lists lie end to end on a line that is cut into equal shards, so a very long list spans several.
         rows_per_part = settings.components_per_part / space.width
@@ -137,13 +170,6 @@ class VectorIndex:
         block_rows = settings.components_per_part / (space.width + probes)
         return search_in_blocks(index.drop("start", "size"), visits, block_rows, scan, pa.float64(), k)
 
-    def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
-        """The share of the true ``k`` nearest vectors that ``found`` has, for another sample than the one tuned on."""
-        sample = _sample(self._conformed(queries), self.settings.recall_queries, self.space.width, draw=1)
-        truth = self._brute_force(sample, k).select("query_id", "vec_id").toArrow()
-        hits = found.join(F.broadcast(found.sparkSession.createDataFrame(truth)), truth.column_names)
-        return hits.count() / len(truth) if len(truth) else 1.0
-
     def _conformed(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).withColumn("embedding", F.slice("embedding", 1, self.space.width))
 

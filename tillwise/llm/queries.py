@@ -127,9 +127,8 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the twenty nearest found, with the search's measured ``recall``."""
     vectors = read(spark, data_dir, "embeddings")
-    index, queries, k = VectorIndex.build(vectors), vectors.filter(F.col("vec_id") % 20 == 0), 20
-    found = stored(index.search(queries, k))
-    return found.withColumn("recall", F.lit(index.recall(queries, found, k)))
+    found, recall = VectorIndex.build(vectors).checked_search(vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+    return found.withColumn("recall", F.lit(recall))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
