@@ -124,11 +124,3 @@ def _in_densest_container(blocks: list[Block]) -> list[bool]:
 
 def _prose(block: Block) -> float:
     return 0.0 if block.setting.in_furniture else len(block.text) * (1 - block.link_share)
-
-
-def _tag(block: Block) -> str | None:
-    return block.element and block.element.tag
-
-
-def parent_of(element: Element | None) -> Element | None:
-    return element and element.parent
