@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, field, prose, unigram_model
 from tillwise.llm import piece_codec, queries
-from tillwise.llm.piece_model import PieceModel
+from tillwise.llm.piece_model import Kind, PieceModel
 from tillwise.llm.token_counts import TokenCounter, with_token_counts
 from tillwise.llm.trie import Trie
 from tillwise.runtime import small_frame
@@ -68,6 +68,25 @@ def test_any_text_is_encoded_and_counted_as_by_the_original_library(supplied_too
     assert codec.decode(ids) == [text.replace("▁", " ") for text in texts]
 
 
+def test_user_defined_pieces_are_kept_whole_as_by_the_original_library(model):
+    # The symbols overlap, contain each other, are changed by the character map or occur inside ordinary pieces.
+    symbols = ["<sep>", "<sep>>", "p>>q", "\n", "\n\n\n", "①", "▁[cls]", "hemo"]
+    added = (field(1, field(1, symbol.encode()) + field(3, Kind.USER_DEFINED)) for symbol in symbols)
+    extended, draw = PieceModel.parse(model.serialized + b"".join(added)), random.Random(0)
+    fragments = [*symbols, " ", " [cls]", "<", ">", "q", "t", "sep", "ka", "re", "②", "🙂"]
+    texts = [*symbols, "[cls] ka", *("".join(draw.sample(fragments, draw.randrange(9))) for _ in range(300))]
+    # Four line breaks are two unigram pieces in either order, and rounding picks one.
+    texts = [text for text in texts if not model.is_unigram or "\n" * 4 not in text]
+
+    original, codec = SentencePieceProcessor(model_proto=extended.serialized), piece_codec.Codec(extended)
+    ids, lengths, _, parity = codec.encode(pa.array(texts), verify=True)
+    assert ids.to_pylist() == original.encode(texts)
+    assert set(ids.flatten().to_pylist()) >= set(range(len(model.pieces), len(extended.pieces)))
+    assert parity.all()
+    assert codec.decode(ids) == [original.decode(own) for own in ids.to_pylist()]
+    assert TokenCounter(extended).count(pa.array(texts))[0].tolist() == lengths.tolist()
+
+
 def test_forward_scores_equal_those_of_each_whole_text_on_its_own(model):
     scores = {piece.replace("▁", " "): model.scores[number] for piece, number in model.ids.items()}
     unknown = min(scores.values()) - 10

@@ -80,10 +80,14 @@ class Codec:
         data, offsets = bytes_of(model.surfaces.take(ids))
         bounds = offsets[offsets_of(pc.list_value_length(lists).to_numpy())]
         starts, ends = bounds[:-1].copy(), bounds[1:]
-        if model.dummy_prefix or model.squeeze_spaces:
-            filled = np.flatnonzero(starts < ends)
-            first_visible = ids[np.searchsorted(offsets, starts[filled], side="right") - 1]
-            starts[filled] += (model.kinds[first_visible] == Kind.NORMAL) & (data[starts[filled]] == ord(" "))
+        opening = np.flatnonzero((starts < ends) & (model.dummy_prefix or model.squeeze_spaces))
+        # The first visible piece loses its marker. Where spaces are squeezed, so does the next while nothing is left.
+        while len(opening):
+            first = np.searchsorted(offsets, starts[opening], side="right") - 1
+            is_text = np.isin(model.kinds[ids[first]], (Kind.NORMAL, Kind.USER_DEFINED))
+            starts[opening] += is_text & (data[starts[opening]] == ord(" "))
+            vanished = starts[opening] == offsets[first + 1]
+            opening = opening[model.squeeze_spaces & vanished & (starts[opening] < ends[opening])]
         view = memoryview(data)
         return [str(view[start:end], "utf-8", "replace") for start, end in zip(starts, ends, strict=True)]
 

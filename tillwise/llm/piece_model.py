@@ -1,16 +1,18 @@
 """A SentencePiece model file, read from its protocol buffer and rebuilt with the ``tokenizers`` library."""
 
 import os
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from tillwise.llm.words import Words, bytes_of, strings_of
 
@@ -24,6 +26,9 @@ _MODEL_TYPE, _MARKER_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _UNIGRAM, _BPE = 1, 2
 
+# Under a unigram model, a user-defined piece scores this much for each byte after its first, and so beats all others.
+_USER_DEFINED_BONUS = 0.1
+
 
 class Kind(IntEnum):
     """The kinds of piece."""
@@ -70,12 +75,14 @@ class PieceModel:
         if model_type not in (_UNIGRAM, _BPE) or Kind.UNKNOWN not in kinds:
             raise ValueError("not a unigram or BPE model of SentencePiece")
         unusual_spaces = trainer.get(_MARKER_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True)
-        if unusual_spaces or Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds:
-            raise ValueError("user-defined or unused pieces, and spaces not marked as prefixes, are not supported")
+        if unusual_spaces or Kind.UNUSED in kinds:
+            raise ValueError("a model with unused pieces, or with spaces not marked as prefixes, is not supported")
+        scores = [struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries]
+        bonuses = [_USER_DEFINED_BONUS * (len(entry[_TEXT]) - 1) for entry in entries]
         return cls(
             serialized=serialized,
             pieces=[entry[_TEXT].decode() for entry in entries],
-            scores=np.array([struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries]),
+            scores=np.where(kinds == Kind.USER_DEFINED, bonuses, scores),
             kinds=kinds,
             is_unigram=model_type == _UNIGRAM,
             byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
@@ -92,8 +99,15 @@ class PieceModel:
 
     @cached_property
     def ids(self) -> dict[str, int]:
-        """The id of each piece that can be found in a text, unlike control symbols and bytes."""
-        return {self.pieces[number]: number for number in np.flatnonzero(self.kinds == Kind.NORMAL).tolist()}
+        """The id of each piece that competes for a text by its score, unlike symbols, bytes and ``frozen`` pieces."""
+        scored = (self.kinds == Kind.NORMAL) | (self.is_unigram & (self.kinds == Kind.USER_DEFINED))
+        return {self.pieces[number]: number for number in np.flatnonzero(scored).tolist()}
+
+    @cached_property
+    def frozen(self) -> dict[str, int]:
+        """The ids of a BPE model's user-defined pieces by normalised text. Each is one token, and never merged."""
+        numbers = [] if self.is_unigram else np.flatnonzero(self.kinds == Kind.USER_DEFINED).tolist()
+        return {self.pieces[number].replace(MARKER, " "): number for number in numbers}
 
     @cached_property
     def merges(self) -> list[tuple[str, str]]:
@@ -105,8 +119,8 @@ class PieceModel:
 
     @cached_property
     def normaliser(self) -> normalizers.Normalizer:
-        """The character map, the rules for spaces, and the space put before a text that is not empty."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+        """What follows the character map: the rules for spaces, and the space put before a text that is not empty."""
+        steps = []
         if self.squeeze_spaces:
             steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
         if self.dummy_prefix:
@@ -119,6 +133,8 @@ class PieceModel:
         # Text that spells out a control symbol or a byte piece is ordinary text. A control symbol gets a space, which
         # never reaches the model, and a byte piece a score below that of any other way to write its name.
         names = [f" {piece}" if kind in (Kind.UNKNOWN, Kind.CONTROL) else piece for piece, kind in self._entries()]
+        for text, number in self.frozen.items():
+            names[number] = text
         if self.is_unigram:
             scores = np.where(self.kinds == Kind.BYTE, 10 * (self.scores.min() - 10), self.scores)
             model = models.Unigram(list(zip(names, scores.tolist(), strict=True)), self.unknown, self.byte_fallback)
@@ -127,6 +143,7 @@ class PieceModel:
             options = {"unk_token": names[self.unknown], "fuse_unk": True, "byte_fallback": self.byte_fallback}
             model = models.BPE(vocabulary, self.merges, cache_capacity=0, **options)
         tokenizer = Tokenizer(model)
+        tokenizer.add_tokens([AddedToken(text, normalized=False) for text in self.frozen])
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
         return tokenizer
 
@@ -142,7 +159,8 @@ class PieceModel:
 
     def normalise(self, texts: list[str]) -> list[str]:
         """The texts as the model sees them, but with a space for every marker."""
-        return [self.normaliser.normalize_str(text).replace(MARKER, " ") for text in texts]
+        mapped = map(self._mapped, texts) if self.character_map else texts
+        return [self.normaliser.normalize_str(text).replace(MARKER, " ") for text in mapped]
 
     def pre_tokens(self, normalised: list[str]) -> Words:
         """Cut normalised texts wherever no piece could reach across, so that each part can be encoded on its own."""
@@ -150,9 +168,30 @@ class PieceModel:
         opens = np.ones(len(data) + 1, bool)
         opens[1:-1] = self._separable[data[:-1], data[1:]]
         opens[offsets] = True
+        for bounds in pairwise(offsets.tolist() if self.frozen else []):
+            for start, end in map(re.Match.span, self._frozen_bytes.finditer(memoryview(data), *bounds)):
+                opens[start:end], opens[[start, end]] = False, True
         starts = np.flatnonzero(opens)
         return Words.encode(strings_of(data, starts), np.diff(np.searchsorted(starts, offsets)))
 
+    def _mapped(self, text: str) -> str:
+        """The text after the character map, which leaves user-defined pieces alone."""
+        parts = self._user_defined.split(text)
+        parts[::2] = map(self._character_mapper.normalize_str, parts[::2])
+        return "".join(parts)
+
+    @cached_property
+    def _character_mapper(self) -> normalizers.Normalizer:
+        return normalizers.Precompiled(self.character_map)
+
+    @cached_property
+    def _user_defined(self) -> re.Pattern[str]:
+        return re.compile(_longest_of(piece for piece, kind in self._entries() if kind == Kind.USER_DEFINED))
+
+    @cached_property
+    def _frozen_bytes(self) -> re.Pattern[bytes]:
+        return re.compile(_longest_of(self.frozen).encode())
+
     @cached_property
     def _separable(self) -> np.ndarray:
         """For each two bytes, whether the second starts a character and they are neighbours in no piece.
@@ -161,7 +200,7 @@ class PieceModel:
         """
         following = np.arange(256)
         separable = np.tile(following >> 6 != 0b10 if self.byte_fallback else following == ord(" "), (256, 1))
-        data, offsets = bytes_of(self.surfaces.filter(self.kinds == Kind.NORMAL))
+        data, offsets = bytes_of(self.surfaces.take(np.fromiter(self.ids.values(), np.int64)))
         inner = np.setdiff1d(np.arange(len(data)), offsets)
         separable[data[inner - 1], data[inner]] = False
         return separable
@@ -170,6 +209,11 @@ class PieceModel:
         return zip(self.pieces, self.kinds.tolist(), strict=True)
 
 
+def _longest_of(texts: Iterable[str]) -> str:
+    """A pattern that captures the longest of the texts that start at a place. Without texts it never matches."""
+    return f"({'|'.join(map(re.escape, sorted(texts, key=len, reverse=True))) or '(?!)'})"
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and value of each field of a protocol buffer: an integer for a varint, else its bytes."""
     position = 0

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillwise.llm.arrays import offsets_of, row_sums
@@ -36,7 +37,8 @@ def with_token_counts(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     ``unigram_tokens`` and ``unigram_score`` are the length and score of the best-scoring segmentation, ties going
     to the longer last piece. For a unigram model, that is the tokenizer's. A null or empty text has no tokens and
-    score 0. Every row is counted on its own; other columns are kept, unless named like the new ones.
+    score 0. A user-defined piece of a BPE model is one token with score 0. Every row is counted on its own; other
+    columns are kept, unless named like the new ones.
     """
     counter = share(docs.sparkSession, TokenCounter(model))
     schema = "n_tokens bigint, unigram_tokens bigint, unigram_score double"
@@ -71,6 +73,9 @@ class TokenCounter:
         lattice = self._lattice(trie)
         scores, unigram_tokens = self._forward(trie, lattice, lambda before, pieces: self.scores[pieces])
         tokens = self._forward(trie, lattice, self.merging.merit)[1] if self.merging else unigram_tokens
+        is_frozen = pc.is_in(parts.distinct, pa.array(list(self.model.frozen), parts.distinct.type))
+        frozen = trie.terminals[is_frozen.to_numpy(zero_copy_only=False)]
+        tokens[frozen], unigram_tokens[frozen], scores[frozen] = 1, 1, 0
         at_terminals = (figure[trie.terminals] for figure in (tokens, unigram_tokens, scores))
         return [row_sums(figure[parts.codes], parts.lengths) for figure in at_terminals]
 
