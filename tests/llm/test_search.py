@@ -11,7 +11,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tillwise.llm import queries
 from tillwise.llm.adaptive_search import SearchSettings, ShardScan, Space, VectorIndex, critical_share
-from tillwise.llm.arrays import unit_rows
+from tillwise.llm.arrays import TopK, unit_rows
 from tillwise.llm.impact_search import ImpactIndex, exact_top_k
 from tillwise.llm.queries_sql import EXACT_NEIGHBOURS
 from tillwise.llm.vectors import Vectors
@@ -118,6 +118,17 @@ def test_scan_abandons_most_candidates_before_their_last_columns():
     assert len(scan.survivors(np.arange(10), np.arange(4000))[0]) < 10 * 4000 / 5
 
 
+def test_scan_abandons_candidates_even_if_one_list_fills_the_shard(monkeypatch):
+    draw, scored, offer = np.random.default_rng(0), [], TopK.offer
+    monkeypatch.setattr(TopK, "offer", lambda self, *pairs: scored.append(len(pairs[0])) or offer(self, *pairs))
+    matrix, space = unit_rows(draw.normal(size=(8000, 64))), Space(64, 1, np.linalg.qr(draw.normal(size=(65, 65)))[0])
+    rows = {"vec_id": range(8000), "embedding": list(matrix), "rotated": list(space.of_rows(matrix))}
+    shard = pa.table(rows | {"list": [0] * 8000, "lists": [[0]] * 8000})
+    asking, found, _ = ShardScan(shard, shard[:40], space, 5, SearchSettings()).run()
+    assert sum(scored) < 40 * 8000 / 5
+    assert recall(zip(asking, asking, found, strict=True), list(brute_force(matrix, range(40), 5))) >= 0.98
+
+
 def test_critical_share_is_exceeded_as_rarely_as_stated():
     squares = unit_rows(np.random.default_rng(0).normal(size=(100_000, 65))) ** 2
     assert np.mean(squares[:, :16].sum(axis=1) > critical_share(16, 65, 0.01)) == pytest.approx(0.01, rel=0.15)

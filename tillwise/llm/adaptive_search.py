@@ -33,6 +33,9 @@ _PAIRS_PER_STEP = 2**17
 _KMEANS_STEPS = 8
 _SAMPLE_ROWS_PER_LIST = 16
 
+# Partial distances are computed in single precision, and may come out too large by this much.
+_ROUNDING = 4e-6
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -210,7 +213,7 @@ class ShardScan:
 
     def __init__(self, shard: pa.Table, block: pa.Table, space: Space, k: int, settings: SearchSettings):
         self.rows, self.queries = Vectors.of(shard, space.width), Vectors.of(block, space.width)
-        self.best = TopK(len(block), k)
+        self.k, self.best = k, TopK(len(block), k)
         self.largest_scores = space.radius * np.linalg.norm(self.queries.matrix, axis=1)
         self.row_lists, self.probed = shard["list"].to_numpy(), block["lists"].combine_chunks()
 
@@ -228,17 +231,22 @@ class ShardScan:
         ]
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of queries and rows and their scores. A query's nearest list goes first, to raise its bar."""
+        """The ids of queries and rows and their scores.
+
+        Nothing can be abandoned before a query has a bar. So its nearest list goes first, and in slices of doubling
+        size, each of which raises the bar for the next: in a large index, that list may be all that the shard holds.
+        """
         lists = self.probed.flatten().to_numpy()
         present = np.isin(lists, self.row_lists)
         lists, askers = lists[present], rows_of(pc.list_value_length(self.probed).to_numpy())[present]
         is_first = np.diff(askers, prepend=-1) > 0
         members = _grouped(np.arange(len(self.row_lists)), self.row_lists)
-        for sweep in (is_first, ~is_first):
+        for sweep, first_slice in ((is_first, 2 * self.k), (~is_first, len(self.row_lists))):
             for number, asking in _grouped(askers[sweep], lists[sweep]).items():
-                step = max(1, _PAIRS_PER_STEP // len(members[number]))
-                for start in range(0, len(asking), step):
-                    self._score(*self.survivors(asking[start : start + step], members[number]))
+                for rows in _doubling_slices(members[number], first_slice):
+                    step = max(1, _PAIRS_PER_STEP // len(rows))
+                    for start in range(0, len(asking), step):
+                        self._score(*self.survivors(asking[start : start + step], rows))
         asking, places = np.nonzero(self.best.rows >= 0)
         return self.queries.ids[asking], self.rows.ids[self.best.rows[asking, places]], self.best.scores[asking, places]
 
@@ -246,13 +254,20 @@ class ShardScan:
         """The pairs of these queries and rows that no test abandons."""
         with np.errstate(divide="ignore", invalid="ignore"):
             reach = np.nan_to_num(2 - 2 * self.best.bar[asking] / self.largest_scores[asking], nan=np.inf)
-        asking, rows = np.repeat(asking, len(members)), np.tile(members, len(asking))
-        reach, distances = np.repeat(reach + 1e-6, len(members)), np.zeros(len(rows), np.float32)
-        for query_columns, row_columns, critical in self.column_blocks:
+        if not self.column_blocks:
+            return np.repeat(asking, len(members)), np.tile(members, len(asking))
+
+        # Every pair takes the first test, so its distances are one matrix product.
+        (query_columns, row_columns, critical), *later_blocks = self.column_blocks
+        left, right = query_columns[asking], row_columns[members]
+        distances = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1) - 2 * left @ right.T
+        queries, rows = np.nonzero(distances <= critical * reach[:, None] + _ROUNDING)
+        asking, rows, reach, distances = asking[queries], members[rows], reach[queries], distances[queries, rows]
+        for query_columns, row_columns, critical in later_blocks:
             differences = query_columns.take(asking, axis=0)
             differences -= row_columns.take(rows, axis=0)
             distances += np.einsum("ij,ij->i", differences, differences)
-            kept = np.flatnonzero(distances <= critical * reach)
+            kept = np.flatnonzero(distances <= critical * reach + _ROUNDING)
             asking, rows, reach, distances = asking[kept], rows[kept], reach[kept], distances[kept]
         return asking, rows
 
@@ -310,6 +325,13 @@ def _shards_of(lists: np.ndarray, per_query: np.ndarray, starts: np.ndarray, sha
     return as_lists((visits % shards).astype(np.int32), np.bincount(visits // shards, minlength=len(per_query)))
 
 
+def _doubling_slices(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    start = 0
+    while start < len(values):
+        yield values[start : start + size]
+        start, size = start + size, 2 * size
+
+
 def _grouped(values: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
