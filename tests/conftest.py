@@ -11,7 +11,8 @@ from tillwise.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, where mistaking wall-clock times for instants shows."""
-    folder = tmp_path_factory.mktemp("spark")
+    # A process has one Spark context, so every suite that imports this fixture must name the same folders.
+    folder = tmp_path_factory.getbasetemp() / "spark"
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/New_York",
