@@ -164,3 +164,14 @@ def test_k_may_exceed_the_usual_size_of_the_summary(spark, monkeypatch):
     fits = fit_kmeans(made_up.profiles(spark, recency=np.arange(k + 20)), ["recency"], [k])
     assert fits[k].sizes.all()
     assert fits[k].cost > 0
+
+
+def test_kmeans_passes_add_up_all_batches_without_interpreted_loops(spark, configure, monkeypatch, capsys):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    points = made_up.profiles(spark, recency=[0, 2] * 30 + [100, 104] * 10)
+    collect = type(points).collect
+    monkeypatch.setattr(type(points), "collect", lambda df: df.explain() or collect(df))
+    fit = fit_kmeans(points, FEATURES, [1, 2])[2]
+    assert sorted(zip(fit.means[:, 0], fit.sizes, strict=True)) == [(1, 60), (102, 20)]
+    assert fit.cost == 60 * 1 + 20 * 4
+    assert "lambdafunction" not in capsys.readouterr().out

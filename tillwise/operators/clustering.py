@@ -6,14 +6,14 @@ points, and Lloyd's steps then run as Spark aggregations over all points, every
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import files
@@ -166,7 +166,7 @@ def _settle(points: DataFrame, pending: Mapping[int, Centres], tolerance: float)
 
 
 def _constant(value: list, kind: str) -> str:
-    """Nested lists as one SQL constant, so that the generated code stays the same from step to step."""
+    """Nested lists as one SQL constant, so that the generated code stays the same from model to model."""
     return f"from_json('{json.dumps(value)}', '{kind}')"
 
 
@@ -185,37 +185,43 @@ def _lloyd_step(
 ) -> dict[int, Clustering]:
     """Assign all points under each set of centres in one pass and count those that changed segment.
 
-    The earlier assignment is recomputed from the ``previous`` centres, so nothing is stored between steps.
+    The earlier assignment is recomputed from the ``previous`` centres, so nothing is stored between steps. A task
+    works through its points in batches and hands on only its sums per centre.
     """
     features = list(next(iter(current.values())).features)
-    models = [
-        {
-            "_model": model,
-            "_segments": list(centres.segments),
-            "_now": centres.positions.tolist(),
-            "_before": previous[model].positions.tolist() if model in previous else None,
-        }
+    models = {
+        model: (np.array(centres.segments), centres.positions, previous[model].positions if model in previous else None)
         for model, centres in current.items()
-    ]
-    kind = f"array<struct<_model: int, _segments: array<int>, _now: {_POSITIONS}, _before: {_POSITIONS}>>"
-    segment = F.get("_segments", _nearest("_now"))
-    before = F.coalesce(F.get("_segments", _nearest("_before")), F.col(start) if start else F.lit(NO_SEGMENT))
-    sums = (
-        points.select("*", F.inline(F.expr(_constant(models, kind))))
-        .withColumns({name: _squares_to(name, features) for name in ("_now", "_before")})
-        .groupBy("_model", segment)
-        .agg(F.count("*"), F.count_if(segment != before), F.sum(F.array_min("_now")), *map(F.sum, features))
-    )
-    by_model = defaultdict(list)
-    for row in sums.collect():
-        by_model[row[0]].append(row)
-    return {model: _outcome(centres, by_model[model]) for model, centres in current.items()}
-
-
-def _outcome(centres: Centres, rows: list[Row]) -> Clustering:
-    sums = np.zeros((len(centres.segments), 3 + len(centres.features)))
-    for _, segment, *figures in rows:
-        sums[centres.segments.index(segment)] = figures
+    }
+
+    def no_sums() -> dict[int, np.ndarray]:
+        return {model: np.zeros((len(segments), 3 + len(features))) for model, (segments, _, _) in models.items()}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = no_sums()
+        for batch in batches:
+            values = np.array([batch[name].to_numpy() for name in features]).T
+            first = batch["_start"].to_numpy(zero_copy_only=False)
+            for model, (segments, now, earlier) in models.items():
+                squares = squared_distances(values, now)
+                nearest = squares.argmin(axis=1)
+                before = first if earlier is None else segments[squared_distances(values, earlier).argmin(axis=1)]
+                weights = [None, (segments[nearest] != before) & ~np.isnan(before), squares.min(axis=1), *values.T]
+                totals[model] += np.column_stack([np.bincount(nearest, own, len(segments)) for own in weights])
+        for model, own in totals.items():
+            yield pa.record_batch({"model": np.full(own.size, model), "at": np.arange(own.size), "total": own.ravel()})
+
+    first_segment = (F.col(start) if start else F.lit(NO_SEGMENT)).alias("_start")
+    numbers = points.select(*[F.col(name).cast("double") for name in features], first_segment)
+    partial = numbers.mapInArrow(add_up, "model bigint, at bigint, total double")
+    sums = no_sums()
+    for model, at, total in partial.groupBy("model", "at").sum("total").collect():
+        sums[model].flat[at] = total
+    return {model: _outcome(centres, sums[model]) for model, centres in current.items()}
+
+
+def _outcome(centres: Centres, sums: np.ndarray) -> Clustering:
+    """``sums`` has a row per centre: its points, those that moved, their squared distances and their features."""
     sizes, moved, squares = sums[:, :3].T
     means = np.divide(sums[:, 3:], sizes[:, None], out=centres.positions.copy(), where=sizes[:, None] > 0)
     cost = (squares - sizes * np.square(means - centres.positions).sum(axis=1)).sum()
