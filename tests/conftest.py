@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests import made_up
+from tillwise.operators import joins
 from tillwise.session import build_session
 
 
@@ -41,6 +42,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled_facts(monkeypatch):
+    """A list that gains the number of facts whenever a lookup hands some to a shuffle join."""
+    counts = []
+
+    def counting(join):
+        return lambda facts, *rest: counts.append(facts.count()) or join(facts, *rest)
+
+    for name in ("_salted_join", "_split_join"):
+        monkeypatch.setattr(joins, name, counting(getattr(joins, name)))
+    return counts
+
+
 @pytest.fixture(scope="session")
 def small_shop():
     """The supplied tables with about 5,000 invoice lines."""

@@ -11,14 +11,16 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import NOON, line
 from tillwise.operators import forecasting
 from tillwise.operators.demand import daily_signals
+from tillwise.operators.joins import BROADCAST_SETTING
 from tillwise.operators.markets import MarketForecaster, market_table
 from tillwise.operators.outlook import weekly_outlook
 from tillwise.operators.tuning import Boosting, Search
 from tillwise.plans.country_forecast import run_country_forecast
 from tillwise.plans.demand_outlook import read_outlooks, run_demand_outlook
 from tillwise.plans.star_schema import DIMENSIONS, run_star_schema
-from tillwise.queries import demand
+from tillwise.queries import demand, loading
 from tillwise.queries.demand_sql import PRODUCT_DAILY_DEMAND
+from tillwise.queries.loading_sql import SALES_WITH_DIMENSIONS
 from tillwise.runtime import small_frame
 
 SERIES = "series string, day date, total_qty bigint"
@@ -54,6 +56,20 @@ def test_star_schema_is_repeatable_complete_and_checked(spark, no_holidays, tmp_
         star.validate(lines)
 
 
+def test_star_schema_shuffles_only_the_facts_of_rare_keys_to_large_dimensions(
+    spark, configure, shuffled_facts, tmp_path
+):
+    configure(BROADCAST_SETTING, 1000)
+    days = [NOON + timedelta(days=day) for day in range(30)]
+    usual = [line(description="Mug" if at < 10 else "Cup", loaded=day.date()) for at, day in enumerate(days)] * 10
+    renamed = list(zip(["Vase", "Lamp", "Vase"], days, strict=False))
+    rare = [line("2", f"B{at}", name, time=day, customer=at) for at in range(12) for name, day in renamed]
+    lines = [*usual, *rare, line(*[None] * 8)]
+    folder = made_up.write_tables(tmp_path, invoice_lines=lines, segment_labels=[(1, 2), (5, 3)])
+    assert_same_rows(loading.star_schema_run(spark, folder), run_sql(SALES_WITH_DIMENSIONS, folder))
+    assert 0 < max(shuffled_facts) <= len(lines) - len(usual)
+
+
 def test_outlook_states_its_weeks_and_beats_the_naive_one(spark, large_shop):
     outlook = demand.demand_outlook_run(spark, large_shop).toArrow()
     stated = f"""

@@ -32,10 +32,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, *key: str, uses: str | None =
 
 def prepared_lookup(dimension: DataFrame, *key: str, uses: str | None = None) -> Callable[[DataFrame], DataFrame]:
     """``lookup`` as a function of the facts, for many batches of them: the dimension is stored and measured once."""
-    budget = int(dimension.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    dimension = materialize(dimension)
+    budget, dimension = _budget(dimension), materialize(dimension)
     values = dimension.drop(uses) if uses else dimension
-    if (values.agg(F.sum(_row_bytes(values))).first()[0] or 0) <= budget:
+    if _bytes(values) <= budget:
         return lambda facts: _join(facts, F.broadcast(values), key)
     if uses:
         hot = _hot_keys(dimension.select(*key, F.col(uses).alias("_uses")))
@@ -43,6 +42,36 @@ def prepared_lookup(dimension: DataFrame, *key: str, uses: str | None = None) ->
     return lambda facts: _split_join(materialize_as_table(facts), values, key, budget)
 
 
+def stored_lookup(facts: DataFrame, dimension: DataFrame, *key: str, uses: str | DataFrame) -> DataFrame:
+    """``lookup`` for facts that are cheaper to read twice than to shuffle, such as those of a stored table.
+
+    Of a dimension that is too large, the most used rows are broadcast, as many as fit. Only the facts of the other
+    keys take a salted join. ``uses`` is the dimension's column that counts the facts of each key, or else a table
+    with the facts' keys, which are counted if need be.
+    """
+    budget, dimension = _budget(dimension), materialize(dimension)
+    values = dimension.drop(uses) if isinstance(uses, str) else dimension
+    if _bytes(values) <= budget:
+        return _join(facts, F.broadcast(values), key)
+    if isinstance(uses, str):
+        counted = dimension.withColumnRenamed(uses, "_uses")
+    else:
+        counted = materialize(_join(uses.groupBy(*key).agg(F.count("*").alias("_uses")), values.hint("merge"), key))
+
+    def shuffled(rows: DataFrame, part: DataFrame) -> DataFrame:
+        return _salted_join(rows, part.drop("_uses"), key, _hot_keys(part.select(*key, "_uses")))
+
+    # The window has a row per different count, and n facts allow only about the root of 2n of those.
+    sizes = counted.groupBy("_uses").agg(F.sum(_row_bytes(values)).alias("_bytes"))
+    running = sizes.withColumn("_bytes", F.sum("_bytes").over(Window.orderBy(F.desc("_uses"))))
+    fewest = running.filter(F.col("_bytes") <= budget).agg(F.min("_uses")).first()[0]
+    if fewest is None:
+        return shuffled(facts, counted)
+    busy, quiet = counted.filter(F.col("_uses") >= fewest).drop("_uses"), counted.filter(F.col("_uses") < fewest)
+    quiet_facts = _join(facts, F.broadcast(busy.select(*key)), key, "left_anti")
+    return _join(facts, F.broadcast(busy), key, "inner").unionByName(shuffled(quiet_facts, quiet))
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns: a semi-join, balanced as ``lookup`` is."""
     wanted = keys.distinct().withColumn("_wanted", F.lit(True))
@@ -121,6 +150,14 @@ def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "lef
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _budget(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _bytes(df: DataFrame) -> int:
+    return df.agg(F.sum(_row_bytes(df))).first()[0] or 0
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """An upper estimate of a row's size in a broadcast hash table."""
     texts = [F.octet_length(name) for name, kind in df.dtypes if kind in ("string", "binary")]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import files
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import stored_lookup
 from tillwise.operators.products import description_history
 from tillwise.operators.segments import labelled
 from tillwise.operators.timeseries import calendar_features, flag_holidays
@@ -54,10 +54,12 @@ class StarSchema:
 
     def sales(self, month: date | None = None) -> DataFrame:
         """The ``facts`` with the columns of all dimensions."""
-        sales = self.facts(month)
-        for name in DIMENSIONS:
-            sales = lookup(sales, self.dimension(name), f"{name}_key")
-        return sales
+        facts, dimensions = self.facts(month), {name: self.dimension(name) for name in DIMENSIONS}
+        sales = facts
+        # The large dimensions go first, the narrower one ahead, so that facts are slim if they must be shuffled.
+        for name in ("customer", "product", "country", "date"):
+            sales = stored_lookup(sales, dimensions[name], f"{name}_key", uses=facts)
+        return sales.select(*facts.columns, *[column for own in dimensions.values() for column in own.columns[1:]])
 
     def validate(self, lines: DataFrame) -> None:
         """Fail unless keys are unique, every fact has its dimensions, and rows and spend equal those of ``lines``."""
@@ -124,9 +126,11 @@ def _keys() -> dict[str, Column]:
 
 
 def _with_product_version(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """The periods are matched with each code's load dates, of which the calendar bounds the number, not its lines."""
-    key, loaded = ["stock_code", "load_date"], F.col("load_date")
-    periods = history.withColumnRenamed("stock_code", "code")
-    stands = (loaded >= F.col("valid_from")) & F.coalesce(loaded < F.col("valid_to"), F.lit(True))
-    loads = lines.groupBy(*key).count().join(periods, (F.col("stock_code") == F.col("code")) & stands, "left")
-    return lookup(lines.drop("description"), loads.select(*key, "product_version", "count"), *key, uses="count")
+    """Each line counts the changes of its code up to its load date, so only codes that ever changed are looked up."""
+    loaded = F.col("load_date")
+    later_versions = history.filter(F.col("product_version") > 1)
+    changes = later_versions.groupBy("stock_code").agg(F.collect_list(F.unix_date("valid_from")).alias("changes"))
+    passed = F.zeroifnull(F.array_size(F.filter("changes", lambda change: change <= F.unix_date(loaded))))
+    version = F.when(F.isnotnull("stock_code") & loaded.isNotNull(), 1 + passed)
+    with_changes = stored_lookup(lines.drop("description"), changes, "stock_code", uses=lines)
+    return with_changes.withColumn("product_version", version).drop("changes")
