@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import keep_matching, lookup
+from tillwise.operators.joins import keep_matching, stored_lookup
 from tillwise.runtime import materialize_as_table
 from tillwise.schemas import ANONYMOUS, TRANSACTION_COLUMNS
 
@@ -82,7 +82,7 @@ def canonical_descriptions(lines: DataFrame) -> DataFrame:
 
 def canonicalize_descriptions(lines: DataFrame) -> DataFrame:
     """Replace each line's description with the most frequent one of its stock code."""
-    described = lookup(lines.drop("description"), canonical_descriptions(lines), "stock_code", uses="lines")
+    described = stored_lookup(lines.drop("description"), canonical_descriptions(lines), "stock_code", uses="lines")
     return described.select(*lines.columns)
 
 

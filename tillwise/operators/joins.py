@@ -17,6 +17,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 MIN_HOT_ROWS = 100
 HOT_SHARE_OF_PARTITION = 0.25
 
+# What a 64-bit mask and its slot number take in a broadcast hash table at most.
+MASK_BYTES = 80
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, *key: str, uses: str | None = None) -> DataFrame:
     """Left-join a ``dimension`` that has one row per ``key``; null keys match each other.
@@ -73,9 +76,18 @@ def stored_lookup(facts: DataFrame, dimension: DataFrame, *key: str, uses: str |
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns: a semi-join, balanced as ``lookup`` is."""
-    wanted = keys.distinct().withColumn("_wanted", F.lit(True))
-    return lookup(rows, wanted, *keys.columns).filter("_wanted").drop("_wanted")
+    """The rows that agree with some row of ``keys`` in all its columns: a semi-join, balanced as ``lookup`` is.
+
+    If the keys are too many to broadcast, rows that cannot match are dropped before any is stored or shuffled.
+    """
+    key, budget = keys.columns, _budget(keys)
+    wanted = materialize(keys.distinct().withColumn("_wanted", F.lit(True)))
+    if _bytes(wanted) <= budget:
+        marked = _join(rows, F.broadcast(wanted), key)
+    else:
+        candidates = materialize_as_table(_possible_matches(rows, wanted.select(*key), budget))
+        marked = _split_join(candidates, wanted, key, budget)
+    return marked.filter("_wanted").drop("_wanted")
 
 
 def join_nearest(events: DataFrame, readings: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
@@ -165,6 +177,22 @@ def _row_bytes(df: DataFrame) -> Column:
     return reduce(add, map(F.zeroifnull, texts + nested), F.lit(32 + 24 * len(df.columns)).cast("bigint"))
 
 
+def _possible_matches(rows: DataFrame, keys: DataFrame, budget: int) -> DataFrame:
+    """All rows that have one of the ``keys``, and a few others: a Bloom filter, held as a table within the budget.
+
+    A key's hash picks one mask and three bits in it. Equal values of different types hash apart, so all those pass.
+    """
+    slots, digest = budget // MASK_BYTES, F.xxhash64(*keys.columns)
+    if slots < 1 or rows.select(*keys.columns).dtypes != keys.dtypes:
+        return rows
+    places = [(F.shiftrightunsigned(digest, shift) % 64).cast("int") for shift in (46, 52, 58)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    slot, bits = F.pmod(digest, F.lit(slots)), first.bitwiseOR(second).bitwiseOR(third)
+    masks = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_mask"))
+    has_bits = (slot == F.col("_slot")) & (F.col("_mask").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(masks), has_bits, "left_semi")
+
+
 def _hot_keys(counts: DataFrame) -> DataFrame:
     """The keys whose ``_uses`` call for several ``_salts``. There are a few per shuffle partition at most."""
     uses, share = F.col("_uses"), HOT_SHARE_OF_PARTITION / shuffle_partitions(counts.sparkSession)
