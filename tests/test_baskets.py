@@ -31,6 +31,21 @@ def test_basket_holds_the_items_of_which_at_least_one_is_left(spark):
     assert rows_of(build_baskets(made_up.lines(spark, [*rows, line("2"), line("2")]))) == [("1", 3, ["Lamp", "Mug"])]
 
 
+def test_more_lines_make_more_tasks_and_a_huge_invoice_stays_one_basket(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.baskets.LINES_PER_TASK", 100, raising=False)
+    lines = spark.range(0, 3000, numPartitions=6).selectExpr(
+        "if(id < 1000, 'huge', string(id DIV 2)) AS invoice_no",
+        "string(id % 4) AS description",
+        "if(id = 999, -249, 1) AS quantity",
+        "3000 - id AS customer_id",
+    )
+    baskets = build_baskets(lines)
+    sizes = [size for _, size in baskets.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1001
+    assert max(sizes) < 70
+    assert rows_of(baskets.filter("invoice_no = 'huge'")) == [("huge", 2001, ["0", "1", "2"])]
+
+
 def test_rules_cover_every_split_of_a_frequent_set(spark):
     itemsets = frequent_itemsets(as_baskets(spark, ["abc", "abc", "de", "de"]))
     rules = rows_of(association_rules(itemsets, min_lift=2))

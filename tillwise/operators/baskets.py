@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillwise.operators import cleaning
 from tillwise.operators.joins import lookup
 from tillwise.operators.outliers import model_ready_transactions
-from tillwise.runtime import materialize
+from tillwise.runtime import materialize, task_count
+
+LINES_PER_TASK = 500_000
 
 
 def basket_lines(lines: DataFrame) -> DataFrame:
@@ -14,15 +16,26 @@ def basket_lines(lines: DataFrame) -> DataFrame:
     return cleaning.merchandise_lines(cleaning.drop_anonymous(model_ready_transactions(lines)))
 
 
-def build_baskets(lines: DataFrame, item: str = "description", min_items: int = 2) -> DataFrame:
+def build_baskets(
+    lines: DataFrame, item: str = "description", min_items: int = 2, line_count: float | None = None
+) -> DataFrame:
     """Per invoice: its smallest customer and the sorted ``items`` of which it takes at least one in all.
 
-    Lines are reduced to one row per invoice and item first, so a basket grows with its variety only.
+    Lines are reduced to one row per invoice and item first, so a basket grows with its variety only. That hardly
+    shrinks them, so they are dealt into tasks of a fixed size; a rough ``line_count`` saves counting them. What each
+    input partition holds of an invoice is reduced on its own, so no task gets all lines of a huge one.
     """
+    tasks = task_count(lines.sparkSession, lines.count() if line_count is None else line_count, LINES_PER_TASK)
+    totals = F.sum("quantity").alias("quantity"), F.min("customer_id").alias("customer_id")
     held = F.when(F.col("quantity") >= 1, F.col(item))
     return (
-        lines.groupBy("invoice_no", item)
-        .agg(F.sum("quantity").alias("quantity"), F.min("customer_id").alias("customer_id"))
+        lines.withColumn("_part", F.spark_partition_id())
+        .repartition(tasks, "invoice_no", "_part")
+        .groupBy("invoice_no", "_part", item)
+        .agg(*totals)
+        .repartition(tasks, "invoice_no")
+        .groupBy("invoice_no", item)
+        .agg(*totals)
         .groupBy("invoice_no")
         .agg(F.min("customer_id").alias("customer_id"), F.sort_array(F.collect_list(held)).alias("items"))
         .filter(F.size("items") >= min_items)

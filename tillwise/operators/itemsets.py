@@ -82,7 +82,8 @@ def sampled_itemsets(
     needed = math.ceil(math.log(2 / risk) / (2 * margin**2))
     rate = GENEROUS_LINES_PER_BASKET * needed / max(line_count, 1)
     while True:
-        sample = materialize(build_baskets(lines.filter(uniform_draw(seed, "invoice_no") < rate)))
+        chosen = lines.filter(uniform_draw(seed, "invoice_no") < rate)
+        sample = materialize(build_baskets(chosen, line_count=min(rate, 1) * line_count))
         drawn = needed if rate >= 1 else sample.count()
         if drawn >= needed:
             return frequent_itemsets(sample, min_support)

@@ -15,7 +15,7 @@ MIN_SEGMENT_BASKETS = 10
 
 def invoice_baskets(lines: DataFrame) -> DataFrame:
     """The baskets of two or more items that known customers bought, without fees, refunds or outliers."""
-    return build_baskets(basket_lines(lines))
+    return build_baskets(basket_lines(lines), line_count=lines.count())
 
 
 def run_market_basket(

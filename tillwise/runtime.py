@@ -105,6 +105,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
+def task_count(spark: SparkSession, rows: float, rows_per_task: int) -> int:
+    """Enough tasks to use every core and to give none more than about ``rows_per_task`` of the rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of settings or statistics, held in the query plan so that reading it starts no task."""
     struct = StructType.fromDDL(schema)
