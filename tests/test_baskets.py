@@ -121,3 +121,11 @@ def test_pair_counts_are_exact_with_a_hot_item_and_twenty_huge_baskets(spark, ch
     found = affinity.shared_baskets(as_baskets(spark, usual + filled), 5, chunk_items)
     pairs = rows_of(found.select("item", "partner", "shared_baskets"))
     assert pairs == sorted((*pair, count) for pair, count in expected.items() if count >= 5)
+
+
+def test_pair_counts_are_added_up_in_as_many_tasks_as_count_them(spark):
+    entries = spark.range(4000).selectExpr("id DIV 10 AS invoice_no", "10 AS size", "id % 1000 AS id")
+    pairs = affinity._count_pairs(entries, chunk_items=4, tasks=30)
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert rows_of(pairs.groupBy("shared_baskets").count()) == [(4, 100 * 45)]
+    assert max(sizes) < 2 * 100 * 45 / 30

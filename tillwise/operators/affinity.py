@@ -2,7 +2,8 @@
 
 Every basket is cut into chunks of a fixed size, and each two of its chunks make a tile; most baskets are one tile.
 Tiles are spread over the tasks, so even a basket with the whole catalogue is shared work. A task counts each
-unordered pair of its tiles once, and only its partial counts are shuffled.
+unordered pair of its tiles once, and only its partial counts are shuffled. In a large catalogue nearly all pairs of
+a task may differ, so the number of pairs decides how many tasks count them and how many add the counts up.
 """
 
 import math
@@ -16,11 +17,11 @@ from tillwise.operators.associations import lift, lift_reaches
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_n
-from tillwise.runtime import materialize
+from tillwise.runtime import materialize, task_count
 
 MIN_SHARED_BASKETS = 5
 CHUNK_ITEMS = 256
-PAIRS_PER_TASK = 20_000_000
+PAIRS_PER_TASK = 2_000_000
 
 
 def shared_baskets(
@@ -38,7 +39,7 @@ def shared_baskets(
         .withColumn("id", F.monotonically_increasing_id())
     )
     pairs_at_most = (items.agg(F.sum("partners")).first()[0] or 0) / 2
-    tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs_at_most / PAIRS_PER_TASK))
+    tasks = task_count(baskets.sparkSession, pairs_at_most, PAIRS_PER_TASK)
     numbered = lookup(entries, items.select("item", "id", "baskets"), "item", uses="baskets").dropna(subset="id")
     pairs = _count_pairs(numbered, chunk_items, tasks).filter(F.col("shared_baskets") >= min_shared)
     for side in ("low", "high"):
@@ -97,14 +98,19 @@ def _count_pairs(entries: DataFrame, chunk_items: int, tasks: int) -> DataFrame:
         entries.withColumn("chunk", F.pmod(F.xxhash64(item), chunks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .withColumns({"row": F.least(chunk, "other"), "column": F.greatest(chunk, "other")})
-        .repartition(tasks, *tile)
-        .groupBy(*tile)
+        .withColumn("task", F.pmod(F.hash(*tile), F.lit(tasks)))
+        .repartitionById(tasks, "task")
+        .groupBy("task", *tile)
         .agg(*[F.collect_list(F.when(chunk == F.col(side), item)).alias(f"{side}_ids") for side in ("row", "column")])
     )
     return (
-        tiles.select((F.col("row") == F.col("column")).alias("diagonal"), "column_ids", F.explode("row_ids").alias("a"))
-        .select("diagonal", "a", F.explode("column_ids").alias("b"))
+        tiles.withColumn("diagonal", F.col("row") == F.col("column"))
+        .select("task", "diagonal", "column_ids", F.explode("row_ids").alias("a"))
+        .select("task", "diagonal", "a", F.explode("column_ids").alias("b"))
         .filter(~F.col("diagonal") | (F.col("a") < F.col("b")))
-        .groupBy(F.least("a", "b").alias("low_id"), F.greatest("a", "b").alias("high_id"))
-        .agg(F.count("*").alias("shared_baskets"))
+        .groupBy("task", F.least("a", "b").alias("low_id"), F.greatest("a", "b").alias("high_id"))
+        .count()
+        .repartition(tasks, "low_id", "high_id")
+        .groupBy("low_id", "high_id")
+        .agg(F.sum("count").alias("shared_baskets"))
     )
