@@ -129,3 +129,11 @@ def test_pair_counts_are_added_up_in_as_many_tasks_as_count_them(spark):
     sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert rows_of(pairs.groupBy("shared_baskets").count()) == [(4, 100 * 45)]
     assert max(sizes) < 2 * 100 * 45 / 30
+
+
+def test_companions_in_a_large_catalogue_shuffle_only_rare_items_to_number_them(spark, configure, shuffled_facts):
+    baskets = as_baskets(spark, ["ab"] * 200 + [["a", f"rare {number % 20}"] for number in range(100)])
+    expected = affinity.top_partners(baskets).toArrow()
+    configure(BROADCAST_SETTING, 500)
+    assert_same_rows(affinity.top_partners(baskets), expected)
+    assert shuffled_facts == [100]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import as_written
 from tillwise.operators.associations import lift, lift_reaches
 from tillwise.operators.components import connected_components
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, stored_lookup
 from tillwise.operators.ranking import top_n
 from tillwise.runtime import materialize, task_count
 
@@ -40,7 +40,7 @@ def shared_baskets(
     )
     pairs_at_most = (items.agg(F.sum("partners")).first()[0] or 0) / 2
     tasks = task_count(baskets.sparkSession, pairs_at_most, PAIRS_PER_TASK)
-    numbered = lookup(entries, items.select("item", "id", "baskets"), "item", uses="baskets").dropna(subset="id")
+    numbered = stored_lookup(entries, items.drop("partners"), "item", uses="baskets").dropna(subset="id")
     pairs = _count_pairs(numbered, chunk_items, tasks).filter(F.col("shared_baskets") >= min_shared)
     for side in ("low", "high"):
         pairs = pairs.join(items.select("id", F.struct("item", "baskets")).toDF(f"{side}_id", side), f"{side}_id")
