Count the buyers of sales_dashboard_rollup in tasks of a fixed size

Symptom: sales_dashboard_rollup spilled to disk on large tables, and its tasks grew with the input.
Evidence: Collecting each buyer's countries sorted 9.1 million rows for 5.3 million lines, on both sides of a shuffle. On 21 million lines, Spark's event log puts all 996 MB of spill in those two stages.
Fix: Deal each line once into tasks whose number follows the line count, and count buyers with one sort there. Busy products are cut into parts by buyer, and very busy buyers are reduced before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1003 -> 942 s, shuffle 4.26 -> 2.84 GB, spill 1.09 -> 0.00 GB, read 0.99 -> 1.19 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5517 -> 3790 s, shuffle 23.63 -> 16.61 GB, spill 11.19 -> 0.75 GB, read 5.89 -> 6.97 GB, longest task 53 -> 29 s, peak JVM execution memory of a task 1342 -> 885 MB; with hot keys, at 1 GB of input CPU 1048 -> 878 s, shuffle 4.10 -> 2.98 GB, spill 0.98 -> 0.00 GB, read 1.06 -> 1.63 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 671 -> 738 MB.

@@ -2,19 +2,27 @@
 
 from collections.abc import Mapping
 from functools import partial, reduce
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import complete_lines, is_complete, modal_description, summed_spend
 from tillwise.operators.ranking import top_n
-from tillwise.runtime import materialize_as_table
+from tillwise.runtime import materialize_as_table, task_count
 from tillwise.schemas import ANONYMOUS, OVERALL
 
 # The dashboard's drill-through levels and the columns that each one is grouped by.
 DASHBOARD_KEY = ("month", "country", "stock_code")
+PRODUCT_MONTH = ("month", "stock_code")
 MARKET_GRAINS = {"total": (), "month": ("month",), "month_country": ("month", "country")}
-PRODUCT_GRAINS = {"month_product": ("month", "stock_code"), "month_country_product": DASHBOARD_KEY}
+PRODUCT_GRAINS = {"month_product": PRODUCT_MONTH, "month_country_product": DASHBOARD_KEY}
+BUYER_COLUMNS = ("invoice_no", "customer_id")
+
+# About how many lines a task sorts to count their buyers, and how many one product or buyer may bring in a month.
+LINES_PER_TASK = 150_000
+LINES_PER_PART = LINES_PER_TASK // 4
 
 
 def sales_over_time(lines: DataFrame) -> DataFrame:
@@ -107,20 +115,23 @@ def dashboard_rollup(lines: DataFrame) -> DataFrame:
     """Lines, distinct invoices and customers, quantity and net sales at every drill-through level.
 
     Sums roll up from the finest level, and the distinct counts without a product from one row per invoice and
-    customer; one scan gives both. A second scan counts the invoices and customers of each product.
+    customer; one scan gives both. A second scan counts the invoices and customers of each product. These buyers are
+    counted in tasks of a fixed size, so more lines make more tasks and not larger ones.
     """
     detail = complete_lines(lines).withColumns(
         {"month": _month(), "customer_id": F.nullif("customer_id", F.lit(ANONYMOUS))}
     )
-    amounts, visit = [F.sum("quantity").alias("quantity"), summed_spend()], ["invoice_no", "customer_id"]
+    amounts, visit = [F.sum("quantity").alias("quantity"), summed_spend()], BUYER_COLUMNS
     groups = detail.groupingSets([list(DASHBOARD_KEY), ["month", "country", *visit]], *DASHBOARD_KEY, *visit)
     reduced = materialize_as_table(groups.agg(_lines(), *amounts))
     cells, visits = reduced.dropna(subset="stock_code"), reduced.dropna(subset="invoice_no")
-    distinct = [F.count_distinct("invoice_no").alias("invoices"), F.count_distinct("customer_id").alias("customers")]
+    by_buyer = _buyers(visits, "month", "country", "lines").groupBy("month", "country", "kind", "buyer")
+    buyers = materialize_as_table(by_buyer.agg(F.sum("lines").alias("lines")))
+    tasks = task_count(lines.sparkSession, cells.agg(F.sum("lines")).first()[0] or 0, LINES_PER_TASK)
     parts = [
         _at_grains(cells, MARKET_GRAINS | PRODUCT_GRAINS, F.sum("lines").alias("lines"), *amounts),
-        _at_grains(visits, MARKET_GRAINS, *distinct),
-        _product_buyers(detail),
+        _once_per_group(buyers.drop("lines").repartition(tasks, "buyer"), MARKET_GRAINS),
+        *[_once_per_group(some, PRODUCT_GRAINS) for some in _product_buyers(detail, cells, buyers, tasks)],
     ]
     counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("lines", "invoices", "customers", "quantity")]
     return (
@@ -130,25 +141,66 @@ def dashboard_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
-def _product_buyers(detail: DataFrame) -> DataFrame:
-    """A 1 under ``invoices`` or ``customers`` for each distinct one at both product grains.
+def _product_buyers(detail: DataFrame, cells: DataFrame, buyers: DataFrame, tasks: int) -> list[DataFrame]:
+    """The ``_buyers`` per month, country and product, with repeats, in frames that share no buyer.
 
-    Each is reduced once per month and product, with its set of countries, which then gives the finer grain.
+    Lines hardly shrink per product and buyer, so they are dealt to the tasks as they are. Only a buyer with very many
+    lines could swamp a task that way. If there are such, they are read once more and reduced before they are shuffled.
     """
+
+    def dealt(lines: DataFrame) -> DataFrame:
+        return _buyers(_in_parts(lines, cells).repartition(tasks, *PRODUCT_MONTH, "part"), *DASHBOARD_KEY, "part")
+
+    heavy = F.broadcast(buyers.filter(F.col("lines") > LINES_PER_PART).select("buyer").distinct())
+    if heavy.isEmpty():
+        return [dealt(detail)]
+    others = detail
+    for name in BUYER_COLUMNS:
+        marked = others.join(heavy, F.col(name).cast("string") == F.col("buyer"), "left")
+        others = marked.withColumn(name, F.when(F.isnull("buyer"), F.col(name))).drop("buyer")
+    return [dealt(others), _buyers(detail, *DASHBOARD_KEY).join(heavy, "buyer").distinct()]
+
+
+def _in_parts(lines: DataFrame, cells: DataFrame) -> DataFrame:
+    """Cut each busy month of a product into parts that share no buyer, so that their distinct counts add up.
+
+    A line whose invoice and customer belong to different parts becomes two rows, with one of them each.
+    """
+    needed = cells.groupBy(*PRODUCT_MONTH).agg(F.ceil(F.sum("lines") / LINES_PER_PART).alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    part_of = {name: F.when(F.isnotnull(name), F.pmod(F.xxhash64(name), parts)) for name in BUYER_COLUMNS}
+    return (
+        lines.join(F.broadcast(needed.filter(F.col("parts") > 1)), list(PRODUCT_MONTH), "left")
+        .withColumn("part", F.explode(F.array_distinct(F.array(*part_of.values()))))
+        .dropna(subset="part")
+        .withColumns({name: F.when(F.col("part") == own, F.col(name)) for name, own in part_of.items()})
+    )
+
+
+def _buyers(rows: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` with each row's invoice as a ``buyer`` of ``kind`` 0, and with its customer as one of kind 1."""
     buyers = F.posexplode(F.array("invoice_no", F.col("customer_id").cast("string"))).alias("kind", "buyer")
-    coarse, fine = PRODUCT_GRAINS
+    return rows.select(*columns, buyers).dropna(subset="buyer")
+
+
+def _once_per_group(buyers: DataFrame, grains: Mapping[str, tuple[str, ...]]) -> DataFrame:
+    """A 1 under ``invoices`` or ``customers`` for each distinct buyer in each group of the ``grains``.
+
+    Each grain adds one column to the one before. With a buyer's rows sorted by those, a row opens a group if it is
+    the buyer's first or if one of the group's columns changes.
+    """
+    coarsest, *_, finest = grains.values()
+    added = [name for name in finest if name not in coarsest]
+    in_order = Window.partitionBy("buyer", *buyers.drop("buyer", *added).columns).orderBy(*added)
+    changes = [~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in ("buyer", *added)]
+    opened = [F.when(opens, grain) for grain, opens in zip(grains, accumulate(changes, or_), strict=True)]
+    used_by = {name: [grain for grain, own in grains.items() if name in own] for name in added}
     return (
-        detail.select(*DASHBOARD_KEY, buyers)
-        .dropna(subset="buyer")
-        .groupBy("month", "stock_code", "kind", "buyer")
-        .agg(F.collect_set(F.struct("country"))["country"].alias("countries"))
-        .select("*", F.posexplode(F.array_prepend("countries", None)).alias("at", "country"))
-        .select(
-            F.when(F.col("at") == 0, coarse).otherwise(fine).alias("grain"),
-            *DASHBOARD_KEY,
-            (1 - F.col("kind")).alias("invoices"),
-            F.col("kind").alias("customers"),
-        )
+        buyers.withColumn("opened", F.array(*opened))
+        .withColumn("grain", F.explode_outer("opened"))
+        .dropna(subset="grain")
+        .withColumns({name: F.when(F.col("grain").isin(own), F.col(name)) for name, own in used_by.items()})
+        .select("grain", *finest, (1 - F.col("kind")).alias("invoices"), F.col("kind").alias("customers"))
     )
 
 
