@@ -17,7 +17,7 @@ from tillwise.operators.outlook import weekly_outlook
 from tillwise.operators.tuning import Boosting, Search
 from tillwise.plans.country_forecast import run_country_forecast
 from tillwise.plans.demand_outlook import read_outlooks, run_demand_outlook
-from tillwise.plans.star_schema import DIMENSIONS, run_star_schema
+from tillwise.plans.star_schema import DIMENSIONS, StarSchema, run_star_schema
 from tillwise.queries import demand, loading
 from tillwise.queries.demand_sql import PRODUCT_DAILY_DEMAND
 from tillwise.queries.loading_sql import SALES_WITH_DIMENSIONS
@@ -56,6 +56,36 @@ def test_star_schema_is_repeatable_complete_and_checked(spark, no_holidays, tmp_
         star.validate(lines)
 
 
+def test_star_schema_reads_the_lines_three_times_and_its_facts_twice(spark, no_holidays, monkeypatch, tmp_path):
+    def metered(rows, meter):
+        return rows.filter(F.udf(lambda: meter.add(1) or True, "boolean").asNondeterministic()())
+
+    facts = StarSchema.facts
+    lines_read, facts_read = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(StarSchema, "facts", lambda star: metered(facts(star), facts_read))
+    lines = metered(made_up.lines(spark, [line()]), lines_read)
+    run_star_schema(lines, made_up.table(spark, "segment_labels", []), no_holidays, str(tmp_path))
+    assert (lines_read.value, facts_read.value) == (3, 2)
+
+
+def test_star_schema_keeps_nulls_and_repeats_and_names_each_faulty_dimension(spark, no_holidays, monkeypatch, tmp_path):
+    rows = [line(), line(), line(country="home", time=None), line(customer=2, country=None), *[line(*[None] * 8)] * 2]
+    lines = made_up.lines(spark, rows)
+    star = run_star_schema(lines, made_up.table(spark, "segment_labels", [(1, 2)]), no_holidays, str(tmp_path))
+    assert star.sales().count() == len(rows)
+    assert rows_of(star.dimension("customer")) == [(0, 0, -1), (1, 1, 2), (2, 2, -1)]
+    assert rows_of(star.dimension("country").select("country")) == [(None,), ("Home",), ("home",)]
+    assert rows_of(star.dimension("date").select("date_key")) == [(0,), (20240102,)]
+
+    # The key 0 is lost among the customers and doubled among the dates, which must not cancel out.
+    damaged = {name: star.dimension(name) for name in DIMENSIONS}
+    damaged["customer"] = damaged["customer"].filter("customer_key != 0")
+    damaged["date"] = damaged["date"].union(damaged["date"])
+    monkeypatch.setattr(StarSchema, "dimension", lambda _, name: damaged[name])
+    with pytest.raises(ValueError, match=": 1 customer keys are [a-z ]+; 2 date keys are [a-z ]+$"):
+        star.validate(lines)
+
+
 def test_star_schema_shuffles_only_the_facts_of_rare_keys_to_large_dimensions(
     spark, configure, shuffled_facts, tmp_path
 ):

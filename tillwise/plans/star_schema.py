@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import files
+from tillwise.operators.cleaning import summed_spend
 from tillwise.operators.joins import stored_lookup
 from tillwise.operators.products import description_history
 from tillwise.operators.segments import labelled
 from tillwise.operators.timeseries import calendar_features, flag_holidays
-from tillwise.runtime import in_parallel, materialize, together
+from tillwise.runtime import in_parallel, materialize, materialize_as_table, together
 from tillwise.schemas import ANONYMOUS, NO_SEGMENT, with_schema
 from tillwise.sources import lake
 
@@ -61,26 +62,36 @@ class StarSchema:
             sales = stored_lookup(sales, dimensions[name], f"{name}_key", uses=facts)
         return sales.select(*facts.columns, *[column for own in dimensions.values() for column in own.columns[1:]])
 
-    def validate(self, lines: DataFrame) -> None:
-        """Fail unless keys are unique, every fact has its dimensions, and rows and spend equal those of ``lines``."""
+    def validate(self, lines: DataFrame, weight: str | None = None) -> None:
+        """Fail unless keys are unique, every fact has its dimensions, and rows and spend equal those of ``lines``.
 
-        def faulty_keys(name: str) -> str | None:
-            key = f"{name}_key"
-            listed = self.dimension(name).select(key, F.lit(1).alias("rows")).union(self.facts().select(key, F.lit(0)))
-            faulty = listed.groupBy(key).agg(F.sum("rows").alias("rows")).filter(F.col("rows") != 1).count()
-            return f"{faulty} {name} keys are missing or repeated" if faulty else None
+        The lines may be summed up already; ``weight`` then names the column that counts them.
+        """
 
-        def totals(rows: DataFrame) -> tuple:
-            return tuple(rows.agg(F.count("*"), F.sum("total_spend")).first())
+        def totals(rows: DataFrame, weight: str | None = None) -> tuple:
+            count = F.zeroifnull(F.sum(weight)) if weight else F.count("*")
+            return tuple(rows.agg(count, F.sum("total_spend")).first())
 
-        faults = list(filter(None, in_parallel(self.spark, faulty_keys, DIMENSIONS)))
-        stored, expected = in_parallel(self.spark, totals, [self.facts(), lines])
+        faults, stored, expected = together(
+            self.spark, self._faulty_keys, lambda: totals(self.facts()), lambda: totals(lines, weight)
+        )
         if stored != expected:
             faults.append(f"rows and spend are {stored} instead of {expected}")
         if faults:
             raise ValueError(f"the tables in {self.root} are inconsistent: {'; '.join(faults)}")
         log.info("%s holds %d facts with a spend of %s", self.root, *stored)
 
+    def _faulty_keys(self) -> list[str]:
+        """A message for each dimension that repeats a key or lacks one. All dimensions share one scan of the facts."""
+        names = list(DIMENSIONS)
+        keys = F.posexplode(F.array(*[f"{name}_key" for name in names])).alias("dimension", "key")
+        listed = self.facts().select(keys, F.lit(0).alias("rows"))
+        for at, name in enumerate(names):
+            listed = listed.union(self.dimension(name).select(F.lit(at), f"{name}_key", F.lit(1)))
+        faulty = listed.groupBy("dimension", "key").agg(F.sum("rows").alias("rows")).filter(F.col("rows") != 1)
+        counts = sorted(faulty.groupBy("dimension").count().collect())
+        return [f"{count} {names[at]} keys are missing or repeated" for at, count in counts]
+
 
 def run_star_schema(lines: DataFrame, labels: DataFrame, holidays: DataFrame, output_path: str) -> StarSchema:
     """Publish conformed invoice lines with their ``load_date`` as a star schema, replacing the last, and validate it.
@@ -88,15 +99,19 @@ def run_star_schema(lines: DataFrame, labels: DataFrame, holidays: DataFrame, ou
     A line gets the version of its product that stood on the day on which it was loaded.
     """
     spark, day = lines.sparkSession, F.to_date("invoice_ts")
-    history = materialize(description_history(lines).withColumnRenamed("version", "product_version"))
+    history, summary = together(
+        spark,
+        lambda: materialize(description_history(lines).withColumnRenamed("version", "product_version")),
+        lambda: materialize_as_table(_summary(lines)),
+    )
     unknown_product = spark.range(1).select(F.lit(None).cast("string").alias("stock_code"))
     segment = F.coalesce(F.when(F.col("customer_id") != ANONYMOUS, F.col("segment")), F.lit(NO_SEGMENT))
-    calendar = lines.agg(F.coalesce(F.sequence(F.min(day), F.max(day)), F.array()).alias("days"))
+    calendar = summary.agg(F.coalesce(F.sequence(F.min("first_day"), F.max("last_day")), F.array()).alias("days"))
     days = flag_holidays(calendar.select(F.explode(F.array_append("days", None)).alias("day")), holidays)
     dimensions = {
         "product": history.unionByName(unknown_product, allowMissingColumns=True),
-        "customer": labelled(lines.select("customer_id").distinct(), labels, "left").withColumn("segment", segment),
-        "country": lines.select("country").distinct(),
+        "customer": labelled(summary.select("customer_id").distinct(), labels, "left").withColumn("segment", segment),
+        "country": summary.select("country").distinct(),
         "date": calendar_features(days).withColumn("is_holiday", F.when(F.isnotnull("day"), F.col("is_holiday"))),
     }
 
@@ -112,10 +127,20 @@ def run_star_schema(lines: DataFrame, labels: DataFrame, holidays: DataFrame, ou
 
     together(spark, write_facts, lambda: in_parallel(spark, write_dimension, DIMENSIONS))
     published = StarSchema(spark, output_path)
-    published.validate(lines)
+    published.validate(summary, weight="lines")
     return published
 
 
+def _summary(lines: DataFrame) -> DataFrame:
+    """A row per customer and country, from which three of the dimensions and the totals to reconcile follow."""
+    return lines.groupBy("customer_id", "country").agg(
+        F.to_date(F.min("invoice_ts")).alias("first_day"),
+        F.to_date(F.max("invoice_ts")).alias("last_day"),
+        F.count("*").alias("lines"),
+        summed_spend(),
+    )
+
+
 def _keys() -> dict[str, Column]:
     return {
         "product_key": F.xxhash64("stock_code", "product_version"),
