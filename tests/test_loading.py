@@ -99,6 +99,31 @@ def test_batch_is_appended_once_and_only_if_its_schema_fits(spark, table, tmp_pa
     assert rows_of(spark.table(table).groupBy("batch").count()) == [("day 1/2", 2), ("history", 3)]
 
 
+def test_row_counts_equal_the_table_with_nulls_repeats_and_empty_batches(spark, source, table, tmp_path):
+    rows, empty = source.count(), source.limit(0)
+    batches = {"0": empty, "1": source, "01": source.union(source), "2": empty}
+    for _ in range(2):
+        assert loading.load_batches(spark, batches, str(tmp_path), table) == [0, rows, 3 * rows, 3 * rows]
+    retried = warehouse.append_batch(spark, f"{tmp_path}/1", table, "1", other_rows=2 * rows)
+    assert retried == spark.table(table).count() == 3 * rows
+
+
+def test_appending_opens_no_file_of_an_earlier_batch(spark, table, monkeypatch, tmp_path):
+    replace_table = warehouse.replace_table
+
+    def replace_and_spoil(*arguments, **named):
+        rows, written = replace_table(*arguments, **named), list(tmp_path.glob("table/batch=history/part-*"))
+        assert written
+        for file in written:
+            # Made up for the test: damage that fails any read of the file.
+            file.write_bytes(b"unreadable")
+        return rows
+
+    monkeypatch.setattr(warehouse, "replace_table", replace_and_spoil)
+    batches = {"history": spark.range(3), "monday": spark.range(2), "tuesday": spark.range(4)}
+    assert loading.load_batches(spark, batches, f"{tmp_path}/staging", table, f"{tmp_path}/table") == [3, 5, 9]
+
+
 def test_managed_table_is_never_dropped_for_an_external_one(spark, table, tmp_path):
     spark.range(1).write.saveAsTable(table)
     with pytest.raises(ValueError, match="not an external table"):

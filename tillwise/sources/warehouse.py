@@ -21,11 +21,12 @@ def replace_table(df: DataFrame, table: str, location: str | None = None, batch:
     return spark.table(table).count()
 
 
-def append_batch(spark: SparkSession, staged_path: str, table: str, batch: str) -> int:
+def append_batch(spark: SparkSession, staged_path: str, table: str, batch: str, other_rows: int | None = None) -> int:
     """Add staged Parquet files to a table under their own schema, and return the table's row count.
 
     The rows fill the partition of their batch, so a retry replaces them instead of doubling them. Files
-    whose columns or types differ from the table's are refused.
+    whose columns or types differ from the table's are refused. A caller that has just loaded the other batches can
+    give their count as ``other_rows``; then only this batch's partition is counted, and no other is read.
     """
     staged, expected = spark.read.parquet(staged_path), spark.table(table).drop("batch")
     if sorted(staged.dtypes) != sorted(expected.dtypes):
@@ -35,7 +36,9 @@ def append_batch(spark: SparkSession, staged_path: str, table: str, batch: str)
         args={"name": table, "batch": batch},
         rows=staged.select(*expected.columns),
     )
-    return spark.table(table).count()
+    if other_rows is None:
+        return spark.table(table).count()
+    return other_rows + spark.table(table).filter(F.col("batch") == batch).count()
 
 
 def register_external(spark: SparkSession, table: str, path: str, schema: str) -> None:
